@@ -67,12 +67,6 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
-def in_month(time: ColumnOrName, month: str) -> Column:
-    """True within a month such as ``2025-03``. As a range, it lets a scan skip other files."""
-    start, end = (F.add_months(F.lit(f"{month}-01"), n).cast("timestamp_ntz") for n in (0, 1))
-    return (as_column(time) >= start) & (as_column(time) < end)
-
-
 def is_weekend(time: ColumnOrName) -> Column:
     """1 on Saturday and Sunday; 0 on other days and for a null."""
     return F.when(F.dayofweek(time).isin(SUNDAY, SATURDAY), 1).otherwise(0)

@@ -1,6 +1,6 @@
 """Hourly forecasts: a day ahead for every meter, and a week ahead for every region."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtally.functions import clock, profiles
@@ -12,52 +12,62 @@ from gridtally.models.least_squares import fit_per_group
 from gridtally.operators.messages import usable_hours
 from gridtally.sources.workspace import materialize
 
-RECENT_DAYS = (3, 10)
+# The numbers of earlier days that make a meter's recent and its settled habit.
+HABITS = {"recent_habit": 4, "settled_habit": 12}
+METER_FEATURES = (*HABITS, "carry_over", "newcomer")
 
+# Yesterday's departure from habit counts up to this share; more is taken for a fault.
+MAX_CARRY_OVER = 0.3
 
-def _history_features() -> dict[str, Column]:
-    """What a meter used at the same hour on earlier days, adjusted to today's kind of day."""
-    factor = F.col("weekday_factor")
-    adjusted = F.col("consumption_kwh") / factor
-    features = {}
-    for days in RECENT_DAYS:
-        recent = _same_hour().rowsBetween(-days, -1)
-        count, total = F.count("*").over(recent), F.sum(adjusted).over(recent)
-        # Leaving out the lowest and the highest value keeps one dropout or spike from counting.
-        extremes = F.min(adjusted).over(recent) + F.max(adjusted).over(recent)
-        usual = F.when(count > 2, (total - extremes) / (count - 2)).when(count > 0, total / count)
-        features[f"usual_{days}d"] = F.coalesce(usual * factor, F.lit(0.0))
-    is_new = F.row_number().over(_same_hour()) == 1
-    features["newcomer"] = F.when(is_new, profiles.load_shape("hour") * factor).otherwise(0.0)
-    return features
 
+def _season() -> dict[str, Column]:
+    return {"hour": clock.hour_of_day(), "is_weekend": clock.is_weekend(clock.date_of())}
+
+
+def _habit(earlier: WindowSpec) -> Column:
+    """The mean without the lowest and the highest value, so one dropout or spike does not count."""
+    value = F.col("consumption_kwh")
+    count, total = F.count("*").over(earlier), F.sum(value).over(earlier)
+    extremes = F.min(value).over(earlier) + F.max(value).over(earlier)
+    return F.when(count > 2, (total - extremes) / (count - 2)).when(count > 0, total / count)
 
-def _same_hour():
-    return Window.partitionBy("meter_id", "hour").orderBy("clock_hour")
+
+def _with_history(hours: DataFrame) -> DataFrame:
+    """Add ``METER_FEATURES`` and ``last_week_kwh``, all from earlier dates, in one shuffle."""
+    alike = Window.partitionBy("meter_id", "hour", "is_weekend").orderBy("clock_hour")
+    a_week_ago = alike.rangeBetween(-HOURS_PER_WEEK, -HOURS_PER_WEEK)
+    habits = {name: _habit(alike.rowsBetween(-days, -1)) for name, days in HABITS.items()}
+
+    habit = F.col("settled_habit")
+    departure = F.try_divide("consumption_kwh", habit) - 1
+    limited = F.signum(departure) * F.least(F.abs(departure), F.lit(MAX_CARRY_OVER))
+    yesterday = Window.partitionBy("meter_id").orderBy("day").rangeBetween(-1, -1)
+    standard = profiles.load_shape("hour") * profiles.weekday_factor(clock.date_of())
+    return (
+        hours.repartition("meter_id")
+        .withColumns({**_season(), "day": F.unix_date(clock.date_of())})
+        .withColumns({**habits, "last_week_kwh": F.max("consumption_kwh").over(a_week_ago)})
+        .withColumn("carry_over", habit * F.avg(limited).over(yesterday))
+        .withColumn("newcomer", F.when(habit.isNull(), standard))
+        .fillna(0, METER_FEATURES)
+        .drop("hour", "is_weekend", "day")
+    )
 
 
 def meter_hourly_forecast(feed: DataFrame, cutoff: str) -> DataFrame:
     """Predict every usable hour from ``cutoff`` on from the meter's earlier dates.
 
-    One regression, trained on the whole fleet before the cut-off, weighs the meter's recent and
-    longer-term habit at that hour. A meter without history gets the standard load shape, at the
-    level that first days had in training. ``last_week_kwh`` is the naive forecast to beat.
+    One regression, trained on the whole fleet before the cut-off, weighs the meter's habits at that
+    hour on that kind of day, and how far it departed from them yesterday, which carries the
+    weather. A meter without such a habit yet gets the standard load shape, at the level that first
+    days had in training. ``last_week_kwh`` is the naive forecast to beat.
     """
-    features = _history_features()
-    a_week_ago = _same_hour().rangeBetween(-HOURS_PER_WEEK, -HOURS_PER_WEEK)
-    hours = materialize(
-        usable_hours(feed)
-        .withColumns(
-            {"hour": clock.hour_of_day(), "weekday_factor": profiles.weekday_factor(clock.date_of())}
-        )
-        .withColumns({**features, "last_week_kwh": F.max("consumption_kwh").over(a_week_ago)})
-        .drop("hour", "weekday_factor")
-    )
+    hours = materialize(_with_history(usable_hours(feed)))
     is_past = F.col("clock_hour") < clock.clock_hour(clock.wall_clock(cutoff))
-    model = fit_per_group(hours.where(is_past), [], list(features), "consumption_kwh").first()
+    model = fit_per_group(hours.where(is_past), [], METER_FEATURES, "consumption_kwh").first()
     if not model.train_rows:
         raise NoTrainingData(f"There is no usable hour before {cutoff}.")
-    terms = (weight * F.col(name) for name, weight in zip(features, model.coefficients))
+    terms = (weight * F.col(name) for name, weight in zip(METER_FEATURES, model.coefficients))
     return hours.where(~is_past).select(
         "meter_id",
         clock.hour_start().alias("hour_start"),
@@ -67,10 +77,6 @@ def meter_hourly_forecast(feed: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
-def _season() -> dict[str, Column]:
-    return {"hour": clock.hour_of_day(), "is_weekend": clock.is_weekend(clock.date_of())}
-
-
 def _seasonal_forecasts(history: DataFrame, profile_weeks: int) -> DataFrame:
     """For every ``week``, the load by kind of day and hour that the weeks before it suggest.
 
@@ -98,9 +104,9 @@ def week_ahead_regional_forecast(
 ) -> DataFrame:
     """Each service region's mean load per reading for the 168 hours from ``cutoff``, with bands.
 
-    The same forecast is made for every earlier week, and the bands are the quantiles of the
-    relative errors that it made there. Everything after the first aggregation works on one row per
-    region and hour.
+    The same forecast is made for the last ``profile_weeks`` weeks, and the bands are as wide as it
+    takes to cover that share of its relative errors there; older errors belong to another season.
+    Everything after the first aggregation works on one row per region and hour.
     """
     first_hour = clock.clock_hour(clock.wall_clock(cutoff))
     loads = materialize(
@@ -115,14 +121,15 @@ def week_ahead_regional_forecast(
     slot = ["region", *calendar]
 
     predicted = F.col("predicted_kwh")
-    error = F.try_divide(F.col("actual_kwh") - predicted, F.abs(predicted))
+    error = F.abs(F.try_divide("actual_kwh", predicted) - 1)
+    recent_error = F.when(F.col("week") >= -profile_weeks, error)
     outlooks = (
         history.join(forecasts, slot, "left")
         .groupBy("region")
         .agg(
             F.count("*").alias("hours"),
             F.median("actual_kwh").alias("typical_kwh"),
-            F.coalesce(F.percentile(F.abs(error), coverage), F.lit(1.0)).alias("margin"),
+            F.coalesce(F.percentile(recent_error, coverage), F.lit(1.0)).alias("margin"),
         )
         .where(F.col("hours") >= min_hours)
     )

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ REGIONS_PER_PASS = 256
 MAX_STEPS = 100
 
 _PAIRS = np.triu_indices(len(TERMS))
-_RESULT = (
-    f"region string, readings bigint, {', '.join(f'{t} double' for t in TERMS)}, mean_loss double"
+_RESULT = pa.schema(
+    {"region": pa.string(), "readings": pa.int64()} | dict.fromkeys([*TERMS, "mean_loss"], pa.float64())
 )
 
 
@@ -112,11 +113,15 @@ def _evaluate(
     return {row.region: row for row in rows.collect()}
 
 
-def _minimise(design: DataFrame, names: list[str], threshold: float) -> dict[str, _Search]:
+def _minimise(
+    design: DataFrame, names: list[str], threshold: float, min_readings: int
+) -> dict[str, _Search]:
     origin = np.zeros(len(TERMS))
     # Without a threshold, one step from anywhere is ordinary least squares: the starting point.
     plain = _evaluate(design, dict.fromkeys(names, origin), _sums(math.inf))
-    trials = {name: _Search(origin, row).step() for name, row in plain.items()}
+    trials = {n: _Search(origin, row).step() for n, row in plain.items() if row.readings >= min_readings}
+    if not trials:
+        return {}
     sums = _sums(threshold)
     searches = {n: _Search(trials[n], row) for n, row in _evaluate(design, trials, sums).items()}
     for _ in range(MAX_STEPS):
@@ -138,12 +143,11 @@ def robust_regional_load_model(
     ``mean_loss`` is the mean cost under the returned coefficients.
     """
     design = _design(clean, regions)
-    sizes = design.groupBy("region").agg(F.sum("count").alias("readings"))
-    names = [row.region for row in sizes.where(F.col("readings") >= min_readings).collect()]
+    names = [row.region for row in regions.select("region").collect()]
     fits = []
     for start in range(0, len(names), REGIONS_PER_PASS):
-        searches = _minimise(design, names[start : start + REGIONS_PER_PASS], threshold_kwh)
-        for name, search in searches.items():
-            readings = search.sums.readings
-            fits.append((name, readings, *search.best.tolist(), search.sums.loss / readings))
-    return clean.sparkSession.createDataFrame(fits, _RESULT)
+        some = names[start : start + REGIONS_PER_PASS]
+        for name, search in _minimise(design, some, threshold_kwh, min_readings).items():
+            readings, loss = search.sums.readings, search.sums.loss
+            fits.append(dict(zip(_RESULT.names, [name, readings, *search.best, loss / readings])))
+    return clean.sparkSession.createDataFrame(pa.Table.from_pylist(fits, _RESULT))

@@ -7,7 +7,12 @@ from gridtally.functions import clock
 from gridtally.functions.exact import from_units, units
 from gridtally.functions.readings import is_dropout, is_faulty, present
 from gridtally.operators import ranking
-from gridtally.operators.messages import distinct_messages, usable_hours
+from gridtally.operators.messages import (
+    count_messages,
+    distinct_messages,
+    messages_where,
+    usable_hours,
+)
 from gridtally.operators.runs import hourly_runs
 from gridtally.schema import READING_KEY
 from gridtally.sources.workspace import materialize
@@ -15,32 +20,23 @@ from gridtally.sources.workspace import materialize
 
 def meter_fault_ranking(feed: DataFrame, register: DataFrame) -> DataFrame:
     """The meters that flagged a fault, ranked by fault rate within their register region."""
-    named = feed.where(present("meter_id"))
-    totals = named.groupBy("meter_id").agg(F.count_distinct("message_id").alias("readings"))
-    faults = (
-        distinct_messages(named.where(is_faulty()), *READING_KEY, "consumption_kwh")
+    kinds = {"faulty": is_faulty(), "sign": F.when(is_faulty(), F.signum("consumption_kwh"))}
+    named = feed.where(present("meter_id")).withColumns(kinds)
+    faulty, sign = F.col("faulty"), F.col("sign")
+    rates = (
+        count_messages(named, "meter_id", *kinds)
         .groupBy("meter_id")
         .agg(
-            F.count("*").alias("faults"),
-            F.count_if(is_dropout()).alias("dropouts"),
-            F.count_if(F.col("consumption_kwh") > 0).alias("spikes"),
-            F.max("timestamp").alias("last_fault_at"),
-        )
-    )
-    meters = (
-        totals.join(faults, "meter_id")
-        .join(register, "meter_id", "left")
-        .select(
-            "meter_id",
-            "region",
-            "readings",
-            "faults",
-            "dropouts",
-            "spikes",
-            (F.col("faults") / F.col("readings")).alias("fault_rate"),
-            "last_fault_at",
+            F.sum("messages").alias("readings"),
+            messages_where(faulty).alias("faults"),
+            messages_where(sign == 0).alias("dropouts"),
+            messages_where(sign > 0).alias("spikes"),
+            (messages_where(faulty) / F.sum("messages")).alias("fault_rate"),
+            F.max(F.when(faulty, F.col("latest"))).alias("last_fault_at"),
         )
+        .where(F.col("faults") > 0)
     )
+    meters = register.select("meter_id", "region").join(rates, "meter_id", "right")
     worst_first = [F.desc("fault_rate"), "meter_id"]
     ranked = ranking.with_position(meters, ["region"], worst_first, "region_rank")
     return ranked.select(*meters.columns, F.col("region_rank").cast("int"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock
 from gridtally.functions.readings import is_faulty, present
-from gridtally.operators.messages import distinct_messages
+from gridtally.operators.messages import count_messages, messages_where
 from gridtally.schema import READING_KEY
 
 
@@ -53,17 +53,16 @@ def _counts_before(
     marks: DataFrame, readings: DataFrame, keys: Sequence[str], time: str
 ) -> DataFrame:
     """Each mark with the ``readings`` and ``faults`` of its keys at a strictly earlier ``time``."""
-    counts = (
-        distinct_messages(readings, *keys, time, "fault_flag")
-        .groupBy(*keys, time)
-        .agg(F.count("*").alias("readings"), F.count_if(is_faulty()).alias("faults"))
-    )
+    counts = count_messages(readings.withColumn("faulty", is_faulty()), *keys, time, "faulty")
     so_far = (
         Window.partitionBy(*keys)
         .orderBy(time, F.asc_nulls_last("mark"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = {n: F.coalesce(F.sum(n).over(so_far), F.lit(0)) for n in ("readings", "faults")}
+    running = {
+        "readings": F.coalesce(F.sum("messages").over(so_far), F.lit(0)),
+        "faults": messages_where(F.col("faulty")).over(so_far),
+    }
     time_line = marks.unionByName(counts, allowMissingColumns=True)
     return time_line.withColumns(running).where(present("mark"))
 

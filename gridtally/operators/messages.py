@@ -26,6 +26,35 @@ def distinct_messages(feed: DataFrame, *columns: str) -> DataFrame:
     return feed.select("message_id", *columns).distinct()
 
 
+def id_block() -> Column:
+    """The block of 64 successive ids to which a message belongs."""
+    return F.shiftright("message_id", 6)
+
+
+def id_bit() -> Column:
+    """The message's bit in the mask of its ``id_block``."""
+    return F.expr("shiftleft(1L, int(message_id & 63))")
+
+
+def count_messages(feed: DataFrame, *keys: str) -> DataFrame:
+    """Per key: the exact number of different ``messages``, and their ``latest`` timestamp.
+
+    Ids are gathered into bit masks before the shuffle. The messages of one upload have successive
+    ids, so this sends about one row per upload where a distinct count would send every message.
+    """
+    blocks = feed.groupBy(*keys, id_block()).agg(
+        F.bit_count(F.bit_or(id_bit())).alias("messages"), F.max("timestamp").alias("latest")
+    )
+    return blocks.groupBy(*keys).agg(
+        F.sum("messages").alias("messages"), F.max("latest").alias("latest")
+    )
+
+
+def messages_where(condition: Column) -> Column:
+    """Aggregate over ``count_messages``: the messages of the rows that meet the condition."""
+    return F.sum(F.when(condition, F.col("messages")).otherwise(0))
+
+
 def last_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,5 +1,8 @@
 """Telling good readings from bad ones."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,15 +69,12 @@ def fault_summary(readings: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
-def with_broken_rules(feed: DataFrame) -> DataFrame:
-    """Add ``rules``, the names of the plausibility rules that a message breaks despite its flag.
-
-    A null value breaks ``missing_value`` and no other rule.
-    """
+def _rules() -> dict[str, Column]:
+    """When each plausibility rule is broken. A null breaks ``missing_value`` and no other rule."""
     time = F.col("timestamp")
     has_empty_text = (F.col("meter_id") == "") | (F.col("region") == "")
     lowest_energy = F.least("consumption_kwh", "solar_generation_kwh", "ev_charging_kwh")
-    rules = {
+    return {
         "missing_value": ~present(*READING_COLUMNS) | has_empty_text,
         "negative_energy": lowest_energy < 0,
         "voltage_range": ~F.col("voltage_v").between(*PLAUSIBLE_VOLTAGE_V),
@@ -83,5 +83,12 @@ def with_broken_rules(feed: DataFrame) -> DataFrame:
         "off_hour": time != clock.hour_start(clock.clock_hour(time)),
         "future_time": time > F.col("received_at"),
     }
-    broken = [F.when(is_broken, name) for name, is_broken in rules.items()]
-    return feed.withColumn("rules", F.array_compact(F.array(*broken)))
+
+
+def split_by_validity(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid messages, and the others with the ``rules`` that they break despite their flag."""
+    rules = _rules()
+    is_invalid = F.coalesce(reduce(or_, rules.values()), F.lit(False))
+    broken = F.array_compact(F.array([F.when(rule, name) for name, rule in rules.items()]))
+    invalid = feed.where(is_invalid).distinct().withColumn("rules", broken)
+    return feed.where(~is_invalid).distinct(), invalid

@@ -1,14 +1,15 @@
 """The meter register, and how the feed agrees with it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import clock, draws
 from gridtally.functions.exact import from_units, units
 from gridtally.functions.meter_ids import meter_number, standard_meter_id
 from gridtally.functions.readings import is_out_of_service, present
-from gridtally.operators.messages import distinct_messages
+from gridtally.operators.messages import count_messages, messages_where
 from gridtally.operators.ranking import with_position
+from gridtally.session import shuffle_partitions
 from gridtally.sources.workspace import materialize
 
 
@@ -31,7 +32,7 @@ def reading_grid(meters: DataFrame, first_date: str, last_date: str) -> DataFram
 
     A year makes 8,760 rows of each meter, so the meters are spread over the cluster first.
     """
-    tasks = int(meters.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(meters.sparkSession)
     day = F.sequence(F.lit(0), F.lit(clock.HOURS_PER_DAY - 1))
     return (
         service_dates(meters.repartition(tasks, "meter_id"), first_date, last_date)
@@ -58,21 +59,17 @@ def register_reconciliation(feed: DataFrame, register: DataFrame) -> DataFrame:
 
     A message conflicts if it is dated outside the meter's service or names another region.
     """
-    messages = distinct_messages(feed.where(present("meter_id")), "meter_id", "region", "timestamp")
-    meter_days = messages.groupBy(
-        "meter_id", F.col("region").alias("sent_region"), F.to_date("timestamp").alias("date")
-    ).agg(F.count("*").alias("count"), F.max("timestamp").alias("latest"))
-
-    def count(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    named = feed.where(present("meter_id")).withColumns(
+        {"sent_region": F.col("region"), "date": F.to_date("timestamp")}
+    )
+    meter_days = count_messages(named, "meter_id", "sent_region", "date")
     meters = (
         meter_days.join(register.withColumn("registered", F.lit(True)), "meter_id", "full")
         .groupBy("meter_id", "registered")
         .agg(
-            count(present("count")).alias("readings"),
-            count(is_out_of_service("date")).alias("out_of_service"),
-            count(F.col("sent_region") != F.col("region")).alias("wrong_region"),
+            messages_where(present("messages")).alias("readings"),
+            messages_where(is_out_of_service("date")).alias("out_of_service"),
+            messages_where(F.col("sent_region") != F.col("region")).alias("wrong_region"),
             F.max("latest").alias("last_reading_at"),
         )
     )

@@ -12,6 +12,7 @@ from gridtally.functions.meter_ids import standard_meter_id
 from gridtally.functions.readings import CLEAN_FLAG, FAULT_FLAG
 from gridtally.operators.register import reading_grid
 from gridtally.schema import READING_COLUMNS, READING_KEY
+from gridtally.session import shuffle_partitions
 
 # Faults: the chance per reading of each kind, and the range of a spike's factor.
 DROPOUT_RATE = 0.002
@@ -77,7 +78,7 @@ def numbered_meters(regions: DataFrame, meters_per_region: int = 40) -> DataFram
         raise ValueError("Regions that begin with the same three letters would share meter ids.")
     # Two steps, so that no task holds the numbers of a whole region at once.
     step, last = 10_000, F.lit(meters_per_region - 1)
-    tasks = int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(regions.sparkSession)
     start = F.col("start")
     return (
         regions.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
@@ -88,6 +89,11 @@ def numbered_meters(regions: DataFrame, meters_per_region: int = 40) -> DataFram
     )
 
 
+def _as_metered(value: Column, places: int) -> Column:
+    """Round a random value. Ties do not occur, and ``round`` would take most of the job's time."""
+    return F.rint(value * 10**places) / 10**places
+
+
 def _with_household(meters: DataFrame, seed: int) -> DataFrame:
     drawn = {
         "base_load_kwh": draws.between(BASE_LOAD_KWH, seed, "base load", "region"),
@@ -113,7 +119,7 @@ def synthetic_readings(
 
     def energy(value: Column, happens: Column | None = None) -> Column:
         value = value if happens is None else F.when(happens, value)
-        return F.round(F.greatest(value, F.lit(0.0)), 4)
+        return _as_metered(F.greatest(value, F.lit(0.0)), 4)
 
     hour = F.hour("timestamp")
     weather = profiles.seasonal_temperature("timestamp")
@@ -127,8 +133,8 @@ def synthetic_readings(
         "consumption_kwh": energy(consumption),
         "solar_generation_kwh": energy(noisy(profiles.solar_profile("timestamp"), "solar"), shines),
         "ev_charging_kwh": energy(draws.between(EV_KWH, seed, "charge", *READING_KEY), charges),
-        "voltage_v": F.round(noisy(F.lit(NOMINAL_V), "voltage"), 2),
-        "temperature_c": F.round("temperature_c", 2),
+        "voltage_v": _as_metered(noisy(F.lit(NOMINAL_V), "voltage"), 2),
+        "temperature_c": _as_metered(F.col("temperature_c"), 2),
         "fault_flag": F.lit(CLEAN_FLAG),
     }
     grid = reading_grid(_with_household(meters, seed), first_date, last_date)

@@ -12,10 +12,10 @@ from gridtally.models.daily import PEAK_LABEL, daily_features
 from gridtally.operators import quality, reports
 from gridtally.operators.tallies import hourly_tallies, tally
 from gridtally.sources import files
-from gridtally.sources.archive import restore_landing_folder
+from gridtally.sources.archive import bundle_landed_files
 from gridtally.sources.csv_files import read_readings, write_readings
 from gridtally.sources.exports import Dataset, publish
-from gridtally.sources.tables import load_feed, load_table
+from gridtally.sources.tables import load_feed, load_table, spread
 from gridtally.sources.workspace import materialize, output_location, scratch_location
 
 log = logging.getLogger(__name__)
@@ -27,15 +27,20 @@ _MAIN_FIGURES = {
 }
 
 
+def _sheet(rows: DataFrame, key: str) -> Dataset:
+    """A report of at most one row per day, which is exported as a single file."""
+    return Dataset(rows, [key], single_file=True)
+
+
 def _report_datasets(readings: DataFrame, hourly: DataFrame) -> dict[str, Dataset]:
     clean = quality.clean_readings(hourly)
     peaks = reports.peak_demand_per_day(reports.hourly_grid_load(clean))
     return {
         "quarantine": Dataset(quality.with_calendar(quality.quarantined_readings(readings))),
-        "load_summary": Dataset(quality.fault_summary(hourly, "readings"), ["total_rows"]),
+        "load_summary": _sheet(quality.fault_summary(hourly, "readings"), "total_rows"),
         "daily_region_summary": Dataset(reports.daily_region_summary(clean), ["date", "region"]),
         "hourly_load_profile": Dataset(reports.hourly_load_profile(clean), ["region", "hour"]),
-        "peak_demand_per_day": Dataset(peaks, ["date"]),
+        "peak_demand_per_day": _sheet(peaks, "date"),
     }
 
 
@@ -45,9 +50,9 @@ def _model_datasets(hourly: DataFrame) -> dict[str, Dataset]:
     train, test = peak.train_test_split(materialize(daily_features(clean)))
     model = peak.PeakModel.fit(train)
     return {
-        "daily_consumption_trend": Dataset(reports.daily_consumption_trend(totals), ["date"]),
-        "peak_demand_predictions": Dataset(peak.peak_demand_predictions(model, test), ["date"]),
-        "model_metrics": Dataset(peak.model_report(model, train, test), ["metric"]),
+        "daily_consumption_trend": _sheet(reports.daily_consumption_trend(totals), "date"),
+        "peak_demand_predictions": _sheet(peak.peak_demand_predictions(model, test), "date"),
+        "model_metrics": _sheet(peak.model_report(model, train, test), "metric"),
     }
 
 
@@ -90,14 +95,14 @@ def batch_run_end_to_end(
     """Land the feed as raw CSV, then run the complete batch on those files."""
     output = output_location(spark, output)
     raw = files.join(output, "raw_readings")
-    write_readings(load_feed(spark, data_dir), raw)
+    write_readings(spread(load_feed(spark, data_dir)), raw)
     return run_batch(spark, raw, output, multi_line=True)
 
 
 def csv_reporting_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the reports of the landed CSV files; returns each report's main figure, stacked."""
     landing = scratch_location(spark)
-    restore_landing_folder(load_table(spark, data_dir, "landed_lines"), landing)
+    bundle_landed_files(load_table(spark, data_dir, "landed_lines"), landing)
     readings = read_readings(spark, landing)
     published = publish_batch(readings, output_location(spark, output), with_model=False)
     stacked = [

@@ -22,7 +22,7 @@ def monthly_bills(
     """
     feed = load_feed(spark, data_dir)
     if month:
-        feed = feed.where(clock.in_month("timestamp", month))
+        feed = feed.where(clock.month_start("timestamp") == f"{month}-01")
     bills = billing.monthly_bills(
         feed,
         load_table(spark, data_dir, "meter_register"),

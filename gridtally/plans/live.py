@@ -23,7 +23,7 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, output: str | None = N
     """Ingest landing CSV files into a typed table exactly once, setting malformed lines aside."""
     job = ingest.CsvIngest(spark, output_location(spark, output, "csv_ingest"))
     landing = job.location("spool")
-    archive.restore_landing_folder(load_table(spark, data_dir, "landed_lines"), landing)
+    archive.restore_landed_files(load_table(spark, data_dir, "landed_lines"), landing)
     return job.catch_up(stream_data_lines(spark, landing, archive.files_per_batch(spark, landing)))
 
 

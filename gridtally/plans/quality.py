@@ -45,11 +45,9 @@ def invalid_sensor_readings(
 ) -> DataFrame:
     """Store the valid and the invalid messages apart; returns each rule that a message breaks."""
     output = output_location(spark, output)
-    judged = quality.with_broken_rules(load_feed(spark, data_dir))
-    is_valid = F.size("rules") == 0
-    valid = judged.where(is_valid).drop("rules").distinct()
+    valid, invalid = quality.split_by_validity(load_feed(spark, data_dir))
     save_table(valid, files.join(output, "validated_readings"))
-    invalid = save_table(judged.where(~is_valid).distinct(), files.join(output, "invalid_readings"))
+    invalid = save_table(invalid, files.join(output, "invalid_readings"))
     return invalid.select("message_id", "meter_id", F.explode("rules").alias("rule"))
 
 

@@ -1,5 +1,7 @@
 """Keeping stored results right while readings are revised, corrected or delivered late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from gridtally.functions import clock
 from gridtally.operators import corrections, messages
 from gridtally.operators.quality import clean_readings
 from gridtally.operators.reports import summary_figures
-from gridtally.operators.tallies import merged_columns, tally
+from gridtally.operators.tallies import merge_tallies, merged_columns, tally
 from gridtally.sources.lake import LakeTable, distinct_dates
 from gridtally.sources.tables import load_feed, load_table
 from gridtally.sources.workspace import materialize, output_location
@@ -46,19 +48,14 @@ def merge_corrections(spark: SparkSession, data_dir: str, output: str | None = N
     return corrections.standing_readings(table.read())
 
 
-def _daily(tallies: DataFrame) -> DataFrame:
+def _summary(tallies: DataFrame) -> DataFrame:
     last_delivery = F.max("last_delivery").alias("last_delivery")
-    return tallies.groupBy("date", "region").agg(last_delivery, *merged_columns(tallies))
-
-
-def _add_delivery(summary: LakeTable, name: str, tallies: DataFrame) -> None:
-    arrived = materialize(_daily(tallies))
+    daily = tallies.groupBy("date", "region").agg(last_delivery, *merged_columns(tallies))
+    return daily.select("*", *summary_figures())
 
-    def merged(stored: DataFrame) -> DataFrame:
-        both = stored.select(arrived.columns).unionByName(arrived)
-        return _daily(both).select("*", *summary_figures())
 
-    summary.rewrite(merged, distinct_dates(arrived, "date"), name)
+def _with_delivery(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    return _summary(stored.select(arrived.columns).unionByName(arrived))
 
 
 def incremental_daily_summary(
@@ -72,9 +69,14 @@ def incremental_daily_summary(
     """
     feed = load_feed(spark, data_dir).withColumn("last_delivery", clock.month_start("received_at"))
     tallies = tally(clean_readings(feed)).drop("first_temperature")
-    layout = _daily(tallies).select("*", *summary_figures()).schema
-    summary = LakeTable(spark, output_location(spark, output, "running_summary"), layout, "date")
-    for month in sorted(f"{start:%Y-%m}" for start in distinct_dates(feed, "last_delivery")):
-        if not summary.has_applied(month):
-            _add_delivery(summary, month, tallies.where(clock.in_month("received_at", month)))
+    location = output_location(spark, output, "running_summary")
+    summary = LakeTable(spark, location, _summary(tallies).schema, "date")
+    delivery = F.col("last_delivery").cast("string")
+    pending = tallies.where(~delivery.isin(summary.applied_changes()))
+    arrivals = materialize(merge_tallies(pending, "last_delivery", "date", "region"))
+    # In a struct, the null date of readings without a timestamp stays in the set.
+    touched = arrivals.groupBy(delivery).agg(F.collect_set(F.struct("date")))
+    for name, dates in sorted(touched.collect()):
+        arrived = arrivals.where(delivery == name)
+        summary.rewrite(partial(_with_delivery, arrived), [row.date for row in dates], name)
     return summary.read().select("date", "region", *summary_figures(), "last_delivery")

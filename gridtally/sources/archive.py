@@ -6,15 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.csv_fields import HEADER_LINE, is_blank
+from gridtally.session import shuffle_partitions
 from gridtally.sources import files
-from gridtally.sources.tables import load_table, table_location
+from gridtally.sources.tables import load_table, spread, table_location
 
 LINES_PER_PIECE = 1_000_000
 REPLAY_BATCHES = 3
+SPOOL_FILES_PER_BATCH = 4
 
 
-def restore_landing_folder(lines: DataFrame, folder: str) -> None:
-    """Write archived lines as CSV files under ``folder``, unless that is done.
+def bundle_landed_files(lines: DataFrame, folder: str) -> None:
+    """Join the archived files into a few large CSV files under ``folder``, without a shuffle.
+
+    This is for readers that do not need the file names, and spares them millions of tiny files. As
+    when any CSV files are joined, their first lines give way to one header per bundle.
+    """
+    row_in_task = F.monotonically_increasing_id() % 2**33
+    header = F.when(row_in_task == 0, f"{HEADER_LINE}\n").otherwise("")
+    text = spread(lines.where(F.col("line_no") != 1)).select(F.concat(header, "raw_line"))
+    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
+
+
+def restore_landed_files(lines: DataFrame, folder: str) -> None:
+    """Write every archived file as a CSV file of its own under ``folder``, unless that is done.
 
     A very long file is written in pieces, so that no task has to take all of it. Readers skip the
     first line that is not blank, so a piece that lacks a line 1 of its own starts with the
@@ -31,7 +45,7 @@ def restore_landing_folder(lines: DataFrame, folder: str) -> None:
     (
         first_lines.unionByName(lines.where(~is_first), allowMissingColumns=True)
         .withColumn("landed_as", F.concat_ws("~", "file_name", "piece"))
-        .repartition("landed_as")
+        .repartition(shuffle_partitions(lines.sparkSession), "landed_as")
         .sortWithinPartitions("landed_as", F.asc_nulls_first("line_no"))
         .select("landed_as", "raw_line")
         .write.mode("overwrite")
@@ -43,7 +57,7 @@ def restore_landing_folder(lines: DataFrame, folder: str) -> None:
 def files_per_batch(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> int:
     """How many of a folder's entries a stream should take at a time to need that many batches."""
     names = [name for name in files.children(spark, folder) if not name.startswith(("_", "."))]
-    return max(1, math.ceil(len(names) / batches))
+    return max(1, round(len(names) / batches))
 
 
 def replay_table(
@@ -58,7 +72,7 @@ def replay_table(
     if len(files.children(spark, folder)) <= batches:
         folder = files.join(spool, name)
         if not files.is_complete(spark, folder):
-            rows_per_file = math.ceil(table.count() / batches)
+            rows_per_file = math.ceil(table.count() / (batches * SPOOL_FILES_PER_BATCH))
             table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     limit = files_per_batch(spark, folder, batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", limit).parquet(folder)

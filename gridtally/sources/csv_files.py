@@ -9,6 +9,9 @@ from gridtally.schema import READING_COLUMNS, READING_SCHEMA
 
 FORMATS = ("csv", "parquet")
 
+# About 140 MB of readings, so that a file never needs to be split between tasks.
+ROWS_PER_FILE = 2_000_000
+
 # Lets a quoted field span lines and keeps any carriage return inside it.
 MULTI_LINE = {"multiLine": "true", "lineSep": "\n"}
 
@@ -29,6 +32,7 @@ def write_csv(rows: DataFrame, location: str) -> None:
         if isinstance(field.dataType, T.TimestampNTZType)
     }
     writer = rows.withColumns(times).write.mode("overwrite")
+    writer = writer.option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.options(header=True, lineSep="\n", **CSV_DIALECT).csv(location)
 
 

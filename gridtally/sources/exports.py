@@ -3,11 +3,13 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gridtally.functions.csv_fields import CSV_DIALECT
+from gridtally.session import side_by_side
 from gridtally.sources import files
 from gridtally.sources.csv_files import MULTI_LINE, write_csv
 from gridtally.sources.tables import save_table
@@ -47,11 +49,12 @@ class Dataset:
 
     rows: DataFrame
     order_by: Sequence[str] = ()
+    single_file: bool = False
 
     def write(self, location: str) -> DataFrame:
         """Store the dataset and return a scan of its files."""
         if self.order_by:
-            return write_report(self.rows, location, self.order_by)
+            return write_report(self.rows, location, self.order_by, self.single_file)
         return save_table(self.rows, location)
 
 
@@ -70,6 +73,7 @@ def publish(
         files.write_text(spark, files.join(prefix, MANIFEST), manifest)
 
     write_manifest(complete=False)
-    published = {name: data.write(files.join(prefix, name)) for name, data in datasets.items()}
+    writes = [partial(data.write, files.join(prefix, name)) for name, data in datasets.items()]
+    published = dict(zip(datasets, side_by_side(spark, *writes)))
     write_manifest(complete=True)
     return published

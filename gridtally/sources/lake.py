@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridtally.sources import files
-from gridtally.sources.tables import empty_table, save_table
+from gridtally.sources.tables import empty_table
 
 Dates = Collection[date | None]
 
@@ -158,8 +158,8 @@ class LakeTable:
         if self.has_applied(change):
             return
         staging = files.OwnFolder(self.spark, self._pending, change)
-        self._overwrite(save_table(self._clustered(update(self.read(dates))), staging.location))
-        self._record(change)
+        self._clustered(update(self.read(dates))).write.parquet(staging.location)
+        self._adopt(staging.location, change)
         staging.remove()
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -184,8 +184,15 @@ class LakeTable:
         for name in files.children(self.spark, self._pending):
             change, staged = name.rpartition(".")[0], files.join(self._pending, name)
             if not self.has_applied(change) and files.is_complete(self.spark, staged):
-                self._overwrite(self.spark.read.schema(self.schema).parquet(staged))
-                self._record(change)
+                self._adopt(staged, change)
+
+    def _adopt(self, staged: str, change: str) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(staged)
+        if self.dated_by and len(rows.inputFiles()) == 1:
+            # A small change spends its time on creating files, which tasks can do side by side.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.dated_by)
+        self._overwrite(rows)
+        self._record(change)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each date into few files; Spark still splits a date that is too large for one."""

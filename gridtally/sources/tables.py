@@ -29,6 +29,15 @@ def save_table(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan that is too small to occupy every core over all of them; leave others alone.
+
+    Spark sizes a scan by compressed bytes, which understates costly steps such as CSV formatting.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from the joins and unions it is in."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -87,9 +87,6 @@ class BatchLog:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitioning).parquet(self.location)
 
-    def read(self, dates: Dates | None = None, before: int | None = None) -> DataFrame:
-        """Scan the table, optionally only some dates and only the batches before a given one."""
-        rows = read_dates(self.spark, self.location, self._schema, self.dated_by, dates)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        return rows.drop("batch_id")
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """Scan the table, or only the partitions of ``dates``, with each row's ``batch_id``."""
+        return read_dates(self.spark, self.location, self._schema, self.dated_by, dates)

@@ -92,7 +92,8 @@ class DailyPeak(LiveJob):
         return stream.where(present(*READING_KEY)).select(*READING_KEY, *ARRIVAL_ORDER, load, date)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.versions.read(distinct_dates(batch, "date"), before=batch_id)
+        earlier = self.versions.read(distinct_dates(batch, "date"))
+        earlier = earlier.where(F.col("batch_id") < batch_id)
         with cached(self._revisions(batch, earlier)) as revisions:
             self.peaks.rewrite(
                 lambda stored: self._revised_peaks(stored, revisions), change=f"batch-{batch_id}"

@@ -5,22 +5,39 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions import clock
 from gridtally.functions.exact import exact_sum
 from gridtally.functions.readings import is_clean, is_faulty
 from gridtally.operators.landing import parse_data_lines, rejected_lines
+from gridtally.operators.messages import id_bit, id_block
 from gridtally.schema import FEED_SCHEMA, READING_SCHEMA
 from gridtally.sources.lake import distinct_dates
 from gridtally.sources.workspace import cached
 from gridtally.streaming.base import BatchLog, LiveJob
 
 
-def unseen_messages(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's messages that no earlier batch has put into ``log``, once each.
+class SeenMessages:
+    """The ids of all messages that a live job has taken in, stored as bit masks.
 
-    Copies are equal in every column, so they can only be stored under the batch's own dates.
+    Copies are equal in every column, so a batch can only repeat ids from its own months of arrival.
     """
-    earlier = log.read(distinct_dates(batch, log.dated_by), before=batch_id)
-    return batch.dropDuplicates(["message_id"]).join(earlier, "message_id", "left_anti")
+
+    def __init__(self, spark: SparkSession, location: str):
+        columns = "block bigint, ids bigint, received_month date"
+        self._log = BatchLog(spark, location, columns, "received_month")
+
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record the batch's ids, and return its messages that no earlier batch had, once each."""
+        month = clock.month_start("received_at").alias("received_month")
+        masks = batch.groupBy(month, id_block().alias("block")).agg(F.bit_or(id_bit()).alias("ids"))
+        with cached(masks):
+            months = distinct_dates(masks, "received_month")
+            self._log.write(masks, batch_id)
+        ids, is_earlier = F.col("ids"), F.col("batch_id") < batch_id
+        in_both = F.bit_or(F.when(is_earlier, ids)).bitwiseAND(F.bit_or(F.when(~is_earlier, ids)))
+        repeated = self._log.read(months).groupBy("block").agg(in_both.alias("ids")).where(ids != 0)
+        is_repeat = (id_block() == F.col("block")) & (id_bit().bitwiseAND(ids) != 0)
+        return batch.distinct().join(repeated, is_repeat, "left_anti")
 
 
 class CsvIngest(LiveJob):
@@ -46,7 +63,7 @@ class CsvIngest(LiveJob):
             self.rejects.write(rejected_lines(lines), batch_id)
 
     def result(self) -> DataFrame:
-        return self.readings.read()
+        return self.readings.read().drop("batch_id")
 
 
 class FaultRouting(LiveJob):
@@ -82,18 +99,15 @@ class FaultRouting(LiveJob):
 
 
 class RedeliveryFilter(LiveJob):
-    """Stores each message once in ``messages``, by date of arrival, however late a copy comes."""
+    """Stores each message once in ``messages``, however many batches later a copy comes."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        columns = f"{FEED_SCHEMA.toDDL()}, received_date date"
-        self.messages = BatchLog(spark, self.location("messages"), columns, "received_date")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("received_date", F.to_date("received_at"))
+        self.seen = SeenMessages(spark, self.location("seen"))
+        self.messages = BatchLog(spark, self.location("messages"), FEED_SCHEMA.toDDL())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.messages.write(unseen_messages(self.messages, batch, batch_id), batch_id)
+        self.messages.write(self.seen.admit(batch, batch_id), batch_id)
 
     def result(self) -> DataFrame:
-        return self.messages.read().drop("received_date")
+        return self.messages.read().drop("batch_id")

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from gridtally.functions import clock
 from gridtally.functions.readings import is_clean, is_faulty, present
 from gridtally.operators.maintenance import merge_bursts, next_visits
+from gridtally.operators.messages import ARRIVAL_ORDER
 from gridtally.schema import READING_KEY
 from gridtally.sources.lake import distinct_dates
 from gridtally.sources.workspace import cached
 from gridtally.streaming.base import BatchLog, LiveJob
-from gridtally.streaming.ingest import unseen_messages
+from gridtally.streaming.ingest import SeenMessages
 
 _POSITION = "struct<timestamp: timestamp_ntz, received_at: timestamp_ntz, message_id: bigint>"
 
@@ -25,9 +26,7 @@ class MeterStatus(LiveJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.seen = BatchLog(
-            spark, self.location("seen"), "message_id bigint, received_date date", "received_date"
-        )
+        self.seen = SeenMessages(spark, self.location("seen"))
         self.open_faults = self.table("open_faults", f"meter_id string, position {_POSITION}")
         self.status = self.table(
             "status",
@@ -37,20 +36,15 @@ class MeterStatus(LiveJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(present(*READING_KEY)).select(
-            "meter_id",
-            "message_id",
-            "consumption_kwh",
-            "fault_flag",
-            F.struct("timestamp", "received_at", "message_id").alias("position"),
-            F.to_date("received_at").alias("received_date"),
-        )
+        columns = [*READING_KEY, *ARRIVAL_ORDER, "consumption_kwh", "fault_flag"]
+        return stream.where(present(*READING_KEY)).select(columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         change = f"batch-{batch_id}"
         self.status.recover()
+        position = F.struct("timestamp", *ARRIVAL_ORDER)
         with (
-            cached(unseen_messages(self.seen, batch, batch_id)) as messages,
+            cached(self.seen.admit(batch, batch_id).withColumn("position", position)) as messages,
             cached(self._merged_status(self.status.read(), messages)) as status,
         ):
             self.open_faults.rewrite(
@@ -61,7 +55,6 @@ class MeterStatus(LiveJob):
                 "open_faults", F.coalesce("count", F.lit(0))
             )
             self.status.rewrite(lambda _: counted, change=change)
-            self.seen.write(messages, batch_id)
 
     def result(self) -> DataFrame:
         return self.status.read().drop("last_position", "last_good")
@@ -113,9 +106,7 @@ class FaultBursts(LiveJob):
         super().__init__(spark, output)
         self.max_pause_hours = max_pause_hours
         self.min_faults = min_faults
-        self.seen = BatchLog(
-            spark, self.location("seen"), "message_id bigint, received_month date", "received_month"
-        )
+        self.seen = SeenMessages(spark, self.location("seen"))
         burst = (
             "meter_id string, first_fault_at timestamp_ntz, last_fault_at timestamp_ntz,"
             " faults bigint"
@@ -124,15 +115,13 @@ class FaultBursts(LiveJob):
         self.alerts = self.table("alerts", burst)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        month = clock.month_start("received_at").alias("received_month")
         faults = stream.where(is_faulty() & present(*READING_KEY))
-        return faults.select("message_id", *READING_KEY, month)
+        return faults.select(*READING_KEY, *ARRIVAL_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         change = f"batch-{batch_id}"
-        with cached(unseen_messages(self.seen, batch, batch_id)) as faults:
+        with cached(self.seen.admit(batch, batch_id)) as faults:
             self.bursts.rewrite(lambda stored: self._extended(stored, faults), change=change)
-            self.seen.write(faults, batch_id)
         large = self.bursts.read().where(F.col("faults") >= self.min_faults)
         self.alerts.rewrite(lambda _: large, change=change)
 
