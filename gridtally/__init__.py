@@ -4,5 +4,3 @@
 everything that is fitted, ``sources`` readers and writers, ``streaming`` the live jobs, and
 ``plans`` the runnable jobs that put them together. Importing starts no Spark session.
 """
-
-__version__ = "0.1.0"

@@ -74,7 +74,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--save", help="write the returned rows to this location as Parquet")

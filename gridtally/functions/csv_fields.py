@@ -31,12 +31,12 @@ def typed_field(name: str) -> Column:
     text, declared = F.col(name), READING_SCHEMA[name].dataType
     if isinstance(declared, T.StringType):
         return F.when(text != "", text)
-    value = text.try_cast(declared)
     if isinstance(declared, T.TimestampNTZType):
-        return F.when(text.rlike(_TIME), value)
+        return F.when(text.rlike(_TIME), text).try_cast(declared)
     if isinstance(declared, T.DoubleType):
-        return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
-    return value
+        number = F.when(text.rlike(_NUMBER), text).try_cast(declared)
+        return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return text.try_cast(declared)
 
 
 def typed_fields() -> dict[str, Column]:

@@ -15,8 +15,8 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import draws
@@ -25,6 +25,7 @@ from gridtally.sources.workspace import materialize
 # Tasks receive this module's functions whole, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The pivots are the only data that is collected and broadcast: 3 MB at most.
 MAX_PIVOTS = 16_384
 BLOCK_SIZE = 1024
 
@@ -65,7 +66,9 @@ def _candidates(visitors: pd.DataFrame, block: pd.DataFrame, peers: int) -> pd.D
     if visitors.empty or block.empty:
         return pd.DataFrame()
     block = block.sort_values("meter_id")
-    positions, distances = _closest(np.stack(visitors["shape"]), np.stack(block["shape"]), peers + 1)
+    points, others = np.stack(visitors["shape"]), np.stack(block["shape"])
+    # One more than wanted, since a visitor may meet itself.
+    positions, distances = _closest(points, others, peers + 1)
     visitor, rank = np.nonzero(distances <= visitors["radius"].to_numpy()[:, None] + 1e-7)
     return pd.DataFrame(
         {
@@ -82,68 +85,79 @@ def _draw_pivots(shapes: DataFrame, seed: int) -> np.ndarray:
     return np.unique([row.shape for row in drawn.collect()], axis=0)
 
 
-def nearest_peers(
-    shapes: DataFrame,
-    peers: int = 5,
-    reach: float = 0.5,
-    block_size: int = BLOCK_SIZE,
-    seed: int = draws.DEFAULT_SEED,
-) -> DataFrame:
-    """Per meter, its ``peers`` most similar meters with their ``place`` and Euclidean ``distance``.
+def _pieces(rows: DataFrame, keys: list[str], size: int, name: str) -> DataFrame:
+    """Per key, the number of pieces of about ``size`` that its rows make."""
+    return materialize(rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias(name)))
 
-    Args:
-        reach: the share of a meter's radius within which a cell's border must lie for the cell to
-            be visited. At 1 the search is exact. A peer rarely lies straight across a border, so
-            the default finds about 99 % of the true peers with far fewer visits.
-    """
-    shapes = materialize(shapes.select("meter_id", "shape"))
-    pivots = shapes.sparkSession.sparkContext.broadcast(_draw_pivots(shapes, seed))
 
+def _one_of(pieces: str) -> Column:
+    return F.pmod(F.xxhash64("meter_id", F.lit(pieces)), pieces).cast("int")
+
+
+def _all_of(pieces: str) -> Column:
+    return F.sequence(F.lit(0), F.col(pieces) - 1)
+
+
+def _with_cell(shapes: DataFrame, pivots: Broadcast) -> DataFrame:
     @F.pandas_udf("int")
     def nearest_pivot(batch: pd.Series) -> pd.Series:
-        parts = np.array_split(np.stack(batch), math.ceil(len(batch) / block_size))
+        parts = np.array_split(np.stack(batch), math.ceil(len(batch) / BLOCK_SIZE))
         cells = [_squared_distances(part, pivots.value).argmin(axis=1) for part in parts]
         return pd.Series(np.concatenate(cells))
 
-    def split_evenly(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        pieces = F.ceil(F.count("*") / block_size).cast("int")
-        return materialize(rows.groupBy(*keys).agg(pieces.alias(name)))
-
-    def one_of(pieces: str):
-        return F.pmod(F.xxhash64("meter_id", F.lit(pieces)), pieces).cast("int")
-
-    def all_of(pieces: str):
-        return F.sequence(F.lit(0), F.col(pieces) - 1)
+    return shapes.withColumn("cell", nearest_pivot("shape"))
 
-    placed = materialize(shapes.withColumn("cell", nearest_pivot("shape")))
-    cells = split_evenly(placed, ["cell"], "blocks")
-    members = placed.join(cells, "cell").withColumn("block", one_of("blocks")).drop("blocks")
 
-    plans = materialize(
-        members.groupBy("cell", "block").applyInPandas(
-            lambda block: _plan_visits(block, pivots.value, peers, reach),
-            f"{members.schema.toDDL()}, radius double, cells array<int>",
-        )
+def _visitors(
+    members: DataFrame, cells: DataFrame, pivots: Broadcast, peers: int, reach: float
+) -> DataFrame:
+    """One row per meter and block that it visits."""
+    plans = members.groupBy("cell", "block").applyInPandas(
+        lambda block: _plan_visits(block, pivots.value, peers, reach),
+        f"{members.schema.toDDL()}, radius double, cells array<int>",
     )
-    blocks = F.when(F.col("radius") == 0, F.array("block")).otherwise(all_of("blocks"))
-    visitors = (
-        plans.withColumn("cell", F.explode("cells"))
+    blocks = F.when(F.col("radius") == 0, F.array("block")).otherwise(_all_of("blocks"))
+    return (
+        materialize(plans)
+        .withColumn("cell", F.explode("cells"))
         .join(cells, "cell")
         .select("meter_id", "shape", "radius", "cell", F.explode(blocks).alias("block"))
     )
 
+
+def _meet(visitors: DataFrame, members: DataFrame, peers: int, lane_size: int) -> DataFrame:
+    """Each visitor's candidates from every block that it visits."""
     place = ["cell", "block"]
-    lanes = split_evenly(visitors, place, "lanes")
-    visitors = visitors.join(lanes, place).withColumn("lane", one_of("lanes")).drop("lanes")
-    hosts = members.join(lanes, place).withColumn("lane", F.explode(all_of("lanes"))).drop("lanes")
-    candidates = (
-        visitors.groupBy(*place, "lane")
-        .cogroup(hosts.groupBy(*place, "lane"))
-        .applyInPandas(
-            lambda lane, block: _candidates(lane, block, peers),
-            "meter_id string, peer_id string, distance double",
-        )
+    lanes = _pieces(visitors, place, lane_size, "lanes")
+    guests = visitors.join(lanes, place).withColumn("lane", _one_of("lanes")).drop("lanes")
+    hosts = members.join(lanes, place).withColumn("lane", F.explode(_all_of("lanes"))).drop("lanes")
+    meetings = guests.groupBy(*place, "lane").cogroup(hosts.groupBy(*place, "lane"))
+    return meetings.applyInPandas(
+        lambda lane, block: _candidates(lane, block, peers),
+        "meter_id string, peer_id string, distance double",
     )
+
+
+def nearest_peers(
+    shapes: DataFrame,
+    peers: int = 5,
+    reach: float = 0.5,
+    block_size: int = BLOCK_SIZE,
+    seed: int = draws.DEFAULT_SEED,
+) -> DataFrame:
+    """Per meter, its ``peers`` most similar meters with their ``place`` and Euclidean ``distance``.
+
+    Args:
+        reach: the share of a meter's radius within which a cell's border must lie for the cell to
+            be visited. At 1 the search is exact. A peer rarely lies straight across a border, so
+            the default finds about 99 % of the true peers with far fewer visits.
+    """
+    shapes = materialize(shapes.select("meter_id", "shape"))
+    pivots = shapes.sparkSession.sparkContext.broadcast(_draw_pivots(shapes, seed))
+    placed = materialize(_with_cell(shapes, pivots))
+    cells = _pieces(placed, ["cell"], block_size, "blocks")
+    members = placed.join(cells, "cell").withColumn("block", _one_of("blocks")).drop("blocks")
+    candidates = _meet(_visitors(members, cells, pivots, peers, reach), members, peers, block_size)
     nearest_first = Window.partitionBy("meter_id").orderBy("distance", "peer_id")
     return (
         candidates.where(F.col("meter_id") != F.col("peer_id"))

@@ -31,7 +31,7 @@ class Examples(NamedTuple):
 
 
 def encode(rows: pd.DataFrame) -> Examples:
-    """Turn the columns ``history`` (null where an hour is missing) and ``conditions`` into inputs."""
+    """Turn the columns ``history`` (null for a missing hour) and ``conditions`` into inputs."""
     loads = np.stack(rows["history"]).astype(float).reshape(len(rows), -1, HOURS)
     conditions = np.stack(rows["conditions"]).reshape(len(rows), -1, CONDITIONS)
     known, loads = ~np.isnan(loads), np.nan_to_num(loads)
@@ -57,7 +57,9 @@ def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return recurrent.reshape(_STEP_WIDTH, HIDDEN), readout.reshape(HIDDEN, HOURS)
 
 
-def _forward(weights: np.ndarray, steps: np.ndarray, usual: np.ndarray):
+def _forward(
+    weights: np.ndarray, steps: np.ndarray, usual: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
     recurrent, readout = _layers(weights)
     states = [np.zeros((len(steps), HIDDEN))]
     for day in range(steps.shape[1]):
@@ -91,7 +93,7 @@ def gradient(
 def train(
     weights: np.ndarray, rows: pd.DataFrame, rate: float, seed: int, batch_size: int = 64
 ) -> np.ndarray:
-    """One pass of RMSprop over ``rows``, whose column ``actual`` holds the loads to be predicted."""
+    """One pass of RMSprop over ``rows``, whose column ``actual`` holds the loads to predict."""
     examples = encode(rows)
     targets = np.nan_to_num(np.stack(rows["actual"]).astype(float)) / examples.scale
     order = np.random.default_rng(seed).permutation(len(rows))

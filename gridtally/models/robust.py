@@ -27,7 +27,8 @@ MAX_STEPS = 100
 
 _PAIRS = np.triu_indices(len(TERMS))
 _RESULT = pa.schema(
-    {"region": pa.string(), "readings": pa.int64()} | dict.fromkeys([*TERMS, "mean_loss"], pa.float64())
+    {"region": pa.string(), "readings": pa.int64()}
+    | dict.fromkeys([*TERMS, "mean_loss"], pa.float64())
 )
 
 
@@ -119,7 +120,11 @@ def _minimise(
     origin = np.zeros(len(TERMS))
     # Without a threshold, one step from anywhere is ordinary least squares: the starting point.
     plain = _evaluate(design, dict.fromkeys(names, origin), _sums(math.inf))
-    trials = {n: _Search(origin, row).step() for n, row in plain.items() if row.readings >= min_readings}
+    trials = {
+        name: _Search(origin, row).step()
+        for name, row in plain.items()
+        if row.readings >= min_readings
+    }
     if not trials:
         return {}
     sums = _sums(threshold)

@@ -43,6 +43,18 @@ def _conditions(date: Column, temperature: Column) -> Column:
     return F.array(clock.is_weekend(date).cast("double"), heating / 10, cooling / 10)
 
 
+def _forecast_weeks(forecasts: DataFrame) -> DataFrame:
+    """Per ``target`` date, ``temperatures``: the forecasts for it and the days before, by date."""
+    targets = F.sequence("date", F.date_add("date", HISTORY_DAYS - 1))
+    entries = F.collect_list(F.struct("date", "forecast_temperature_c"))
+    return (
+        forecast_temperatures(forecasts)
+        .withColumn("target", F.explode(targets))
+        .groupBy("target")
+        .agg(F.map_from_entries(entries).alias("temperatures"))
+    )
+
+
 def sequence_examples(clean: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One row per ``date`` and meter that delivered anything in the seven days before it.
 
@@ -52,14 +64,10 @@ def sequence_examples(clean: DataFrame, forecasts: DataFrame) -> DataFrame:
     """
     date, target = F.col("date"), F.col("target")
     in_time = Window.partitionBy("meter_id").orderBy("date")
-    recent = F.collect_list(F.struct("date", "loads")).over(in_time.rowsBetween(1 - HISTORY_DAYS, 1))
+    nearby = in_time.rowsBetween(1 - HISTORY_DAYS, 1)
+    recent = F.collect_list(F.struct("date", "loads")).over(nearby)
+    # A day with readings makes the examples of all dates up to the meter's next such day.
     last_target = F.least(F.date_add(date, HISTORY_DAYS), F.lead(date).over(in_time))
-    weather = (
-        forecast_temperatures(forecasts)
-        .withColumn("target", F.explode(F.sequence(date, F.date_add(date, HISTORY_DAYS - 1))))
-        .groupBy("target")
-        .agg(F.map_from_entries(F.collect_list(F.struct(date, "forecast_temperature_c"))).alias("sky"))
-    )
     silence = F.array_repeat(F.lit(None).cast("double"), clock.HOURS_PER_DAY)
 
     def loads_on(day: Column) -> Column:
@@ -67,14 +75,14 @@ def sequence_examples(clean: DataFrame, forecasts: DataFrame) -> DataFrame:
 
     def conditions_after(day: Column) -> Column:
         following = F.date_add(day, 1)
-        return _conditions(following, F.try_element_at("sky", following))
+        return _conditions(following, F.try_element_at("temperatures", following))
 
     past_days = F.array([F.date_sub(target, back) for back in range(HISTORY_DAYS, 0, -1)])
     return (
         _daily_loads(clean)
         .withColumns({"recent": F.map_from_entries(recent), "last_target": last_target})
         .withColumn("target", F.explode(F.sequence(F.date_add(date, 1), "last_target")))
-        .join(weather, "target", "left")
+        .join(_forecast_weeks(forecasts), "target", "left")
         .select(
             "meter_id",
             target.alias("date"),

@@ -44,13 +44,10 @@ def _best_k_means(points: DataFrame, clusters: int, starts: int, seed: int) -> K
     # MLlib's seeding follows partitions and row order, so both are derived from the data alone.
     tasks = 2 + points.count() // SHAPES_PER_TASK
     ordered = points.repartition(tasks, "meter_id").sortWithinPartitions("meter_id")
+    # Each seeding step finds at least one more different shape, as long as there is one.
+    k_means = KMeans(k=clusters, initSteps=clusters - 1, maxIter=100, tol=1e-9)
     with cached(ordered.select("features")) as training:
-        models = [
-            KMeans(k=clusters, seed=seed + start, initSteps=clusters - 1, maxIter=100, tol=1e-9).fit(
-                training
-            )
-            for start in range(starts)
-        ]
+        models = [k_means.setSeed(seed + start).fit(training) for start in range(starts)]
     return min(models, key=lambda m: (-len(m.clusterCenters()), round(m.summary.trainingCost, 9)))
 
 
@@ -71,8 +68,12 @@ def cluster_shapes(
     mean_shape = F.array([F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)])
     centres = materialize(
         grouped.groupBy("prediction")
-        .agg(F.min("meter_id").alias("lead"), F.count("*").alias("meters"), mean_shape.alias("centre"))
-        .withColumn("cluster", F.row_number().over(Window.orderBy("lead")) - 1)
+        .agg(
+            F.min("meter_id").alias("smallest_id"),
+            F.count("*").alias("meters"),
+            mean_shape.alias("centre"),
+        )
+        .withColumn("cluster", F.row_number().over(Window.orderBy("smallest_id")) - 1)
     )
     distance = F.sqrt(_total(F.zip_with("shape", "centre", lambda a, b: (a - b) * (a - b))))
     members = grouped.join(centres, "prediction").select(

@@ -136,7 +136,10 @@ def late_arrival_report(feed: DataFrame, late_after_hours: int = LATE_AFTER_HOUR
         messages(is_late).alias("late"),
         F.count_distinct("reopened").alias("dates_reopened"),
     )
-    medians = ranking.bucketed_medians(
-        delays.where(delay.isNotNull()), ["received_date"], "delay", bucket_width=60
-    ).select("received_date", (F.col("median") / clock.SECONDS_PER_HOUR).alias("median_delay_hours"))
-    return counts.join(medians, "received_date", "left")
+    dated = delays.where(delay.isNotNull())
+    medians = ranking.bucketed_medians(dated, ["received_date"], "delay", bucket_width=60)
+    return (
+        counts.join(medians, "received_date", "left")
+        .withColumn("median_delay_hours", F.col("median") / clock.SECONDS_PER_HOUR)
+        .drop("median")
+    )

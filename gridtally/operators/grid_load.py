@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import ColumnOrName, as_column, clock
 from gridtally.functions.exact import from_units, round_units, units, units_or_zero
 from gridtally.functions.readings import net_load_units, present
-from gridtally.operators import ranking, reports
+from gridtally.operators import ranking
 from gridtally.operators.tallies import hourly_tallies, merge_tallies, merged_columns, tally
 from gridtally.sources.workspace import materialize
 
@@ -72,30 +72,31 @@ def regional_peak_shares(clean: DataFrame) -> DataFrame:
 def top_peak_contributors(clean: DataFrame, places: int = 10) -> DataFrame:
     """The meters that drew most in each date's peak hour, with their share of that hour.
 
-    The peak hours, one row per date, are found first, so only their readings are shuffled.
+    The peak hours, one per date, are found first and become a filter, so only a twenty-fourth of
+    the readings is summed per meter.
     """
     readings = _metered(clean)
-    rounded = round_units("consumption_units", 2)
+    peak = F.struct("clock_hour", F.col("consumption_units").alias("system_units"))
     peaks = materialize(
-        merge_tallies(readings, "date", "hour")
+        hourly_tallies(readings)
         .groupBy("date")
-        .agg(
-            at_highest("hour", rounded).alias("hour"),
-            at_highest("consumption_units", rounded).alias("system_units"),
-        )
+        .agg(at_highest(peak, round_units("consumption_units", 2)).alias("peak"))
+        .select("peak.*")
     )
-    in_peak = readings.where(present("meter_id")).join(peaks, ["date", "hour"])
-    heaviest_first = Window.partitionBy("date").orderBy(F.desc("consumption_units"), "meter_id")
+    is_peak = F.col("clock_hour").isin([row.clock_hour for row in peaks.collect()])
+    heaviest_first = Window.partitionBy("clock_hour").orderBy(F.desc("meter_kwh"), "meter_id")
     return (
-        merge_tallies(in_peak, "date", "hour", "system_units", "meter_id")
+        merge_tallies(readings.where(is_peak & present("meter_id")), "clock_hour", "meter_id")
+        .withColumn("meter_kwh", from_units("consumption_units"))
         .withColumn("place", F.row_number().over(heaviest_first))
         .where(F.col("place") <= places)
+        .join(peaks, "clock_hour")
         .select(
-            "date",
+            clock.date_of().alias("date"),
             "place",
-            F.col("hour").alias("peak_hour"),
+            clock.hour_of_day().alias("peak_hour"),
             "meter_id",
-            from_units("consumption_units").alias("meter_kwh"),
+            "meter_kwh",
             F.try_divide("consumption_units", "system_units").alias("peak_share"),
         )
     )
@@ -157,7 +158,9 @@ def monthly_energy_rollup(clean: DataFrame) -> DataFrame:
         .otherwise("meter")
     )
     totals = meters.rollup(*keys).agg(
-        level.alias("level"), F.count_distinct("counted_id").alias("meters"), *merged_columns(meters)
+        level.alias("level"),
+        F.count_distinct("counted_id").alias("meters"),
+        *merged_columns(meters),
     )
     return totals.select(
         "level",

@@ -1,6 +1,7 @@
 """What each household uses, charges and generates.
 
-All functions take the raw feed and let the newest message decide each hour of a meter.
+All functions take the raw feed. Where they need one value per meter and hour, the newest message
+decides.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,9 +42,11 @@ def meter_consumption_trend(feed: DataFrame, span_days: int = 30) -> DataFrame:
         .groupBy("meter_id", clock.date_of().alias("date"))
         .agg(F.count("*").alias("hours"), F.sum(units("consumption_kwh")).alias("total"))
     )
-    span = Window.partitionBy("meter_id").orderBy(F.unix_date("date")).rangeBetween(1 - span_days, 0)
+    by_date = Window.partitionBy("meter_id").orderBy(F.unix_date("date"))
+    span = by_date.rangeBetween(1 - span_days, 0)
+    daily = daily.withColumn("trailing", F.sum("total").over(span) / F.sum("hours").over(span))
     trailing = F.col("trailing")
-    return daily.withColumn("trailing", F.sum("total").over(span) / F.sum("hours").over(span)).select(
+    return daily.select(
         "meter_id",
         "date",
         "hours",

@@ -4,8 +4,6 @@ A meter with many readings may also have many visits, so the two are never paire
 merged into one time line per meter, and that line is cut into days.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +29,14 @@ def maintenance_effect(feed: DataFrame, visits: DataFrame, span_days: int = 14)
         .withColumn("timestamp", F.col("visited_at") + clock.days(span_days) * F.col("mark"))
         .withColumn("date", F.to_date("timestamp"))
     )
-    readings = feed.where(present(*READING_KEY)).withColumn("date", F.to_date("timestamp"))
+    date = F.to_date("timestamp")
+    readings = feed.where(present(*READING_KEY)).withColumns({"date": date, "faulty": is_faulty()})
+    daily = count_messages(readings, "meter_id", "date", "faulty")
+    # Counting by other keys than those of the join leaves Spark free to split a crowded day.
     on_marked_days = readings.join(marks, ["meter_id", "date"], "left_semi")
-    preceding = _counts_before(marks, readings, ["meter_id"], "date").unionByName(
-        _counts_before(marks, on_marked_days, ["meter_id", "date"], "timestamp")
+    timed = count_messages(on_marked_days, *READING_KEY, "faulty").withColumn("date", date)
+    preceding = _counts_before(marks, daily, ["meter_id"], "date").unionByName(
+        _counts_before(marks, timed, ["meter_id", "date"], "timestamp")
     )
 
     def side(name: str, start: int) -> list[Column]:
@@ -49,11 +51,8 @@ def maintenance_effect(feed: DataFrame, visits: DataFrame, span_days: int = 14)
     return preceding.groupBy(*visit).agg(*side("before", -1), *side("after", 0))
 
 
-def _counts_before(
-    marks: DataFrame, readings: DataFrame, keys: Sequence[str], time: str
-) -> DataFrame:
+def _counts_before(marks: DataFrame, counts: DataFrame, keys: list[str], time: str) -> DataFrame:
     """Each mark with the ``readings`` and ``faults`` of its keys at a strictly earlier ``time``."""
-    counts = count_messages(readings.withColumn("faulty", is_faulty()), *keys, time, "faulty")
     so_far = (
         Window.partitionBy(*keys)
         .orderBy(time, F.asc_nulls_last("mark"))

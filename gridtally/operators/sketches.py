@@ -15,7 +15,7 @@ def load_profile_bands(clean: DataFrame, rank_error: float = 0.001) -> DataFrame
     """Percentiles of consumption per region and hour of day, each within ``rank_error`` in rank."""
     shares = [percent / 100 for percent in BAND_PERCENTS]
     bands = F.percentile_approx("consumption_kwh", shares, math.ceil(1 / rank_error))
-    columns = [F.col("bands")[i].alias(f"p{percent}_kwh") for i, percent in enumerate(BAND_PERCENTS)]
+    columns = [F.col("bands")[i].alias(f"p{band}_kwh") for i, band in enumerate(BAND_PERCENTS)]
     return (
         clean.where(present("timestamp", "consumption_kwh"))
         .groupBy("region", F.hour("timestamp").alias("hour"))

@@ -59,11 +59,11 @@ def inject_faults(
     Only ``consumption_kwh`` and ``fault_flag`` change. Rows with equal ``keys`` fare alike.
     """
     draw, kind = draws.uniform(seed, "fault", *keys), F.col("injected")
-    label = F.when(draw < dropout, "dropout").when(draw < dropout + spike, "spike").otherwise("none")
+    label = F.when(draw < dropout, "dropout").when(draw < dropout + spike, "spike")
     consumption = F.col("consumption_kwh")
     spiked = F.round(consumption * draws.between(SPIKE_FACTOR, seed, "spike", *keys), 4)
     faulty = F.when(kind == "dropout", 0.0).when(kind == "spike", spiked)
-    return readings.withColumn("injected", label).withColumns(
+    return readings.withColumn("injected", label.otherwise("none")).withColumns(
         {
             "consumption_kwh": faulty.otherwise(consumption),
             "fault_flag": F.when(kind == "none", F.col("fault_flag")).otherwise(FAULT_FLAG),

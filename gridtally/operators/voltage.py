@@ -1,4 +1,4 @@
-"""Voltage quality, judged on good readings against 230 V plus or minus ten percent."""
+"""Voltage quality, measured on good readings against 230 V plus or minus ten percent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

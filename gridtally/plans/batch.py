@@ -56,7 +56,9 @@ def _model_datasets(hourly: DataFrame) -> dict[str, Dataset]:
     }
 
 
-def publish_batch(readings: DataFrame, output: str, with_model: bool = True) -> dict[str, DataFrame]:
+def publish_batch(
+    readings: DataFrame, output: str, with_model: bool = True
+) -> dict[str, DataFrame]:
     """Publish the quarantine, the reports and, if asked, the trend and the peak model's results.
 
     The readings are scanned twice: for the quarantine, and for one small table of hourly tallies
@@ -86,7 +88,8 @@ def run_batch(
         {"hour": "peak_hour", "total_grid_load_kwh": PEAK_LABEL}
     )
     predictions = published["peak_demand_predictions"].select("date", "prediction")
-    return published["daily_consumption_trend"].join(peaks, "date").join(predictions, "date", "left")
+    trend = published["daily_consumption_trend"]
+    return trend.join(peaks, "date").join(predictions, "date", "left")
 
 
 def batch_run_end_to_end(

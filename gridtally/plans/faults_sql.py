@@ -16,7 +16,8 @@ METER_FAULT_RANKING = f"""
 """
 
 _FAULTY_HOURS = f"""
-    SELECT meter_id, hour_start, count(*) AS messages, count(*) FILTER (consumption_kwh = 0) AS zeros
+    SELECT meter_id, hour_start, count(*) AS messages,
+           count(*) FILTER (consumption_kwh = 0) AS zeros
     FROM ({ADDRESSED_MESSAGES}) WHERE fault_flag = 1 GROUP BY ALL
 """
 

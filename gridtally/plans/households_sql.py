@@ -69,7 +69,8 @@ STANDARD_PROFILE_DEVIATION = f"""
 METER_HEATING_SENSITIVITY = f"""
     WITH days AS (
         SELECT meter_id, avg(consumption_kwh) AS y,
-               greatest(0, 10 - (sum({exact("temperature_c")}) * 10000)::BIGINT / count(*) / 1e4) AS x
+               greatest(0, 10 - (sum({exact("temperature_c")}) * 10000)::BIGINT / count(*) / 1e4)
+                   AS x
         FROM ({ADDRESSED_MESSAGES})
         WHERE fault_flag = 0 AND consumption_kwh IS NOT NULL AND temperature_c BETWEEN -40 AND 50
         GROUP BY meter_id, date HAVING count(*) >= 20
@@ -94,7 +95,8 @@ EV_CHARGING_SESSIONS = f"""
 SOLAR_SELF_CONSUMPTION = f"""
     SELECT meter_id, month_start, sum(solar)::DOUBLE AS generated_kwh,
            sum(own)::DOUBLE AS self_used_kwh, sum(solar - own)::DOUBLE AS exported_kwh,
-           sum(demand - own)::DOUBLE AS imported_kwh, self_used_kwh / generated_kwh AS self_use_share
+           sum(demand - own)::DOUBLE AS imported_kwh,
+           self_used_kwh / generated_kwh AS self_use_share
     FROM (SELECT meter_id, month_start, greatest({exact("solar_generation_kwh")}, 0) AS solar,
                  greatest({exact("consumption_kwh")}, 0) + greatest({exact("ev_charging_kwh")}, 0)
                      AS demand,

@@ -36,7 +36,7 @@ def robust_regional_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_model_load_forecast(
     spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Forecast hourly grid load a day ahead with a network trained on all meters before ``cutoff``."""
+    """Forecast hourly grid load a day ahead, from ``cutoff`` on, with a recurrent network."""
     clean = clean_readings(load_feed(spark, data_dir))
     examples = sequence.sequence_examples(clean, load_table(spark, data_dir, "weather_forecasts"))
     history, later = split_in_time(materialize(examples), cutoff)

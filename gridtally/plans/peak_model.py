@@ -104,10 +104,10 @@ def peak_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
 def regional_peak_models(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Train one peak model per service region, store the coefficients and return the test errors."""
+    """Train one peak model per service region, store its coefficients and return its errors."""
     regions = load_table(spark, data_dir, "service_regions")
-    days = _complete_days(_tallies(spark, data_dir), ["region"]).join(regions, "region", "left_semi")
-    train, test = peak.train_test_split(days)
+    days = _complete_days(_tallies(spark, data_dir), ["region"])
+    train, test = peak.train_test_split(days.join(regions, "region", "left_semi"))
     models = materialize(validation.fit_regional_models(train))
     location = output_location(spark, output, "regional_peak_models")
     save_table(validation.coefficient_table(models), location)

@@ -43,8 +43,9 @@ DAILY_FEATURES = f"""
 
 MODEL_INPUT_SPLIT = f"""
     SELECT date, temperature_c AS feature_0, day_of_week::DOUBLE AS feature_1,
-           month::DOUBLE AS feature_2, is_weekend::DOUBLE AS feature_3, total_daily_kwh AS feature_4,
-           peak AS peak_grid_demand_kwh, if(trains, 'train', 'test') AS split
+           month::DOUBLE AS feature_2, is_weekend::DOUBLE AS feature_3,
+           total_daily_kwh AS feature_4, peak AS peak_grid_demand_kwh,
+           if(trains, 'train', 'test') AS split
     FROM ({_split_by_hash(CLEAN)})
 """
 

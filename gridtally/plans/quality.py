@@ -1,4 +1,4 @@
-"""How far the feed can be trusted: flags, validity, completeness and agreement with the register."""
+"""Whether the feed is sound: flags, validity, completeness and agreement with the register."""
 
 import logging
 
@@ -63,7 +63,7 @@ def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delays and redeliveries per arrival day, and the reporting dates that late readings reopen."""
+    """Delays and redeliveries per arrival day, and how many dates late readings reopen."""
     return continuity.late_arrival_report(load_feed(spark, data_dir))
 
 

@@ -48,7 +48,8 @@ INVALID_SENSOR_READINGS = f"""
 
 METER_ID_AUDIT = """
     SELECT meter_id, region, readings,
-           upper(left(region, 3)) || '-' || repeat('0', 4 - length(number)) || number AS standard_id,
+           upper(left(region, 3)) || '-' || repeat('0', 4 - length(number)) || number
+               AS standard_id,
            meter_id IS NOT DISTINCT FROM standard_id AS conforms
     FROM (SELECT meter_id, region, count(*) AS readings,
                  ltrim(regexp_extract_all(meter_id, '[0-9]+')[-1], '0') AS number

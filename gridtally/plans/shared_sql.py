@@ -121,6 +121,8 @@ def _number(position: int) -> str:
     return f"if(regexp_full_match({field}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
+_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+
 PARSED_LINES = rf"""
     SELECT *, len(fields) = 9 AND list_position(parsed, false) IS NULL AS well_formed
     FROM (
@@ -137,8 +139,7 @@ PARSED_LINES = rf"""
                        AS fault_flag
             FROM (
                 SELECT *, [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)
-                           FOR f IN regexp_extract_all(',' || raw_line, ',("(?:[^"]|"")*"|[^,]*)', 1)
-                          ] AS fields
+                           FOR f IN regexp_extract_all(',' || raw_line, '{_FIELD}', 1)] AS fields
                 FROM landed_lines WHERE line_no = 1 OR trim(raw_line, ' ') <> ''
             )
         )

@@ -58,7 +58,7 @@ def generate_raw_readings(
     file_format: str = "csv",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Land artificial readings of any size at ``raw``, to try or load-test the batch without data."""
+    """Land artificial readings of any size at ``raw``, to try out or load-test the batch."""
     names = spark.range(1).select(F.explode(F.lit(list(regions))).alias("region"))
     meters = synthetic.numbered_meters(names, meters_per_region)
     readings = synthetic.synthetic_readings(meters, first_date, last_date, seed)

@@ -10,7 +10,7 @@ from gridtally.session import shuffle_partitions
 from gridtally.sources import files
 from gridtally.sources.tables import load_table, spread, table_location
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
 REPLAY_BATCHES = 3
 SPOOL_FILES_PER_BATCH = 4
 

@@ -88,11 +88,23 @@ def _refuse_bad_values(fields: DataFrame) -> DataFrame:
     return fields.where(F.assert_true(complaint.isNull(), complaint).isNull())
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``raw_line`` in a folder tree, with its ``file_name``.
+
+    Within a file, the lines are in the order of ``split`` and then ``line_id``.
+    """
+    return spark.read.text(folder, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        _landed_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("raw_line"),
+    )
+
+
 def stream_data_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The ``raw_line`` and ``file_name`` of CSV files as they appear in a folder tree.
 
-    Each file's header and blank lines are skipped. A file that was restored from the archive goes
-    by the name under which it first landed.
+    Each file's header and blank lines are skipped.
     """
     # No line holds a line break, so with that separator the reader returns each line whole.
     whole_lines = {"header": True, "sep": "\r\r", "quote": ""}
@@ -101,13 +113,16 @@ def stream_data_lines(spark: SparkSession, folder: str, files_per_batch: int = 1
         .options(**whole_lines, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         .csv(folder)
     )
+    return lines.select("raw_line", _landed_name().alias("file_name"))
+
+
+def _landed_name() -> Column:
+    """The name of the file being read; for one restored from the archive, its original name."""
     restored = F.regexp_extract("_metadata.file_path", r"/landed_as=([^/]*)~-?\d+/[^/]+$", 1)
-    name = F.when(restored != "", _unescaped(_unescaped(restored))).otherwise(
-        _unescaped(F.col("_metadata.file_name"))
-    )
-    return lines.select("raw_line", name.alias("file_name"))
+    name = F.when(restored != "", _unescaped(restored)).otherwise(F.col("_metadata.file_name"))
+    return _unescaped(name)
 
 
 def _unescaped(text: Column) -> Column:
-    """Undo one level of percent-encoding. Spark applies one to paths and one to partition values."""
+    """Undo one percent-encoding. Spark applies one to paths and one to partition values."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

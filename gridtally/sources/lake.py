@@ -100,7 +100,7 @@ class LakeTable:
     def append(self, rows: DataFrame) -> None:
         """Add files. A stop may leave only some of them, so the caller must be able to tell."""
         self.recover()
-        # Under a shared attempt number, this write would also commit the task files of a stopped one.
+        # Under the usual attempt number, this would also commit the task files of a stopped write.
         attempt = random.randrange(1, 2**31)
         writer = self._writer(self._clustered(rows)).mode("append")
         writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.rows_location)
@@ -130,7 +130,7 @@ class LakeTable:
         self.recover()
         stored = self.read(distinct_dates(rows, self.dated_by))
         # With the large table on the left, it is only filtered while the offered rows are few.
-        known = stored.join(rows, list(keys), "left_semi").select(*keys).distinct()
+        known = stored.select(*keys).distinct().join(rows, list(keys), "left_semi")
         self.append(rows.join(known, list(keys), "left_anti"))
 
     def upsert(self, rows: DataFrame, keys: Collection[str]) -> None:
@@ -171,10 +171,11 @@ class LakeTable:
         listing = self.spark.read.format("binaryFile").load(self.rows_location)
         if self.dated_by not in listing.columns:
             return
+        needed = F.ceil(F.sum("length") / target_bytes)
         fragmented = (
             listing.groupBy(F.col(self.dated_by).cast("date").alias("date"))
-            .agg(F.count("*").alias("files"), F.ceil(F.sum("length") / target_bytes).alias("needed"))
-            .where(F.col("files") >= 2 * F.col("needed"))
+            .agg((F.count("*") >= 2 * needed).alias("is_fragmented"))
+            .where("is_fragmented")
         )
         if dates := distinct_dates(fragmented, "date"):
             self.rewrite(lambda stored: stored, dates)

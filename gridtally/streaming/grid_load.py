@@ -165,7 +165,6 @@ class OverloadAlerts(LiveJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(is_usable() & present("timestamp"))
-            .join(self.limits, "region", "left_semi")
             .groupBy("region", clock.clock_hour().alias("clock_hour"))
             .agg(F.count("*").alias("readings"), F.sum(net_load_units()).alias("draw"))
         )

@@ -41,7 +41,7 @@ class SeenMessages:
 
 
 class CsvIngest(LiveJob):
-    """Types landed lines into ``readings``, and keeps malformed ones with reasons in ``rejects``."""
+    """Types landed lines into ``readings``, and keeps the malformed ones in ``rejects``."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -87,7 +87,10 @@ class FaultRouting(LiveJob):
 
     def result(self) -> DataFrame:
         """Rows and consumption per destination and reading date, measured on the three tables."""
-        tables = [t.read().withColumn("destination", F.lit(name)) for name, t in self.tables.items()]
+        tables = [
+            table.read().withColumn("destination", F.lit(name))
+            for name, table in self.tables.items()
+        ]
         return (
             reduce(DataFrame.unionByName, tables)
             .groupBy("destination", F.to_date("timestamp").alias("date"))

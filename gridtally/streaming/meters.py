@@ -174,7 +174,7 @@ class FaultFollowUp(LiveJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """File a fault under its month, and a visit under every month whose faults it may answer."""
+        """File a fault under its month, and a visit under every month that it reaches."""
         reach = F.col("visited_at") - clock.days(self.within_days)
         first, last = (clock.month_start(F.coalesce("fault_at", t)) for t in (reach, "visited_at"))
         months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))

@@ -30,8 +30,10 @@ METERS = {
 ODD_IDS = [None, "", " ALD-0001", "ald-0001", "ALD–01x007y", "no digits", "#1", "𝔸-1", "\uffee-1"]
 ODD_REGIONS = [None, "", "Aldervane ", "ALDERVANE", "two\nlines", "a\r\nb\r", "c:\\", "\tx", "Ab"]
 
-DENSE_DAYS = [date(2025, 3, 27) + n * DAY for n in range(18)] + [date(2025, 4, 30), date(2025, 5, 1)]
-SPARSE_DAYS = [date(2024, 12, 30) + n * DAY for n in (*range(8), 30, 31, 45, 46, 47, 48, 60, 125, 126)]
+DENSE_DAYS = [date(2025, 3, 27) + n * DAY for n in (*range(18), 34, 35)]
+SPARSE_DAYS = [
+    date(2024, 12, 30) + n * DAY for n in (*range(8), 30, 31, 45, 46, 47, 48, 60, 125, 126)
+]
 
 
 def _midnight(day: date) -> datetime:
@@ -82,10 +84,12 @@ def _feed(pick: random.Random) -> list[dict]:
         for _ in range(pick.choice([0] + [1] * 20 + [2]))
     ]
     # Dates that have no good reading, no consumption and no temperature.
-    for day, lack in enumerate([{"fault_flag": 1}, {"consumption_kwh": None}, {"temperature_c": None}]):
-        time = datetime(2025, 6, 28 + day, 5)
-        feed.append(_reading(pick, "ALD-0001", time) | {"received_at": time, "fault_flag": 0} | lack)
-    # A meter whose last good message is followed by faults, exactly a day and just over a day apart.
+    lacks = [{"fault_flag": 1}, {"consumption_kwh": None}, {"temperature_c": None}]
+    for day, lack in enumerate(lacks, start=28):
+        time = datetime(2025, 6, day, 5)
+        arrival = {"received_at": time, "fault_flag": 0}
+        feed.append(_reading(pick, "ALD-0001", time) | arrival | lack)
+    # A meter that ends with faults, exactly a day and just over a day apart.
     for time in (0 * DAY, DAY, 2 * DAY, 3 * DAY + TICK):
         time += datetime(2025, 6, 1)
         ending = {"timestamp": time, "meter_id": "ZZZ-0009", "fault_flag": 1, "received_at": time}
@@ -108,8 +112,8 @@ def _landed_lines(pick: random.Random) -> list[dict]:
     def fields() -> list:
         time = _midnight(pick.choice(DENSE_DAYS[:2] + SPARSE_DAYS[:2])) + pick.randrange(4) * HOUR
         meter = pick.choice(list(METERS))
-        flag = pick.choice([0, 0, 0, 1, -1])
-        return [time, meter, METERS[meter], pick.choice([0.335, 1.005]), 0.0, 0.0, 230.0, -1.5, flag]
+        flag, kwh = pick.choice([0, 0, 0, 1, -1]), pick.choice([0.335, 1.005])
+        return [time, meter, METERS[meter], kwh, 0.0, 0.0, 230.0, -1.5, flag]
 
     def good(count: int) -> list[str]:
         quoting = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
@@ -121,9 +125,11 @@ def _landed_lines(pick: random.Random) -> list[dict]:
 
     # Deliberately corrupted lines, made up for the test.
     broken = [
-        *with_field(0, "", "2025-02-30 10:00:00", "2025-03-01 24:00:00", "1.3.2025", "2025-3-1 1:00:00"),
+        *with_field(0, "", "2025-02-30 10:00:00", "2025-03-01 24:00:00"),
+        *with_field(0, "1.3.2025", "2025-3-1 1:00:00"),
         *with_field(1, "", " ", "#7", "back\\slash"),
-        *with_field(3, "", "NaN", "Infinity", "-inf", "1e999", "1.5f", "2d", "0x10", "1,5", "1_0", "."),
+        *with_field(3, "", "NaN", "Infinity", "-inf", "1e999"),
+        *with_field(3, "1.5f", "2d", "0x10", "1,5", "1_0", "."),
         *with_field(8, "", "0.0", "1e0", "yes", "99999999999"),
         _csv_line(fields()[:8]),
         _csv_line([*fields(), ""]),
@@ -205,7 +211,7 @@ def _visits(pick: random.Random, feed: list[dict]) -> list[dict]:
         for fault, wait in zip(pick.sample(faults, 21), waits * 3)
     ]
     visits += [*visits[:4], {"meter_id": "ALD-0000"}, {"visited_at": datetime(2025, 4, 1)}]
-    visits += [{"meter_id": meter, "visited_at": datetime(2025, 6, 9)} for meter in ("X", "ZZZ-0009")]
+    visits += [{"meter_id": m, "visited_at": datetime(2025, 6, 9)} for m in ("X", "ZZZ-0009")]
     visits = [
         visit | {"visit_id": 100 - number, "outcome": pick.choice(["repaired", "no_fault", None])}
         for number, visit in enumerate(visits)
@@ -257,7 +263,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "meter_register": _register(),
         "maintenance_visits": _visits(pick, feed),
         "service_regions": [
-            {"region": name, "base_load_kwh": 1.85, "limit_kwh": kwh} for name, kwh in limits.items()
+            {"region": name, "base_load_kwh": 1.85, "limit_kwh": kwh}
+            for name, kwh in limits.items()
         ],
         "weather_forecasts": _forecasts(pick),
         "tariff_rates": _rates(),

@@ -56,7 +56,7 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 
 @contextmanager
 def stopped_at(owner, name: str, call: int = 1, after: bool = False):
-    """Make the given call of ``owner.name`` fail, before or after its work, and expect the error."""
+    """Make one call of ``owner.name`` fail, before or after its work, and expect the error."""
     original, calls = getattr(owner, name), []
 
     def stopping(*args, **kwargs):

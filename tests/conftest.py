@@ -13,6 +13,7 @@ from tests.awkward import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any dependence on it shows.
@@ -33,7 +34,7 @@ def fleet_dir():
 
 @pytest.fixture(scope="session")
 def large_fleet_dir():
-    """Half a year of about five hundred meters, enough to judge a classifier."""
+    """Half a year of about five hundred meters, enough to evaluate a classifier."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

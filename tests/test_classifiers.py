@@ -37,7 +37,8 @@ def test_meters_that_go_on_to_fail_have_the_higher_risk(spark, large_fleet_dir):
 
 
 def test_risk_knows_nothing_from_the_cutoff_on(spark, fleet_dir):
-    readings, visits = load_feed(spark, fleet_dir), load_table(spark, fleet_dir, "maintenance_visits")
+    readings = load_feed(spark, fleet_dir)
+    visits = load_table(spark, fleet_dir, "maintenance_visits")
     register = load_table(spark, fleet_dir, "meter_register")
     knowing = classifiers.meter_failure_risk(readings, register, visits, "2025-05-01")
     blind = classifiers.meter_failure_risk(
@@ -50,7 +51,11 @@ def test_risk_knows_nothing_from_the_cutoff_on(spark, fleet_dir):
 
 
 def test_without_a_past_failure_every_active_meter_gets_the_base_rate(spark):
-    heard = {"first": datetime(2025, 5, 18), "early": datetime(2025, 5, 17, 23), "late": datetime(2025, 6, 1)}
+    heard = {
+        "first": datetime(2025, 5, 18),
+        "early": datetime(2025, 5, 17, 23),
+        "late": datetime(2025, 6, 1),
+    }
     readings = feed(spark, *[{"meter_id": name, "received_at": at} for name, at in heard.items()])
     register = table(spark, "meter_register", [{"meter_id": name} for name in heard])
     repair = {"meter_id": "first", "visited_at": datetime(2025, 6, 1), "outcome": "replaced"}
@@ -76,7 +81,8 @@ def test_ev_owners_score_higher_among_held_out_meters(spark, large_fleet_dir):
 
 
 def test_ev_score_sees_the_net_load_but_not_the_charger(spark, awkward_dir):
-    readings, register = load_feed(spark, awkward_dir), load_table(spark, awkward_dir, "meter_register")
+    readings = load_feed(spark, awkward_dir)
+    register = load_table(spark, awkward_dir, "meter_register")
     moved = F.round(F.col("consumption_kwh") + F.coalesce("ev_charging_kwh", F.lit(0.0)), 4)
     unmetered = readings.withColumns({"consumption_kwh": moved, "ev_charging_kwh": F.lit(0.0)})
     assert_same_rows(

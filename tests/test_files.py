@@ -68,8 +68,8 @@ def test_bad_values_become_null_and_fields_bind_by_position(spark, tmp_path):
     [
         ([HEADER_LINE, GOOD_LINE.replace("230.0", "n/a")], "Invalid voltage_v: n/a"),
         ([HEADER_LINE, GOOD_LINE.removesuffix("0")], "Invalid fault_flag"),
-        ([HEADER_LINE, GOOD_LINE + ",extra"], "FAILED_READ_FILE"),
-        ([HEADER_LINE.replace("meter_id,region", "region,meter_id"), GOOD_LINE], "FAILED_READ_FILE"),
+        ([HEADER_LINE, GOOD_LINE + ",extra"], "FAILED_READ"),
+        ([HEADER_LINE.replace("meter_id,region", "region,meter_id"), GOOD_LINE], "FAILED_READ"),
     ],
 )
 def test_strict_reading_fails_even_if_the_bad_column_is_unused(spark, tmp_path, lines, complaint):
@@ -85,16 +85,34 @@ def test_a_long_archived_file_is_restored_in_pieces(spark, awkward_dir, tmp_path
     landing = tmp_path / "landing"
     archive.restore_landed_files(load_table(spark, awkward_dir, "landed_lines"), str(landing))
     assert len(list(landing.glob("*dirty.csv*"))) > 5
-    stored = CsvIngest(spark, str(tmp_path / "out")).catch_up(stream_data_lines(spark, str(landing)))
+    lines = stream_data_lines(spark, str(landing))
+    stored = CsvIngest(spark, str(tmp_path / "out")).catch_up(lines)
     assert_same_rows(stored, run_sql(awkward_dir, live_sql.STREAM_INGEST_CSV))
 
 
+def test_archived_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    long_file = [f"line {n % 7}" if n % 9 else "" for n in range(400)]
+    content = {"long one.csv": long_file, "b.csv": ["x"]}
+    (tmp_path / "landing").mkdir()
+    for name, lines in content.items():
+        (tmp_path / "landing" / name).write_text("\n".join(lines))
+    loading.archive_landing_folder(session, str(tmp_path / "landing"), str(tmp_path))
+    archived = load_table(spark, str(tmp_path), "landed_lines")
+    assert values(archived, "file_name", "line_no", "raw_line") == sorted(
+        (name, n, line) for name, lines in content.items() for n, line in enumerate(lines, start=1)
+    )
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_export_is_ordered_and_tells_empty_text_from_null(spark, tmp_path, single_file):
     report = frame(spark, region=["b", "", None, "a, c"], kwh=[1.0, 2.0, None, 0.5]).repartition(3)
     exported = exports.write_report(report, str(tmp_path), ["region"], single_file)
     assert_same_rows(exported, report)
-    assert csv_rows(tmp_path) == [["region", "kwh"], ["", ""], ["", "2.0"], ["a, c", "0.5"], ["b", "1.0"]]
+    header, *rows = csv_rows(tmp_path)
+    assert header == ["region", "kwh"]
+    assert rows == [["", ""], ["", "2.0"], ["a, c", "0.5"], ["b", "1.0"]]
 
 
 def test_publication_stopped_over_older_outputs_ends_right(spark, awkward_dir, tmp_path):
@@ -113,7 +131,7 @@ def test_publication_stopped_over_older_outputs_ends_right(spark, awkward_dir, t
     assert is_complete() and (tmp_path / "notes.txt").exists()
 
 
-def test_complete_run_publishes_everything_and_reports_its_load(spark, awkward_dir, tmp_path, caplog):
+def test_complete_run_publishes_all_and_reports_its_load(spark, awkward_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "gridtally"):
         batch.batch_run_end_to_end(spark, awkward_dir, str(tmp_path))
     rows = load_feed(spark, awkward_dir)
@@ -123,7 +141,8 @@ def test_complete_run_publishes_everything_and_reports_its_load(spark, awkward_d
     for name in ("daily_region_summary", "peak_demand_per_day", "peak_demand_predictions"):
         header, *dates = [row[0] for row in csv_rows(tmp_path / name)]
         assert header == "date" and dates and dates == sorted(dates)
-    assert csv_rows(tmp_path / "hourly_load_profile")[0] == ["region", "hour", "avg_consumption_kwh"]
+    header, *_ = csv_rows(tmp_path / "hourly_load_profile")
+    assert header == ["region", "hour", "avg_consumption_kwh"]
     assert len(csv_rows(tmp_path / "model_metrics")) == 11
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.csv_fields import HEADER_LINE
 from gridtally.operators import corrections
-from gridtally.plans import households, households_sql, loading, loading_sql, revisions, revisions_sql
+from gridtally.plans import (
+    households,
+    households_sql,
+    loading,
+    loading_sql,
+    revisions,
+    revisions_sql,
+)
 from gridtally.sources.lake import LakeTable
 from gridtally.sources.tables import load_feed, load_table
 from tests.awkward import write_table
@@ -147,7 +154,8 @@ def test_a_late_delivery_rewrites_only_its_own_dates(spark, tmp_path):
         return values(summary, "date", "avg_consumption_kwh", "last_delivery")
 
     january = [
-        {"timestamp": datetime(2025, 1, day), "received_at": datetime(2025, 1, 8)} for day in (6, 6, 7)
+        {"timestamp": datetime(2025, 1, day), "received_at": datetime(2025, 1, 8)}
+        for day in (6, 6, 7)
     ]
     deliver(*january)
     untouched = data_files(tmp_path / "running_summary" / "rows" / f"date={TUESDAY}")
@@ -163,4 +171,5 @@ def test_billing_a_month_again_replaces_that_month_alone(spark, awkward_dir, tmp
     before = data_files(tmp_path)
     bills = households.monthly_bills(spark, awkward_dir, str(tmp_path), month="2025-04")
     assert_same_rows(bills, run_sql(awkward_dir, households_sql.MONTHLY_BILLS))
-    assert {path.parent.name for path in before - data_files(tmp_path)} == {"month_start=2025-04-01"}
+    replaced = before - data_files(tmp_path)
+    assert {path.parent.name for path in replaced} == {"month_start=2025-04-01"}

@@ -32,7 +32,8 @@ def test_meter_forecast_covers_every_usable_hour_and_beats_last_week(spark, flee
         SELECT h.meter_id, h.hour_start, h.consumption_kwh AS actual_kwh,
                w.consumption_kwh AS last_week_kwh
         FROM hours h
-        LEFT JOIN hours w ON w.meter_id = h.meter_id AND w.hour_start + INTERVAL 7 DAY = h.hour_start
+        LEFT JOIN hours w
+          ON w.meter_id = h.meter_id AND w.hour_start + INTERVAL 7 DAY = h.hour_start
         WHERE h.date >= '2025-06-01'
     """
     assert_same_rows(forecast.drop("predicted_kwh"), run_sql(fleet_dir, statement))
@@ -47,8 +48,8 @@ def test_meter_forecast_ignores_its_own_date_and_serves_new_meters(spark, awkwar
         forecast = hourly.meter_hourly_forecast(readings, "2025-04-06")
         return forecast.where("hour_start < '2025-04-10'").drop("actual_kwh").toArrow()
 
-    newcomer = feed(spark, {"meter_id": "new", "timestamp": datetime(2025, 4, 9), "message_id": 10**9})
-    readings = load_feed(spark, awkward_dir).union(newcomer)
+    newcomer = {"meter_id": "new", "timestamp": datetime(2025, 4, 9), "message_id": 10**9}
+    readings = load_feed(spark, awkward_dir).union(feed(spark, newcomer))
     forecast = predicted(readings)
     assert "new" in forecast["meter_id"].to_pylist() and not forecast["predicted_kwh"].null_count
     assert_same_rows(predicted(tripled_from(readings, "2025-04-09")), forecast, tolerance=0)
@@ -64,7 +65,8 @@ def test_week_ahead_beats_the_mean_profile_and_its_bands_cover(spark, request, t
     data_dir = request.getfixturevalue(tables)
     statement = f"""
         SELECT region, hour_start, avg(consumption_kwh) AS load,
-               avg(load) FILTER (hour_start < '2025-06-01') OVER (PARTITION BY region, hour) AS naive
+               avg(load) FILTER (hour_start < '2025-06-01')
+                   OVER (PARTITION BY region, hour) AS naive
         FROM ({METERED}) JOIN service_regions USING (region) GROUP BY region, hour_start, hour
     """
     forecast = load_models.week_ahead_regional_forecast(spark, data_dir).toArrow().to_pandas()
@@ -139,13 +141,18 @@ def test_backpropagation_matches_finite_differences():
 
     slope = recurrent.gradient(weights, examples.steps, examples.usual, targets)
     for nudge in random.normal(0, 1e-6, (5, len(weights))):
-        assert loss(weights + nudge) - loss(weights - nudge) == pytest.approx(2 * slope @ nudge, 1e-4)
+        change = loss(weights + nudge) - loss(weights - nudge)
+        assert change == pytest.approx(2 * slope @ nudge, 1e-4)
 
 
 def test_sequence_examples_hold_only_earlier_days_and_keep_gaps(spark):
     sent = {1: 1.0, 2: 2.0, 5: 5.0}
-    readings = [{"timestamp": datetime(2025, 1, d, 3), "consumption_kwh": v} for d, v in sent.items()]
-    examples = sequence.sequence_examples(feed(spark, *readings), table(spark, "weather_forecasts", []))
+    readings = [
+        {"timestamp": datetime(2025, 1, day, 3), "consumption_kwh": kwh}
+        for day, kwh in sent.items()
+    ]
+    no_forecasts = table(spark, "weather_forecasts", [])
+    examples = sequence.sequence_examples(feed(spark, *readings), no_forecasts)
     rows = examples.orderBy("date").collect()
     assert [row.date.day for row in rows] == list(range(2, 13))
     for row in rows:
@@ -155,7 +162,7 @@ def test_sequence_examples_hold_only_earlier_days_and_keep_gaps(spark):
 
 
 def test_sequence_model_beats_yesterday_and_last_week(spark, large_fleet_dir):
-    forecast = load_models.sequence_model_load_forecast(spark, large_fleet_dir).toArrow().to_pandas()
+    forecast = load_models.sequence_model_load_forecast(spark, large_fleet_dir).toPandas()
     statement = f"SELECT hour_start, sum(consumption_kwh) AS load FROM ({METERED}) GROUP BY ALL"
     load = run_sql(large_fleet_dir, statement).to_pandas().set_index("hour_start").load
     assert len(forecast) == 31 * 24 and forecast.actual_kwh.count() == 30 * 24

@@ -52,7 +52,8 @@ def test_no_complete_day_is_a_clear_error(days):
 
 def test_report_without_test_days_has_no_errors(days):
     report = dict(peak.model_report(peak.PeakModel.fit(days), days, days.limit(0)).collect())
-    assert [report[name] for name in ("train_rows", "test_rows", "rmse", "r2")] == [90, 0, None, None]
+    assert (report["train_rows"], report["test_rows"]) == (90, 0)
+    assert (report["rmse"], report["r2"]) == (None, None)
 
 
 def test_split_is_complete_and_a_date_keeps_its_side(days):
@@ -64,7 +65,8 @@ def test_split_is_complete_and_a_date_keeps_its_side(days):
 
 def test_metrics_agree_with_mllib_and_r2_can_be_negative(spark):
     scored = frame(spark, label=[1.0, 2.0, 3.0], prediction=[3.0, 2.0, 1.0])
-    found = tuple(scored.agg(metrics.rmse("label"), metrics.r2("label"), metrics.mae("label")).first())
+    errors = scored.agg(metrics.rmse("label"), metrics.r2("label"), metrics.mae("label"))
+    found = tuple(errors.first())
     assert found == pytest.approx((math.sqrt(8 / 3), -3, 4 / 3))
     evaluated = [RegressionEvaluator(metricName=m).evaluate(scored) for m in ("rmse", "r2", "mae")]
     assert found == pytest.approx(evaluated)
@@ -116,10 +118,10 @@ def test_cross_validation_matches_numpy(spark, request, tables):
     table = run_sql(data_dir, peak_model_sql.DAILY_FEATURES).to_pandas().dropna()
     x, y = table[list(SAME_DAY_FEATURES)].to_numpy(float), table[PEAK_LABEL].to_numpy()
     folds = np.array([(day - date(1970, 1, 1)).days % 5 for day in table.date])
-    expected = [
-        math.sqrt(sum(np.square(_ridge_errors(x, y, folds == f, p)).sum() for f in range(5)) / len(y))
-        for p in validation.PENALTIES
-    ]
+    expected = []
+    for penalty in validation.PENALTIES:
+        errors = np.concatenate([_ridge_errors(x, y, folds == fold, penalty) for fold in range(5)])
+        expected.append(math.sqrt(np.square(errors).mean()))
     found = peak_model.peak_model_cross_validation(spark, data_dir).orderBy("penalty").collect()
     assert [row.cv_rmse for row in found] == pytest.approx(expected, rel=1e-8)
     assert [row.is_best for row in found] == [error == min(expected) for error in expected]

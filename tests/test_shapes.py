@@ -16,7 +16,8 @@ def true_shapes(data_dir: str) -> pd.DataFrame:
         SELECT meter_id, hour, avg(consumption_kwh) AS kwh
         FROM ({METERED}) WHERE meter_id IS NOT NULL GROUP BY ALL
     """
-    means = run_sql(data_dir, statement).to_pandas().pivot(index="meter_id", columns="hour").dropna()
+    hours = run_sql(data_dir, statement).to_pandas()
+    means = hours.pivot(index="meter_id", columns="hour").dropna()
     means = means[means.sum(axis=1) > 0]
     return means.div(means.sum(axis=1), axis=0)
 
@@ -75,7 +76,8 @@ def test_segments_are_tight_and_their_centres_exported(spark, request, tmp_path,
     centres = points.groupby(found.cluster).mean().to_numpy()
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres, axis=2)
     np.testing.assert_allclose(found.distance, distances.min(axis=1), atol=1e-12)
-    assert np.square(found.distance).sum() <= 0.2 * np.square(points - points.mean()).to_numpy().sum()
+    spread = np.square(points - points.mean()).to_numpy().sum()
+    assert np.square(found.distance).sum() <= 0.2 * spread
     exported = pd.read_csv(next((tmp_path / "cluster_centres").glob("part-*.csv")))
     np.testing.assert_allclose(exported.share.to_numpy().reshape(4, 24), centres)
 

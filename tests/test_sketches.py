@@ -41,10 +41,12 @@ def test_active_meters_are_within_five_percent(spark, data_dir):
             SELECT region, date, meter_id, count(*) AS n, bool_or(fault_flag = 1) AS faulty
             FROM ({FEED}) WHERE meter_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
         SELECT d.region, d.date, sum(n) FILTER (p.date = d.date) AS readings,
-               count(*) FILTER (p.date = d.date) AS meters_1d, count(DISTINCT meter_id) AS meters_7d,
+               count(*) FILTER (p.date = d.date) AS meters_1d,
+               count(DISTINCT meter_id) AS meters_7d,
                count(DISTINCT meter_id) FILTER (faulty) AS faulty_meters_7d
         FROM (SELECT DISTINCT region, date FROM days) d
-        JOIN days p ON p.region IS NOT DISTINCT FROM d.region AND p.date BETWEEN d.date - 6 AND d.date
+        JOIN days p
+          ON p.region IS NOT DISTINCT FROM d.region AND p.date BETWEEN d.date - 6 AND d.date
         GROUP BY d.region, d.date
     """
     truth = keyed(run_sql(data_dir, statement), "region", "date")

@@ -132,7 +132,8 @@ def test_a_late_good_reading_closes_the_faults_before_it(spark, tmp_path):
     faults = [{"timestamp": at(hour), "fault_flag": 1} for hour in (1, 2, 4)]
     assert job.catch_up(inbox.deliver(*faults)).first().open_faults == 3
     status = job.catch_up(inbox.deliver({"timestamp": at(3)}, faults[2] | {"message_id": 2}))
-    assert values(status, "messages", "faults", "open_faults", "last_timestamp") == [(4, 3, 1, at(4))]
+    assert values(status, "messages", "faults", "open_faults") == [(4, 3, 1)]
+    assert status.first().last_timestamp == at(4)
 
 
 def test_a_late_fault_joins_two_bursts(spark, tmp_path):

@@ -39,7 +39,10 @@ def test_the_same_seed_gives_the_same_rows_under_any_partitioning(spark, awkward
 def test_a_generated_year_has_the_shape_of_real_demand(spark, tmp_path):
     readings = jobs.generate_raw_readings(spark, str(tmp_path / "raw"), file_format="parquet")
     rows, keys, faults, voltage = readings.agg(
-        F.count("*"), F.count_distinct("meter_id", "timestamp"), F.avg("fault_flag"), F.avg("voltage_v")
+        F.count("*"),
+        F.count_distinct("meter_id", "timestamp"),
+        F.avg("fault_flag"),
+        F.avg("voltage_v"),
     ).first()
     assert rows == keys == 5 * 40 * 365 * 24
     assert (faults, voltage) == pytest.approx((0.003, 230), abs=0.0003, rel=0.001)
