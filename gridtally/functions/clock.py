@@ -62,6 +62,11 @@ def hour_of_day(hour: ColumnOrName = "clock_hour") -> Column:
     return F.pmod(hour, HOURS_PER_DAY)
 
 
+def every_hour() -> Column:
+    """The hours of a day, 0 to 23, as an array."""
+    return F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+
+
 def month_start(time: ColumnOrName) -> Column:
     """The first day of the month of a time or date."""
     return F.trunc(F.to_date(time), "month")

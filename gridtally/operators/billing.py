@@ -16,9 +16,8 @@ def price_schedule(rates: DataFrame) -> DataFrame:
     ``rate_id`` a lower one. ``valid_to`` is excluded, and null while the price still holds.
     """
     hour = F.col("hour")
-    by_hour = rates.withColumn(
-        "hour", F.explode(F.sequence(F.lit(0), F.lit(clock.HOURS_PER_DAY - 1)))
-    ).where((hour >= F.col("hour_from")) & (hour < F.col("hour_to")))
+    in_band = (hour >= F.col("hour_from")) & (hour < F.col("hour_to"))
+    by_hour = rates.withColumn("hour", F.explode(clock.every_hour())).where(in_band)
     prices = last_per_key(
         by_hour, ["tariff_code", "hour", "valid_from"], ["rate_id"], ["price_per_kwh"]
     )

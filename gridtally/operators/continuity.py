@@ -14,22 +14,40 @@ from gridtally.sources.workspace import materialize
 LATE_AFTER_HOURS = 48
 
 
+def _hour_bit() -> Column:
+    """A reading's bit in a mask of the day's hours. Masks shrink a meter's day to one number."""
+    return F.expr("shiftleft(1, hour(timestamp))")
+
+
+def _last_hour_in(mask: Column) -> Column:
+    return F.when(mask != 0, F.length(F.bin(mask)) - 1)
+
+
 def reading_gaps(feed: DataFrame) -> DataFrame:
-    """Stretches of hours without any message, between two hours in which the meter sent one."""
-    hours = (
+    """Stretches of hours without any message, between two hours in which the meter sent one.
+
+    A gap ends where a day's mask has an hour but not the one before. It began after the mask's
+    previous hour or, failing that, after the last hour of the meter's previous day.
+    """
+    days = (
         feed.where(present(*READING_KEY))
-        .select("meter_id", clock.clock_hour().alias("clock_hour"))
-        .distinct()
+        .groupBy("meter_id", F.to_date("timestamp").alias("date"))
+        .agg(F.bit_or(_hour_bit()).alias("heard"))
     )
-    hour, previous = F.col("clock_hour"), F.col("previous")
+    midnight = F.unix_date("date") * clock.HOURS_PER_DAY
+    in_time = Window.partitionBy("meter_id").orderBy("date")
+    earlier_today = _last_hour_in(F.expr("heard & (shiftleft(1, hour) - 1)"))
+    previous = F.coalesce(midnight + earlier_today, "earlier_day")
+    resumed = midnight + F.col("hour")
     return (
-        hours.withColumn("previous", F.lag(hour).over(Window.partitionBy("meter_id").orderBy(hour)))
-        .where(hour - previous > 1)
+        days.withColumn("earlier_day", F.lag(midnight + _last_hour_in(days.heard)).over(in_time))
+        .withColumn("hour", F.explode(clock.every_hour()))
+        .where(F.expr("getbit(heard & ~shiftleft(heard, 1), hour) = 1") & (resumed - previous > 1))
         .select(
             "meter_id",
             clock.hour_start(previous + 1).alias("first_missing"),
-            clock.hour_start(hour - 1).alias("last_missing"),
-            (hour - previous - 1).cast("long").alias("missing_hours"),
+            clock.hour_start(resumed - 1).alias("last_missing"),
+            (resumed - previous - 1).cast("long").alias("missing_hours"),
         )
     )
 
@@ -71,14 +89,13 @@ def daily_completeness(
 
     A meter's day is reduced to two 24-bit masks before the shuffle, whatever it sent that day.
     """
-    hour_bit = F.expr("shiftleft(1, hour(timestamp))")
     meter_days = (
         feed.withColumn("date", F.to_date("timestamp"))
         .where(F.col("date").between(first_date, last_date))
         .groupBy("meter_id", "date")
         .agg(
-            F.bit_count(F.bit_or(hour_bit)).alias("received_hours"),
-            F.bit_count(F.bit_or(F.when(is_clean(), hour_bit))).alias("clean_hours"),
+            F.bit_count(F.bit_or(_hour_bit())).alias("received_hours"),
+            F.bit_count(F.bit_or(F.when(is_clean(), _hour_bit()))).alias("clean_hours"),
         )
     )
     delivered = (

@@ -63,7 +63,9 @@ def fault_episodes(feed: DataFrame) -> DataFrame:
 
 def stuck_meter_runs(feed: DataFrame, min_hours: int = 6) -> DataFrame:
     """Runs of consecutive usable hours in which a meter shows the very same consumption."""
-    runs = hourly_runs(usable_hours(feed), ["meter_id", "consumption_kwh"])
+    # One shuffle by meter serves both the window and the grouping into runs.
+    hours = usable_hours(feed).repartition("meter_id")
+    runs = hourly_runs(hours, ["meter_id", "consumption_kwh"])
     return runs.where(F.col("hours") >= min_hours).select(
         "meter_id", "first_hour", "last_hour", "hours", "consumption_kwh"
     )

@@ -33,10 +33,9 @@ def reading_grid(meters: DataFrame, first_date: str, last_date: str) -> DataFram
     A year makes 8,760 rows of each meter, so the meters are spread over the cluster first.
     """
     tasks = shuffle_partitions(meters.sparkSession)
-    day = F.sequence(F.lit(0), F.lit(clock.HOURS_PER_DAY - 1))
     return (
         service_dates(meters.repartition(tasks, "meter_id"), first_date, last_date)
-        .withColumn("hour", F.explode(day))
+        .withColumn("hour", F.explode(clock.every_hour()))
         .withColumn("timestamp", clock.add_hours("date", "hour"))
         .drop("date", "hour")
     )

@@ -77,13 +77,13 @@ def publish_batch(
 
 
 def run_batch(
-    spark: SparkSession, raw: str, output: str, file_format: str = "csv", multi_line: bool = False
+    spark: SparkSession, raw: str, output: str, file_format: str = "csv", own_files: bool = False
 ) -> DataFrame:
     """Run everything on the raw readings at ``raw`` and publish it under ``output``.
 
     Returns an overview with one row per date, read from the published files.
     """
-    published = publish_batch(read_readings(spark, raw, file_format, multi_line=multi_line), output)
+    published = publish_batch(read_readings(spark, raw, file_format, own_files=own_files), output)
     peaks = published["peak_demand_per_day"].withColumnsRenamed(
         {"hour": "peak_hour", "total_grid_load_kwh": PEAK_LABEL}
     )
@@ -99,7 +99,7 @@ def batch_run_end_to_end(
     output = output_location(spark, output)
     raw = files.join(output, "raw_readings")
     write_readings(spread(load_feed(spark, data_dir)), raw)
-    return run_batch(spark, raw, output, multi_line=True)
+    return run_batch(spark, raw, output, own_files=True)
 
 
 def csv_reporting_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -22,9 +22,13 @@ def _replay(job: LiveJob, data_dir: str, table: str = "meter_readings") -> DataF
 def stream_ingest_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest landing CSV files into a typed table exactly once, setting malformed lines aside."""
     job = ingest.CsvIngest(spark, output_location(spark, output, "csv_ingest"))
-    landing = job.location("spool")
-    archive.restore_landed_files(load_table(spark, data_dir, "landed_lines"), landing)
-    return job.catch_up(stream_data_lines(spark, landing, archive.files_per_batch(spark, landing)))
+    return job.catch_up(archive.replay_landed_files(spark, data_dir, job.location("spool")))
+
+
+def ingest_new_files(spark: SparkSession, landing_dir: str, output: str) -> DataFrame:
+    """Ingest the CSV files that have appeared in a real landing folder since the last run."""
+    job = ingest.CsvIngest(spark, output_location(spark, output, "csv_ingest"))
+    return job.catch_up(stream_data_lines(spark, landing_dir))
 
 
 def stream_fault_routing(

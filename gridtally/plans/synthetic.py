@@ -63,4 +63,4 @@ def generate_raw_readings(
     meters = synthetic.numbered_meters(names, meters_per_region)
     readings = synthetic.synthetic_readings(meters, first_date, last_date, seed)
     write_readings(readings, raw, file_format)
-    return read_readings(spark, raw, file_format)
+    return read_readings(spark, raw, file_format, own_files=True)

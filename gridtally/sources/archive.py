@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from gridtally.functions.csv_fields import HEADER_LINE, is_blank
 from gridtally.session import shuffle_partitions
 from gridtally.sources import files
+from gridtally.sources.csv_files import stream_data_lines
 from gridtally.sources.tables import load_table, spread, table_location
 
+MOST_RESTORED_FILES = 1000
 LINES_PER_PIECE = 250_000
 REPLAY_BATCHES = 3
 SPOOL_FILES_PER_BATCH = 4
@@ -54,7 +56,7 @@ def restore_landed_files(lines: DataFrame, folder: str) -> None:
     )
 
 
-def files_per_batch(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> int:
+def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
     """How many of a folder's entries a stream should take at a time to need that many batches."""
     names = [name for name in files.children(spark, folder) if not name.startswith(("_", "."))]
     return max(1, round(len(names) / batches))
@@ -74,5 +76,22 @@ def replay_table(
         if not files.is_complete(spark, folder):
             rows_per_file = math.ceil(table.count() / (batches * SPOOL_FILES_PER_BATCH))
             table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    limit = files_per_batch(spark, folder, batches)
+    limit = _files_per_batch(spark, folder, batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", limit).parquet(folder)
+
+
+def replay_landed_files(
+    spark: SparkSession, data_dir: str, spool: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """The archived CSV files as the stream that ``stream_data_lines`` makes of a landing folder.
+
+    Each file is restored and picked up by itself. With very many files, creating and listing them
+    would take far longer than ingesting them, and the archive's own files are streamed instead.
+    """
+    lines = load_table(spark, data_dir, "landed_lines")
+    if lines.select("file_name").distinct().count() > MOST_RESTORED_FILES:
+        stream = replay_table(spark, data_dir, "landed_lines", spool, batches)
+        is_data = (F.col("line_no") != 1) & ~is_blank("raw_line")
+        return stream.where(is_data).select("raw_line", "file_name")
+    restore_landed_files(lines, spool)
+    return stream_data_lines(spark, spool, _files_per_batch(spark, spool, batches))

@@ -12,8 +12,15 @@ FORMATS = ("csv", "parquet")
 # About 140 MB of readings, so that a file never needs to be split between tasks.
 ROWS_PER_FILE = 2_000_000
 
-# Lets a quoted field span lines and keeps any carriage return inside it.
-MULTI_LINE = {"multiLine": "true", "lineSep": "\n"}
+# How to read what ``write_csv`` wrote. Naming the line separator keeps a quoted carriage return.
+OWN_CSV = {
+    **CSV_DIALECT,
+    "header": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "mode": "FAILFAST",
+}
 
 
 def _check_format(file_format: str) -> None:
@@ -52,7 +59,7 @@ def read_readings(
     file_format: str = "csv",
     *,
     strict: bool = False,
-    multi_line: bool = False,
+    own_files: bool = False,
 ) -> DataFrame:
     """Scan a file or a folder tree of raw readings as the nine declared columns.
 
@@ -61,16 +68,16 @@ def read_readings(
 
     Args:
         strict: fail on a wrong header, a wrong number of fields or a bad value instead.
-        multi_line: allow line breaks inside quotes, as ``write_readings`` may produce. Each file is
-            then read by a single task, so leave this off for very large foreign files.
+        own_files: the files come from ``write_readings``. Their values need no vetting, which
+            halves the time, and their quoted text may hold line breaks.
     """
     _check_format(file_format)
     reader = spark.read.option("recursiveFileLookup", True)
     if file_format == "parquet":
         return reader.schema(READING_SCHEMA).parquet(location)
+    if own_files:
+        return reader.schema(READING_SCHEMA).options(**OWN_CSV).csv(location)
     reader = reader.schema(TEXT_FIELDS).options(header=True, **CSV_DIALECT)
-    if multi_line:
-        reader = reader.options(**MULTI_LINE)
     if strict:
         fields = _refuse_bad_values(reader.csv(location, mode="FAILFAST", enforceSchema=False))
     else:

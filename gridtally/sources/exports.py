@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridtally.functions.csv_fields import CSV_DIALECT
 from gridtally.session import side_by_side
 from gridtally.sources import files
-from gridtally.sources.csv_files import MULTI_LINE, write_csv
+from gridtally.sources.csv_files import OWN_CSV, write_csv
 from gridtally.sources.tables import save_table
 
 MANIFEST = "_manifest.json"
@@ -27,8 +26,7 @@ def ordered_report(report: DataFrame, keys: Sequence[str], single_file: bool = F
 def read_report(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Scan an export. An empty field is null, while a quoted empty field is empty text."""
     # Naming another null marker is the only way to stop Spark from reading "" as null too.
-    options = {"header": True, "nullValue": "\0null\0", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options, **CSV_DIALECT, **MULTI_LINE).csv(location)
+    return spark.read.schema(schema).options(**OWN_CSV, nullValue="\0null\0").csv(location)
 
 
 def write_report(

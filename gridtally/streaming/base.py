@@ -38,8 +38,11 @@ class LiveJob(ABC):
         """The job's main table as it stands."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: until stopped at an interval such as ``"5 minutes"``, or else until the
-        input that is there now has been processed."""
+        """Start or resume the job.
+
+        With an interval such as ``"5 minutes"`` it runs until it is stopped; without one it ends
+        once the input that is there now has been processed.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
@@ -70,23 +73,19 @@ class BatchLog:
     A repeated batch overwrites exactly what it wrote before, which makes appending exactly-once.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, columns: str, dated_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, location: str, columns: str, by: str | None = None):
         self.spark = spark
         self.location = location
-        self.dated_by = dated_by
+        self._by = by
         self._schema = T.StructType.fromDDL(f"{columns}, batch_id bigint")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
+        """Store the rows of one batch, partitioned first by the column ``by`` if there is one."""
         rows = rows.withColumn("batch_id", F.lit(batch_id)).select(self._schema.fieldNames())
-        partitioning = ["batch_id"]
-        if self.dated_by:
-            rows, partitioning = rows.hint("rebalance", self.dated_by), [self.dated_by, "batch_id"]
+        partitioning = [self._by, "batch_id"] if self._by else ["batch_id"]
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitioning).parquet(self.location)
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """Scan the table, or only the partitions of ``dates``, with each row's ``batch_id``."""
-        return read_dates(self.spark, self.location, self._schema, self.dated_by, dates)
+        return read_dates(self.spark, self.location, self._schema, self._by, dates)

@@ -66,9 +66,9 @@ class HourlyGridLoad(LiveJob):
 class DailyPeak(LiveJob):
     """Keeps ``daily_peaks`` current while revised readings withdraw the ones they replace.
 
-    ``versions`` holds every message that was the newest of its reading when it came. A batch looks
-    up what its readings replace, and only the difference is added to the day's hourly sums, which
-    each row of the peak table carries with it. No day is ever summed again.
+    ``versions`` holds each batch's newest message per reading. A batch adds its own loads to the
+    hourly sums that each row of the peak table carries with it. Where an earlier batch had the same
+    reading, the older of the two loads is taken off again, so no day is ever summed twice.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -92,40 +92,41 @@ class DailyPeak(LiveJob):
         return stream.where(present(*READING_KEY)).select(*READING_KEY, *ARRIVAL_ORDER, load, date)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.versions.read(distinct_dates(batch, "date"))
-        earlier = earlier.where(F.col("batch_id") < batch_id)
-        with cached(self._revisions(batch, earlier)) as revisions:
+        with cached(last_per_key(batch, READING_KEY, ARRIVAL_ORDER, batch.columns)) as arrived:
+            versions = self.versions.read(distinct_dates(arrived, "date"))
+            earlier = versions.where(F.col("batch_id") < batch_id)
+            changes = self._hourly(arrived, 1).unionByName(
+                self._hourly(self._withdrawn(arrived, earlier), -1)
+            )
             self.peaks.rewrite(
-                lambda stored: self._revised_peaks(stored, revisions), change=f"batch-{batch_id}"
+                lambda stored: self._revised_peaks(stored, changes), change=f"batch-{batch_id}"
             )
-            self.versions.write(revisions, batch_id)
+            self.versions.write(arrived.hint("rebalance", "date"), batch_id)
 
     def result(self) -> DataFrame:
         return self.peaks.read().drop("hours")
 
     @staticmethod
-    def _revisions(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The batch's messages that now stand, each with the ``withdrawn_units`` it replaces."""
-        key, version = list(READING_KEY), [*ARRIVAL_ORDER, "load_units"]
-        arrived = last_per_key(batch, key, ARRIVAL_ORDER, [*version, "date"])
-        rivals = earlier.join(arrived, key, "left_semi")
-        standing = last_per_key(rivals, key, ARRIVAL_ORDER, version).select(
-            *key,
-            F.struct(*ARRIVAL_ORDER).alias("rival"),
-            F.col("load_units").alias("withdrawn_units"),
+    def _withdrawn(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """For each reading on both sides, the older of the standing and the arrived version."""
+        key, version = list(READING_KEY), F.struct(*ARRIVAL_ORDER, "load_units")
+        return (
+            earlier.select(*key, version.alias("stored"))
+            .join(arrived.select(*key, version.alias("arrived")), key)
+            .groupBy(*key)
+            .agg(F.least(F.max("stored"), F.max("arrived"))["load_units"].alias("load_units"))
         )
-        wins = F.isnull("rival") | (F.struct(*ARRIVAL_ORDER) > F.col("rival"))
-        return arrived.join(standing, key, "left").where(wins).drop("rival")
 
     @staticmethod
-    def _revised_peaks(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-        def total(name: str) -> Column:
-            return F.coalesce(F.sum(name), F.lit(0.0))
-
-        changes = revisions.groupBy("date", F.hour("timestamp").alias("hour")).agg(
-            (total("load_units") - total("withdrawn_units")).alias("load_units"),
-            (F.count("load_units") - F.count("withdrawn_units")).alias("readings"),
+    def _hourly(versions: DataFrame, sign: int) -> DataFrame:
+        hour = [F.to_date("timestamp").alias("date"), F.hour("timestamp").alias("hour")]
+        return versions.groupBy(*hour).agg(
+            (sign * F.sum("load_units")).alias("load_units"),
+            (sign * F.count("load_units")).alias("readings"),
         )
+
+    @staticmethod
+    def _revised_peaks(stored: DataFrame, changes: DataFrame) -> DataFrame:
         load = round_units("load_units", 2)
         return (
             stored.select("date", F.inline("hours"))

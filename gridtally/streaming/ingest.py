@@ -1,7 +1,5 @@
 """Live jobs that store what arrives."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,32 +65,27 @@ class CsvIngest(LiveJob):
 
 
 class FaultRouting(LiveJob):
-    """Sends every row, by its flag, to the table ``clean``, ``quarantine`` or ``unclassified``."""
+    """Sends every row, by its flag, to the table ``clean``, ``quarantine`` or ``unclassified``.
+
+    The tables lie at ``routed/destination=<name>``, which lets one pass write all three.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.tables = {
-            name: BatchLog(spark, self.location(name), FEED_SCHEMA.toDDL())
-            for name in ("clean", "quarantine", "unclassified")
-        }
+        columns = f"{FEED_SCHEMA.toDDL()}, destination string"
+        self.routed = BatchLog(spark, self.location("routed"), columns, "destination")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         destination = F.when(is_clean(), "clean").when(is_faulty(), "quarantine")
         return stream.withColumn("destination", destination.otherwise("unclassified"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            for name, table in self.tables.items():
-                table.write(rows.where(F.col("destination") == name), batch_id)
+        self.routed.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         """Rows and consumption per destination and reading date, measured on the three tables."""
-        tables = [
-            table.read().withColumn("destination", F.lit(name))
-            for name, table in self.tables.items()
-        ]
         return (
-            reduce(DataFrame.unionByName, tables)
+            self.routed.read()
             .groupBy("destination", F.to_date("timestamp").alias("date"))
             .agg(
                 F.count("*").alias("readings"),

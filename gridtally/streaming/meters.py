@@ -43,10 +43,8 @@ class MeterStatus(LiveJob):
         change = f"batch-{batch_id}"
         self.status.recover()
         position = F.struct("timestamp", *ARRIVAL_ORDER)
-        with (
-            cached(self.seen.admit(batch, batch_id).withColumn("position", position)) as messages,
-            cached(self._merged_status(self.status.read(), messages)) as status,
-        ):
+        messages = self.seen.admit(batch, batch_id).withColumn("position", position)
+        with cached(self._merged_status(self.status.read(), messages)) as status:
             self.open_faults.rewrite(
                 lambda stored: self._still_open(stored, messages, status), change=change
             )

@@ -43,7 +43,7 @@ def test_landing_keeps_every_value_and_replaces_the_previous_copy(spark, tmp_pat
     )
     write_readings(feed(spark, {}), str(tmp_path), file_format)
     write_readings(readings, str(tmp_path), file_format)
-    landed = read_readings(spark, str(tmp_path), file_format, multi_line=True)
+    landed = read_readings(spark, str(tmp_path), file_format, own_files=True)
     assert_same_rows(landed, readings.select(*READING_COLUMNS), tolerance=0)
 
 

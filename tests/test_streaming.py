@@ -9,6 +9,7 @@ import pytest
 from gridtally.functions.csv_fields import HEADER_LINE
 from gridtally.plans import live, live_sql
 from gridtally.schema import TABLE_SCHEMAS
+from gridtally.sources import archive
 from gridtally.sources.csv_files import stream_data_lines
 from gridtally.sources.lake import LakeTable
 from gridtally.sources.tables import load_feed
@@ -20,6 +21,9 @@ from tests.compare import assert_same_rows, run_sql
 
 START = datetime(2025, 1, 31)
 
+# One reading and one deliberately corrupted line, made up for the tests.
+LANDED_FILE = f"{HEADER_LINE}\n2025-01-06 00:00:00,NOR-0001,North,1,0,0,230,4,0\n\nnoise\n"
+
 
 def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
@@ -48,7 +52,7 @@ class Inbox:
     ("name", "owner", "step", "call"),
     [
         ("stream_ingest_csv", BatchLog, "write", 3),
-        ("stream_fault_routing", BatchLog, "write", 5),
+        ("stream_fault_routing", BatchLog, "write", 2),
         ("stream_drop_redeliveries", BatchLog, "write", 4),
         ("stream_hourly_grid_load", LakeTable, "_overwrite", 2),
         ("stream_daily_peak", LakeTable, "_overwrite", 2),
@@ -79,14 +83,27 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp
     assert not list(tmp_path.glob("out/*/spool"))
 
 
+def test_an_archive_of_very_many_files_is_not_restored(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "MOST_RESTORED_FILES", 3)
+    result = live.stream_ingest_csv(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(result, run_sql(awkward_dir, live_sql.STREAM_INGEST_CSV))
+    assert not list(tmp_path.rglob("*.txt"))
+
+
+def test_each_run_ingests_only_the_new_files(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for runs, name in enumerate(["a.csv", "b.csv"], start=1):
+        (tmp_path / "landing" / name).write_text(LANDED_FILE)
+        assert live.ingest_new_files(spark, f"{tmp_path}/landing", str(tmp_path)).count() == runs
+
+
 def test_csv_files_are_picked_up_while_the_job_runs(spark, tmp_path):
     landing, job = tmp_path / "landing", ingest.CsvIngest(spark, str(tmp_path / "out"))
     landing.mkdir()
     query = job.start(stream_data_lines(spark, str(landing)), every="200 milliseconds")
     try:
         for name in ("first.csv", "sec ond+%.csv"):
-            content = f"{HEADER_LINE}\n2025-01-06 00:00:00,NOR-0001,North,1,0,0,230,4,0\n\nnoise\n"
-            (tmp_path / name).write_text(content)
+            (tmp_path / name).write_text(LANDED_FILE)
             (tmp_path / name).rename(landing / name)
             time.sleep(0.3)
             query.processAllAvailable()
