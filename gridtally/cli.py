@@ -23,7 +23,6 @@ from gridtally.plans import (
 )
 from gridtally.session import build_session
 from gridtally.sources import workspace
-from gridtally.sources.tables import save_table
 
 _PLANS = (
     batch,
@@ -78,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save", help="write the returned rows to this location as Parquet")
+        command.add_argument("--save", help="write the returned rows to this new Parquet folder")
         command.set_defaults(job=job)
     return parser
 
@@ -93,7 +92,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         result = job(spark, **options)
         if save:
-            save_table(result, save)
+            result.write.parquet(save)
         else:
             result.show()
     finally:

@@ -5,6 +5,7 @@ their outcome. Hashing the key gives each row the same draw wherever and wheneve
 """
 
 import math
+import zlib
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ _FRACTION_BITS = 52
 
 def uniform(seed: int, purpose: str, *keys: ColumnOrName) -> Column:
     """A draw strictly between 0 and 1. Different purposes give independent draws for one key."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}|{purpose}"), *keys), 64 - _FRACTION_BITS)
+    salt = F.lit(zlib.crc32(f"{seed}|{purpose}".encode()))
+    bits = F.shiftrightunsigned(F.xxhash64(salt, *keys), 64 - _FRACTION_BITS)
     return (bits + 0.5) / 2.0**_FRACTION_BITS
 
 

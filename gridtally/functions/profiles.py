@@ -1,6 +1,6 @@
 """The standard household: what a meter is expected to show at a given hour, date and temperature.
 
-Every profile is null if one of its inputs is.
+A timestamp may be given for any ``date``. A null in what a profile depends on makes it null.
 """
 
 import math
@@ -41,8 +41,8 @@ def _bell(hour: Column, height: float, centre: float, width: float) -> Column:
     return height * F.exp(F.pow(hour - centre, 2) / (-2 * width * width))
 
 
-def _yearly_wave(time: ColumnOrName, crest_day: int) -> Column:
-    return F.cos((F.dayofyear(time) - (crest_day + 1)) * (math.tau / DAYS_PER_YEAR))
+def _yearly_wave(date: ColumnOrName, crest_day: int) -> Column:
+    return F.cos((F.dayofyear(date) - (crest_day + 1)) * (math.tau / DAYS_PER_YEAR))
 
 
 def _positive_part(value: Column) -> Column:
@@ -56,9 +56,9 @@ def load_shape(hour: ColumnOrName) -> Column:
     return F.when(hour.isNotNull(), F.least(share, F.lit(1.0)))
 
 
-def seasonal_temperature(time: ColumnOrName) -> Column:
+def seasonal_temperature(date: ColumnOrName) -> Column:
     """The usual outdoor temperature at that time of year."""
-    return MEAN_TEMPERATURE_C - TEMPERATURE_SWING_C * _yearly_wave(time, COLDEST_DAY)
+    return MEAN_TEMPERATURE_C - TEMPERATURE_SWING_C * _yearly_wave(date, COLDEST_DAY)
 
 
 def heating_degrees(temperature: ColumnOrName) -> Column:
@@ -71,27 +71,27 @@ def cooling_degrees(temperature: ColumnOrName) -> Column:
     return _positive_part(as_column(temperature) - COOLING_ABOVE_C)
 
 
-def weekday_factor(time: ColumnOrName) -> Column:
+def weekday_factor(date: ColumnOrName) -> Column:
     """Demand on that day of the week relative to a working day."""
-    return F.when(is_weekend(time) == 1, WEEKEND_FACTOR).when(F.isnotnull(time), 1.0)
+    return F.when(is_weekend(date) == 1, WEEKEND_FACTOR).when(F.isnotnull(date), 1.0)
 
 
-def demand_factor(time: ColumnOrName, temperature: ColumnOrName) -> Column:
+def demand_factor(date: ColumnOrName, temperature: ColumnOrName) -> Column:
     """Demand relative to a mild working day."""
     heating = HEATING_PER_DEGREE * heating_degrees(temperature)
     cooling = COOLING_PER_DEGREE * cooling_degrees(temperature)
-    return (1 + heating + cooling) * weekday_factor(time)
+    return (1 + heating + cooling) * weekday_factor(date)
 
 
-def standard_load(time: ColumnOrName, temperature: ColumnOrName) -> Column:
+def standard_load(date: ColumnOrName, hour: ColumnOrName, temperature: ColumnOrName) -> Column:
     """The expected consumption per kWh of a household's base load."""
-    return load_shape(F.hour(time)) * demand_factor(time, temperature)
+    return load_shape(hour) * demand_factor(date, temperature)
 
 
-def solar_profile(time: ColumnOrName) -> Column:
+def solar_profile(date: ColumnOrName, hour: ColumnOrName) -> Column:
     """The expected solar output in the hour; exactly 0 at sunrise, at sunset and at night."""
-    hour = F.hour(time)
+    hour = as_column(hour)
     elevation = F.sin((hour - SUNRISE_HOUR) * (math.pi / (SUNSET_HOUR - SUNRISE_HOUR)))
-    season = (1 + _yearly_wave(time, SUNNIEST_DAY)) / 2
+    season = (1 + _yearly_wave(date, SUNNIEST_DAY)) / 2
     is_dark = (hour <= SUNRISE_HOUR) | (hour >= SUNSET_HOUR)
     return F.when(is_dark, 0.0).otherwise(SOLAR_PEAK_KWH * elevation * season)

@@ -140,8 +140,9 @@ def standard_profile_deviation(
     needed = ("meter_id", "timestamp", "consumption_kwh", "temperature_c")
     messages = distinct_messages(feed.where(is_clean() & present(*needed)), *needed)
     actual, standard = F.col("consumption_kwh"), F.col("standard")
+    expected = profiles.standard_load("timestamp", F.hour("timestamp"), "temperature_c")
     monthly = (
-        messages.withColumn("standard", profiles.standard_load("timestamp", "temperature_c"))
+        messages.withColumn("standard", expected)
         .groupBy("meter_id", clock.month_start("timestamp").alias("month_start"))
         .agg(
             F.count("*").alias("readings"),

@@ -28,7 +28,7 @@ def service_dates(meters: DataFrame, first_date: str, last_date: str) -> DataFra
 
 
 def reading_grid(meters: DataFrame, first_date: str, last_date: str) -> DataFrame:
-    """Repeat each meter for every hour of the period in which it is in service, as ``timestamp``.
+    """Repeat each meter for every ``date``, ``hour`` and ``timestamp`` at which it is in service.
 
     A year makes 8,760 rows of each meter, so the meters are spread over the cluster first.
     """
@@ -37,7 +37,6 @@ def reading_grid(meters: DataFrame, first_date: str, last_date: str) -> DataFram
         service_dates(meters.repartition(tasks, "meter_id"), first_date, last_date)
         .withColumn("hour", F.explode(clock.every_hour()))
         .withColumn("timestamp", clock.add_hours("date", "hour"))
-        .drop("date", "hour")
     )
 
 

@@ -42,7 +42,7 @@ def with_standard_profiles(readings: DataFrame) -> DataFrame:
             "load_shape": profiles.load_shape(F.hour("timestamp")),
             "seasonal_temperature_c": profiles.seasonal_temperature("timestamp"),
             "demand_factor": profiles.demand_factor("timestamp", "temperature_c"),
-            "solar_profile_kwh": profiles.solar_profile("timestamp"),
+            "solar_profile_kwh": profiles.solar_profile("timestamp", F.hour("timestamp")),
         }
     )
 
@@ -114,29 +114,33 @@ def synthetic_readings(
     taken from the table where it has them; the first four are drawn where it does not.
     """
 
-    def noisy(value: Column, measure: str, *keys: Column | str) -> Column:
-        return value + NOISE[measure] * draws.normal(seed, measure, *(keys or READING_KEY))
+    def noisy(value: Column, measure: str, key: Column | str = "reading") -> Column:
+        return value + NOISE[measure] * draws.normal(seed, measure, key)
 
     def energy(value: Column, happens: Column | None = None) -> Column:
         value = value if happens is None else F.when(happens, value)
         return _as_metered(F.greatest(value, F.lit(0.0)), 4)
 
-    hour = F.hour("timestamp")
-    weather = profiles.seasonal_temperature("timestamp")
-    temperature = noisy(weather, "temperature", "meter_id", F.to_date("timestamp"))
+    hour = F.col("hour")
+    meter_day = F.xxhash64("meter_id", "date")
+    shared = {
+        "reading": F.xxhash64(*READING_KEY),
+        "temperature_c": noisy(profiles.seasonal_temperature("date"), "temperature", meter_day),
+    }
     size = F.col("base_load_kwh") * F.col("household_scale")
-    consumption = noisy(size * profiles.standard_load("timestamp", "temperature_c"), "consumption")
+    consumption = size * profiles.standard_load("date", hour, "temperature_c")
+    solar = noisy(profiles.solar_profile("date", hour), "solar")
     shines = F.col("has_solar") & hour.between(profiles.SUNRISE_HOUR, profiles.SUNSET_HOUR)
-    is_plugged_in = draws.uniform(seed, "plugged in", *READING_KEY) < EV_CHANCE
+    is_plugged_in = draws.uniform(seed, "plugged in", "reading") < EV_CHANCE
     charges = F.col("has_ev") & hour.isin(*EV_HOURS) & is_plugged_in
     measures = {
-        "consumption_kwh": energy(consumption),
-        "solar_generation_kwh": energy(noisy(profiles.solar_profile("timestamp"), "solar"), shines),
-        "ev_charging_kwh": energy(draws.between(EV_KWH, seed, "charge", *READING_KEY), charges),
+        "consumption_kwh": energy(noisy(consumption, "consumption")),
+        "solar_generation_kwh": energy(solar, shines),
+        "ev_charging_kwh": energy(draws.between(EV_KWH, seed, "charge", "reading"), charges),
         "voltage_v": _as_metered(noisy(F.lit(NOMINAL_V), "voltage"), 2),
         "temperature_c": _as_metered(F.col("temperature_c"), 2),
         "fault_flag": F.lit(CLEAN_FLAG),
     }
     grid = reading_grid(_with_household(meters, seed), first_date, last_date)
-    readings = grid.withColumn("temperature_c", temperature).withColumns(measures)
-    return inject_faults(readings, seed=seed).select(*READING_COLUMNS)
+    readings = grid.withColumns(shared).withColumns(measures)
+    return inject_faults(readings, ("reading",), seed).select(*READING_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.draws import DEFAULT_SEED
 from gridtally.operators import register, synthetic
 from gridtally.operators.messages import distinct_messages
+from gridtally.sources import files
 from gridtally.sources.csv_files import read_readings, write_readings
 from gridtally.sources.tables import load_feed, load_table
 
@@ -59,6 +60,8 @@ def generate_raw_readings(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Land artificial readings of any size at ``raw``, to try out or load-test the batch."""
+    if files.children(spark, raw):
+        raise FileExistsError(f"{raw} is not empty; artificial readings never replace other data.")
     names = spark.range(1).select(F.explode(F.lit(list(regions))).alias("region"))
     meters = synthetic.numbered_meters(names, meters_per_region)
     readings = synthetic.synthetic_readings(meters, first_date, last_date, seed)

@@ -74,6 +74,11 @@ def test_generated_readings_follow_the_register(spark, awkward_dir):
     assert not rows.drop(columns="region").isna().to_numpy().any()
 
 
+def test_generated_readings_never_replace_existing_files(spark, awkward_dir):
+    with pytest.raises(FileExistsError):
+        jobs.generate_raw_readings(spark, awkward_dir)
+
+
 def test_meters_are_numbered_without_gaps(spark):
     meters = synthetic.numbered_meters(frame(spark, region=["North"]), 20_001)
     assert {row[0] for row in values(meters, "meter_id")} == {f"NOR-{n:04d}" for n in range(20_001)}
