@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridtally.functions import ColumnOrName
+from gridtally.functions import ColumnOrName, as_column
 from gridtally.schema import READING_COLUMNS, READING_SCHEMA
 
 # RFC 4180: a quote inside a quoted field is doubled, and white space belongs to the field.
@@ -19,6 +19,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Past its default of 20,480 fields the parser fails the whole job, which junk must not cause.
+FOREIGN_CSV = {**CSV_DIALECT, "maxColumns": str(2**20)}
+
 HEADER_LINE = ",".join(READING_COLUMNS)
 TEXT_FIELDS = ", ".join(f"{name} string" for name in READING_COLUMNS)
 
@@ -50,10 +53,16 @@ def split_line(line: ColumnOrName) -> Column:
     ``misfit`` is non-null if the line has more or fewer than nine fields. As a generator the split
     runs once per line; a plain struct would be copied into every later filter on one of its fields.
     """
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "misfit"}
+    options = {**FOREIGN_CSV, "columnNameOfCorruptRecord": "misfit"}
     return F.inline_outer(F.array(F.from_csv(line, f"{TEXT_FIELDS}, misfit string", options)))
 
 
+def is_header(line: ColumnOrName) -> Column:
+    """True for the nine column names in order, in any case, each with or without quotes."""
+    names = ",".join(f'(?:{name}|"{name}")' for name in READING_COLUMNS)
+    return as_column(line).rlike(rf"(?i)\A{names}\z")
+
+
 def is_blank(line: ColumnOrName) -> Column:
     """True for a line that is empty or all spaces."""
     return F.trim(line) == ""

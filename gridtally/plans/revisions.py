@@ -59,15 +59,20 @@ def _with_delivery(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def incremental_daily_summary(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, open_month: str | None = None
 ) -> DataFrame:
     """Add each month of arrivals, once and in order, to the stored daily regional summary.
 
     The table keeps the unrounded tallies beside the figures, so a late reading updates its date
-    without any earlier reading being read again, and other dates are not touched. A month counts as
-    one complete delivery: rows that are added to a month after it was applied are not picked up.
+    without any earlier reading being summed again, and other dates are not touched.
+
+    Args:
+        open_month: a month, such as ``2025-07``, that is still receiving rows. It and later months
+            are held back, because a month that has been applied is never looked at again.
     """
     feed = load_feed(spark, data_dir).withColumn("last_delivery", clock.month_start("received_at"))
+    if open_month:
+        feed = feed.where(F.col("last_delivery") < f"{open_month}-01")
     tallies = tally(clean_readings(feed)).drop("first_temperature")
     location = output_location(spark, output, "running_summary")
     summary = LakeTable(spark, location, _summary(tallies).schema, "date")

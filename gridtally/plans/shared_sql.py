@@ -128,7 +128,7 @@ PARSED_LINES = rf"""
     FROM (
         SELECT *, [{", ".join(f"{name} IS NOT NULL" for name in READING_COLUMNS)}] AS parsed
         FROM (
-            SELECT *, lower(raw_line) = '{",".join(READING_COLUMNS)}' AS is_header,
+            SELECT *, [lower(f) FOR f IN fields] = {list(READING_COLUMNS)} AS is_header,
                    if(regexp_full_match(fields[1], '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d'),
                       try_strptime(fields[1], '%Y-%m-%d %H:%M:%S'), NULL) AS timestamp,
                    nullif(fields[2], '') AS meter_id, nullif(fields[3], '') AS region,

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridtally.functions.csv_fields import CSV_DIALECT, TEXT_FIELDS, typed_field, typed_fields
+from gridtally.functions.csv_fields import (
+    CSV_DIALECT,
+    FOREIGN_CSV,
+    TEXT_FIELDS,
+    typed_field,
+    typed_fields,
+)
 from gridtally.schema import READING_COLUMNS, READING_SCHEMA
 
 FORMATS = ("csv", "parquet")
@@ -77,7 +83,7 @@ def read_readings(
         return reader.schema(READING_SCHEMA).parquet(location)
     if own_files:
         return reader.schema(READING_SCHEMA).options(**OWN_CSV).csv(location)
-    reader = reader.schema(TEXT_FIELDS).options(header=True, **CSV_DIALECT)
+    reader = reader.schema(TEXT_FIELDS).options(header=True, **FOREIGN_CSV)
     if strict:
         fields = _refuse_bad_values(reader.csv(location, mode="FAILFAST", enforceSchema=False))
     else:

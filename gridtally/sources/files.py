@@ -38,6 +38,12 @@ def children(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def children_holding(spark: SparkSession, location: str, name: str) -> list[str]:
+    """The names of the folders directly inside ``location`` that have an entry called ``name``."""
+    file_system, pattern = _resolve(spark, join(location, "*", name))
+    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern)]
+
+
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a small marker or manifest file."""
     file_system, path = _resolve(spark, location)

@@ -6,7 +6,6 @@ They go to a folder of this application inside the shared folder named by ``spar
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -32,13 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_location(spark: SparkSession) -> str:
-    """A location that has not been used yet and that lasts until ``release``."""
+def _new_folder(spark: SparkSession) -> files.OwnFolder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         folder = files.OwnFolder(spark, shared_folder(spark), "gridtally")
         _application_folders.setdefault(application, folder)
-    return files.join(_application_folders[application].location, uuid.uuid4().hex)
+    return files.OwnFolder(spark, _application_folders[application].location, "scratch")
+
+
+def scratch_location(spark: SparkSession) -> str:
+    """A location that has not been used yet and that lasts until ``release``."""
+    return _new_folder(spark).location
 
 
 def output_location(spark: SparkSession, output: str | None, *names: str) -> str:
@@ -55,6 +58,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_location(rows.sparkSession))
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one block only, so that a job that runs for months piles up nothing."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield save_table(rows, folder.location)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Lost parts are recomputed from their source."""

@@ -1,6 +1,7 @@
 """What all live jobs share."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,11 @@ class BatchLog:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitioning).parquet(self.location)
 
+    def dates_of(self, batch_id: int) -> list[date]:
+        """The dates under which a batch has stored rows, from the folder names alone."""
+        names = files.children_holding(self.spark, self.location, f"batch_id={batch_id}")
+        return [date.fromisoformat(name.partition("=")[2]) for name in names if "=" in name]
+
     def read(self, dates: Dates | None = None) -> DataFrame:
         """Scan the table, or only the partitions of ``dates``, with each row's ``batch_id``."""
         return read_dates(self.spark, self.location, self._schema, self._by, dates)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.functions import clock
 from gridtally.functions.exact import from_units, round_units, units
@@ -10,10 +11,12 @@ from gridtally.operators.continuity import LATE_AFTER_HOURS
 from gridtally.operators.grid_load import at_highest
 from gridtally.operators.messages import ARRIVAL_ORDER, last_per_key
 from gridtally.schema import FEED_SCHEMA, READING_KEY
+from gridtally.session import setting
 from gridtally.sources.lake import distinct_dates
-from gridtally.sources.workspace import cached
 from gridtally.streaming.base import BatchLog, LiveJob
 
+STATE_PARTITIONS = 8
+
 
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
@@ -92,16 +95,17 @@ class DailyPeak(LiveJob):
         return stream.where(present(*READING_KEY)).select(*READING_KEY, *ARRIVAL_ORDER, load, date)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(last_per_key(batch, READING_KEY, ARRIVAL_ORDER, batch.columns)) as arrived:
-            versions = self.versions.read(distinct_dates(arrived, "date"))
-            earlier = versions.where(F.col("batch_id") < batch_id)
-            changes = self._hourly(arrived, 1).unionByName(
-                self._hourly(self._withdrawn(arrived, earlier), -1)
-            )
-            self.peaks.rewrite(
-                lambda stored: self._revised_peaks(stored, changes), change=f"batch-{batch_id}"
-            )
-            self.versions.write(arrived.hint("rebalance", "date"), batch_id)
+        newest = last_per_key(batch, READING_KEY, ARRIVAL_ORDER, batch.columns)
+        self.versions.write(newest.hint("rebalance", "date"), batch_id)
+        versions = self.versions.read(self.versions.dates_of(batch_id))
+        arrived = versions.where(F.col("batch_id") == batch_id)
+        earlier = versions.where(F.col("batch_id") < batch_id)
+        contested = arrived.where(F.col("date").isin(distinct_dates(earlier, "date")))
+        withdrawn = self._withdrawn(contested, earlier)
+        changes = self._hourly(arrived, 1).unionByName(self._hourly(withdrawn, -1))
+        self.peaks.rewrite(
+            lambda stored: self._revised_peaks(stored, changes), change=f"batch-{batch_id}"
+        )
 
     def result(self) -> DataFrame:
         return self.peaks.read().drop("hours")
@@ -163,6 +167,11 @@ class OverloadAlerts(LiveJob):
             " limit_kwh double",
         )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Every batch commits one state store per shuffle partition, and this state is small.
+        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(is_usable() & present("timestamp"))

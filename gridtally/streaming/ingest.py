@@ -9,7 +9,6 @@ from gridtally.functions.readings import is_clean, is_faulty
 from gridtally.operators.landing import parse_data_lines, rejected_lines
 from gridtally.operators.messages import id_bit, id_block
 from gridtally.schema import FEED_SCHEMA, READING_SCHEMA
-from gridtally.sources.lake import distinct_dates
 from gridtally.sources.workspace import cached
 from gridtally.streaming.base import BatchLog, LiveJob
 
@@ -28,9 +27,8 @@ class SeenMessages:
         """Record the batch's ids, and return its messages that no earlier batch had, once each."""
         month = clock.month_start("received_at").alias("received_month")
         masks = batch.groupBy(month, id_block().alias("block")).agg(F.bit_or(id_bit()).alias("ids"))
-        with cached(masks):
-            months = distinct_dates(masks, "received_month")
-            self._log.write(masks, batch_id)
+        self._log.write(masks.hint("rebalance", "received_month"), batch_id)
+        months = self._log.dates_of(batch_id)
         ids, is_earlier = F.col("ids"), F.col("batch_id") < batch_id
         in_both = F.bit_or(F.when(is_earlier, ids)).bitwiseAND(F.bit_or(F.when(~is_earlier, ids)))
         repeated = self._log.read(months).groupBy("block").agg(in_both.alias("ids")).where(ids != 0)

@@ -9,7 +9,7 @@ from gridtally.operators.maintenance import merge_bursts, next_visits
 from gridtally.operators.messages import ARRIVAL_ORDER
 from gridtally.schema import READING_KEY
 from gridtally.sources.lake import distinct_dates
-from gridtally.sources.workspace import cached
+from gridtally.sources.workspace import cached, materialized
 from gridtally.streaming.base import BatchLog, LiveJob
 from gridtally.streaming.ingest import SeenMessages
 
@@ -44,7 +44,7 @@ class MeterStatus(LiveJob):
         self.status.recover()
         position = F.struct("timestamp", *ARRIVAL_ORDER)
         messages = self.seen.admit(batch, batch_id).withColumn("position", position)
-        with cached(self._merged_status(self.status.read(), messages)) as status:
+        with materialized(self._merged_status(self.status.read(), messages)) as status:
             self.open_faults.rewrite(
                 lambda stored: self._still_open(stored, messages, status), change=change
             )
@@ -118,7 +118,7 @@ class FaultBursts(LiveJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         change = f"batch-{batch_id}"
-        with cached(self.seen.admit(batch, batch_id)) as faults:
+        with materialized(self.seen.admit(batch, batch_id)) as faults:
             self.bursts.rewrite(lambda stored: self._extended(stored, faults), change=change)
         large = self.bursts.read().where(F.col("faults") >= self.min_faults)
         self.alerts.rewrite(lambda _: large, change=change)
@@ -182,7 +182,8 @@ class FaultFollowUp(LiveJob):
         fault = ["message_id", "meter_id", "fault_at", "fault_month"]
         with cached(batch) as events:
             months = distinct_dates(events, "fault_month")
-            self.visits.write(events.where(present("visit_id")), batch_id)
+            visits = events.where(present("visit_id"))
+            self.visits.write(visits.hint("rebalance", "fault_month"), batch_id)
 
             def matched(stored: DataFrame) -> DataFrame:
                 arrived = events.where(present("message_id")).select(fault)

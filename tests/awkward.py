@@ -139,6 +139,7 @@ def _landed_lines(pick: random.Random) -> list[dict]:
         ",,,,,,,,",
         "# remark",
         "junk " * 4000,
+        "," * 30_000,
         HEADER_LINE,
     ]
     swapped = ",".join([*READING_COLUMNS[:4], *READING_COLUMNS[5:3:-1], *READING_COLUMNS[6:]])
@@ -152,7 +153,7 @@ def _landed_lines(pick: random.Random) -> list[dict]:
         "swapped.csv": [swapped, *good(4)],
         "headless.csv": good(4),
         "blank first.csv": ["", *good(3)],
-        "only header.csv": [HEADER_LINE],
+        "only header.csv": [_csv_line(READING_COLUMNS, csv.QUOTE_ALL)],
         "first line lost.csv": [None, *good(3)],
     }
     lines = [

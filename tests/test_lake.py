@@ -148,16 +148,17 @@ def test_summary_resumes_without_counting_a_delivery_twice(spark, awkward_dir, t
 
 
 def test_a_late_delivery_rewrites_only_its_own_dates(spark, tmp_path):
-    def deliver(*readings: dict) -> list[tuple]:
+    def deliver(*readings: dict, open_month: str | None = None) -> list[tuple]:
         write_table(tmp_path, "meter_readings", messages(*readings))
-        summary = revisions.incremental_daily_summary(spark, str(tmp_path), str(tmp_path))
+        folder = str(tmp_path)
+        summary = revisions.incremental_daily_summary(spark, folder, folder, open_month)
         return values(summary, "date", "avg_consumption_kwh", "last_delivery")
 
     january = [
         {"timestamp": datetime(2025, 1, day), "received_at": datetime(2025, 1, 8)}
         for day in (6, 6, 7)
     ]
-    deliver(*january)
+    deliver(*january, {"received_at": datetime(2025, 2, 1)}, open_month="2025-02")
     untouched = data_files(tmp_path / "running_summary" / "rows" / f"date={TUESDAY}")
     assert deliver(*january, {"consumption_kwh": 4.0, "received_at": datetime(2025, 2, 9)}) == [
         (MONDAY, 2.0, date(2025, 2, 1)),
