@@ -1,19 +1,18 @@
 """The daily tables on which the peak models are trained.
 
-With ``by``, each function treats every part of the grid, such as a region, as a grid of its own.
+With ``by``, every part of the grid, such as a region, is treated as a grid of its own.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import clock
 from gridtally.functions.exact import from_units, round_units, units
 from gridtally.functions.readings import present
 from gridtally.operators.messages import last_per_key
-from gridtally.operators.reports import hourly_grid_load, peak_demand_per_day
-from gridtally.operators.tallies import merge_tallies
+from gridtally.operators.tallies import hourly_tallies, merged_columns
 
 PEAK_LABEL = "peak_grid_demand_kwh"
 
@@ -30,13 +29,14 @@ DAY_AHEAD_FEATURES = (
 
 
 def daily_stats(
-    tallies: DataFrame, temperature: str = "first", by: Sequence[str] = ()
+    tallies: DataFrame, temperature: str = "first", by: Sequence[str] = (), **more: Column
 ) -> DataFrame:
     """Per date: total consumption, the largest reading, one temperature and the calendar.
 
     Args:
         temperature: ``"first"`` takes the first non-null one by meter id (nulls last), timestamp
             and value, so that row order plays no part. ``"mean"`` averages over all readings.
+        more: further aggregates over each day's tallies, by column name.
     """
     temperatures = {
         "first": F.col("first_temperature.temperature_c"),
@@ -44,33 +44,36 @@ def daily_stats(
     }
     if temperature not in temperatures:
         raise ValueError(f"temperature must be 'first' or 'mean', not {temperature!r}.")
-    return (
-        merge_tallies(tallies.where(present("date")), *by, "date")
-        .select(
-            *by,
-            "date",
-            round_units("consumption_units", 2).alias("total_daily_kwh"),
-            F.round("largest_kwh", 4).alias("peak_reading_kwh"),
-            temperatures[temperature].alias("temperature_c"),
-        )
-        .withColumns(clock.day_attributes("date"))
+    days = (
+        tallies.where(present("date"))
+        .groupBy(*by, "date")
+        .agg(*merged_columns(tallies), *[figure.alias(name) for name, figure in more.items()])
+    )
+    return days.select(
+        *by,
+        "date",
+        round_units("consumption_units", 2).alias("total_daily_kwh"),
+        F.round("largest_kwh", 4).alias("peak_reading_kwh"),
+        temperatures[temperature].alias("temperature_c"),
+        *[attribute.alias(name) for name, attribute in clock.day_attributes("date").items()],
+        *more,
     )
 
 
-def peak_labels(peaks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def peak_labels(peaks: DataFrame) -> DataFrame:
     """The daily peak report as the label to learn."""
-    return peaks.select(*by, "date", F.col("total_grid_load_kwh").alias(PEAK_LABEL))
+    return peaks.select("date", F.col("total_grid_load_kwh").alias(PEAK_LABEL))
 
 
 def daily_features(
-    hourly: DataFrame, temperature: str = "first", by: Sequence[str] = ()
+    tallies: DataFrame, temperature: str = "first", by: Sequence[str] = ()
 ) -> DataFrame:
-    """``daily_stats`` joined with each day's peak. Days with a null figure stay.
+    """``daily_stats`` with each day's peak as the label. Days with a null figure stay.
 
-    Both sides are cut from ``hourly``; pass stored hourly tallies to scan the readings only once.
+    The days are rolled up from their hours, so the peak needs neither a second scan nor a join.
     """
-    labels = peak_labels(peak_demand_per_day(hourly_grid_load(hourly, by), by), by)
-    return daily_stats(hourly, temperature, by).join(labels, [*by, "date"])
+    peak = round_units(F.max("consumption_units"), 2)
+    return daily_stats(hourly_tallies(tallies, *by), temperature, by, **{PEAK_LABEL: peak})
 
 
 def forecast_temperatures(forecasts: DataFrame) -> DataFrame:

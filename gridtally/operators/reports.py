@@ -41,18 +41,16 @@ def hourly_load_profile(tallies: DataFrame) -> DataFrame:
     )
 
 
-def hourly_grid_load(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The load of the whole grid, or of each part named by ``by``, in every hour that occurs."""
-    return merge_tallies(tallies, *by, "date", "hour").select(
-        *by, "date", "hour", round_units("consumption_units", 2).alias("total_grid_load_kwh")
+def hourly_grid_load(tallies: DataFrame) -> DataFrame:
+    """The load of the whole grid in every hour that occurs."""
+    return merge_tallies(tallies, "date", "hour").select(
+        "date", "hour", round_units("consumption_units", 2).alias("total_grid_load_kwh")
     )
 
 
-def peak_demand_per_day(grid_load: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def peak_demand_per_day(grid_load: DataFrame) -> DataFrame:
     """Each date's row of ``hourly_grid_load`` with the largest load, the earliest on ties."""
-    heaviest_first = Window.partitionBy(*by, "date").orderBy(
-        F.desc_nulls_last("total_grid_load_kwh"), "hour"
-    )
+    heaviest_first = Window.partitionBy("date").orderBy(F.desc("total_grid_load_kwh"), "hour")
     ranked = grid_load.withColumn("place", F.row_number().over(heaviest_first))
     return ranked.where(F.col("place") == 1).drop("place")
 

@@ -11,7 +11,7 @@ from gridtally.models import daily, peak, validation
 from gridtally.models.daily import DAY_AHEAD_FEATURES, PEAK_LABEL, SAME_DAY_FEATURES
 from gridtally.operators import reports
 from gridtally.operators.quality import clean_readings
-from gridtally.operators.tallies import hourly_tallies, tally
+from gridtally.operators.tallies import tally
 from gridtally.sources import files
 from gridtally.sources.exports import write_report
 from gridtally.sources.tables import load_feed, load_table, save_table
@@ -21,13 +21,12 @@ TRAINING_CUTOFF = "2025-05-01"
 
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tally(clean_readings(load_feed(spark, data_dir))).drop("solar_units", "ev_units")
+    return tally(clean_readings(load_feed(spark, data_dir)))
 
 
 def _complete_days(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The training table, stored so that fitting and scoring never go back to the readings."""
-    hourly = materialize(hourly_tallies(tallies, *by))
-    return materialize(peak.complete_days(daily.daily_features(hourly, by=by)))
+    return peak.complete_days(materialize(daily.daily_features(tallies, by=by)))
 
 
 def daily_stats(spark: SparkSession, data_dir: str, temperature: str = "mean") -> DataFrame:
@@ -37,7 +36,7 @@ def daily_stats(spark: SparkSession, data_dir: str, temperature: str = "mean") -
 
 def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak model's training table: daily statistics with each day's peak as the label."""
-    return daily.daily_features(materialize(hourly_tallies(_tallies(spark, data_dir))))
+    return daily.daily_features(_tallies(spark, data_dir))
 
 
 def model_input_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ LAZY_JOBS = (
     "approx_heavy_senders",
     "approx_load_profile_bands",
     "daily_completeness",
+    "daily_features",
     "daily_grid_ramps",
     "ev_charging_sessions",
     "fault_episodes",
