@@ -39,6 +39,11 @@ def exact_sum(value: ColumnOrName) -> Column:
     return from_units(F.sum(units(value)))
 
 
+def exact_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the unrounded mean of the non-null values, whatever their order."""
+    return from_units(F.avg(units(value)))
+
+
 def round_units(amount: ColumnOrName, places: int) -> Column:
     """An amount in units as a value, rounded half away from zero."""
     return F.round(as_column(amount) / 10.0 ** (DECIMALS - places)) / 10.0**places

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import clock
-from gridtally.functions.exact import from_units, round_units, units
+from gridtally.functions.exact import from_units, round_units
 from gridtally.functions.readings import present
-from gridtally.operators.messages import last_per_key
 from gridtally.operators.tallies import hourly_tallies, merged_columns
+from gridtally.operators.weather import forecast_temperatures
 
 PEAK_LABEL = "peak_grid_demand_kwh"
 
@@ -76,19 +76,6 @@ def daily_features(
     return daily_stats(hourly_tallies(tallies, *by), temperature, by, **{PEAK_LABEL: peak})
 
 
-def forecast_temperatures(forecasts: DataFrame) -> DataFrame:
-    """Per date, the mean over regions of the last forecast issued before the date began."""
-    in_time = forecasts.where(
-        present("temperature_c") & (F.to_date("issued_at") < F.col("forecast_date"))
-    )
-    latest = last_per_key(
-        in_time, ["forecast_date", "region"], ["issued_at", "forecast_id"], ["temperature_c"]
-    )
-    return latest.groupBy(F.col("forecast_date").alias("date")).agg(
-        from_units(F.avg(units("temperature_c"))).alias("forecast_temperature_c")
-    )
-
-
 def day_ahead_features(labels: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each day's peak beside what was known the evening before: ``DAY_AHEAD_FEATURES``."""
     previous = labels.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.exact import from_units, units
+from gridtally.functions.exact import exact_mean
 from gridtally.functions.profiles import heating_degrees
 from gridtally.functions.readings import has_plausible_temperature, is_usable, present
 from gridtally.operators.messages import distinct_messages
@@ -25,8 +25,8 @@ def meter_heating_sensitivity(
         .groupBy("meter_id", "date")
         .agg(
             F.count("*").alias("messages"),
-            from_units(F.avg(units("consumption_kwh"))).alias("load"),
-            heating_degrees(from_units(F.avg(units("temperature_c")))).alias("cold"),
+            exact_mean("consumption_kwh").alias("load"),
+            heating_degrees(exact_mean("temperature_c")).alias("cold"),
         )
         .where(F.col("messages") >= min_messages)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock, profiles
 from gridtally.functions.clock import HOURS_PER_WEEK
-from gridtally.functions.exact import from_units, units
+from gridtally.functions.exact import exact_mean
 from gridtally.functions.readings import present
 from gridtally.models import NoTrainingData
 from gridtally.models.least_squares import fit_per_group
@@ -112,7 +112,7 @@ def week_ahead_regional_forecast(
     loads = materialize(
         clean.where(present("timestamp", "consumption_kwh"))
         .groupBy("region", clock.clock_hour().alias("clock_hour"))
-        .agg(from_units(F.avg(units("consumption_kwh"))).alias("actual_kwh"))
+        .agg(exact_mean("consumption_kwh").alias("actual_kwh"))
         .join(regions, "region", "left_semi")
     )
     calendar = {"week": F.floor((F.col("clock_hour") - first_hour) / HOURS_PER_WEEK), **_season()}

@@ -17,8 +17,8 @@ from gridtally.functions.draws import DEFAULT_SEED
 from gridtally.functions.exact import from_units, round_units, units
 from gridtally.functions.readings import present
 from gridtally.models import NoTrainingData
-from gridtally.models.daily import forecast_temperatures
 from gridtally.models.recurrent import encode, initial_weights, predict, train
+from gridtally.operators.weather import forecast_temperatures
 from gridtally.sources.workspace import cached
 
 HISTORY_DAYS = 7

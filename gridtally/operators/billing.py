@@ -1,10 +1,10 @@
 """Time-of-use billing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import clock
-from gridtally.functions.exact import UNITS_PER_ONE, from_units, round_mean, units
+from gridtally.functions.exact import UNITS_PER_ONE, from_units, round_mean, units_or_zero
 from gridtally.functions.readings import net_load_units
 from gridtally.operators.messages import last_per_key, usable_hours
 
@@ -25,36 +25,72 @@ def price_schedule(rates: DataFrame) -> DataFrame:
     return prices.withColumn("valid_to", F.lead("valid_from").over(in_time))
 
 
-def monthly_bills(feed: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per meter and month: the energy drawn from the grid and its price, rounded once to cents.
-
-    Exported energy earns nothing. Draw for which there is no price, as with an unregistered meter
-    or an unknown tariff, is shown as ``unpriced_kwh`` rather than dropped.
-    """
-    draws = usable_hours(feed, "solar_generation_kwh", "ev_charging_kwh").select(
+def _hourly_draws(feed: DataFrame) -> DataFrame:
+    """What each meter took from the grid in each usable hour, in units. Exports earn nothing."""
+    return usable_hours(feed, "solar_generation_kwh", "ev_charging_kwh").select(
         "meter_id",
         clock.date_of().alias("date"),
         clock.hour_of_day().alias("hour"),
         F.greatest(net_load_units(), F.lit(0.0)).alias("draw"),
     )
-    draws = draws.join(register.select("meter_id", "tariff_code"), "meter_id", "left")
+
+
+def _in_force(prices: DataFrame, draws: DataFrame) -> Column:
+    has_ended = F.coalesce(draws["date"] >= prices["valid_to"], F.lit(False))
+    return (draws["hour"] == prices["hour"]) & (draws["date"] >= prices["valid_from"]) & ~has_ended
+
+
+def _amount() -> Column:
+    """Aggregate: the exact price of the priced draws, rounded once to cents."""
+    cost = F.sum(F.col("draw") * units_or_zero("price_per_kwh"))
+    # Draw and price are both in units, so their product carries the factor twice.
+    return round_mean(cost, F.lit(UNITS_PER_ONE), 2)
+
+
+def monthly_bills(feed: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per meter and month: the energy drawn from the grid in usable hours, and its price.
+
+    Draw for which there is no price, as with an unregistered meter or an unknown tariff, is shown
+    as ``unpriced_kwh`` rather than dropped.
+    """
+    draws = _hourly_draws(feed).join(register.select("meter_id", "tariff_code"), "meter_id", "left")
     prices = price_schedule(rates)
-    in_force = [
-        draws["tariff_code"] == prices["tariff_code"],
-        draws["hour"] == prices["hour"],
-        draws["date"] >= prices["valid_from"],
-        prices["valid_to"].isNull() | (draws["date"] < prices["valid_to"]),
-    ]
-    draw, is_unpriced = F.col("draw"), F.isnull("price_per_kwh")
-    cost = F.sum(F.when(is_unpriced, 0.0).otherwise(draw * units("price_per_kwh")))
+    applies = (draws["tariff_code"] == prices["tariff_code"]) & _in_force(prices, draws)
+    unpriced = F.when(F.isnull("price_per_kwh"), F.col("draw")).otherwise(0.0)
     return (
-        draws.join(prices, in_force, "left")
+        draws.join(prices, applies, "left")
         .groupBy("meter_id", clock.month_start("date").alias("month_start"))
         .agg(
             F.count("*").alias("hours"),
-            from_units(F.sum(draw)).alias("drawn_kwh"),
-            from_units(F.sum(F.when(is_unpriced, draw).otherwise(0.0))).alias("unpriced_kwh"),
-            # Draw and price are both in units, so their product carries the factor twice.
-            round_mean(cost, F.lit(UNITS_PER_ONE), 2).alias("amount"),
+            from_units(F.sum("draw")).alias("drawn_kwh"),
+            from_units(F.sum(unpriced)).alias("unpriced_kwh"),
+            _amount().alias("amount"),
+        )
+    )
+
+
+def cheapest_tariffs(feed: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per registered meter: what its usable hours cost, and which tariff would have cost least.
+
+    A tariff competes only if it has a price for every one of those hours; the first code wins a
+    tie. ``amount`` and ``saving`` are null if the meter's own tariff does not.
+    """
+    hours = F.count("*").over(Window.partitionBy("meter_id"))
+    draws, prices = _hourly_draws(feed).withColumn("hours", hours), price_schedule(rates)
+    offers = (
+        draws.join(prices, _in_force(prices, draws))
+        .groupBy("meter_id", F.col("tariff_code").alias("offer"))
+        .agg(_amount().alias("cost"), (F.count("*") == F.max("hours")).alias("prices_all"))
+        .where("prices_all")
+    )
+    own = F.max(F.when(F.col("offer") == F.col("tariff_code"), F.col("cost")))
+    return (
+        offers.join(register, "meter_id")
+        .groupBy("meter_id", "tariff_code")
+        .agg(
+            own.alias("amount"),
+            F.min_by("offer", F.struct("cost", "offer")).alias("cheapest_tariff"),
+            F.min("cost").alias("cheapest_amount"),
+            F.round(own - F.min("cost"), 2).alias("saving"),
         )
     )

@@ -168,3 +168,31 @@ def standard_profile_deviation(
         (size * standard).alias("expected_kwh"),
         F.sqrt(F.greatest(squared_error, F.lit(0.0))).alias("rmse_kwh"),
     )
+
+
+def demand_diversity(feed: DataFrame, register: DataFrame) -> DataFrame:
+    """Per register region and month: the joint peak of its meters against the sum of their own.
+
+    Households do not peak together, so a network is sized for ``peak_per_meter_kwh`` and not for
+    each household's maximum. ``coincidence`` is the ratio of the two, null unless their own peaks
+    add up to more than 0. One pass sums by hour and takes the maximum by meter.
+    """
+    hours = usable_hours(feed).join(register.select("meter_id", "region"), "meter_id")
+    area = ["region", "month_start"]
+    is_hour, load = F.grouping("meter_id") == 1, units("consumption_kwh")
+    peaks = (
+        hours.select("*", _month())
+        .groupingSets([[*area, "clock_hour"], [*area, "meter_id"]], *area, "clock_hour", "meter_id")
+        .agg(
+            F.when(is_hour, F.sum(load)).alias("joint"),
+            F.when(~is_hour, F.max(load)).alias("own"),
+        )
+    )
+    joint, own, meters = F.max("joint"), F.sum("own"), F.count("own")
+    return peaks.groupBy(*area).agg(
+        meters.alias("meters"),
+        from_units(joint).alias("joint_peak_kwh"),
+        from_units(own).alias("own_peaks_kwh"),
+        from_units(joint / meters).alias("peak_per_meter_kwh"),
+        F.when(own > 0, joint / own).alias("coincidence"),
+    )

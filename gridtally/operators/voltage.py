@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import clock
-from gridtally.functions.exact import from_units, units
+from gridtally.functions.exact import exact_mean
 from gridtally.functions.readings import is_clean, present
 from gridtally.operators.messages import distinct_messages
 from gridtally.operators.runs import with_run
@@ -30,7 +30,7 @@ def weekly_voltage_quality(feed: DataFrame) -> DataFrame:
             F.count_if(voltage > HIGHEST_V).alias("over_band"),
             F.min(voltage).alias("min_v"),
             F.max(voltage).alias("max_v"),
-            from_units(F.avg(units(voltage))).alias("mean_v"),
+            exact_mean(voltage).alias("mean_v"),
             (in_band * 100 >= F.count("*") * COMPLIANT_PERCENT).alias("compliant"),
         )
     )

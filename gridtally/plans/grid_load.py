@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.operators import grid_load, sketches
+from gridtally.operators import grid_load, households, sketches
 from gridtally.operators.quality import clean_readings
-from gridtally.sources.tables import load_feed
+from gridtally.sources.tables import load_feed, load_table
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,12 @@ def daily_grid_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_load.daily_grid_ramps(_clean(spark, data_dir))
 
 
+def demand_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each region's monthly peak stays below the sum of its households' own peaks."""
+    register = load_table(spark, data_dir, "meter_register")
+    return households.demand_diversity(load_feed(spark, data_dir), register)
+
+
 def monthly_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy by meter, region and system, with a grand total, in one table."""
     return grid_load.monthly_energy_rollup(_clean(spark, data_dir))

@@ -1,7 +1,7 @@
 """What the grid planner's jobs return, in DuckDB's SQL."""
 
 from gridtally.plans.reports_sql import peaks_of
-from gridtally.plans.shared_sql import CLEAN, METERED, NET_LOAD, exact, total
+from gridtally.plans.shared_sql import CLEAN, METERED, NET_LOAD, USABLE_HOURS, exact, total
 
 _LOAD = f"sum({exact('consumption_kwh')})"
 _PEAK_HOURS = f"SELECT date, hour AS peak_hour FROM ({peaks_of(METERED)})"
@@ -64,6 +64,24 @@ DAILY_GRID_RAMPS = f"""
     GROUP BY date
 """
 
+DEMAND_DIVERSITY = f"""
+    WITH hours AS (
+        SELECT r.region, month_start, meter_id, hour_start, consumption_kwh
+        FROM ({USABLE_HOURS}) JOIN meter_register r USING (meter_id)
+    )
+    SELECT region, month_start, meters, joint_peak_kwh, own_peaks_kwh,
+           joint_peak_kwh / meters AS peak_per_meter_kwh,
+           if(own_peaks_kwh > 0, joint_peak_kwh / own_peaks_kwh, NULL) AS coincidence
+    FROM (SELECT region, month_start, max(load)::DOUBLE AS joint_peak_kwh
+          FROM (SELECT region, month_start, hour_start, {_LOAD} AS load FROM hours GROUP BY ALL)
+          GROUP BY ALL)
+    JOIN (SELECT region AS area, month_start AS first_day, count(*) AS meters,
+                 {total("peak")} AS own_peaks_kwh
+          FROM (SELECT region, month_start, meter_id, max(consumption_kwh) AS peak
+                FROM hours GROUP BY ALL)
+          GROUP BY ALL) ON area IS NOT DISTINCT FROM region AND first_day = month_start
+"""
+
 MONTHLY_ENERGY_ROLLUP = f"""
     SELECT CASE grouping(month_start, region, meter_id)
                 WHEN 0 THEN 'meter' WHEN 1 THEN 'region' WHEN 3 THEN 'system' ELSE 'total'

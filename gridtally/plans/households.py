@@ -33,6 +33,15 @@ def monthly_bills(
     return table.read()
 
 
+def cheapest_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tariff that would have suited each household best, and what it would have saved."""
+    return billing.cheapest_tariffs(
+        load_feed(spark, data_dir),
+        load_table(spark, data_dir, "meter_register"),
+        load_table(spark, data_dir, "tariff_rates"),
+    )
+
+
 def meter_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's monthly energy, maximum demand and load factor."""
     return households.meter_load_factor(load_feed(spark, data_dir))

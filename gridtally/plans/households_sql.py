@@ -26,6 +26,27 @@ MONTHLY_BILLS = f"""
     GROUP BY ALL
 """
 
+CHEAPEST_TARIFFS = f"""
+    WITH offers AS (
+        SELECT meter_id, offer, round(sum(draw::DECIMAL(28, 4) * price), 2) AS cost,
+               count(*) AS hours
+        FROM (SELECT meter_id, hour_start, tariff_code AS offer, greatest({NET_LOAD}, 0) AS draw,
+                     last(price_per_kwh ORDER BY valid_from, rate_id)::DECIMAL(10, 4) AS price
+              FROM ({USABLE_HOURS})
+              JOIN tariff_rates ON valid_from <= date AND hour_from <= hour AND hour < hour_to
+              GROUP BY ALL)
+        GROUP BY ALL
+    )
+    SELECT meter_id, tariff_code, (max(cost) FILTER (offer = tariff_code))::DOUBLE AS amount,
+           first(offer ORDER BY cost, offer) AS cheapest_tariff,
+           min(cost)::DOUBLE AS cheapest_amount, round(amount - cheapest_amount, 2) AS saving
+    FROM offers
+    JOIN (SELECT meter_id, count(*) AS hours FROM ({USABLE_HOURS}) GROUP BY ALL)
+        USING (meter_id, hours)
+    JOIN meter_register USING (meter_id)
+    GROUP BY meter_id, tariff_code
+"""
+
 METER_LOAD_FACTOR = f"""
     SELECT meter_id, month_start, count(*) AS hours, {total("consumption_kwh")} AS total_kwh,
            max(consumption_kwh) AS peak_kwh,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.draws import in_training_set
 from gridtally.models import daily, peak, validation
 from gridtally.models.daily import DAY_AHEAD_FEATURES, PEAK_LABEL, SAME_DAY_FEATURES
-from gridtally.operators import reports
+from gridtally.operators import reports, weather
 from gridtally.operators.quality import clean_readings
 from gridtally.operators.tallies import tally
 from gridtally.sources import files
@@ -124,3 +124,9 @@ def day_ahead_peak_forecast(
     history, later = peak.split_in_time(days, cutoff)
     scored = peak.PeakModel.fit(history, DAY_AHEAD_FEATURES).predict(later)
     return scored.select("date", "forecast_temperature_c", PEAK_LABEL, "prediction")
+
+
+def weather_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good the temperature forecasts behind the day-ahead model are, by region and lead."""
+    forecasts = load_table(spark, data_dir, "weather_forecasts")
+    return weather.forecast_errors(clean_readings(load_feed(spark, data_dir)), forecasts)

@@ -121,3 +121,13 @@ DAY_AHEAD_PEAK_FORECAST = f"""
     SELECT date, forecast_temperature_c, peak AS peak_grid_demand_kwh, prediction
     FROM ({least_squares(_DAY_AHEAD, _DAY_AHEAD_FEATURES)}) WHERE NOT trains
 """
+
+WEATHER_FORECAST_ERRORS = f"""
+    SELECT region, (forecast_date - issued_at::DATE)::INT AS lead_days, count(*) AS forecasts,
+           avg(temperature_c - measured) AS bias_c, avg(abs(temperature_c - measured)) AS mae_c
+    FROM (SELECT DISTINCT * FROM weather_forecasts WHERE temperature_c IS NOT NULL)
+    JOIN (SELECT region, date AS forecast_date, avg(temperature_c) AS measured
+          FROM ({CLEAN}) WHERE temperature_c BETWEEN -40 AND 50 GROUP BY ALL)
+        USING (region, forecast_date)
+    GROUP BY ALL
+"""

@@ -25,7 +25,7 @@ STATEMENTS = _statements()
 
 
 def test_no_statement_has_lost_its_job():
-    assert len(STATEMENTS) == 74
+    assert len(STATEMENTS) == 77
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -11,9 +11,11 @@ LAZY_JOBS = (
     "approx_active_meters",
     "approx_heavy_senders",
     "approx_load_profile_bands",
+    "cheapest_tariffs",
     "daily_completeness",
     "daily_features",
     "daily_grid_ramps",
+    "demand_diversity",
     "ev_charging_sessions",
     "fault_episodes",
     "fill_missing_hours",
@@ -38,6 +40,7 @@ LAZY_JOBS = (
     "standard_profile_deviation",
     "stuck_meter_runs",
     "temperature_load_curve",
+    "weather_forecast_errors",
     "weekly_voltage_quality",
 )
 
