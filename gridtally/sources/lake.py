@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridtally.sources import files
-from gridtally.sources.tables import empty_table
+from gridtally.sources.tables import empty_table, save_table
 
 Dates = Collection[date | None]
 
@@ -36,6 +36,10 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date | None]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def _partition_names(column: str, dates: Dates) -> set[str]:
+    return {f"{column}={value or _NULL_PARTITION}" for value in dates}
+
+
 def read_dates(
     spark: SparkSession,
     location: str,
@@ -47,7 +51,7 @@ def read_dates(
     names = [name for name in files.children(spark, location) if not name.startswith(("_", "."))]
     paths = [location] if names else []
     if dates is not None:
-        wanted = {f"{column}={value or _NULL_PARTITION}" for value in dates}
+        wanted = _partition_names(column, dates)
         paths = [files.join(location, name) for name in names if name in wanted]
     if not paths:
         return empty_table(spark, schema)
@@ -146,8 +150,8 @@ class LakeTable:
     ) -> None:
         """Replace the table, or the partitions of ``dates``, by ``update`` of their stored rows.
 
-        ``update`` must leave at least one row in every partition that it is given. The new rows are
-        complete in ``pending`` before the first old file goes, so ``recover`` can always finish.
+        ``update`` must keep its rows within those partitions. The new rows are complete in
+        ``pending`` before the first old file goes, so ``recover`` can always finish.
 
         Args:
             change: a name under which the update is applied once, however often it is asked for.
@@ -158,7 +162,7 @@ class LakeTable:
         if self.has_applied(change):
             return
         staging = files.OwnFolder(self.spark, self._pending, change)
-        self._clustered(update(self.read(dates))).write.parquet(staging.location)
+        self._stage(update(self.read(dates)), dates, staging.location)
         self._adopt(staging.location, change)
         staging.remove()
 
@@ -184,11 +188,24 @@ class LakeTable:
         """Finish a rewrite that a stopped run had staged completely. Every change starts here."""
         for name in files.children(self.spark, self._pending):
             change, staged = name.rpartition(".")[0], files.join(self._pending, name)
-            if not self.has_applied(change) and files.is_complete(self.spark, staged):
+            is_ready = files.exists(self.spark, files.join(staged, "ready"))
+            if is_ready and not self.has_applied(change):
                 self._adopt(staged, change)
 
+    def _stage(self, rows: DataFrame, dates: Dates | None, staged: str) -> None:
+        rows = save_table(self._clustered(rows), files.join(staged, "rows"))
+        if self.dated_by:
+            # Spark overwrites only the partitions that get rows; the others are noted by name.
+            before = distinct_dates(self.read(), self.dated_by) if dates is None else dates
+            emptied = set(before) - set(distinct_dates(rows, self.dated_by))
+            for name in _partition_names(self.dated_by, emptied):
+                files.write_text(self.spark, files.join(staged, "emptied", name))
+        files.write_text(self.spark, files.join(staged, "ready"))
+
     def _adopt(self, staged: str, change: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(staged)
+        rows = self.spark.read.schema(self.schema).parquet(files.join(staged, "rows"))
+        for name in files.children(self.spark, files.join(staged, "emptied")):
+            save_table(rows.drop(self.dated_by).limit(0), files.join(self.rows_location, name))
         if self.dated_by and len(rows.inputFiles()) == 1:
             # A small change spends its time on creating files, which tasks can do side by side.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.dated_by)

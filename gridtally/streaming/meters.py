@@ -95,7 +95,8 @@ class FaultBursts(LiveJob):
     """Keeps ``alerts`` at the bursts in which a meter flagged several faults close together.
 
     ``bursts`` also holds those that are still too small, because a late fault may extend or join
-    them. A batch merges its faults into the stored bursts of its own meters only.
+    them. Both tables are partitioned by the month in which a burst began. A batch merges its faults
+    with the stored bursts near them, and rewrites only the months that those lie in.
     """
 
     def __init__(
@@ -107,10 +108,10 @@ class FaultBursts(LiveJob):
         self.seen = SeenMessages(spark, self.location("seen"))
         burst = (
             "meter_id string, first_fault_at timestamp_ntz, last_fault_at timestamp_ntz,"
-            " faults bigint"
+            " faults bigint, first_month date"
         )
-        self.bursts = self.table("bursts", burst)
-        self.alerts = self.table("alerts", burst)
+        self.bursts = self.table("bursts", burst, "first_month")
+        self.alerts = self.table("alerts", burst, "first_month")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         faults = stream.where(is_faulty() & present(*READING_KEY))
@@ -118,23 +119,44 @@ class FaultBursts(LiveJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         change = f"batch-{batch_id}"
-        with materialized(self.seen.admit(batch, batch_id)) as faults:
-            self.bursts.rewrite(lambda stored: self._extended(stored, faults), change=change)
-        large = self.bursts.read().where(F.col("faults") >= self.min_faults)
-        self.alerts.rewrite(lambda _: large, change=change)
+        self.bursts.recover()
+        with materialized(self._affected(self.seen.admit(batch, batch_id))) as spans:
+            months = distinct_dates(spans, "first_month")
+            merged = self._dated(merge_bursts(spans, self.max_pause_hours))
+            large = merged.where(F.col("faults") >= self.min_faults)
+            absorbed = spans.where("stored")
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+            def others(stored: DataFrame) -> DataFrame:
+                return stored.join(absorbed, ["meter_id", "first_fault_at"], "left_anti")
+
+            # The bursts go last, because a repeated batch derives both changes from them.
+            self.alerts.rewrite(lambda stored: others(stored).unionByName(large), months, change)
+            self.bursts.rewrite(lambda stored: others(stored).unionByName(merged), months, change)
 
-    def _extended(self, stored: DataFrame, faults: DataFrame) -> DataFrame:
+    def result(self) -> DataFrame:
+        return self.alerts.read().drop("first_month")
+
+    def _affected(self, faults: DataFrame) -> DataFrame:
+        """The new faults as spans, and the ``stored`` bursts that they may reach."""
+        pause = clock.hours(self.max_pause_hours)
+        monthly = faults.groupBy(F.col("meter_id").alias("meter"), clock.month_start("timestamp"))
+        reach = monthly.agg(
+            (F.min("timestamp") - pause).alias("start"), (F.max("timestamp") + pause).alias("end")
+        )
+        is_near = F.expr("meter_id = meter AND first_fault_at <= end AND last_fault_at >= start")
+        near = self.bursts.read().join(reach, is_near, "left_semi")
         spans = faults.select(
             "meter_id",
             F.col("timestamp").alias("first_fault_at"),
             F.col("timestamp").alias("last_fault_at"),
             F.lit(1).alias("faults"),
-        ).unionByName(stored.join(faults, "meter_id", "left_semi"))
-        untouched = stored.join(faults, "meter_id", "left_anti")
-        return untouched.unionByName(merge_bursts(spans, self.max_pause_hours))
+            F.lit(False).alias("stored"),
+        )
+        return self._dated(spans).unionByName(near.withColumn("stored", F.lit(True)))
+
+    @staticmethod
+    def _dated(spans: DataFrame) -> DataFrame:
+        return spans.withColumn("first_month", clock.month_start("first_fault_at"))
 
 
 def faults_and_visits(feed: DataFrame, visits: DataFrame) -> DataFrame:

@@ -49,6 +49,14 @@ def test_a_named_change_applies_once_and_only_to_its_dates(counters, tmp_path):
     assert untouched <= data_files(tmp_path) and not data_files(tmp_path / "pending")
 
 
+@pytest.mark.parametrize("dates", [None, [MONDAY, None]])
+def test_a_change_may_empty_a_partition_even_across_a_stop(counters, dates):
+    with stopped_at(LakeTable, "_adopt"):
+        counters.rewrite(lambda stored: stored.where("n = 10"), dates)
+    counters.recover()
+    assert values(counters.read(), "date", "n") == [(TUESDAY, 10)]
+
+
 def test_a_partition_lost_in_the_middle_of_an_overwrite_comes_back(counters, tmp_path):
     with stopped_at(LakeTable, "_overwrite"):
         counters.rewrite(add_one, [MONDAY, TUESDAY], "increment")
@@ -61,7 +69,7 @@ def test_a_partition_lost_in_the_middle_of_an_overwrite_comes_back(counters, tmp
 def test_a_half_staged_change_is_done_again(counters, tmp_path):
     with stopped_at(LakeTable, "_overwrite"):
         counters.rewrite(add_one, [MONDAY], "increment")
-    for leftover in (tmp_path / "pending").glob("*/*"):
+    for leftover in [*tmp_path.glob("pending/*/ready"), *data_files(tmp_path / "pending")]:
         leftover.unlink()
     counters.rewrite(add_one, [MONDAY], "increment")
     assert values(counters.read(), "n") == [(2,), (10,), (100,)]
