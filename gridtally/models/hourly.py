@@ -9,7 +9,7 @@ from gridtally.functions.exact import exact_mean
 from gridtally.functions.readings import present
 from gridtally.models import NoTrainingData
 from gridtally.models.least_squares import fit_per_group
-from gridtally.operators.messages import usable_hours
+from gridtally.operators.messages import usable
 from gridtally.sources.workspace import materialize
 
 # The numbers of earlier days that make a meter's recent and its settled habit.
@@ -54,15 +54,15 @@ def _with_history(hours: DataFrame) -> DataFrame:
     )
 
 
-def meter_hourly_forecast(feed: DataFrame, cutoff: str) -> DataFrame:
-    """Predict every usable hour from ``cutoff`` on from the meter's earlier dates.
+def meter_hourly_forecast(hours: DataFrame, cutoff: str) -> DataFrame:
+    """Predict all usable ``meter_hours`` from ``cutoff`` on from the meter's earlier dates.
 
     One regression, trained on the whole fleet before the cut-off, weighs the meter's habits at that
     hour on that kind of day, and how far it departed from them yesterday, which carries the
     weather. A meter without such a habit yet gets the standard load shape, at the level that first
     days had in training. ``last_week_kwh`` is the naive forecast to beat.
     """
-    hours = materialize(_with_history(usable_hours(feed)))
+    hours = materialize(_with_history(usable(hours)))
     is_past = F.col("clock_hour") < clock.clock_hour(clock.wall_clock(cutoff))
     model = fit_per_group(hours.where(is_past), [], METER_FEATURES, "consumption_kwh").first()
     if not model.train_rows:

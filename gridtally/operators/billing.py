@@ -1,4 +1,4 @@
-"""Time-of-use billing."""
+"""Time-of-use billing, from ``messages.meter_hours`` with all three kinds of energy."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import clock
 from gridtally.functions.exact import UNITS_PER_ONE, from_units, round_mean, units_or_zero
 from gridtally.functions.readings import net_load_units
-from gridtally.operators.messages import last_per_key, usable_hours
+from gridtally.operators.messages import last_per_key, usable
 
 
 def price_schedule(rates: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def price_schedule(rates: DataFrame) -> DataFrame:
     return prices.withColumn("valid_to", F.lead("valid_from").over(in_time))
 
 
-def _hourly_draws(feed: DataFrame) -> DataFrame:
+def _hourly_draws(hours: DataFrame) -> DataFrame:
     """What each meter took from the grid in each usable hour, in units. Exports earn nothing."""
-    return usable_hours(feed, "solar_generation_kwh", "ev_charging_kwh").select(
+    return usable(hours).select(
         "meter_id",
         clock.date_of().alias("date"),
         clock.hour_of_day().alias("hour"),
@@ -47,13 +47,14 @@ def _amount() -> Column:
     return round_mean(cost, F.lit(UNITS_PER_ONE), 2)
 
 
-def monthly_bills(feed: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
+def monthly_bills(hours: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
     """Per meter and month: the energy drawn from the grid in usable hours, and its price.
 
     Draw for which there is no price, as with an unregistered meter or an unknown tariff, is shown
     as ``unpriced_kwh`` rather than dropped.
     """
-    draws = _hourly_draws(feed).join(register.select("meter_id", "tariff_code"), "meter_id", "left")
+    tariffs = register.select("meter_id", "tariff_code")
+    draws = _hourly_draws(hours).join(tariffs, "meter_id", "left")
     prices = price_schedule(rates)
     applies = (draws["tariff_code"] == prices["tariff_code"]) & _in_force(prices, draws)
     unpriced = F.when(F.isnull("price_per_kwh"), F.col("draw")).otherwise(0.0)
@@ -69,14 +70,14 @@ def monthly_bills(feed: DataFrame, register: DataFrame, rates: DataFrame) -> Dat
     )
 
 
-def cheapest_tariffs(feed: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
+def cheapest_tariffs(hours: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
     """Per registered meter: what its usable hours cost, and which tariff would have cost least.
 
     A tariff competes only if it has a price for every one of those hours; the first code wins a
     tie. ``amount`` and ``saving`` are null if the meter's own tariff does not.
     """
-    hours = F.count("*").over(Window.partitionBy("meter_id"))
-    draws, prices = _hourly_draws(feed).withColumn("hours", hours), price_schedule(rates)
+    count = F.count("*").over(Window.partitionBy("meter_id"))
+    draws, prices = _hourly_draws(hours).withColumn("hours", count), price_schedule(rates)
     offers = (
         draws.join(prices, _in_force(prices, draws))
         .groupBy("meter_id", F.col("tariff_code").alias("offer"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gridtally.functions import clock
 from gridtally.functions.readings import is_clean, is_out_of_service, is_usable, present
 from gridtally.operators import ranking
-from gridtally.operators.messages import meter_hours
 from gridtally.operators.register import service_dates
 from gridtally.schema import READING_KEY
 from gridtally.sources.workspace import materialize
@@ -52,14 +51,14 @@ def reading_gaps(feed: DataFrame) -> DataFrame:
     )
 
 
-def fill_missing_hours(feed: DataFrame, max_hours: int = 6) -> DataFrame:
-    """Straight-line estimates for up to ``max_hours`` hours between two usable hours of a meter.
+def fill_missing_hours(hours: DataFrame, max_hours: int = 6) -> DataFrame:
+    """Straight-line estimates for up to ``max_hours`` hours between two usable ``meter_hours``.
 
     ``cause`` is ``missing`` if nothing was sent for the hour, and ``unusable`` if its newest
     message is not good or has no consumption.
     """
     hour, value = F.col("clock_hour"), F.col("usable_kwh")
-    hours = meter_hours(feed, "consumption_kwh").select(
+    hours = hours.select(
         "meter_id", hour, F.when(is_usable(), F.col("consumption_kwh")).alias("usable_kwh")
     )
     in_time = Window.partitionBy("meter_id").orderBy(hour)

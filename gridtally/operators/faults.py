@@ -1,4 +1,4 @@
-"""Finding failing meters, by their own flag and by their values."""
+"""Finding failing meters, by their own flag and by their values. Each message counts once."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,12 +7,7 @@ from gridtally.functions import clock
 from gridtally.functions.exact import from_units, units
 from gridtally.functions.readings import is_dropout, is_faulty, present
 from gridtally.operators import ranking
-from gridtally.operators.messages import (
-    count_messages,
-    distinct_messages,
-    messages_where,
-    usable_hours,
-)
+from gridtally.operators.messages import count_messages, distinct_messages, messages_where, usable
 from gridtally.operators.runs import hourly_runs
 from gridtally.schema import READING_KEY
 from gridtally.sources.workspace import materialize
@@ -61,11 +56,10 @@ def fault_episodes(feed: DataFrame) -> DataFrame:
     return episodes.withColumn("hours_since_previous", pause.cast("long"))
 
 
-def stuck_meter_runs(feed: DataFrame, min_hours: int = 6) -> DataFrame:
-    """Runs of consecutive usable hours in which a meter shows the very same consumption."""
+def stuck_meter_runs(hours: DataFrame, min_hours: int = 6) -> DataFrame:
+    """Runs of consecutive usable ``meter_hours`` of one meter with the very same consumption."""
     # One shuffle by meter serves both the window and the grouping into runs.
-    hours = usable_hours(feed).repartition("meter_id")
-    runs = hourly_runs(hours, ["meter_id", "consumption_kwh"])
+    runs = hourly_runs(usable(hours).repartition("meter_id"), ["meter_id", "consumption_kwh"])
     return runs.where(F.col("hours") >= min_hours).select(
         "meter_id", "first_hour", "last_hour", "hours", "consumption_kwh"
     )

@@ -1,7 +1,6 @@
 """What each household uses, charges and generates.
 
-All functions take the raw feed. Where they need one value per meter and hour, the newest message
-decides.
+``hours`` is the output of ``messages.meter_hours``: the newest message of each meter and hour.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import clock, profiles
 from gridtally.functions.exact import exact_sum, from_units, units
 from gridtally.functions.readings import is_clean, present
-from gridtally.operators.messages import distinct_messages, meter_hours, usable_hours
+from gridtally.operators.messages import distinct_messages, usable
 from gridtally.operators.runs import hourly_runs
 
 
@@ -18,12 +17,12 @@ def _month() -> Column:
     return clock.month_start(clock.date_of()).alias("month_start")
 
 
-def meter_load_factor(feed: DataFrame) -> DataFrame:
+def meter_load_factor(hours: DataFrame) -> DataFrame:
     """Per meter and month: energy, the highest hour, and the mean hour relative to that peak."""
     total, peak = exact_sum("consumption_kwh"), F.max("consumption_kwh")
     peak_hour = F.min_by("clock_hour", F.struct(-F.col("consumption_kwh"), "clock_hour"))
     return (
-        usable_hours(feed)
+        usable(hours)
         .groupBy("meter_id", _month())
         .agg(
             F.count("*").alias("hours"),
@@ -35,10 +34,10 @@ def meter_load_factor(feed: DataFrame) -> DataFrame:
     )
 
 
-def meter_consumption_trend(feed: DataFrame, span_days: int = 30) -> DataFrame:
+def meter_consumption_trend(hours: DataFrame, span_days: int = 30) -> DataFrame:
     """Each meter's mean hour on a date against its mean hour over the last calendar days."""
     daily = (
-        usable_hours(feed)
+        usable(hours)
         .groupBy("meter_id", clock.date_of().alias("date"))
         .agg(F.count("*").alias("hours"), F.sum(units("consumption_kwh")).alias("total"))
     )
@@ -57,7 +56,7 @@ def meter_consumption_trend(feed: DataFrame, span_days: int = 30) -> DataFrame:
 
 
 def smoothed_meter_baselines(
-    feed: DataFrame, rate: float = 0.2, max_difference_kwh: float = 1.0
+    hours: DataFrame, rate: float = 0.2, max_difference_kwh: float = 1.0
 ) -> DataFrame:
     """An exponentially smoothed level per meter and hour of day that a spike barely moves.
 
@@ -73,7 +72,7 @@ def smoothed_meter_baselines(
     series = F.sort_array(F.collect_list(F.struct("clock_hour", "consumption_kwh")))
     values = F.col("series.consumption_kwh")
     return (
-        usable_hours(feed)
+        usable(hours)
         .groupBy("meter_id", clock.hour_of_day().alias("hour"))
         .agg(
             F.count("*").alias("observations"),
@@ -85,9 +84,8 @@ def smoothed_meter_baselines(
     )
 
 
-def ev_charging_sessions(feed: DataFrame) -> DataFrame:
+def ev_charging_sessions(hours: DataFrame) -> DataFrame:
     """Runs of consecutive hours in which a meter's good reading shows EV charging."""
-    hours = meter_hours(feed, "ev_charging_kwh")
     return hourly_runs(
         hours.where(is_clean() & (F.col("ev_charging_kwh") > 0)),
         ["meter_id"],
@@ -96,7 +94,7 @@ def ev_charging_sessions(feed: DataFrame) -> DataFrame:
     )
 
 
-def solar_self_consumption(feed: DataFrame) -> DataFrame:
+def solar_self_consumption(hours: DataFrame) -> DataFrame:
     """Per generating meter and month: solar energy used at home, exported, and still imported.
 
     Demand is consumption plus EV charging. Null and negative energy counts as 0.
@@ -108,7 +106,7 @@ def solar_self_consumption(feed: DataFrame) -> DataFrame:
     demand = energy("consumption_kwh") + energy("ev_charging_kwh")
     solar = energy("solar_generation_kwh")
     monthly = (
-        usable_hours(feed, "solar_generation_kwh", "ev_charging_kwh")
+        usable(hours)
         .groupBy("meter_id", _month())
         .agg(
             F.sum(solar).alias("solar"),
@@ -133,9 +131,9 @@ def standard_profile_deviation(
 ) -> DataFrame:
     """Per meter and month: actual consumption against the standard profile of its household.
 
-    A household's size scales its whole profile by one constant, so the squared differences expand
-    into sums that do not involve it. Those are taken first, and the register is joined to one row
-    per meter and month instead of to every reading.
+    Every good message counts once. A household's size scales its whole profile by one constant, so
+    the squared differences expand into sums that do not involve it. Those are taken first, and the
+    register is joined to one row per meter and month instead of to every reading.
     """
     needed = ("meter_id", "timestamp", "consumption_kwh", "temperature_c")
     messages = distinct_messages(feed.where(is_clean() & present(*needed)), *needed)
@@ -170,14 +168,14 @@ def standard_profile_deviation(
     )
 
 
-def demand_diversity(feed: DataFrame, register: DataFrame) -> DataFrame:
+def demand_diversity(hours: DataFrame, register: DataFrame) -> DataFrame:
     """Per register region and month: the joint peak of its meters against the sum of their own.
 
     Households do not peak together, so a network is sized for ``peak_per_meter_kwh`` and not for
     each household's maximum. ``coincidence`` is the ratio of the two, null unless their own peaks
     add up to more than 0. One pass sums by hour and takes the maximum by meter.
     """
-    hours = usable_hours(feed).join(register.select("meter_id", "region"), "meter_id")
+    hours = usable(hours).join(register.select("meter_id", "region"), "meter_id")
     area = ["region", "month_start"]
     is_hour, load = F.grouping("meter_id") == 1, units("consumption_kwh")
     peaks = (

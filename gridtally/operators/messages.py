@@ -87,10 +87,11 @@ def latest_readings_with_versions(feed: DataFrame) -> DataFrame:
     return latest.select(*columns, "versions")
 
 
-def meter_hours(feed: DataFrame, *measures: str) -> DataFrame:
+def meter_hours(feed: DataFrame, measures: Sequence[str] = ("consumption_kwh",)) -> DataFrame:
     """``fault_flag`` and ``measures`` of the newest message per ``meter_id`` and ``clock_hour``.
 
     A meter is left with at most 8,784 rows a year, so a window may then be partitioned by meter.
+    This is the costly step of every per-meter series; store its result to build several of them.
     """
     addressed = feed.where(present(*READING_KEY)).withColumn("clock_hour", clock.clock_hour())
     return last_per_key(
@@ -98,7 +99,6 @@ def meter_hours(feed: DataFrame, *measures: str) -> DataFrame:
     )
 
 
-def usable_hours(feed: DataFrame, *other_measures: str) -> DataFrame:
+def usable(hours: DataFrame) -> DataFrame:
     """The ``meter_hours`` whose newest message is good and carries a consumption."""
-    hours = meter_hours(feed, "consumption_kwh", *other_measures)
     return hours.where(is_usable()).drop("fault_flag")

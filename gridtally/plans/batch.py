@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from gridtally.functions.exact import exact_sum
 from gridtally.models import peak
 from gridtally.models.daily import PEAK_LABEL, daily_features
-from gridtally.operators import quality, reports
+from gridtally.operators import billing, faults, households, quality, reports
+from gridtally.operators.messages import meter_hours
 from gridtally.operators.tallies import hourly_tallies, tally
+from gridtally.schema import ENERGY_COLUMNS
 from gridtally.sources import files
 from gridtally.sources.archive import bundle_landed_files
 from gridtally.sources.csv_files import read_readings, write_readings
@@ -117,16 +119,46 @@ def csv_reporting_batch(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def publish_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the feed's reports and quarantine; returns control totals of the published files."""
-    feed = load_feed(spark, data_dir)
-    published = publish_batch(feed, output_location(spark, output), with_model=False)
+def _control_totals(published: dict[str, DataFrame], figures: dict[str, str]) -> DataFrame:
+    """The row count of each dataset and the sum of one of its columns, as measured on its files."""
     totals = [
         published[name].select(
             F.lit(name).alias("dataset"),
             F.count("*").alias("row_count"),
             exact_sum(figure).alias("kwh_sum"),
         )
-        for name, figure in {"quarantine": "consumption_kwh", **_MAIN_FIGURES}.items()
+        for name, figure in figures.items()
     ]
     return reduce(DataFrame.unionByName, totals)
+
+
+def publish_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the feed's reports and quarantine; returns control totals of the published files."""
+    feed = load_feed(spark, data_dir)
+    published = publish_batch(feed, output_location(spark, output), with_model=False)
+    return _control_totals(published, {"quarantine": "consumption_kwh", **_MAIN_FIGURES})
+
+
+def publish_meter_series(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish six per-meter tables from one pass over the feed; returns their control totals.
+
+    Run one by one, each of these jobs would reduce the feed to its newest messages again.
+    """
+    hours = meter_hours(load_feed(spark, data_dir), ENERGY_COLUMNS)
+    # Stored in order of meter, the hours collapse before the shuffle of every later aggregate.
+    hours = materialize(hours.repartition("meter_id").sortWithinPartitions("meter_id"))
+    register = load_table(spark, data_dir, "meter_register")
+    rates = load_table(spark, data_dir, "tariff_rates")
+    series = {
+        "monthly_bills": (billing.monthly_bills(hours, register, rates), "drawn_kwh"),
+        "meter_load_factor": (households.meter_load_factor(hours), "total_kwh"),
+        "meter_consumption_trend": (households.meter_consumption_trend(hours), "total_kwh"),
+        "ev_charging_sessions": (households.ev_charging_sessions(hours), "energy_kwh"),
+        "solar_self_consumption": (households.solar_self_consumption(hours), "generated_kwh"),
+        "stuck_meter_runs": (faults.stuck_meter_runs(hours), "consumption_kwh"),
+    }
+    datasets = {name: Dataset(rows) for name, (rows, _) in series.items()}
+    published = publish(spark, datasets, output_location(spark, output, "meter_series"))
+    return _control_totals(published, {name: figure for name, (_, figure) in series.items()})

@@ -1,6 +1,6 @@
 """What the complete runs return, in DuckDB's SQL."""
 
-from gridtally.plans import reports_sql
+from gridtally.plans import faults_sql, households_sql, reports_sql
 from gridtally.plans.peak_model_sql import held_out_predictions
 from gridtally.plans.shared_sql import CALENDAR, CLEAN, DATA_LINES, total
 
@@ -29,16 +29,27 @@ CSV_REPORTING_BATCH = f"""
     FROM ({reports_sql.peaks_of(_CLEAN_LINES)})
 """
 
-PUBLISH_REPORTS = f"""
-    SELECT 'quarantine' AS dataset, count(*) AS row_count, {total("consumption_kwh")} AS kwh_sum
-    FROM meter_readings WHERE fault_flag = 1
-    UNION ALL
-    SELECT 'daily_region_summary', count(*), {total("total_consumption_kwh")}
-    FROM ({reports_sql.DAILY_REGION_SUMMARY})
-    UNION ALL
-    SELECT 'hourly_load_profile', count(*), {total("avg_consumption_kwh")}
-    FROM ({reports_sql.HOURLY_LOAD_PROFILE})
-    UNION ALL
-    SELECT 'peak_demand_per_day', count(*), {total("total_grid_load_kwh")}
-    FROM ({reports_sql.PEAK_DEMAND_PER_DAY})
-"""
+
+def _control_totals(**datasets: tuple[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS dataset, count(*) AS row_count, {total(figure)} AS kwh_sum
+        FROM ({rows})"""
+        for name, (rows, figure) in datasets.items()
+    )
+
+
+PUBLISH_REPORTS = _control_totals(
+    quarantine=("SELECT * FROM meter_readings WHERE fault_flag = 1", "consumption_kwh"),
+    daily_region_summary=(reports_sql.DAILY_REGION_SUMMARY, "total_consumption_kwh"),
+    hourly_load_profile=(reports_sql.HOURLY_LOAD_PROFILE, "avg_consumption_kwh"),
+    peak_demand_per_day=(reports_sql.PEAK_DEMAND_PER_DAY, "total_grid_load_kwh"),
+)
+
+PUBLISH_METER_SERIES = _control_totals(
+    monthly_bills=(households_sql.MONTHLY_BILLS, "drawn_kwh"),
+    meter_load_factor=(households_sql.METER_LOAD_FACTOR, "total_kwh"),
+    meter_consumption_trend=(households_sql.METER_CONSUMPTION_TREND, "total_kwh"),
+    ev_charging_sessions=(households_sql.EV_CHARGING_SESSIONS, "energy_kwh"),
+    solar_self_consumption=(households_sql.SOLAR_SELF_CONSUMPTION, "generated_kwh"),
+    stuck_meter_runs=(faults_sql.STUCK_METER_RUNS, "consumption_kwh"),
+)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators import grid_load, households, sketches
+from gridtally.operators.messages import meter_hours
 from gridtally.operators.quality import clean_readings
 from gridtally.sources.tables import load_feed, load_table
 
@@ -39,7 +40,7 @@ def daily_grid_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each region's monthly peak stays below the sum of its households' own peaks."""
     register = load_table(spark, data_dir, "meter_register")
-    return households.demand_diversity(load_feed(spark, data_dir), register)
+    return households.demand_diversity(meter_hours(load_feed(spark, data_dir)), register)
 
 
 def monthly_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from gridtally.functions import clock
 from gridtally.functions.draws import DEFAULT_SEED
 from gridtally.models import classifiers, heating, peers, shapes
 from gridtally.operators import billing, households, register
+from gridtally.operators.messages import meter_hours
 from gridtally.operators.quality import clean_readings
+from gridtally.schema import ENERGY_COLUMNS
 from gridtally.sources.exports import write_report
 from gridtally.sources.lake import LakeTable
 from gridtally.sources.tables import load_feed, load_table, save_table
@@ -24,7 +26,7 @@ def monthly_bills(
     if month:
         feed = feed.where(clock.month_start("timestamp") == f"{month}-01")
     bills = billing.monthly_bills(
-        feed,
+        meter_hours(feed, ENERGY_COLUMNS),
         load_table(spark, data_dir, "meter_register"),
         load_table(spark, data_dir, "tariff_rates"),
     )
@@ -36,7 +38,7 @@ def monthly_bills(
 def cheapest_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff that would have suited each household best, and what it would have saved."""
     return billing.cheapest_tariffs(
-        load_feed(spark, data_dir),
+        meter_hours(load_feed(spark, data_dir), ENERGY_COLUMNS),
         load_table(spark, data_dir, "meter_register"),
         load_table(spark, data_dir, "tariff_rates"),
     )
@@ -44,17 +46,17 @@ def cheapest_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's monthly energy, maximum demand and load factor."""
-    return households.meter_load_factor(load_feed(spark, data_dir))
+    return households.meter_load_factor(meter_hours(load_feed(spark, data_dir)))
 
 
 def meter_consumption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's daily consumption against its own last 30 days, to spot sudden changes."""
-    return households.meter_consumption_trend(load_feed(spark, data_dir))
+    return households.meter_consumption_trend(meter_hours(load_feed(spark, data_dir)))
 
 
 def smoothed_meter_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each meter is expected to use at each hour of the next day."""
-    return households.smoothed_meter_baselines(load_feed(spark, data_dir))
+    return households.smoothed_meter_baselines(meter_hours(load_feed(spark, data_dir)))
 
 
 def standard_profile_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,8 @@ def meter_heating_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ev_charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charging sessions of electric vehicles, with their length and energy."""
-    return households.ev_charging_sessions(load_feed(spark, data_dir))
+    hours = meter_hours(load_feed(spark, data_dir), ["ev_charging_kwh"])
+    return households.ev_charging_sessions(hours)
 
 
 def ev_owner_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,8 @@ def ev_owner_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solar_self_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much solar output each household uses and exports, and what it still imports."""
-    return households.solar_self_consumption(load_feed(spark, data_dir))
+    hours = meter_hours(load_feed(spark, data_dir), ENERGY_COLUMNS)
+    return households.solar_self_consumption(hours)
 
 
 def meter_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:

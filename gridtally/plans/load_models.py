@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.models import hourly, robust, sequence
 from gridtally.models.peak import split_in_time
+from gridtally.operators.messages import meter_hours
 from gridtally.operators.quality import clean_readings
 from gridtally.sources.tables import load_feed, load_table
 from gridtally.sources.workspace import materialize
@@ -15,7 +16,7 @@ def meter_hourly_forecast(
     spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF
 ) -> DataFrame:
     """Forecast every meter's hourly consumption a day ahead, from ``cutoff`` on."""
-    return hourly.meter_hourly_forecast(load_feed(spark, data_dir), cutoff)
+    return hourly.meter_hourly_forecast(meter_hours(load_feed(spark, data_dir)), cutoff)
 
 
 def week_ahead_regional_forecast(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators import continuity, quality, register, sketches
+from gridtally.operators.messages import meter_hours
 from gridtally.sources import files
 from gridtally.sources.tables import load_feed, load_table, save_table
 from gridtally.sources.workspace import output_location
@@ -74,7 +75,7 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for short stretches of missing or faulty hours, so that totals do not run low."""
-    return continuity.fill_missing_hours(load_feed(spark, data_dir))
+    return continuity.fill_missing_hours(meter_hours(load_feed(spark, data_dir)))
 
 
 def daily_completeness(

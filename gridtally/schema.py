@@ -25,6 +25,7 @@ _READING = {
 
 READING_SCHEMA = _schema(**_READING)
 READING_COLUMNS = tuple(_READING)
+ENERGY_COLUMNS = ("consumption_kwh", "solar_generation_kwh", "ev_charging_kwh")
 READING_KEY = ("meter_id", "timestamp")
 
 FEED_SCHEMA = _schema(message_id=T.LongType(), **_READING, received_at=T.TimestampNTZType())

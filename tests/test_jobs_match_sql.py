@@ -25,7 +25,7 @@ STATEMENTS = _statements()
 
 
 def test_no_statement_has_lost_its_job():
-    assert len(STATEMENTS) == 77
+    assert len(STATEMENTS) == 78
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.models import NoTrainingData, hourly, recurrent, robust, sequence
+from gridtally.operators.messages import meter_hours
 from gridtally.operators.quality import clean_readings
 from gridtally.plans import load_models
 from gridtally.plans.shared_sql import LOAD_SHAPE, METERED, USABLE_HOURS
@@ -45,7 +46,7 @@ def test_meter_forecast_covers_every_usable_hour_and_beats_last_week(spark, flee
 
 def test_meter_forecast_ignores_its_own_date_and_serves_new_meters(spark, awkward_dir):
     def predicted(readings):
-        forecast = hourly.meter_hourly_forecast(readings, "2025-04-06")
+        forecast = hourly.meter_hourly_forecast(meter_hours(readings), "2025-04-06")
         return forecast.where("hour_start < '2025-04-10'").drop("actual_kwh").toArrow()
 
     newcomer = {"meter_id": "new", "timestamp": datetime(2025, 4, 9), "message_id": 10**9}
@@ -57,7 +58,7 @@ def test_meter_forecast_ignores_its_own_date_and_serves_new_meters(spark, awkwar
 
 def test_meter_forecast_needs_a_past(spark):
     with pytest.raises(NoTrainingData):
-        hourly.meter_hourly_forecast(feed(spark, {}), "2020-01-01")
+        hourly.meter_hourly_forecast(meter_hours(feed(spark, {})), "2020-01-01")
 
 
 @pytest.mark.parametrize("tables", ["fleet_dir", "large_fleet_dir"])
