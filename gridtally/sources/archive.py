@@ -1,6 +1,8 @@
 """Turning archived tables back into the files in which they arrived, to process them again."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +32,12 @@ def bundle_landed_files(lines: DataFrame, folder: str) -> None:
 
 
 def restore_landed_files(lines: DataFrame, folder: str) -> None:
-    """Write every archived file as a CSV file of its own under ``folder``, unless that is done.
+    """Write every archived file as a CSV file of its own under ``folder``.
 
     A very long file is written in pieces, so that no task has to take all of it. Readers skip the
     first line that is not blank, so a piece that lacks a line 1 of its own starts with the
     standard header.
     """
-    if files.is_complete(lines.sparkSession, folder):
-        return
     lines = lines.withColumn("piece", F.floor(F.col("line_no") / LINES_PER_PIECE))
     is_first = F.col("line_no") == 1
     own_first = F.max(F.when(is_first & ~is_blank("raw_line"), F.col("raw_line")))
@@ -56,6 +56,19 @@ def restore_landed_files(lines: DataFrame, folder: str) -> None:
     )
 
 
+def _write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Fill a stream's folder unless an earlier run has; new files would be taken for new input."""
+    marker = files.join(folder, "_ready")
+    if not files.exists(spark, marker):
+        write(folder)
+        files.write_text(spark, marker)
+
+
+def _cut_into_files(table: DataFrame, count: int, folder: str) -> None:
+    rows_per_file = math.ceil(table.count() / count)
+    table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
+
 def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
     """How many of a folder's entries a stream should take at a time to need that many batches."""
     names = [name for name in files.children(spark, folder) if not name.startswith(("_", "."))]
@@ -73,9 +86,7 @@ def replay_table(
     table, folder = load_table(spark, data_dir, name), table_location(data_dir, name)
     if len(files.children(spark, folder)) <= batches:
         folder = files.join(spool, name)
-        if not files.is_complete(spark, folder):
-            rows_per_file = math.ceil(table.count() / (batches * SPOOL_FILES_PER_BATCH))
-            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        _write_once(spark, folder, partial(_cut_into_files, table, batches * SPOOL_FILES_PER_BATCH))
     limit = _files_per_batch(spark, folder, batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", limit).parquet(folder)
 
@@ -93,5 +104,5 @@ def replay_landed_files(
         stream = replay_table(spark, data_dir, "landed_lines", spool, batches)
         is_data = (F.col("line_no") != 1) & ~is_blank("raw_line")
         return stream.where(is_data).select("raw_line", "file_name")
-    restore_landed_files(lines, spool)
+    _write_once(spark, spool, partial(restore_landed_files, lines))
     return stream_data_lines(spark, spool, _files_per_batch(spark, spool, batches))

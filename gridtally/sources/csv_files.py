@@ -104,7 +104,8 @@ def _refuse_bad_values(fields: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``raw_line`` in a folder tree, with its ``file_name``.
 
-    Within a file, the lines are in the order of ``split`` and then ``line_id``.
+    Names must be unique in the tree. Within a file, the lines are in the order of ``split`` and
+    then ``line_id``.
     """
     return spark.read.text(folder, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
@@ -117,13 +118,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_data_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The ``raw_line`` and ``file_name`` of CSV files as they appear in a folder tree.
 
-    Each file's header and blank lines are skipped.
+    Each file's header and blank lines are skipped. A file counts however old its modification time
+    is; by default Spark would ignore one that was copied in with last week's.
     """
     # No line holds a line break, so with that separator the reader returns each line whole.
     whole_lines = {"header": True, "sep": "\r\r", "quote": ""}
     lines = (
         spark.readStream.schema("raw_line string")
         .options(**whole_lines, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .option("maxFileAge", "36500d")
         .csv(folder)
     )
     return lines.select("raw_line", _landed_name().alias("file_name"))

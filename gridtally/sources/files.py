@@ -25,11 +25,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def is_complete(spark: SparkSession, location: str) -> bool:
-    """Whether a Spark write to ``location`` ran to its end."""
-    return exists(spark, join(location, "_SUCCESS"))
-
-
 def children(spark: SparkSession, location: str) -> list[str]:
     """The names directly inside a folder, in order; none if the folder does not exist."""
     file_system, path = _resolve(spark, location)

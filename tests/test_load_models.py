@@ -162,6 +162,22 @@ def test_sequence_examples_hold_only_earlier_days_and_keep_gaps(spark):
         assert np.isfinite(row.conditions).all()
 
 
+def test_sequence_forecast_survives_odd_rows_and_ignores_its_own_date(spark, awkward_dir):
+    def examples(readings):
+        forecasts = load_table(spark, awkward_dir, "weather_forecasts")
+        return sequence.sequence_examples(readings, forecasts)
+
+    def predicted(readings):
+        day = examples(readings).where("date = '2025-04-10'")
+        return sequence.forecast_grid_load(weights, day).drop("actual_kwh").toArrow()
+
+    clean = clean_readings(load_feed(spark, awkward_dir))
+    weights = sequence.fit_sequence_model(examples(clean).where("date < '2025-04-10'"))
+    forecast = predicted(clean)
+    assert forecast.num_rows == 24 and np.isfinite(forecast["predicted_kwh"]).all()
+    assert_same_rows(predicted(tripled_from(clean, "2025-04-10")), forecast)
+
+
 def test_sequence_model_beats_yesterday_and_last_week(spark, large_fleet_dir):
     forecast = load_models.sequence_model_load_forecast(spark, large_fleet_dir).toPandas()
     statement = f"SELECT hour_start, sum(consumption_kwh) AS load FROM ({METERED}) GROUP BY ALL"

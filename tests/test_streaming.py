@@ -1,5 +1,6 @@
 """Live jobs lose and repeat nothing across stops, and take back what later rows refute."""
 
+import os
 import time
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -90,10 +91,11 @@ def test_an_archive_of_very_many_files_is_not_restored(spark, awkward_dir, tmp_p
     assert not list(tmp_path.rglob("*.txt"))
 
 
-def test_each_run_ingests_only_the_new_files(spark, tmp_path):
+def test_each_run_ingests_only_the_new_files_however_old_they_look(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     for runs, name in enumerate(["a.csv", "b.csv"], start=1):
         (tmp_path / "landing" / name).write_text(LANDED_FILE)
+        os.utime(tmp_path / "landing" / name, (0, time.time() / runs))
         assert live.ingest_new_files(spark, f"{tmp_path}/landing", str(tmp_path)).count() == runs
 
 
