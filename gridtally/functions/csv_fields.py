@@ -20,7 +20,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # Past its default of 20,480 fields the parser fails the whole job, which junk must not cause.
-FOREIGN_CSV = {**CSV_DIALECT, "maxColumns": str(2**20)}
+# It keeps an array of this size, and one of a million entries makes the scan three times as slow.
+FOREIGN_CSV = {**CSV_DIALECT, "maxColumns": str(2**16)}
 
 HEADER_LINE = ",".join(READING_COLUMNS)
 TEXT_FIELDS = ", ".join(f"{name} string" for name in READING_COLUMNS)

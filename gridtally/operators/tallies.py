@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock
 from gridtally.functions.exact import units
+from gridtally.functions.readings import is_faulty
 
 _MERGES = {
     "readings": F.sum,
@@ -66,3 +67,18 @@ def hourly_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
     """One tally per clock hour and ``keys``. Its size does not grow with the number of meters."""
     merged = merge_tallies(tallies, "clock_hour", *keys)
     return merged.withColumns({"date": clock.date_of(), "hour": clock.hour_of_day()})
+
+
+def hourly_tallies_with_faults(readings: DataFrame) -> DataFrame:
+    """One tally per clock hour, region and flag, except that each faulty reading stays whole.
+
+    Such a reading is a tally of its own with all its columns in the struct ``fault``. The reports
+    and the quarantine can thus both be cut from a single scan. ``readings`` must be that scan, not
+    the output of a shuffle, so that a repeated task numbers its faults as the first attempt did.
+    """
+    apart = {
+        "fault_no": F.when(is_faulty(), F.monotonically_increasing_id()),
+        "fault": F.when(is_faulty(), F.struct(*readings.columns)),
+    }
+    tallies = tally(readings.withColumns(apart))
+    return hourly_tallies(tallies, "region", "fault_flag", *apart).drop("fault_no")

@@ -11,7 +11,7 @@ from gridtally.models import peak
 from gridtally.models.daily import PEAK_LABEL, daily_features
 from gridtally.operators import billing, faults, households, quality, reports
 from gridtally.operators.messages import meter_hours
-from gridtally.operators.tallies import hourly_tallies, tally
+from gridtally.operators.tallies import hourly_tallies_with_faults
 from gridtally.schema import ENERGY_COLUMNS
 from gridtally.sources import files
 from gridtally.sources.archive import bundle_landed_files
@@ -34,11 +34,12 @@ def _sheet(rows: DataFrame, key: str) -> Dataset:
     return Dataset(rows, [key], single_file=True)
 
 
-def _report_datasets(readings: DataFrame, hourly: DataFrame) -> dict[str, Dataset]:
+def _report_datasets(hourly: DataFrame) -> dict[str, Dataset]:
     clean = quality.clean_readings(hourly)
     peaks = reports.peak_demand_per_day(reports.hourly_grid_load(clean))
+    faulty = quality.quarantined_readings(hourly).select("fault.*")
     return {
-        "quarantine": Dataset(quality.with_calendar(quality.quarantined_readings(readings))),
+        "quarantine": Dataset(quality.with_calendar(faulty)),
         "load_summary": _sheet(quality.fault_summary(hourly, "readings"), "total_rows"),
         "daily_region_summary": Dataset(reports.daily_region_summary(clean), ["date", "region"]),
         "hourly_load_profile": Dataset(reports.hourly_load_profile(clean), ["region", "hour"]),
@@ -63,14 +64,13 @@ def publish_batch(
 ) -> dict[str, DataFrame]:
     """Publish the quarantine, the reports and, if asked, the trend and the peak model's results.
 
-    The readings are scanned twice: for the quarantine, and for one small table of hourly tallies
-    from which everything else is cut. Returns scans of the published datasets by name.
+    The readings are scanned once, into a table of hourly tallies and faulty readings from which
+    everything is cut. Returns scans of the published datasets by name.
     """
-    tallies = tally(readings)
-    if not with_model:
-        tallies = tallies.drop("first_temperature")
-    hourly = materialize(hourly_tallies(tallies, "region", "fault_flag"))
-    datasets = _report_datasets(readings, hourly)
+    hourly = hourly_tallies_with_faults(readings)
+    # Only the model needs the first temperature, and without it the aggregate needs no sort.
+    hourly = materialize(hourly if with_model else hourly.drop("first_temperature"))
+    datasets = _report_datasets(hourly)
     if with_model:
         datasets |= _model_datasets(hourly)
     published = publish(readings.sparkSession, datasets, output)
