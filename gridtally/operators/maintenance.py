@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock
 from gridtally.functions.readings import is_faulty, present
-from gridtally.operators.messages import count_messages, messages_where
+from gridtally.operators.messages import count_messages, distinct_messages, messages_where
 from gridtally.schema import READING_KEY
 
 
@@ -31,10 +31,16 @@ def maintenance_effect(feed: DataFrame, visits: DataFrame, span_days: int = 14)
     )
     date = F.to_date("timestamp")
     readings = feed.where(present(*READING_KEY)).withColumns({"date": date, "faulty": is_faulty()})
-    daily = count_messages(readings, "meter_id", "date", "faulty")
-    # Counting by other keys than those of the join leaves Spark free to split a crowded day.
-    on_marked_days = readings.join(marks, ["meter_id", "date"], "left_semi")
-    timed = count_messages(on_marked_days, *READING_KEY, "faulty").withColumn("date", date)
+    daily = count_messages(readings, "meter_id", "date", "faulty").drop("latest")
+    # Copies go before the join; while the marks are few, Spark moves the join down to the scan.
+    # Counting by other keys than those of the join leaves it free to split a crowded day.
+    timed = (
+        distinct_messages(readings, *READING_KEY, "date", "faulty")
+        .join(marks, ["meter_id", "date"], "left_semi")
+        .groupBy(*READING_KEY, "faulty")
+        .agg(F.count("*").alias("messages"))
+        .withColumn("date", date)
+    )
     preceding = _counts_before(marks, daily, ["meter_id"], "date").unionByName(
         _counts_before(marks, timed, ["meter_id", "date"], "timestamp")
     )
