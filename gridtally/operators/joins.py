@@ -1,10 +1,17 @@
-"""Joins on keys where null is a value like any other, such as the region of unassigned meters."""
+"""Joins on keys where null is a value like any other, and where one key may hold most rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions import ColumnOrName
+from gridtally.session import shuffle_partitions
+from gridtally.sources.tables import literal_table
+
+SMALLEST_SLICE = 100
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -13,3 +20,49 @@ def join_groups(
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _hot_keys(counts: DataFrame) -> list[dict]:
+    """The keys with more than half a task's share of all rows, and the slices that each needs.
+
+    By that definition there are fewer than two of them per shuffle partition, whatever the data.
+    """
+    shares = 2 * shuffle_partitions(counts.sparkSession)
+    total = counts.agg(F.lit(None).alias("key_hash"), F.sum("rows").alias("rows"))
+    overall, *largest = counts.union(total).orderBy(F.desc("rows"), "key_hash").take(shares + 1)
+    share = max((overall.rows or 0) / shares, SMALLEST_SLICE)
+    return [
+        {"_key_hash": key.key_hash, "_slices": math.ceil(key.rows / share)}
+        for key in largest
+        if key.rows > share
+    ]
+
+
+def join_spread(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[ColumnOrName],
+    how: str = "inner",
+    weight: str | None = None,
+) -> DataFrame:
+    """``join_groups`` in which no task gets all rows of a hot key, with or without adaptive plans.
+
+    The rows of such a key are dealt over slices by ``spread_by``, and its few rows in ``table`` are
+    repeated for each slice. ``weight`` names a column of ``table`` that tells how many rows each
+    key has; without it they are counted. The keys must have the same types on both sides.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = table.select(key_hash, weight) if weight else rows.groupBy(key_hash).count()
+    hot = _hot_keys(counts.toDF("key_hash", "rows"))
+    if not hot:
+        return join_groups(rows, table, keys, how)
+    hot = F.broadcast(literal_table(rows.sparkSession, hot, "_key_hash long, _slices long"))
+    rows, table = (
+        side.join(hot, key_hash == F.col("_key_hash"), "left").drop("_key_hash")
+        for side in (rows, table)
+    )
+    slices = F.coalesce("_slices", F.lit(1))
+    rows = rows.withColumn("_slices", F.pmod(F.xxhash64(*spread_by), slices))
+    table = table.withColumn("_slices", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return join_groups(rows, table, [*keys, "_slices"], how).drop("_slices")

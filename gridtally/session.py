@@ -38,12 +38,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a session setting for one block. A stream keeps the settings that it started with."""
-    previous = spark.conf.get(name)
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -1,5 +1,8 @@
 """Plain Parquet tables."""
 
+import json
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,3 +45,10 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from the joins and unions it is in."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(nulls).limit(0)
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Mapping], columns: str) -> DataFrame:
+    """A few rows as one constant of the plan. Unlike ``createDataFrame`` it needs no Python task."""
+    return spark.range(0, 1, 1, 1).select(
+        F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>"))
+    )

@@ -59,15 +59,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for one block only, so that a job that runs for months piles up nothing."""
-    folder = _new_folder(rows.sparkSession)
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A location that has not been used yet and that is removed at the end of the block."""
+    folder = _new_folder(spark)
     try:
-        yield save_table(rows, folder.location)
+        yield folder.location
     finally:
         folder.remove()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one block only, so that a job that runs for months piles up nothing."""
+    with scratch_folder(rows.sparkSession) as location:
+        yield save_table(rows, location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Lost parts are recomputed from their source."""

@@ -26,16 +26,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def fleet_dir():
     """Half a year of about fifty meters."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_fleet_dir():
     """Half a year of about five hundred meters, enough to evaluate a classifier."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
