@@ -1,12 +1,12 @@
 """What the fields of a readings CSV may hold.
 
-Fields are split by Spark's CSV reader as text and typed here, because its own conversion takes
-``NaN``, ``Infinity`` and ``1.5f`` for numbers, and one such value would poison every sum.
+Lines are split and typed here. Spark's CSV reader takes ``NaN``, ``Infinity`` and ``1.5f`` for
+numbers, drops lines of control characters, and fails a whole job on one line with too many fields.
 """
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,13 +19,11 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Past its default of 20,480 fields the parser fails the whole job, which junk must not cause.
-# It keeps an array of this size, and one of a million entries makes the scan three times as slow.
-FOREIGN_CSV = {**CSV_DIALECT, "maxColumns": str(2**16)}
 
 HEADER_LINE = ",".join(READING_COLUMNS)
-TEXT_FIELDS = ", ".join(f"{name} string" for name in READING_COLUMNS)
 
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf',("{_IN_QUOTES}(?:"[^,]*+|\z)|[^,]*+)'
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 _NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
@@ -48,14 +46,30 @@ def typed_fields() -> dict[str, Column]:
     return {name: typed_field(name) for name in READING_COLUMNS}
 
 
-def split_line(line: ColumnOrName) -> Column:
-    """Generator: one row with the line's nine text fields and ``misfit``.
+def _unquoted(field: Column) -> Column:
+    """A quote left open runs to the end of the line; a field with a stray one stays as it is."""
+    inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?\z', "$1")
+    return F.when(inner == field, field).otherwise(F.replace(inner, F.lit('""'), F.lit('"')))
 
-    ``misfit`` is non-null if the line has more or fewer than nine fields. As a generator the split
-    runs once per line; a plain struct would be copied into every later filter on one of its fields.
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add the nine fields of ``raw_line`` as text, null if empty or missing, and ``fits``.
+
+    ``fits`` is false if the line has more or fewer than nine fields.
     """
-    options = {**FOREIGN_CSV, "columnNameOfCorruptRecord": "misfit"}
-    return F.inline_outer(F.array(F.from_csv(line, f"{TEXT_FIELDS}, misfit string", options)))
+    line, count = F.col("raw_line"), len(READING_COLUMNS)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    split = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", count + 1))
+
+    def text(position: int) -> Column:
+        field = F.get("fields", position)
+        field = F.when(field.startswith('"'), _unquoted(field)).otherwise(field)
+        return F.nullif(field, F.lit("")).alias(READING_COLUMNS[position])
+
+    # From a generator, the split runs once; an expression would be copied into every later filter.
+    parsed = F.inline_outer(F.array(F.struct(*map(text, range(count)))))
+    fits = (F.size("fields") == count).alias("fits")
+    return lines.withColumn("fields", split).select(*lines.columns, parsed, fits)
 
 
 def is_header(line: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import clock
 from gridtally.functions.exact import from_units, round_units
 from gridtally.functions.readings import present
+from gridtally.operators.joins import join_groups
 from gridtally.operators.tallies import hourly_tallies, merged_columns
 from gridtally.operators.weather import forecast_temperatures
 
@@ -28,33 +29,53 @@ DAY_AHEAD_FEATURES = (
 )
 
 
+def first_temperatures(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per date: the first temperature by meter id (nulls last), timestamp and value.
+
+    Finding a first row takes a sort. A meter has one temperature a day, so a hash aggregate first
+    leaves that sort one row in 24.
+    """
+    first = F.min(F.struct(F.isnull("meter_id"), "meter_id", "timestamp", "temperature_c"))
+    return (
+        readings.where(present("timestamp", "temperature_c"))
+        .groupBy(*by, F.to_date("timestamp").alias("date"), "meter_id", "temperature_c")
+        .agg(F.min("timestamp").alias("timestamp"))
+        .groupBy(*by, "date")
+        .agg(first["temperature_c"].alias("first_temperature"))
+    )
+
+
 def daily_stats(
-    tallies: DataFrame, temperature: str = "first", by: Sequence[str] = (), **more: Column
+    tallies: DataFrame,
+    temperature: str | DataFrame = "first",
+    by: Sequence[str] = (),
+    **more: Column,
 ) -> DataFrame:
     """Per date: total consumption, the largest reading, one temperature and the calendar.
 
     Args:
-        temperature: ``"first"`` takes the first non-null one by meter id (nulls last), timestamp
-            and value, so that row order plays no part. ``"mean"`` averages over all readings.
+        temperature: ``"first"`` takes the ``first_temperatures``, so that row order plays no part.
+            Merged tallies no longer know them and need that table instead. ``"mean"`` averages
+            over all readings.
         more: further aggregates over each day's tallies, by column name.
     """
-    temperatures = {
-        "first": F.col("first_temperature.temperature_c"),
-        "mean": from_units(F.try_divide("temperature_units", "temperature_values")),
-    }
-    if temperature not in temperatures:
+    if not isinstance(temperature, DataFrame) and temperature not in ("first", "mean"):
         raise ValueError(f"temperature must be 'first' or 'mean', not {temperature!r}.")
     days = (
         tallies.where(present("date"))
         .groupBy(*by, "date")
         .agg(*merged_columns(tallies), *[figure.alias(name) for name, figure in more.items()])
     )
+    chosen = from_units(F.try_divide("temperature_units", "temperature_values"))
+    if temperature != "mean":
+        firsts = first_temperatures(tallies, by) if temperature == "first" else temperature
+        days, chosen = join_groups(days, firsts, [*by, "date"], "left"), F.col("first_temperature")
     return days.select(
         *by,
         "date",
         round_units("consumption_units", 2).alias("total_daily_kwh"),
         F.round("largest_kwh", 4).alias("peak_reading_kwh"),
-        temperatures[temperature].alias("temperature_c"),
+        chosen.alias("temperature_c"),
         *[attribute.alias(name) for name, attribute in clock.day_attributes("date").items()],
         *more,
     )
@@ -66,12 +87,14 @@ def peak_labels(peaks: DataFrame) -> DataFrame:
 
 
 def daily_features(
-    tallies: DataFrame, temperature: str = "first", by: Sequence[str] = ()
+    tallies: DataFrame, temperature: str | DataFrame = "first", by: Sequence[str] = ()
 ) -> DataFrame:
     """``daily_stats`` with each day's peak as the label. Days with a null figure stay.
 
     The days are rolled up from their hours, so the peak needs neither a second scan nor a join.
     """
+    if temperature == "first":
+        temperature = first_temperatures(tallies, by)
     peak = round_units(F.max("consumption_units"), 2)
     return daily_stats(hourly_tallies(tallies, *by), temperature, by, **{PEAK_LABEL: peak})
 

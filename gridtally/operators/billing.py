@@ -7,6 +7,7 @@ from gridtally.functions import clock
 from gridtally.functions.exact import UNITS_PER_ONE, from_units, round_mean, units_or_zero
 from gridtally.functions.readings import net_load_units
 from gridtally.operators.messages import last_per_key, usable
+from gridtally.sources.lake import distinct_dates
 
 
 def price_schedule(rates: DataFrame) -> DataFrame:
@@ -70,18 +71,42 @@ def monthly_bills(hours: DataFrame, register: DataFrame, rates: DataFrame) -> Da
     )
 
 
+def changed_bills(
+    old_hours: DataFrame, new_hours: DataFrame, register: DataFrame, rates: DataFrame
+) -> DataFrame:
+    """The ``monthly_bills`` whose amount differs between two states; a missing bill is 0."""
+    key = ["meter_id", "month_start"]
+    old, new = (
+        monthly_bills(hours, register, rates).select(*key, F.col("amount").alias(name))
+        for name, hours in {"old_amount": old_hours, "new_amount": new_hours}.items()
+    )
+    difference = F.round(F.col("new_amount") - F.col("old_amount"), 2)
+    both = old.join(new, key, "full").fillna(0.0)
+    return both.withColumn("difference", difference).where(difference != 0)
+
+
+def _draws_by_period(hours: DataFrame, rates: DataFrame) -> DataFrame:
+    """Draws summed by hour of day over the spans in which no price changes, dated at the start."""
+    changes = sorted(distinct_dates(rates, "valid_from"), reverse=True)
+    starts = [F.when(F.col("date") >= day, day) for day in changes]
+    start = F.coalesce(*starts, F.lit(None).cast("date")).alias("date")
+    sums = F.sum("draw").alias("draw"), F.count("*").alias("hours")
+    return _hourly_draws(hours).groupBy("meter_id", "hour", start).agg(*sums)
+
+
 def cheapest_tariffs(hours: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
     """Per registered meter: what its usable hours cost, and which tariff would have cost least.
 
     A tariff competes only if it has a price for every one of those hours; the first code wins a
     tie. ``amount`` and ``saving`` are null if the meter's own tariff does not.
     """
-    count = F.count("*").over(Window.partitionBy("meter_id"))
-    draws, prices = _hourly_draws(hours).withColumn("hours", count), price_schedule(rates)
+    all_hours = F.sum("hours").over(Window.partitionBy("meter_id"))
+    draws = _draws_by_period(hours, rates).withColumn("all_hours", all_hours)
+    prices = price_schedule(rates)
     offers = (
         draws.join(prices, _in_force(prices, draws))
         .groupBy("meter_id", F.col("tariff_code").alias("offer"))
-        .agg(_amount().alias("cost"), (F.count("*") == F.max("hours")).alias("prices_all"))
+        .agg(_amount().alias("cost"), (F.sum("hours") == F.max("all_hours")).alias("prices_all"))
         .where("prices_all")
     )
     own = F.max(F.when(F.col("offer") == F.col("tariff_code"), F.col("cost")))

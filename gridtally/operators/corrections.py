@@ -1,18 +1,21 @@
 """Back-office corrections to readings.
 
-A *corrected table* has one row per meter and timestamp. Beside the reading it keeps ``from_feed``
-(the meter did send this reading), ``corrected_by`` (the correction now in force) and ``deleted``.
+A *corrected table* has one row per meter and timestamp. Beside the reading it keeps ``sent_as``
+(the meter's newest message, if any), ``corrected_by`` (the correction now in force) and ``deleted``.
 Because a row remembers its correction, and a deleted row stays as a marker, corrections can be
 merged in any order, in any number of deliveries and any number of times.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions import clock
 from gridtally.functions.exact import round_units, units
 from gridtally.functions.readings import is_clean, present
-from gridtally.operators.messages import last_per_key, latest_readings
-from gridtally.schema import READING_COLUMNS, READING_KEY
+from gridtally.operators.joins import join_spread, split_repeated
+from gridtally.operators.messages import ARRIVAL_ORDER, last_per_key, latest_readings
+from gridtally.schema import ENERGY_COLUMNS, READING_COLUMNS, READING_KEY
+from gridtally.sources.workspace import materialize
 
 _VALUES = [name for name in READING_COLUMNS if name not in READING_KEY]
 _ISSUE_ORDER = ("issued_at", "correction_id")
@@ -21,11 +24,14 @@ _ISSUE_ORDER = ("issued_at", "correction_id")
 def uncorrected(feed: DataFrame) -> DataFrame:
     """The corrected table before any correction: the newest message of each reading."""
     never = F.lit(None).cast("struct<issued_at: timestamp_ntz, correction_id: bigint>")
-    return (
-        latest_readings(feed)
-        .drop("message_id")
-        .withColumns({"corrected_by": never, "deleted": F.lit(False), "from_feed": F.lit(True)})
-    )
+    sent = feed.where(present(*READING_KEY)).withColumn("sent_as", F.struct(*ARRIVAL_ORDER))
+    newest = last_per_key(sent, READING_KEY, ARRIVAL_ORDER, [*_VALUES, "sent_as"])
+    return newest.withColumns({"corrected_by": never, "deleted": F.lit(False)})
+
+
+def corrections_in_force(table: DataFrame) -> DataFrame:
+    """The ``latest_corrections`` that a corrected table has taken in."""
+    return table.where(present("corrected_by")).select(*READING_COLUMNS, "corrected_by", "deleted")
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def apply_corrections(table: DataFrame, latest: DataFrame) -> DataFrame:
         key,
         ["corrected_by"],
         [*_VALUES, "corrected_by", "deleted"],
-        from_feed=F.count_if("from_feed") > 0,
+        sent_as=F.max("sent_as"),
     )
     return table.join(latest, key, "left_anti").select(decided.columns).unionByName(decided)
 
@@ -58,12 +64,66 @@ def standing_readings(table: DataFrame) -> DataFrame:
     """The readings of a corrected table that are not deleted, each with its ``origin``."""
     origin = (
         F.when(F.isnull("corrected_by"), "original")
-        .when(F.col("from_feed"), "updated")
+        .when(present("sent_as"), "updated")
         .otherwise("inserted")
     )
     return table.where(~F.col("deleted")).select(*READING_COLUMNS, origin.alias("origin"))
 
 
+def corrected_hours(table: DataFrame) -> DataFrame:
+    """``meter_hours`` of a corrected table: an hour's latest upsert, or else its newest message."""
+    standing = table.where(~F.col("deleted")).withColumn("clock_hour", clock.clock_hour())
+    order, columns = ["corrected_by", "sent_as"], ["fault_flag", *ENERGY_COLUMNS]
+    return last_per_key(standing, ["meter_id", "clock_hour"], order, columns)
+
+
+def _until_next(events: DataFrame) -> DataFrame:
+    """Add ``valid_to``, the time of the reading's next event.
+
+    Events are ordered hour by hour, and only the last of each hour looks further. No window thus
+    holds all events of a reading that very many devices send.
+    """
+    in_hour = Window.partitionBy(*READING_KEY, clock.clock_hour("valid_from")).orderBy("valid_from")
+    last_of_hours = Window.partitionBy(*READING_KEY, "following").orderBy("valid_from")
+    near = {
+        "following": F.lead("valid_from").over(in_hour),
+        "first_of_hour": F.min("valid_from").over(in_hour),
+    }
+    valid_to = F.coalesce("following", F.lead("first_of_hour").over(last_of_hours))
+    return events.withColumns(near).withColumn("valid_to", valid_to).drop(*near)
+
+
+def version_history(feed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every version of each reading, with its ``source`` and the span in which it stood.
+
+    A message counts from its arrival and a correction from its issue; of several at one time, the
+    highest id. From a reading's first correction on, its messages count no more. A delete ends the
+    version before it and has no row. ``valid_to`` is null for the versions that still stand.
+    """
+
+    def events(rows: DataFrame, source: str, order: tuple[str, str], deleted: Column) -> DataFrame:
+        return rows.where(present(*READING_KEY)).select(
+            *READING_COLUMNS,
+            F.lit(source).alias("source"),
+            F.col(order[1]).alias("source_id"),
+            F.col(order[0]).alias("valid_from"),
+            deleted.alias("deleted"),
+        )
+
+    change = F.col("change_type")
+    valid = corrections.where(change.isin("upsert", "delete"))
+    issued = events(valid, "correction", _ISSUE_ORDER, change == "delete")
+    both = events(feed, "feed", ARRIVAL_ORDER, F.lit(False)).unionByName(issued)
+    alone, contested = split_repeated(both, READING_KEY, ["source_id"])
+    closed = issued.groupBy(*READING_KEY).agg(F.min("valid_from").alias("closed_at"))
+    is_overruled = (F.col("source") == "feed") & (F.col("valid_from") >= F.col("closed_at"))
+    counted = join_spread(materialize(contested), closed, READING_KEY, ["source_id"], "left")
+    counted = counted.where(~F.coalesce(is_overruled, F.lit(False)))
+    kept = last_per_key(counted, [*READING_KEY, "valid_from"], ["source_id"], both.columns)
+    history = alone.unionByName(_until_next(kept), allowMissingColumns=True)
+    return history.where(~F.col("deleted")).drop("deleted")
+
+
 def restated_daily_peaks(feed: DataFrame, corrections: DataFrame) -> DataFrame:
     """Each date's total and peak before (``old_``) and after (``new_``) the corrections.
 

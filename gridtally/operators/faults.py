@@ -7,11 +7,15 @@ from gridtally.functions import clock
 from gridtally.functions.exact import from_units, units
 from gridtally.functions.readings import is_dropout, is_faulty, present
 from gridtally.operators import ranking
+from gridtally.operators.joins import join_spread
 from gridtally.operators.messages import count_messages, distinct_messages, messages_where, usable
 from gridtally.operators.runs import hourly_runs
 from gridtally.schema import READING_KEY
 from gridtally.sources.workspace import materialize
 
+# More rows in a month than one device sends. Such an id is shared, and may be hot.
+CROWDED_MONTH = 5000
+
 
 def meter_fault_ranking(feed: DataFrame, register: DataFrame) -> DataFrame:
     """The meters that flagged a fault, ranked by fault rate within their register region."""
@@ -65,35 +69,47 @@ def stuck_meter_runs(hours: DataFrame, min_hours: int = 6) -> DataFrame:
     )
 
 
+def _baselines(counts: DataFrame, group: list[str]) -> DataFrame:
+    """Add the group's median as ``baseline``, and ``group_rows``, to each row of a histogram."""
+    median = ranking.median("value", over=Window.partitionBy(*group))
+    return ranking.with_running_count(counts, group, "value").withColumn("baseline", median)
+
+
 def detect_dropouts_and_spikes(
-    feed: DataFrame, spike_factor: int = 3, min_messages: int = 5
+    feed: DataFrame, spike_factor: int = 3, min_messages: int = 5, crowded: int = CROWDED_MONTH
 ) -> DataFrame:
     """Messages that show nothing, or a multiple of what is usual, whatever their flag says.
 
-    What is usual is the exact median of the meter in that month and hour of day. The verdict is
-    reached on a histogram of each group's values, and only the few suspicious values are joined
-    back to the feed.
+    What is usual is the exact median of the meter in that month and hour of day. An ordinary
+    meter's rows are shuffled once, by that group, and judged where they land. Those of an id with
+    over ``crowded`` rows in a month never gather: their median comes from a histogram of values.
     """
-    group = ["meter_id", "month_start", "hour"]
-    readings = feed.where(present(*READING_KEY, "consumption_kwh")).withColumns(
-        {
-            "month_start": clock.month_start("timestamp"),
-            "hour": F.hour("timestamp"),
-            "value": units("consumption_kwh"),
-        }
+    month, group = ["meter_id", "month_start"], ["meter_id", "month_start", "hour"]
+    readings = feed.where(present(*READING_KEY, "consumption_kwh")).select(
+        "message_id",
+        *READING_KEY,
+        "consumption_kwh",
+        F.coalesce(is_faulty(), F.lit(False)).alias("flagged"),
+        clock.month_start("timestamp").alias("month_start"),
+        F.hour("timestamp").alias("hour"),
+        units("consumption_kwh").alias("value"),
     )
-    counts = distinct_messages(readings, *group, "value").groupBy(*group, "value").count()
+    shared = materialize(readings.groupBy(*month).count().where(F.col("count") > crowded))
+    ordinary, many = (
+        join_spread(readings, shared, month, ["message_id"], how, "count")
+        for how in ("left_anti", "left_semi")
+    )
+    ordinary = ordinary.repartition(*group).distinct().withColumn("count", F.lit(1))
+    histogram = many.groupBy(*group, "value").agg(F.count_distinct("message_id").alias("count"))
+    usual = _baselines(histogram, group).select(*group, "baseline", "group_rows").distinct()
+    many = join_spread(many, materialize(usual), group, ["message_id"], weight="group_rows")
+
     value, baseline = F.col("value"), F.col("baseline")
     kind = F.when(value == 0, "dropout").when(value >= spike_factor * baseline, "spike")
-    suspicious = materialize(
-        ranking.with_running_count(counts, group, "value")
-        .withColumn("baseline", ranking.median(value, over=Window.partitionBy(*group)))
-        .where((F.col("group_rows") >= min_messages) & (baseline > 0) & kind.isNotNull())
-        .select(*group, value, from_units(baseline).alias("baseline_kwh"), kind.alias("kind"))
-    )
-    found = readings.join(suspicious, [*group, "value"]).withColumn(
-        "flagged", F.coalesce(is_faulty(), F.lit(False))
-    )
-    return distinct_messages(
-        found, *READING_KEY, "consumption_kwh", "baseline_kwh", "kind", "flagged"
-    )
+    is_found = (F.col("group_rows") >= min_messages) & (baseline > 0) & kind.isNotNull()
+
+    def found(rows: DataFrame) -> DataFrame:
+        verdict = from_units(baseline).alias("baseline_kwh"), kind.alias("kind"), "flagged"
+        return rows.where(is_found).select("message_id", *READING_KEY, "consumption_kwh", *verdict)
+
+    return found(_baselines(ordinary, group)).unionByName(found(many).distinct())

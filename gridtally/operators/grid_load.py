@@ -12,6 +12,7 @@ from gridtally.functions.exact import from_units, round_units, units, units_or_z
 from gridtally.functions.readings import net_load_units, present
 from gridtally.operators import ranking
 from gridtally.operators.tallies import hourly_tallies, merge_tallies, merged_columns, tally
+from gridtally.sources.tables import literal_table
 from gridtally.sources.workspace import materialize
 
 
@@ -142,6 +143,42 @@ def daily_grid_ramps(clean: DataFrame) -> DataFrame:
     )
 
 
+def overnight_charging_plan(clean: DataFrame, dusk: int = 18, dawn: int = 6) -> DataFrame:
+    """Per region and hour: the load, and where EV charging would go if it filled the night's valley.
+
+    A night runs from the hour ``dusk`` until before ``dawn``. Its charging is poured into its
+    lowest hours until they reach one level. Filling only the k lowest never gives too low a level,
+    so the right one is the least over all k. By day nothing moves.
+    """
+    base = units_or_zero("consumption_kwh") - units_or_zero("solar_generation_kwh")
+    charged = F.greatest(units_or_zero("ev_charging_kwh"), F.lit(0.0))
+    hours = (
+        clean.where(present("timestamp"))
+        .groupBy("region", clock.clock_hour().alias("clock_hour"))
+        .agg(F.sum(base).alias("base"), F.sum(charged).alias("ev"))
+    )
+    since_dusk = clock.hour_of_day(F.col("clock_hour") - dusk)
+    at_night = since_dusk < (dawn - dusk) % clock.HOURS_PER_DAY
+    # An hour of the day is a period by itself, and so keeps its own charging.
+    start = F.col("clock_hour") - F.when(at_night, since_dusk).otherwise(0)
+    period = Window.partitionBy("region", "start")
+    lowest = period.orderBy("base")
+    filled = (F.sum("ev").over(period) + F.sum("base").over(lowest)) / F.count("*").over(lowest)
+    planned = F.greatest(F.min("filled").over(period), "base")
+    return (
+        hours.withColumn("start", start)
+        .withColumn("filled", filled)
+        .select(
+            "region",
+            clock.hour_start().alias("hour_start"),
+            from_units("base").alias("base_kwh"),
+            from_units("ev").alias("ev_kwh"),
+            from_units(planned - F.col("base")).alias("planned_ev_kwh"),
+            from_units(planned).alias("planned_load_kwh"),
+        )
+    )
+
+
 def monthly_energy_rollup(clean: DataFrame) -> DataFrame:
     """Monthly energy by meter, by region and for the system, and a grand total, by ``level``.
 
@@ -151,6 +188,9 @@ def monthly_energy_rollup(clean: DataFrame) -> DataFrame:
     dated = clean.where(present("timestamp"))
     readings = tally(dated).withColumn("month_start", clock.month_start("timestamp"))
     meters = merge_tallies(readings, *keys).withColumn("counted_id", F.col("meter_id"))
+    # A rollup of no rows has no total, so an empty tally joins them; its other levels are dropped.
+    nothing = literal_table(clean.sparkSession, [{"readings": 0}], "readings bigint")
+    meters = meters.unionByName(nothing, allowMissingColumns=True)
     level = (
         F.when(F.grouping("month_start") == 1, "total")
         .when(F.grouping("region") == 1, "system")
@@ -162,7 +202,7 @@ def monthly_energy_rollup(clean: DataFrame) -> DataFrame:
         F.count_distinct("counted_id").alias("meters"),
         *merged_columns(meters),
     )
-    return totals.select(
+    return totals.where("readings > 0 OR level = 'total'").select(
         "level",
         *keys,
         "readings",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import ColumnOrName
 from gridtally.session import shuffle_partitions
 from gridtally.sources.tables import literal_table
+from gridtally.sources.workspace import materialize
 
 SMALLEST_SLICE = 100
 
@@ -16,7 +17,7 @@ SMALLEST_SLICE = 100
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which null keys match each other and appear once."""
+    """An inner, left, semi or anti equi-join in which null keys match and appear once."""
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -48,9 +49,10 @@ def join_spread(
 ) -> DataFrame:
     """``join_groups`` in which no task gets all rows of a hot key, with or without adaptive plans.
 
-    The rows of such a key are dealt over slices by ``spread_by``, and its few rows in ``table`` are
-    repeated for each slice. ``weight`` names a column of ``table`` that tells how many rows each
-    key has; without it they are counted. The keys must have the same types on both sides.
+    The rows of such a key are dealt over slices by ``spread_by``, equal rows by the partition that
+    they come from, and its few rows in ``table`` are repeated for each slice. ``weight`` names a
+    column of ``table`` that tells how many rows each key has; without it they are counted. The keys
+    must have the same types on both sides.
     """
     key_hash = F.xxhash64(*keys)
     counts = table.select(key_hash, weight) if weight else rows.groupBy(key_hash).count()
@@ -63,6 +65,21 @@ def join_spread(
         for side in (rows, table)
     )
     slices = F.coalesce("_slices", F.lit(1))
-    rows = rows.withColumn("_slices", F.pmod(F.xxhash64(*spread_by), slices))
+    draw = F.xxhash64(*spread_by, F.spark_partition_id())
+    rows = rows.withColumn("_slices", F.pmod(draw, slices))
     table = table.withColumn("_slices", F.explode(F.sequence(F.lit(0), slices - 1)))
     return join_groups(rows, table, [*keys, "_slices"], how).drop("_slices")
+
+
+def split_repeated(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone with their keys, and those that share them.
+
+    Only the keys are shuffled to find out. Where nearly all rows are alone, the costly steps that
+    follow then see few of them, and whole rows move at most once.
+    """
+    repeated = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1))
+    marked = join_spread(rows, repeated, keys, spread_by, "left", "count")
+    is_alone = F.isnull("count")
+    return marked.where(is_alone).drop("count"), marked.where(~is_alone).drop("count")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock
 from gridtally.functions.readings import is_faulty, present
+from gridtally.operators.joins import join_spread
 from gridtally.operators.messages import count_messages, distinct_messages, messages_where
 from gridtally.schema import READING_KEY
+from gridtally.sources.workspace import materialize
 
 
 def maintenance_effect(feed: DataFrame, visits: DataFrame, span_days: int = 14) -> DataFrame:
@@ -18,7 +20,8 @@ def maintenance_effect(feed: DataFrame, visits: DataFrame, span_days: int = 14)
 
     Each visit sets three marks: the start of the span before it (-1), the visit (0), and the end
     of the span after it (1). A span holds the difference between the counts that precede its marks.
-    What precedes a mark is the meter's whole earlier days plus the earlier part of the same day.
+    What precedes a mark is the meter's whole earlier days, the earlier seconds of the same day and
+    the earlier part of the same second, so the clock bounds every window however much an id sends.
     """
     visit = ["visit_id", "meter_id", "outcome"]
     marks = (
@@ -31,18 +34,22 @@ def maintenance_effect(feed: DataFrame, visits: DataFrame, span_days: int = 14)
     )
     date = F.to_date("timestamp")
     readings = feed.where(present(*READING_KEY)).withColumns({"date": date, "faulty": is_faulty()})
-    daily = count_messages(readings, "meter_id", "date", "faulty").drop("latest")
-    # Copies go before the join; while the marks are few, Spark moves the join down to the scan.
-    # Counting by other keys than those of the join leaves it free to split a crowded day.
+    daily = materialize(count_messages(readings, "meter_id", "date", "faulty").drop("latest"))
+    second = {"second": F.floor(clock.seconds_between(date.cast("timestamp_ntz"), "timestamp"))}
+    marks, day = marks.withColumns(second), ["meter_id", "date"]
+    marked_days = materialize(daily.join(marks, day, "left_semi"))
+    near = join_spread(readings, marked_days, day, ["message_id"], "left_semi", "messages")
     timed = (
-        distinct_messages(readings, *READING_KEY, "date", "faulty")
-        .join(marks, ["meter_id", "date"], "left_semi")
+        distinct_messages(near, *READING_KEY, "faulty")
         .groupBy(*READING_KEY, "faulty")
         .agg(F.count("*").alias("messages"))
-        .withColumn("date", date)
+        .withColumns({"date": date, **second})
     )
-    preceding = _counts_before(marks, daily, ["meter_id"], "date").unionByName(
-        _counts_before(marks, timed, ["meter_id", "date"], "timestamp")
+    seconds = timed.groupBy(*day, "second", "faulty").agg(F.sum("messages").alias("messages"))
+    preceding = (
+        _counts_before(marks, daily, ["meter_id"], "date")
+        .unionByName(_counts_before(marks, seconds, day, "second"))
+        .unionByName(_counts_before(marks, timed, [*day, "second"], "timestamp"))
     )
 
     def side(name: str, start: int) -> list[Column]:
@@ -104,7 +111,7 @@ def next_visits(faults: DataFrame, visits: DataFrame, within_days: int = 7) -> D
         .where(F.col("wait_hours") <= within_days * clock.HOURS_PER_DAY)
         .select("meter_id", "fault_at", "visit.visit_id", "wait_hours")
     )
-    return faults.join(answers, ["meter_id", "fault_at"], "left")
+    return join_spread(faults, answers, ["meter_id", "fault_at"], faults.columns, "left")
 
 
 def merge_bursts(spans: DataFrame, max_pause_hours: int = 24) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock
 from gridtally.functions.readings import is_usable, present
+from gridtally.operators.joins import split_repeated
 from gridtally.schema import READING_COLUMNS, READING_KEY
 
 ARRIVAL_ORDER = ("received_at", "message_id")
@@ -82,9 +83,10 @@ def latest_readings_with_versions(feed: DataFrame) -> DataFrame:
     """``latest_readings`` plus ``versions``, the number of different messages for the reading."""
     columns = ["message_id", *READING_COLUMNS]
     addressed = feed.where(present(*READING_KEY))
-    messages = distinct_messages(addressed, *READING_COLUMNS, "received_at")
+    alone, contested = split_repeated(addressed, READING_KEY, ["message_id"])
+    messages = distinct_messages(contested, *READING_COLUMNS, "received_at")
     latest = last_per_key(messages, READING_KEY, ARRIVAL_ORDER, columns, versions=F.count("*"))
-    return latest.select(*columns, "versions")
+    return alone.select(*columns, F.lit(1).cast("long").alias("versions")).unionByName(latest)
 
 
 def meter_hours(feed: DataFrame, measures: Sequence[str] = ("consumption_kwh",)) -> DataFrame:

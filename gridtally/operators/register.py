@@ -7,6 +7,7 @@ from gridtally.functions import clock, draws
 from gridtally.functions.exact import from_units, units
 from gridtally.functions.meter_ids import meter_number, standard_meter_id
 from gridtally.functions.readings import is_out_of_service, present
+from gridtally.operators.joins import join_spread
 from gridtally.operators.messages import count_messages, messages_where
 from gridtally.operators.ranking import with_position
 from gridtally.session import shuffle_partitions
@@ -90,8 +91,8 @@ def first_meters(register: DataFrame) -> DataFrame:
     with an end is unfinished, each pass finishes at least one meter. Once a pass finishes none,
     the rest lead into circles and are left out.
     """
-    listed = register.select(F.col("meter_id").alias("previous"))
-    linked = register.join(listed, F.col("replaces_meter_id") == F.col("previous"), "left")
+    listed = register.select("meter_id", "meter_id").toDF("replaces_meter_id", "previous")
+    linked = join_spread(register, listed, ["replaces_meter_id"], ["meter_id"], "left")
     chains = materialize(
         linked.select(
             "meter_id",
@@ -110,12 +111,13 @@ def first_meters(register: DataFrame) -> DataFrame:
 
 
 def _jump(chains: DataFrame) -> DataFrame:
-    near, far = chains.where(~F.col("finished")).alias("near"), chains.alias("far")
-    jumped = near.join(far, F.col("near.ancestor") == F.col("far.meter_id")).select(
-        "near.meter_id",
-        "far.ancestor",
-        (F.col("near.exchanges") + F.col("far.exchanges")).alias("exchanges"),
-        "far.finished",
+    near = chains.where(~F.col("finished")).drop("finished")
+    far = chains.toDF("ancestor", "beyond", "further", "finished")
+    jumped = join_spread(near, far, ["ancestor"], ["meter_id"]).select(
+        "meter_id",
+        F.col("beyond").alias("ancestor"),
+        (F.col("exchanges") + F.col("further")).alias("exchanges"),
+        "finished",
     )
     return chains.where("finished").unionByName(jumped)
 
@@ -130,7 +132,8 @@ def meter_replacement_chains(clean: DataFrame, register: DataFrame) -> DataFrame
         .agg(F.coalesce(from_units(F.sum("used")), F.lit(0.0)).alias("site_kwh"))
     )
     circular = F.isnull("first_meter_id").alias("circular")
-    return register.join(chains.join(sites, "first_meter_id"), "meter_id", "left").select(
+    placed = join_spread(chains, sites, ["first_meter_id"], ["meter_id"])
+    return register.join(placed, "meter_id", "left").select(
         "meter_id", "first_meter_id", "exchanges", circular, "site_kwh"
     )
 

@@ -22,7 +22,8 @@ _MERGES = {
     "ev_units": F.sum,
     "temperature_units": F.sum,
     "temperature_values": F.sum,
-    "first_temperature": F.min,
+    "faults": F.sum,
+    "checksum": F.sum,
 }
 
 
@@ -31,10 +32,6 @@ def tally(readings: DataFrame) -> DataFrame:
 
     Spark computes only the tally columns that a report goes on to use.
     """
-    has_temperature = F.isnotnull("temperature_c")
-    reading_order = F.struct(
-        F.isnull("meter_id").alias("unnamed"), "meter_id", "timestamp", "temperature_c"
-    )
     return readings.withColumns(
         {
             "clock_hour": clock.clock_hour(),
@@ -47,8 +44,7 @@ def tally(readings: DataFrame) -> DataFrame:
             "solar_units": units("solar_generation_kwh"),
             "ev_units": units("ev_charging_kwh"),
             "temperature_units": units("temperature_c"),
-            "temperature_values": has_temperature.cast("long"),
-            "first_temperature": F.when(has_temperature, reading_order),
+            "temperature_values": F.isnotnull("temperature_c").cast("long"),
         }
     )
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from gridtally.functions import clock
 from gridtally.functions.exact import exact_mean
 from gridtally.functions.readings import is_clean, present
+from gridtally.operators.joins import join_spread
 from gridtally.operators.messages import distinct_messages
 from gridtally.operators.runs import with_run
 from gridtally.schema import READING_KEY
+from gridtally.sources.workspace import materialize
 
 LOWEST_V, HIGHEST_V = 207, 253
 COMPLIANT_PERCENT = 95
@@ -59,9 +61,10 @@ def regional_voltage_events(feed: DataFrame) -> DataFrame:
         .join(totals, hour)
         .where(F.col("count") * 2 > F.col("readings"))
     )
+    events = materialize(with_run(event_hours, ["region", "kind"]))
     extreme = F.when(F.col("kind") == "sag", F.min(voltage)).otherwise(F.max(voltage))
     return (
-        outliers.join(with_run(event_hours, ["region", "kind"]), event_hour)
+        join_spread(outliers, events, event_hour, ["message_id"], weight="count")
         .groupBy("region", "kind", "run")
         .agg(
             clock.hour_start(F.min("clock_hour")).alias("first_hour"),

@@ -1,22 +1,26 @@
 """Complete runs, from raw readings to everything that is published."""
 
 import logging
-from functools import reduce
+from datetime import date, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions import clock
 from gridtally.functions.exact import exact_sum
 from gridtally.models import peak
-from gridtally.models.daily import PEAK_LABEL, daily_features
+from gridtally.models.daily import PEAK_LABEL, daily_features, first_temperatures
 from gridtally.operators import billing, faults, households, quality, reports
 from gridtally.operators.messages import meter_hours
-from gridtally.operators.tallies import hourly_tallies_with_faults
+from gridtally.operators.tallies import hourly_tallies, hourly_tallies_with_faults, tally
 from gridtally.schema import ENERGY_COLUMNS
+from gridtally.session import side_by_side
 from gridtally.sources import files
 from gridtally.sources.archive import bundle_landed_files
 from gridtally.sources.csv_files import read_readings, write_readings
 from gridtally.sources.exports import Dataset, publish
+from gridtally.sources.lake import LakeTable, distinct_dates, in_range, reading_lake
 from gridtally.sources.tables import load_feed, load_table, spread
 from gridtally.sources.workspace import materialize, output_location, scratch_location
 
@@ -47,10 +51,10 @@ def _report_datasets(hourly: DataFrame) -> dict[str, Dataset]:
     }
 
 
-def _model_datasets(hourly: DataFrame) -> dict[str, Dataset]:
+def _model_datasets(hourly: DataFrame, temperatures: DataFrame) -> dict[str, Dataset]:
     clean = quality.clean_readings(hourly)
     totals = reports.daily_system_totals(reports.daily_region_summary(clean))
-    train, test = peak.train_test_split(materialize(daily_features(clean)))
+    train, test = peak.train_test_split(materialize(daily_features(clean, temperatures)))
     model = peak.PeakModel.fit(train)
     return {
         "daily_consumption_trend": _sheet(reports.daily_consumption_trend(totals), "date"),
@@ -64,15 +68,17 @@ def publish_batch(
 ) -> dict[str, DataFrame]:
     """Publish the quarantine, the reports and, if asked, the trend and the peak model's results.
 
-    The readings are scanned once, into a table of hourly tallies and faulty readings from which
-    everything is cut. Returns scans of the published datasets by name.
+    One scan of the readings gives a table of hourly tallies and faulty readings, from which
+    everything is cut; the model adds a narrow one for its temperatures. Returns scans of the
+    published datasets by name.
     """
-    hourly = hourly_tallies_with_faults(readings)
-    # Only the model needs the first temperature, and without it the aggregate needs no sort.
-    hourly = materialize(hourly if with_model else hourly.drop("first_temperature"))
-    datasets = _report_datasets(hourly)
+    passes = [hourly_tallies_with_faults(readings)]
     if with_model:
-        datasets |= _model_datasets(hourly)
+        passes.append(first_temperatures(quality.clean_readings(readings)))
+    stored = side_by_side(readings.sparkSession, *[partial(materialize, rows) for rows in passes])
+    datasets = _report_datasets(stored[0])
+    if with_model:
+        datasets |= _model_datasets(*stored)
     published = publish(readings.sparkSession, datasets, output)
     log.info(quality.LOAD_MESSAGE, published["load_summary"].first().asDict())
     return published
@@ -108,8 +114,11 @@ def csv_reporting_batch(spark: SparkSession, data_dir: str, output: str | None =
     """Publish the reports of the landed CSV files; returns each report's main figure, stacked."""
     landing = scratch_location(spark)
     bundle_landed_files(load_table(spark, data_dir, "landed_lines"), landing)
-    readings = read_readings(spark, landing)
-    published = publish_batch(readings, output_location(spark, output), with_model=False)
+    readings = read_readings(spark, landing, header=False)
+    return _stacked(publish_batch(readings, output_location(spark, output), with_model=False))
+
+
+def _stacked(published: dict[str, DataFrame]) -> DataFrame:
     stacked = [
         published[name].withColumnRenamed(figure, "kwh").withColumn("report", F.lit(name))
         for name, figure in _MAIN_FIGURES.items()
@@ -119,6 +128,76 @@ def csv_reporting_batch(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+class _RangeReports:
+    """The part of the stored reports that belongs to one range of dates."""
+
+    def __init__(self, lake: LakeTable, output: str, first: str | None, last: str | None):
+        self.spark, self.output = lake.spark, output
+        self.bounds = {"first_date": F.to_date(F.lit(first)), "last_date": F.to_date(F.lit(last))}
+        self.in_range = in_range("date", first, last)
+        clean = quality.clean_readings(lake.between(first, last))
+        hourly = materialize(hourly_tallies(tally(clean), "region"))
+        self.reports = {
+            "daily_region_summary": reports.daily_region_summary(hourly),
+            "hourly_load_profile": reports.hourly_load_profile(hourly).withColumns(self.bounds),
+            "peak_demand_per_day": reports.peak_demand_per_day(reports.hourly_grid_load(hourly)),
+        }
+
+    def store(self) -> "_RangeReports":
+        side_by_side(self.spark, *[partial(self._replace, name) for name in self.reports])
+        return self
+
+    def stored(self) -> DataFrame:
+        tables = {name: self._table(name) for name in self.reports}
+        return _stacked({name: table.read().where(own) for name, (table, own) in tables.items()})
+
+    def _table(self, name: str) -> tuple[LakeTable, Column]:
+        """A report's table, by month if it has dates, and the condition for this range's rows."""
+        report, location = self.reports[name], files.join(self.output, name)
+        if "date" not in report.columns:
+            first, last = (F.col(end).eqNullSafe(day) for end, day in self.bounds.items())
+            return LakeTable(self.spark, location, report.schema), first & last
+        columns = f"{report.schema.toDDL()}, month_start date"
+        return LakeTable(self.spark, location, columns, "month_start"), self.in_range
+
+    def _replace(self, name: str) -> None:
+        (table, own), rows, months = self._table(name), self.reports[name], None
+        table.recover()
+        if table.dated_by:
+            rows = rows.withColumn("month_start", clock.month_start("date"))
+            months = distinct_dates(table.read().where(own).unionByName(rows), "month_start")
+        table.rewrite(lambda stored: stored.where(~own).unionByName(rows), months)
+
+
+def report_date_range(
+    spark: SparkSession, lake: str, output: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """Report on the dates ``first`` to ``last`` of a lake, such as ``partitioned_lake_load`` keeps.
+
+    Only those dates are read, and only their rows in the stored reports are replaced. The load
+    profile is kept per range. Returns each report's main figure for the range, stacked.
+    """
+    return _RangeReports(reading_lake(spark, lake), output, first, last).store().stored()
+
+
+def date_range_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, day: str = "2025-06-01"
+) -> DataFrame:
+    """Store the feed by date, then report on the time before ``day``, that day, and all after."""
+    output = output_location(spark, output, "range_reports")
+    lake = reading_lake(spark, files.join(output, "readings_by_date"))
+    feed = load_feed(spark, data_dir)
+    lake.append_delivery("feed", feed.withColumn("date", F.to_date("timestamp")))
+    before, after = (str(date.fromisoformat(day) + timedelta(step)) for step in (-1, 1))
+    ranges = [(None, before), (day, day), (after, None)]
+    runs = [_RangeReports(lake, output, *dates).store() for dates in ranges]
+    numbered = [
+        run.stored().select(F.lit(number).alias("range_no"), "*")
+        for number, run in enumerate(runs, start=1)
+    ]
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def _control_totals(published: dict[str, DataFrame], figures: dict[str, str]) -> DataFrame:
     """The row count of each dataset and the sum of one of its columns, as measured on its files."""
     totals = [

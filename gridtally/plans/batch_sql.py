@@ -17,17 +17,29 @@ BATCH_RUN_END_TO_END = f"""
     LEFT JOIN ({held_out_predictions(_CLEAN_AFTER_CSV)}) USING (date)
 """
 
-CSV_REPORTING_BATCH = f"""
+
+def _stacked_reports(clean: str) -> str:
+    return f"""
     SELECT 'daily_region_summary' AS report, date, region, NULL::INT AS hour,
            total_consumption_kwh AS kwh
-    FROM ({reports_sql.summary_of(_CLEAN_LINES)})
+    FROM ({reports_sql.summary_of(clean)})
     UNION ALL
     SELECT 'hourly_load_profile', NULL, region, hour, avg_consumption_kwh
-    FROM ({reports_sql.profile_of(_CLEAN_LINES)})
+    FROM ({reports_sql.profile_of(clean)})
     UNION ALL
     SELECT 'peak_demand_per_day', date, NULL, hour, total_grid_load_kwh
-    FROM ({reports_sql.peaks_of(_CLEAN_LINES)})
-"""
+    FROM ({reports_sql.peaks_of(clean)})
+    """
+
+
+CSV_REPORTING_BATCH = _stacked_reports(_CLEAN_LINES)
+
+_RANGES = [f"{CLEAN} AND date {comparison} '2025-06-01'" for comparison in "<=>"]
+
+DATE_RANGE_REPORTS = " UNION ALL ".join(
+    f"SELECT {number} AS range_no, * FROM ({_stacked_reports(clean)})"
+    for number, clean in enumerate(_RANGES, start=1)
+)
 
 
 def _control_totals(**datasets: tuple[str, str]) -> str:

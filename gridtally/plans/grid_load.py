@@ -43,6 +43,11 @@ def demand_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.demand_diversity(meter_hours(load_feed(spark, data_dir)), register)
 
 
+def overnight_charging_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's EV charging moved to the night's lowest hours, to show the peak it saves."""
+    return grid_load.overnight_charging_plan(_clean(spark, data_dir))
+
+
 def monthly_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy by meter, region and system, with a grand total, in one table."""
     return grid_load.monthly_energy_rollup(_clean(spark, data_dir))

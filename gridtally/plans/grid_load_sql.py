@@ -98,3 +98,26 @@ TEMPERATURE_LOAD_CURVE = f"""
            list_sort(list(consumption_kwh))[(95 * count(*) + 99) // 100] AS p95_kwh
     FROM ({METERED}) WHERE temperature_c IS NOT NULL GROUP BY ALL
 """
+
+OVERNIGHT_CHARGING_PLAN = f"""
+    WITH hours AS (
+        SELECT region, hour_start,
+               if(hour >= 18, date, if(hour < 6, date - 1, NULL)) AS night,
+               sum(coalesce({exact("consumption_kwh")}, 0)
+                   - coalesce({exact("solar_generation_kwh")}, 0)) AS base,
+               sum(greatest({exact("ev_charging_kwh")}, 0)) AS ev
+        FROM ({CLEAN}) WHERE timestamp IS NOT NULL GROUP BY ALL
+    ), flooded AS (
+        SELECT a.region, a.night, a.hour_start, a.base, sum(b.ev) AS charged
+        FROM hours a JOIN hours b ON a.region IS NOT DISTINCT FROM b.region AND a.night = b.night
+        GROUP BY ALL HAVING sum(greatest(a.base - b.base, 0)) <= sum(b.ev)
+    ), levels AS (
+        SELECT region, night, (max(charged) + sum(base)) / count(*) AS level
+        FROM flooded GROUP BY ALL
+    )
+    SELECT h.region, hour_start, base::DOUBLE AS base_kwh, ev::DOUBLE AS ev_kwh,
+           if(h.night IS NULL, ev, greatest(level - base, 0))::DOUBLE AS planned_ev_kwh,
+           base_kwh + planned_ev_kwh AS planned_load_kwh
+    FROM hours h
+    LEFT JOIN levels l ON h.region IS NOT DISTINCT FROM l.region AND h.night = l.night
+"""

@@ -1,37 +1,47 @@
 """The customer's view: bills, usage, charging, solar output, sites and segments."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.functions import clock
 from gridtally.functions.draws import DEFAULT_SEED
 from gridtally.models import classifiers, heating, peers, shapes
-from gridtally.operators import billing, households, register
+from gridtally.operators import billing, disclosure, households, register
+from gridtally.operators.joins import join_spread
 from gridtally.operators.messages import meter_hours
 from gridtally.operators.quality import clean_readings
 from gridtally.schema import ENERGY_COLUMNS
 from gridtally.sources.exports import write_report
-from gridtally.sources.lake import LakeTable
+from gridtally.sources.lake import LakeTable, reading_lake
 from gridtally.sources.tables import load_feed, load_table, save_table
 from gridtally.sources.workspace import materialize, output_location
 
 
 def monthly_bills(
-    spark: SparkSession, data_dir: str, output: str | None = None, month: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    month: str | None = None,
+    lake: str | None = None,
 ) -> DataFrame:
     """Bill every month, or only ``month`` (as ``2025-03``), and return the whole table of bills.
 
-    The table is partitioned by month. Billing a month again replaces its bills and no others.
+    The table is partitioned by month. Billing a month again replaces its bills and no others. With
+    ``lake``, such as ``partitioned_lake_load`` keeps, only that month's partitions are read.
     """
-    feed = load_feed(spark, data_dir)
+    feed, months = reading_lake(spark, lake).read() if lake else load_feed(spark, data_dir), None
     if month:
-        feed = feed.where(clock.month_start("timestamp") == f"{month}-01")
+        first = date.fromisoformat(f"{month}-01")
+        day = feed["date"] if lake else feed["timestamp"].cast("date")
+        following, months = (first + timedelta(31)).replace(day=1), [first]
+        feed = feed.where((day >= first) & (day < following))
     bills = billing.monthly_bills(
         meter_hours(feed, ENERGY_COLUMNS),
         load_table(spark, data_dir, "meter_register"),
         load_table(spark, data_dir, "tariff_rates"),
     )
     table = LakeTable(spark, output_location(spark, output, "bills"), bills.schema, "month_start")
-    table.replace(bills)
+    table.rewrite(lambda _: bills, months)
     return table.read()
 
 
@@ -104,11 +114,23 @@ def load_research_sample(
     clean = clean_readings(load_feed(spark, data_dir))
     meters = load_table(spark, data_dir, "meter_register")
     sample = materialize(register.research_sample(clean, meters, seed=seed))
-    extract = clean.join(sample.select("meter_id", "weight"), "meter_id")
+    drawn = sample.select("meter_id", "weight", "readings")
+    extract = join_spread(clean, drawn, ["meter_id"], ["message_id"], weight="readings")
+    extract = extract.drop("readings")
     save_table(extract, output_location(spark, output, "research_readings"))
     return sample
 
 
+def shareable_load_aggregates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Export hourly load by region and tariff, pooling or withholding what shows a household."""
+    meters = load_table(spark, data_dir, "meter_register")
+    released = disclosure.shareable_load(meter_hours(load_feed(spark, data_dir)), meters)
+    location = output_location(spark, output, "shareable_load")
+    return write_report(released, location, ["hour_start", "level", "region", "tariff_code"])
+
+
 def similar_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's peer group: the five meters with the most similar daily load shape."""
     return peers.nearest_peers(shapes.load_shapes(clean_readings(load_feed(spark, data_dir))))

@@ -12,19 +12,25 @@ from gridtally.plans.shared_sql import (
     total,
 )
 
-MONTHLY_BILLS = f"""
+
+def bills_of(usable_hours: str) -> str:
+    """The monthly bills of a table of usable meter hours."""
+    return f"""
     SELECT meter_id, month_start, count(*) AS hours, sum(draw)::DOUBLE AS drawn_kwh,
            coalesce(sum(draw) FILTER (price IS NULL), 0)::DOUBLE AS unpriced_kwh,
            round(coalesce(sum(draw::DECIMAL(28, 4) * price), 0), 2)::DOUBLE AS amount
     FROM (SELECT meter_id, month_start, hour_start, greatest({NET_LOAD}, 0) AS draw,
                  last(price_per_kwh ORDER BY valid_from, rate_id)::DECIMAL(10, 4) AS price
-          FROM ({USABLE_HOURS})
+          FROM ({usable_hours})
           LEFT JOIN meter_register r USING (meter_id)
           LEFT JOIN tariff_rates t ON t.tariff_code = r.tariff_code
            AND valid_from <= date AND hour_from <= hour AND hour < hour_to
           GROUP BY ALL)
     GROUP BY ALL
-"""
+    """
+
+
+MONTHLY_BILLS = bills_of(USABLE_HOURS)
 
 CHEAPEST_TARIFFS = f"""
     WITH offers AS (
@@ -142,3 +148,27 @@ METER_REPLACEMENT_CHAINS = f"""
     SELECT meter_id, first_meter_id, exchanges, exchanges IS NULL AS circular, site_kwh
     FROM meter_register LEFT JOIN chains USING (meter_id) LEFT JOIN sites USING (first_meter_id)
 """
+
+_SAFE = "count(*) OVER pool >= 3 AND 2 * max(kwh) OVER pool <= sum(kwh) OVER pool"
+
+SHAREABLE_LOAD_AGGREGATES = f"""
+    WITH used AS (
+        SELECT hour_start, r.region, tariff_code, {exact("consumption_kwh")} AS kwh
+        FROM ({USABLE_HOURS}) JOIN meter_register r USING (meter_id) WHERE consumption_kwh >= 0
+    ), by_tariff AS (
+        SELECT *, {_SAFE} AS safe FROM used
+        WINDOW pool AS (PARTITION BY hour_start, region, tariff_code)
+    ), by_region AS (
+        SELECT hour_start, region, kwh, {_SAFE} AS safe FROM by_tariff WHERE NOT by_tariff.safe
+        WINDOW pool AS (PARTITION BY hour_start, region)
+    ), by_system AS (
+        SELECT hour_start, kwh, {_SAFE} AS safe FROM by_region WHERE NOT by_region.safe
+        WINDOW pool AS (PARTITION BY hour_start)
+    )
+    SELECT hour_start, level, region, tariff_code, count(*) AS meters,
+           sum(kwh)::DOUBLE AS consumption_kwh
+    FROM (SELECT *, 'tariff' AS level FROM by_tariff
+          UNION ALL BY NAME SELECT *, 'region_rest' AS level FROM by_region
+          UNION ALL BY NAME SELECT *, 'system_rest' AS level FROM by_system)
+    WHERE safe GROUP BY ALL
+"""

@@ -1,8 +1,9 @@
 """The live jobs, run over stored tables as if those were arriving.
 
 Each job takes its input in several micro-batches and returns its table once it has caught up. Run
-again with the same ``output``, it resumes from its checkpoint. To follow a real source, give any
-stream with the table's schema to the job's ``start``.
+again with the same ``output``, it resumes from its checkpoint and takes what the tables have gained
+since. Replaying copies the rows once. To follow a real source without that copy, give any stream
+with the table's schema to the job's ``start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,19 +1,27 @@
 """Keeping stored results right while readings are revised, corrected or delivered late."""
 
+import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions import clock
-from gridtally.operators import corrections, messages
+from gridtally.functions.exact import from_units
+from gridtally.operators import billing, corrections, deliveries, messages
+from gridtally.operators.joins import join_spread
 from gridtally.operators.quality import clean_readings
 from gridtally.operators.reports import summary_figures
-from gridtally.operators.tallies import merge_tallies, merged_columns, tally
-from gridtally.sources.lake import LakeTable, distinct_dates
-from gridtally.sources.tables import load_feed, load_table
+from gridtally.operators.tallies import merge_tallies, tally
+from gridtally.schema import ENERGY_COLUMNS
+from gridtally.sources import files
+from gridtally.sources.lake import LakeTable, control_totals, differing, distinct_dates
+from gridtally.sources.retention import TieredReadings
+from gridtally.sources.tables import load_feed, load_table, save_table
 from gridtally.sources.workspace import materialize, output_location
 
+_SUMMARY_KEYS = ("date", "region")
+
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per meter and timestamp, restored from redelivered and revised messages."""
@@ -39,49 +47,130 @@ def merge_into(table: LakeTable, issued: DataFrame) -> None:
     )
 
 
-def merge_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the corrections into the stored readings, which the first run takes from the feed."""
-    start = _dated(corrections.uncorrected(load_feed(spark, data_dir)))
-    table = LakeTable(spark, output_location(spark, output, "corrected"), start.schema, "date")
-    table.create(start)
+def _corrected_table(spark: SparkSession, data_dir: str, location: str) -> LakeTable:
+    """Bring the stored readings up to date with the feed, and then with the corrections."""
+    feed = _dated(load_feed(spark, data_dir)).where(F.isnotnull("date"))
+    start, totals = _dated(corrections.uncorrected(feed)), materialize(control_totals(feed, "date"))
+    table = LakeTable(spark, location, start.schema, "date")
+    taken = LakeTable(spark, files.join(location, "feed_totals"), totals.schema)
+    taken.recover()
+    if not table.has_applied("created"):
+        table.create(start)
+    elif dates := distinct_dates(differing(totals, taken.read()), "date"):
+        sent = corrections.uncorrected(feed.where(F.col("date").isin(dates)))
+
+        def renewed(stored: DataFrame) -> DataFrame:
+            in_force = corrections.corrections_in_force(stored)
+            return _dated(corrections.apply_corrections(sent, in_force))
+
+        table.rewrite(renewed, dates)
+    taken.rewrite(lambda _: totals)
     merge_into(table, load_table(spark, data_dir, "reading_corrections"))
+    return table
+
+
+def merge_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the corrections into the stored readings, renewing the dates whose messages changed."""
+    table = _corrected_table(spark, data_dir, output_location(spark, output, "corrected"))
     return corrections.standing_readings(table.read())
 
 
-def _summary(tallies: DataFrame) -> DataFrame:
-    last_delivery = F.max("last_delivery").alias("last_delivery")
-    daily = tallies.groupBy("date", "region").agg(last_delivery, *merged_columns(tallies))
-    return daily.select("*", *summary_figures())
+def rebilled_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the monthly bills that the corrections change, with the amount to charge or refund.
+
+    The new amounts come from the table that ``merge_corrections`` keeps under the same ``output``.
+    Only the months in which a meter has a correction are billed again.
+    """
+    output, bill = output_location(spark, output), ["meter_id", "month_start"]
+    month = {"month_start": clock.month_start("timestamp")}
+    stored = _corrected_table(spark, data_dir, files.join(output, "corrected")).read()
+    affected = corrections.corrections_in_force(stored).withColumns(month).select(bill).distinct()
+    affected = materialize(affected)
+    sent, corrected = (
+        join_spread(rows.withColumns(month), affected, bill, ["timestamp"], "left_semi")
+        for rows in (load_feed(spark, data_dir), stored)
+    )
+    changed = billing.changed_bills(
+        messages.meter_hours(sent, ENERGY_COLUMNS),
+        corrections.corrected_hours(corrected),
+        load_table(spark, data_dir, "meter_register"),
+        load_table(spark, data_dir, "tariff_rates"),
+    )
+    table = LakeTable(spark, files.join(output, "rebilled"), changed.schema, "month_start")
+    table.rewrite(lambda _: changed)
+    return table.read()
 
 
-def _with_delivery(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    return _summary(stored.select(arrived.columns).unionByName(arrived))
+def reading_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store every version of each reading and when it stood, to trace a past report or bill."""
+    issued = load_table(spark, data_dir, "reading_corrections")
+    history = corrections.version_history(load_feed(spark, data_dir), issued)
+    return save_table(history, output_location(spark, output, "reading_history"))
+
+
+def _summary(parts: DataFrame) -> DataFrame:
+    last_delivery = F.array_max("deliveries.delivery").alias("last_delivery")
+    return deliveries.combine(parts, _SUMMARY_KEYS).select("*", *summary_figures(), last_delivery)
+
+
+def _with_delivery(arrivals: DataFrame, is_own: Column, stored: DataFrame) -> DataFrame:
+    others = deliveries.parts_of(stored, _SUMMARY_KEYS).where(~is_own)
+    return _summary(arrivals.where(is_own).unionByName(others))
 
 
 def incremental_daily_summary(
-    spark: SparkSession, data_dir: str, output: str | None = None, open_month: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, since: str | None = None
 ) -> DataFrame:
-    """Add each month of arrivals, once and in order, to the stored daily regional summary.
+    """Apply each month of arrivals, in order, to the stored daily regional summary.
 
-    The table keeps the unrounded tallies beside the figures, so a late reading updates its date
-    without any earlier reading being summed again, and other dates are not touched.
+    The table keeps each delivery's unrounded tallies beside the figures. A month that is new, or
+    that has changed since it was applied, rewrites just the dates on which its tallies differ.
 
     Args:
-        open_month: a month, such as ``2025-07``, that is still receiving rows. It and later months
-            are held back, because a month that has been applied is never looked at again.
+        since: a month, such as ``2025-07``. Earlier ones are closed and stay as they are stored.
     """
-    feed = load_feed(spark, data_dir).withColumn("last_delivery", clock.month_start("received_at"))
-    if open_month:
-        feed = feed.where(F.col("last_delivery") < f"{open_month}-01")
-    tallies = tally(clean_readings(feed)).drop("first_temperature")
+    is_open = F.col("delivery") >= f"{since}-01" if since else F.lit(True)
+    feed = load_feed(spark, data_dir).withColumn("delivery", clock.month_start("received_at"))
+    tallies = tally(clean_readings(feed.where(is_open)))
+    arrivals = materialize(merge_tallies(tallies, "delivery", *_SUMMARY_KEYS))
     location = output_location(spark, output, "running_summary")
-    summary = LakeTable(spark, location, _summary(tallies).schema, "date")
-    delivery = F.col("last_delivery").cast("string")
-    pending = tallies.where(~delivery.isin(summary.applied_changes()))
-    arrivals = materialize(merge_tallies(pending, "last_delivery", "date", "region"))
+    summary = LakeTable(spark, location, _summary(arrivals).schema, "date")
+    summary.recover()
+    applied = deliveries.parts_of(summary.read(), _SUMMARY_KEYS).where(is_open)
     # In a struct, the null date of readings without a timestamp stays in the set.
-    touched = arrivals.groupBy(delivery).agg(F.collect_set(F.struct("date")))
-    for name, dates in sorted(touched.collect()):
-        arrived = arrivals.where(delivery == name)
-        summary.rewrite(partial(_with_delivery, arrived), [row.date for row in dates], name)
+    touched = differing(arrivals, applied).groupBy("delivery").agg(F.collect_set(F.struct("date")))
+    for month, dates in sorted(touched.collect()):
+        update = partial(_with_delivery, arrivals, F.col("delivery") == month)
+        summary.rewrite(update, [row.date for row in dates], f"{month}-{uuid.uuid4().hex}")
     return summary.read().select("date", "region", *summary_figures(), "last_delivery")
+
+
+def expire_hourly_readings(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: str = "2025-04-01",
+    keep_from: str = "2025-06-01",
+) -> DataFrame:
+    """Reduce old readings to daily totals per meter and delete the detail, losing no energy.
+
+    What arrived before ``cutoff`` is stored and expired up to that day. Then the rest is stored,
+    and the dates before ``keep_from`` are expired. Returns both tiers by meter and date.
+    """
+    feed, is_early = load_feed(spark, data_dir), F.col("received_at") < clock.wall_clock(cutoff)
+    tiers = TieredReadings(spark, output_location(spark, output, "retention"))
+    for delivery, rows, limit in (("first", is_early, cutoff), ("second", ~is_early, keep_from)):
+        tiers.store(delivery, feed.where(rows))
+        tiers.expire(limit)
+    kinds = ("consumption", "solar", "ev")
+    return tiers.totals().select(
+        "tier",
+        "meter_id",
+        "date",
+        "readings",
+        "faults",
+        *[from_units(f"{kind}_units").alias(f"{kind}_kwh") for kind in kinds],
+        F.col("largest_kwh").alias("peak_kwh"),
+    )

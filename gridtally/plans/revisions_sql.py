@@ -1,18 +1,31 @@
 """What the jobs for revised and late readings return, in DuckDB's SQL."""
 
+from gridtally.plans.households_sql import MONTHLY_BILLS, bills_of
 from gridtally.plans.reports_sql import peaks_of, summary_of
-from gridtally.plans.shared_sql import CALENDAR, CLEAN, NEWEST_READINGS, READING, total
+from gridtally.plans.shared_sql import (
+    ADDRESSED_MESSAGES,
+    CALENDAR,
+    CLEAN,
+    NEWEST_READINGS,
+    READING,
+    total,
+)
+
+_CORRECTIONS = """
+    SELECT DISTINCT * FROM reading_corrections
+    WHERE meter_id IS NOT NULL AND timestamp IS NOT NULL AND change_type IN ('upsert', 'delete')
+"""
+_LATEST_CORRECTIONS = f"""
+    SELECT * FROM ({_CORRECTIONS})
+    QUALIFY row_number() OVER (
+        PARTITION BY meter_id, timestamp ORDER BY issued_at DESC, correction_id DESC) = 1
+"""
 
 LATEST_READINGS = f"SELECT message_id, {READING}, versions FROM ({NEWEST_READINGS})"
 
 MERGE_CORRECTIONS = f"""
     WITH sent AS ({NEWEST_READINGS}),
-    issued AS (
-        SELECT * FROM reading_corrections
-        WHERE meter_id IS NOT NULL AND timestamp IS NOT NULL AND change_type IN ('upsert', 'delete')
-        QUALIFY row_number() OVER (
-            PARTITION BY meter_id, timestamp ORDER BY issued_at DESC, correction_id DESC) = 1
-    )
+    issued AS ({_LATEST_CORRECTIONS})
     SELECT {READING}, 'original' AS origin FROM sent ANTI JOIN issued USING (meter_id, timestamp)
     UNION ALL
     SELECT {READING}, 'updated' FROM issued SEMI JOIN sent USING (meter_id, timestamp)
@@ -47,3 +60,53 @@ RESTATED_DAILY_PEAKS = f"""
 INCREMENTAL_DAILY_SUMMARY = summary_of(
     CLEAN, "date_trunc('month', max(received_at))::DATE AS last_delivery"
 )
+
+_CORRECTED_HOURS = f"""
+    WITH issued AS ({_LATEST_CORRECTIONS})
+    SELECT *, {CALENDAR}, date_trunc('hour', timestamp) AS hour_start,
+           date_trunc('month', timestamp)::DATE AS month_start
+    FROM (SELECT {READING}, 0 AS rank, received_at AS since, message_id AS id
+          FROM ({NEWEST_READINGS}) ANTI JOIN issued USING (meter_id, timestamp)
+          UNION ALL
+          SELECT {READING}, 1, issued_at, correction_id FROM issued WHERE change_type = 'upsert')
+    QUALIFY row_number() OVER (
+        PARTITION BY meter_id, hour_start ORDER BY rank DESC, since DESC, id DESC) = 1
+        AND fault_flag = 0 AND consumption_kwh IS NOT NULL
+"""
+
+REBILLED_MONTHS = f"""
+    SELECT meter_id, month_start, coalesce(o.amount, 0) AS old_amount,
+           coalesce(n.amount, 0) AS new_amount, round(new_amount - old_amount, 2) AS difference
+    FROM ({MONTHLY_BILLS}) o FULL JOIN ({bills_of(_CORRECTED_HOURS)}) n
+    USING (meter_id, month_start)
+    WHERE old_amount <> new_amount
+"""
+
+READING_VERSION_HISTORY = f"""
+    WITH issued AS ({_CORRECTIONS}),
+    events AS (
+        SELECT {READING}, 'feed' AS source, message_id AS source_id, received_at AS valid_from,
+               false AS deleted
+        FROM ({ADDRESSED_MESSAGES}) m ANTI JOIN issued c
+          ON m.meter_id = c.meter_id AND m.timestamp = c.timestamp AND issued_at <= received_at
+        UNION ALL
+        SELECT {READING}, 'correction', correction_id, issued_at, change_type = 'delete' FROM issued
+    ), kept AS (
+        SELECT * FROM events
+        QUALIFY source_id = max(source_id) OVER (PARTITION BY meter_id, timestamp, valid_from)
+    )
+    SELECT * EXCLUDE (deleted),
+           lead(valid_from) OVER (PARTITION BY meter_id, timestamp ORDER BY valid_from) AS valid_to
+    FROM kept QUALIFY NOT deleted
+"""
+
+EXPIRE_HOURLY_READINGS = f"""
+    SELECT if(date < '2025-06-01', 'daily', 'hourly') AS tier, meter_id, date,
+           count(*) AS readings, count(*) FILTER (fault_flag = 1) AS faults,
+           {total("if(fault_flag = 0, consumption_kwh, NULL)")} AS consumption_kwh,
+           {total("if(fault_flag = 0, solar_generation_kwh, NULL)")} AS solar_kwh,
+           {total("if(fault_flag = 0, ev_charging_kwh, NULL)")} AS ev_kwh,
+           max(consumption_kwh) FILTER (fault_flag = 0) AS peak_kwh
+    FROM (SELECT *, coalesce(timestamp, received_at)::DATE AS date FROM meter_readings)
+    GROUP BY meter_id, date
+"""

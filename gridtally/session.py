@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+MOST_ACTIONS_AT_ONCE = 16
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -54,6 +56,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     All of them have ended when this returns their results or raises the first one's error.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as threads:
+    with ThreadPoolExecutor(max_workers=MOST_ACTIONS_AT_ONCE) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -1,94 +1,103 @@
-"""Turning archived tables back into the files in which they arrived, to process them again."""
+"""Turning archived tables back into arriving files, to process them again."""
 
+import json
 import math
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.csv_fields import HEADER_LINE, is_blank
-from gridtally.session import shuffle_partitions
+from gridtally.functions.csv_fields import is_blank
 from gridtally.sources import files
-from gridtally.sources.csv_files import stream_data_lines
+from gridtally.sources.csv_files import ANY_AGE, whole_lines
 from gridtally.sources.tables import load_table, spread, table_location
 
-MOST_RESTORED_FILES = 1000
-LINES_PER_PIECE = 250_000
 REPLAY_BATCHES = 3
 SPOOL_FILES_PER_BATCH = 4
+MOST_FILES_PER_BATCH = 10_000
+
+# The reader takes one carriage return off each line, so a line that ends in its own keeps it.
+_LINE_END = "\r\n"
+_SOURCES = "_sources.json"
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") != 1) & ~is_blank("raw_line"))
 
 
 def bundle_landed_files(lines: DataFrame, folder: str) -> None:
-    """Join the archived files into a few large CSV files under ``folder``, without a shuffle.
+    """Join the archived files, less their first lines, into a few large CSV files without header.
 
-    This is for readers that do not need the file names, and spares them millions of tiny files. As
-    when any CSV files are joined, their first lines give way to one header per bundle.
+    This is for readers that do not need the file names, and spares them millions of tiny files.
     """
-    row_in_task = F.monotonically_increasing_id() % 2**33
-    header = F.when(row_in_task == 0, f"{HEADER_LINE}\n").otherwise("")
-    text = spread(lines.where(F.col("line_no") != 1)).select(F.concat(header, "raw_line"))
-    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
+    text = spread(_data_lines(lines).select("raw_line"))
+    text.write.mode("overwrite").text(folder, lineSep=_LINE_END)
 
 
-def restore_landed_files(lines: DataFrame, folder: str) -> None:
-    """Write every archived file as a CSV file of its own under ``folder``.
+class Spool:
+    """The source folder of one stream, which every row of a growing table reaches once.
 
-    A very long file is written in pieces, so that no task has to take all of it. Readers skip the
-    first line that is not blank, so a piece that lacks a line 1 of its own starts with the
-    standard header.
+    Each update adds a numbered delivery, and ends by noting which files the table then had. The
+    stream starts only after that, so it never sees a delivery that a stop left half written.
     """
-    lines = lines.withColumn("piece", F.floor(F.col("line_no") / LINES_PER_PIECE))
-    is_first = F.col("line_no") == 1
-    own_first = F.max(F.when(is_first & ~is_blank("raw_line"), F.col("raw_line")))
-    first_lines = lines.groupBy("file_name", "piece").agg(
-        F.coalesce(own_first, F.lit(HEADER_LINE)).alias("raw_line")
-    )
-    (
-        first_lines.unionByName(lines.where(~is_first), allowMissingColumns=True)
-        .withColumn("landed_as", F.concat_ws("~", "file_name", "piece"))
-        .repartition(shuffle_partitions(lines.sparkSession), "landed_as")
-        .sortWithinPartitions("landed_as", F.asc_nulls_first("line_no"))
-        .select("landed_as", "raw_line")
-        .write.mode("overwrite")
-        .partitionBy("landed_as")
-        .text(folder)
-    )
-
-
-def _write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    """Fill a stream's folder unless an earlier run has; new files would be taken for new input."""
-    marker = files.join(folder, "_ready")
-    if not files.exists(spark, marker):
-        write(folder)
-        files.write_text(spark, marker)
-
-
-def _cut_into_files(table: DataFrame, count: int, folder: str) -> None:
-    rows_per_file = math.ceil(table.count() / count)
-    table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-
-
-def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
-    """How many of a folder's entries a stream should take at a time to need that many batches."""
-    names = [name for name in files.children(spark, folder) if not name.startswith(("_", "."))]
-    return max(1, round(len(names) / batches))
+
+    def __init__(self, spark: SparkSession, folder: str, file_format: str):
+        self.spark, self.folder, self._format = spark, folder, file_format
+
+    def update(
+        self, data_dir: str, name: str, rows_of: Callable[[DataFrame], DataFrame], batches: int
+    ) -> int:
+        """Add the table's new rows; returns how many files make a batch of the last delivery.
+
+        New files are taken whole. If a known file has changed or gone, the table was rewritten,
+        and what is new is found by comparing rows. A row once delivered is never taken back.
+        """
+        present = files.versions(self.spark, table_location(data_dir, name))
+        count, known = self._last_delivery()
+        if present != known:
+            table = load_table(self.spark, data_dir, name)
+            if not known:
+                rows = rows_of(table)
+            elif known.items() <= present.items():
+                added = map(files.literal, present.keys() - known.keys())
+                rows = rows_of(self.spark.read.schema(table.schema).parquet(*added))
+            else:
+                rows = self._undelivered(rows_of(table), count)
+            self._write(rows, self._delivery(count), batches * SPOOL_FILES_PER_BATCH)
+            files.write_text(self.spark, self._delivery(count, _SOURCES), json.dumps(present))
+            count += 1
+        names = files.children(self.spark, self._delivery(count - 1))
+        parts = sum(name.startswith("part-") for name in names)
+        return min(max(1, round(parts / batches)), MOST_FILES_PER_BATCH)
+
+    def _delivery(self, number: int, *names: str) -> str:
+        return files.join(self.folder, f"delivery-{number}", *names)
+
+    def _last_delivery(self) -> tuple[int, dict[str, str] | None]:
+        """The number of complete deliveries, and the table's files at the last of them."""
+        for number in reversed(range(len(files.children(self.spark, self.folder)))):
+            if files.exists(self.spark, note := self._delivery(number, _SOURCES)):
+                return number + 1, json.loads(files.read_text(self.spark, note))
+        return 0, None
+
+    def _undelivered(self, rows: DataFrame, count: int) -> DataFrame:
+        reader = self.spark.read.schema(rows.schema).option("lineSep", _LINE_END)
+        return rows.exceptAll(reader.load(list(map(self._delivery, range(count))), self._format))
+
+    def _write(self, rows: DataFrame, folder: str, least_files: int) -> None:
+        rows_per_file = math.ceil(rows.count() / least_files)
+        writer = rows.write.options(lineSep=_LINE_END, maxRecordsPerFile=rows_per_file)
+        writer.save(folder, self._format, "overwrite")
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, spool: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` micro-batches, with its declared schema.
-
-    A table of enough files is streamed where it lies. One of fewer files is first cut into smaller
-    ones under ``spool``; a restart finds those again.
-    """
-    table, folder = load_table(spark, data_dir, name), table_location(data_dir, name)
-    if len(files.children(spark, folder)) <= batches:
-        folder = files.join(spool, name)
-        _write_once(spark, folder, partial(_cut_into_files, table, batches * SPOOL_FILES_PER_BATCH))
-    limit = _files_per_batch(spark, folder, batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", limit).parquet(folder)
+    """A stored table as a stream, whose new rows come in ``batches`` micro-batches or more."""
+    folder, schema = files.join(spool, name), load_table(spark, data_dir, name).schema
+    limit = Spool(spark, folder, "parquet").update(data_dir, name, lambda rows: rows, batches)
+    reader = spark.readStream.schema(schema).options(**ANY_AGE, maxFilesPerTrigger=limit)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def replay_landed_files(
@@ -96,13 +105,14 @@ def replay_landed_files(
 ) -> DataFrame:
     """The archived CSV files as the stream that ``stream_data_lines`` makes of a landing folder.
 
-    Each file is restored and picked up by itself. With very many files, creating and listing them
-    would take far longer than ingesting them, and the archive's own files are streamed instead.
+    They arrive bundled in large CSV files, each line led by its file's name and its line number.
     """
-    lines = load_table(spark, data_dir, "landed_lines")
-    if lines.select("file_name").distinct().count() > MOST_RESTORED_FILES:
-        stream = replay_table(spark, data_dir, "landed_lines", spool, batches)
-        is_data = (F.col("line_no") != 1) & ~is_blank("raw_line")
-        return stream.where(is_data).select("raw_line", "file_name")
-    _write_once(spark, spool, partial(restore_landed_files, lines))
-    return stream_data_lines(spark, spool, _files_per_batch(spark, spool, batches))
+
+    def labelled(lines: DataFrame) -> DataFrame:
+        fields = F.url_encode("file_name"), "line_no", "raw_line"
+        return _data_lines(lines).select(F.concat_ws(",", *fields).alias("value"))
+
+    limit = Spool(spark, spool, "text").update(data_dir, "landed_lines", labelled, batches)
+    lines = whole_lines(spark.readStream.options(**ANY_AGE, maxFilesPerTrigger=limit), spool)
+    fields = F.split("raw_line", ",", 3)
+    return lines.select(fields[2].alias("raw_line"), F.url_decode(fields[0]).alias("file_name"))

@@ -1,13 +1,19 @@
 """Raw readings as files: CSV with a header, or Parquet."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from gridtally.functions.csv_fields import (
     CSV_DIALECT,
-    FOREIGN_CSV,
-    TEXT_FIELDS,
+    is_blank,
+    is_header,
+    split_lines,
     typed_field,
     typed_fields,
 )
@@ -18,6 +24,9 @@ FORMATS = ("csv", "parquet")
 # About 140 MB of readings, so that a file never needs to be split between tasks.
 ROWS_PER_FILE = 2_000_000
 
+# By default a stream ignores a file that was copied in with last week's modification time.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 # How to read what ``write_csv`` wrote. Naming the line separator keeps a quoted carriage return.
 OWN_CSV = {
     **CSV_DIALECT,
@@ -59,36 +68,73 @@ def write_readings(readings: DataFrame, location: str, file_format: str = "csv")
         readings.write.mode("overwrite").parquet(location)
 
 
+def whole_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """Every ``raw_line`` in a folder tree, with its ``file_name``, ``file_path`` and ``split``.
+
+    Only a line feed ends a line, together with one carriage return before it.
+    """
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return reader.text(location, lineSep="\n", recursiveFileLookup=True).select(
+        name.alias("file_name"),
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
+    )
+
+
+def _with_first_lines(lines: DataFrame) -> DataFrame:
+    """Mark each file's line 1 as ``is_first``, which only the order within a scan can tell."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in filter(len, batches):
+            opened = batch["opened"]
+            before = pa.concat_arrays([pa.array([last], opened.type), opened[:-1]])
+            is_first = pc.and_(opened.is_valid(), pc.not_equal(opened, before).fill_null(True))
+            last = opened[-1].as_py()
+            yield batch.drop_columns("opened").append_column("is_first", is_first)
+
+    opened = F.when(F.col("split") == 0, F.xxhash64("file_path")).alias("opened")
+    return lines.select("raw_line", "file_name", opened).mapInArrow(
+        mark, "raw_line string, file_name string, is_first boolean"
+    )
+
+
 def read_readings(
     spark: SparkSession,
     location: str,
     file_format: str = "csv",
     *,
+    header: bool = True,
     strict: bool = False,
     own_files: bool = False,
 ) -> DataFrame:
     """Scan a file or a folder tree of raw readings as the nine declared columns.
 
-    Each CSV file's header and blank lines are skipped, and fields bind by position. A field that
-    is empty, missing or unparsable becomes null and the rest of its line is kept.
+    Blank lines of a CSV file are skipped, every other line gives a row, and fields bind by
+    position. A field that is empty, missing or unparsable becomes null, and extra ones are ignored.
 
     Args:
+        header: each file starts with a line to skip, whatever it holds.
         strict: fail on a wrong header, a wrong number of fields or a bad value instead.
         own_files: the files come from ``write_readings``. Their values need no vetting, which
             halves the time, and their quoted text may hold line breaks.
     """
     _check_format(file_format)
-    reader = spark.read.option("recursiveFileLookup", True)
+    reader = spark.read.schema(READING_SCHEMA).option("recursiveFileLookup", True)
     if file_format == "parquet":
-        return reader.schema(READING_SCHEMA).parquet(location)
+        return reader.parquet(location)
     if own_files:
-        return reader.schema(READING_SCHEMA).options(**OWN_CSV).csv(location)
-    reader = reader.schema(TEXT_FIELDS).options(header=True, **FOREIGN_CSV)
+        return reader.options(**OWN_CSV).csv(location)
+    lines = whole_lines(spark.read, location)
+    lines = _with_first_lines(lines) if header else lines.withColumn("is_first", F.lit(False))
+    is_data = ~F.col("is_first") & ~is_blank("raw_line")
     if strict:
-        fields = _refuse_bad_values(reader.csv(location, mode="FAILFAST", enforceSchema=False))
-    else:
-        fields = reader.csv(location)
-    return fields.withColumns(typed_fields())
+        wrong = F.raise_error(F.format_string("Invalid header: %s", "raw_line"))
+        is_data = F.when(F.col("is_first") & ~is_header("raw_line"), wrong).otherwise(is_data)
+    fields = split_lines(lines.where(is_data).select("raw_line"))
+    fields = _refuse_bad_values(fields) if strict else fields
+    return fields.withColumns(typed_fields()).select(*READING_COLUMNS)
 
 
 def _refuse_bad_values(fields: DataFrame) -> DataFrame:
@@ -97,7 +143,8 @@ def _refuse_bad_values(fields: DataFrame) -> DataFrame:
         F.when(typed_field(name).isNull(), F.format_string(f"Invalid {name}: %s", name))
         for name in READING_COLUMNS
     ]
-    complaint = F.coalesce(*complaints)
+    misfit = F.when(~F.col("fits"), F.format_string("Invalid number of fields: %s", "raw_line"))
+    complaint = F.coalesce(misfit, *complaints)
     return fields.where(F.assert_true(complaint.isNull(), complaint).isNull())
 
 
@@ -107,38 +154,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Names must be unique in the tree. Within a file, the lines are in the order of ``split`` and
     then ``line_id``.
     """
-    return spark.read.text(folder, recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        _landed_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("raw_line"),
-    )
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return whole_lines(spark.read, folder).select(line_id, "file_name", "split", "raw_line")
 
 
 def stream_data_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The ``raw_line`` and ``file_name`` of CSV files as they appear in a folder tree.
 
-    Each file's header and blank lines are skipped. A file counts however old its modification time
-    is; by default Spark would ignore one that was copied in with last week's.
+    Each file's line 1 and its blank lines are skipped.
     """
-    # No line holds a line break, so with that separator the reader returns each line whole.
-    whole_lines = {"header": True, "sep": "\r\r", "quote": ""}
-    lines = (
-        spark.readStream.schema("raw_line string")
-        .options(**whole_lines, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .option("maxFileAge", "36500d")
-        .csv(folder)
-    )
-    return lines.select("raw_line", _landed_name().alias("file_name"))
-
-
-def _landed_name() -> Column:
-    """The name of the file being read; for one restored from the archive, its original name."""
-    restored = F.regexp_extract("_metadata.file_path", r"/landed_as=([^/]*)~-?\d+/[^/]+$", 1)
-    name = F.when(restored != "", _unescaped(restored)).otherwise(F.col("_metadata.file_name"))
-    return _unescaped(name)
-
-
-def _unescaped(text: Column) -> Column:
-    """Undo one percent-encoding. Spark applies one to paths and one to partition values."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    reader = spark.readStream.options(**ANY_AGE, maxFilesPerTrigger=files_per_batch)
+    lines = _with_first_lines(whole_lines(reader, folder))
+    return lines.where(~F.col("is_first") & ~is_blank("raw_line")).drop("is_first")

@@ -4,6 +4,7 @@ They go through Hadoop's ``FileSystem`` with the session's settings, so they wor
 that Spark itself can reach.
 """
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,10 +34,27 @@ def children(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def children_holding(spark: SparkSession, location: str, name: str) -> list[str]:
-    """The names of the folders directly inside ``location`` that have an entry called ``name``."""
-    file_system, pattern = _resolve(spark, join(location, "*", name))
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern)]
+def literal(location: str) -> str:
+    """The location written so that a reader takes none of its characters for a pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", location)
+
+
+def versions(spark: SparkSession, location: str) -> dict[str, str]:
+    """The size and modification time of each data file under a location, by path."""
+    # Without its content column, this source reads only the folder listing.
+    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    version = "length || '@' || unix_millis(modificationTime)"
+    return dict(listing.selectExpr("path", version).collect())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read what ``write_text`` wrote."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:

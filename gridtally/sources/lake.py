@@ -15,11 +15,14 @@ import re
 import uuid
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridtally.schema import FEED_SCHEMA
+from gridtally.session import side_by_side
 from gridtally.sources import files
 from gridtally.sources.tables import empty_table, save_table
 
@@ -36,6 +39,28 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date | None]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def in_range(column: str, first: date | str | None, last: date | str | None) -> Column:
+    """True for the dates from ``first`` to ``last``, both included. A missing end is open."""
+    return F.col(column).between(str(first or date.min), str(last or date.max))
+
+
+def row_checksum(columns: Collection[str]) -> Column:
+    """A number whose sum over a set of rows changes if any of them does."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")
+
+
+def control_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """The count and checksum of the rows of each key, by which to tell whether they changed."""
+    checksum = F.sum(row_checksum(sorted(rows.columns))).alias("checksum")
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), checksum)
+
+
+def differing(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that only one of two tables has. Neither may repeat a row."""
+    both = left.unionByName(right).groupBy(*left.columns).count()
+    return both.where(F.col("count") == 1).drop("count")
+
+
 def _partition_names(column: str, dates: Dates) -> set[str]:
     return {f"{column}={value or _NULL_PARTITION}" for value in dates}
 
@@ -60,7 +85,10 @@ def read_dates(
 
 
 class LakeTable:
-    """A stored table whose changes each take effect exactly once."""
+    """A stored table whose changes each take effect exactly once.
+
+    With ``sorted_by``, each file is in that column's order, so a filter on it skips most pages.
+    """
 
     def __init__(
         self,
@@ -68,8 +96,10 @@ class LakeTable:
         location: str,
         schema: T.StructType | str,
         dated_by: str | None = None,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
+        self.sorted_by = sorted_by
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.dated_by = dated_by
         self.rows_location = files.join(location, "rows")
@@ -80,16 +110,16 @@ class LakeTable:
         """Scan the table, or only the partitions of ``dates``."""
         return read_dates(self.spark, self.rows_location, self.schema, self.dated_by, dates)
 
+    def between(self, first: date | str | None, last: date | str | None) -> DataFrame:
+        """Scan the partitions that are ``in_range``."""
+        return self.read().where(in_range(self.dated_by, first, last))
+
     def has_applied(self, change: str) -> bool:
         """Whether the named change is done."""
         if not _CHANGE_NAME.fullmatch(change):
             raise ValueError(f"{change!r} must consist of letters, digits, hyphens or underscores.")
         return files.exists(self.spark, files.join(self._applied, change))
 
-    def applied_changes(self) -> list[str]:
-        """The names of all changes that are done."""
-        return files.children(self.spark, self._applied)
-
     def create(self, rows: DataFrame) -> None:
         """Store the starting content, unless an earlier run has."""
         if not self.has_applied("created"):
@@ -110,24 +140,23 @@ class LakeTable:
         writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.rows_location)
 
     def append_delivery(self, delivery: str, rows: DataFrame) -> None:
-        """Add ``rows`` once, with the delivery's name in the column ``delivery``.
+        """Hold ``rows`` once, with the delivery's name in the column ``delivery``.
 
-        Stored files stay untouched, unless an earlier attempt stopped and may have left rows.
+        A new delivery only adds files. One that comes again, after a stop or with other rows, is
+        compared with what is stored of it, and just the dates that differ are rewritten.
         """
         self.recover()
-        if self.has_applied(delivery):
-            return
-        rows = rows.withColumn("delivery", F.lit(delivery))
-        if self.has_applied(f"{delivery}-attempt"):
-            self.rewrite(
-                lambda stored: stored.where(F.col("delivery") != delivery).unionByName(rows),
-                distinct_dates(rows, self.dated_by),
-                delivery,
-            )
-        else:
+        rows = rows.withColumn("delivery", F.lit(delivery)).select(self.schema.fieldNames())
+        if not self.has_applied(f"{delivery}-attempt"):
             self._record(f"{delivery}-attempt")
             self.append(rows)
-            self._record(delivery)
+            return
+        is_own = F.col("delivery") == delivery
+        sides = (rows, self.read().where(is_own))
+        changed = differing(*(control_totals(side, *self._partitioning) for side in sides))
+        dates = distinct_dates(changed, self.dated_by) if self.dated_by else None
+        if dates or (dates is None and not changed.isEmpty()):
+            self.rewrite(lambda stored: stored.where(~is_own).unionByName(rows), dates)
 
     def insert_missing(self, rows: DataFrame, keys: Collection[str]) -> None:
         """Add the rows whose keys are not stored yet under their date. Repeating it is harmless."""
@@ -204,8 +233,10 @@ class LakeTable:
 
     def _adopt(self, staged: str, change: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(files.join(staged, "rows"))
-        for name in files.children(self.spark, files.join(staged, "emptied")):
-            save_table(rows.drop(self.dated_by).limit(0), files.join(self.rows_location, name))
+        nothing = rows.drop(*self._partitioning).limit(0)
+        emptied = files.children(self.spark, files.join(staged, "emptied"))
+        folders = [files.join(self.rows_location, name) for name in emptied]
+        side_by_side(self.spark, *[partial(save_table, nothing, folder) for folder in folders])
         if self.dated_by and len(rows.inputFiles()) == 1:
             # A small change spends its time on creating files, which tasks can do side by side.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.dated_by)
@@ -217,6 +248,8 @@ class LakeTable:
         return rows.select(self.schema.fieldNames()).hint("rebalance", *self._partitioning)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*self._partitioning, self.sorted_by)
         return rows.write.partitionBy(*self._partitioning)
 
     def _overwrite(self, rows: DataFrame) -> None:
@@ -229,3 +262,8 @@ class LakeTable:
     @property
     def _partitioning(self) -> list[str]:
         return [self.dated_by] if self.dated_by else []
+
+
+def reading_lake(spark: SparkSession, location: str) -> LakeTable:
+    """The feed's messages as they came, each with its ``delivery``, partitioned by ``date``."""
+    return LakeTable(spark, location, f"{FEED_SCHEMA.toDDL()}, date date, delivery string", "date")

@@ -3,6 +3,6 @@
 Readings arrive weeks late, and some carry clocks that are years off, yet every one must count. A
 watermark would drop them, so none is used. State that the calendar bounds, such as one row per
 hour, lives in Spark's state store. State that grows with the feed lives in date-partitioned tables,
-of which a batch reads only the dates that it touches. Results depend neither on where the batches
-are cut nor on their order, and a restart loses and repeats nothing.
+of which a batch reads only the dates and keys that it touches. Results depend neither on where the
+batches are cut nor on their order, and a restart loses and repeats nothing.
 """

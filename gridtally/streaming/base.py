@@ -1,7 +1,7 @@
 """What all live jobs share."""
 
 from abc import ABC, abstractmethod
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.sources import files
-from gridtally.sources.lake import Dates, LakeTable, read_dates
+from gridtally.sources.lake import LakeTable, read_dates
+
+KEY_BUCKETS = 4096
+BATCHES_PER_COMPACTION = 16
 
 
 class LiveJob(ABC):
@@ -72,6 +75,7 @@ class BatchLog:
     """An append-only Parquet table in which each micro-batch has partitions of its own.
 
     A repeated batch overwrites exactly what it wrote before, which makes appending exactly-once.
+    It is for output that no later batch reads.
     """
 
     def __init__(self, spark: SparkSession, location: str, columns: str, by: str | None = None):
@@ -87,11 +91,71 @@ class BatchLog:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitioning).parquet(self.location)
 
-    def dates_of(self, batch_id: int) -> list[date]:
-        """The dates under which a batch has stored rows, from the folder names alone."""
-        names = files.children_holding(self.spark, self.location, f"batch_id={batch_id}")
-        return [date.fromisoformat(name.partition("=")[2]) for name in names if "=" in name]
+    def read(self) -> DataFrame:
+        """Scan the table, with each row's ``batch_id``."""
+        return read_dates(self.spark, self.location, self._schema)
+
+
+class StateLog:
+    """Rows that each micro-batch appends exactly once, and that later batches look up.
+
+    Files are sorted by a hash bucket of the column ``keyed_by``, so a lookup reads only the dates
+    and the pages of its own keys. Every few batches, small files are merged.
 
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """Scan the table, or only the partitions of ``dates``, with each row's ``batch_id``."""
-        return read_dates(self.spark, self.location, self._schema, self._by, dates)
+    Args:
+        dated_by: a date column to partition by, for state that grows with the feed.
+        current: for state without dates, what is still needed of the rows when they are merged.
+    """
+
+    STAMP = ("batch_id", "bucket", "delivery")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: str,
+        keyed_by: str,
+        dated_by: str | None = None,
+        current: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        columns = f"{columns}, batch_id bigint, bucket bigint, delivery string"
+        self._table = LakeTable(spark, location, columns, dated_by, "bucket")
+        self._bucket = F.pmod(F.xxhash64(keyed_by), KEY_BUCKETS)
+        self._current = current
+
+    def begin(self, batch_id: int) -> None:
+        """Get ready for a batch. Files are merged only here, so a repeat finds the same state."""
+        self._table.recover()
+        if batch_id % BATCHES_PER_COMPACTION == BATCHES_PER_COMPACTION - 1:
+            if self._table.dated_by:
+                self._table.compact()
+            else:
+                self._table.rewrite(self._current, change=f"compaction-{batch_id}")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch. Scans made before this must not be used after it."""
+        stamp = {"batch_id": F.lit(batch_id).cast("long"), "bucket": self._bucket}
+        self._table.append_delivery(f"batch-{batch_id}", rows.withColumns(stamp))
+
+    def near(self, rows: DataFrame, before: int) -> DataFrame:
+        """What the batches ``before`` one stored under the dates and key buckets of ``rows``."""
+        dated_by = self._table.dated_by
+        found = self._table.read([] if dated_by else None).limit(0)
+        if before == 0:
+            return found
+        day = F.col(dated_by) if dated_by else F.lit(None).cast("date")
+        # A date whose keys fill most buckets is read whole, and must not widen the others' filter.
+        buckets = F.collect_set(self._bucket)
+        wanted = rows.groupBy(day).agg(F.when(F.size(buckets) < KEY_BUCKETS / 4, buckets)).collect()
+        for is_sparse in (False, True):
+            if some := {date: own for date, own in wanted if bool(own) == is_sparse}:
+                scan = self._table.read(list(some) if dated_by else None)
+                if is_sparse:
+                    listed = ", ".join(map(str, sorted(set().union(*some.values()))))
+                    scan = scan.where(f"bucket IN ({listed})")
+                found = found.union(scan)
+        return found.where(F.col("batch_id") < before)
+
+    def read(self) -> DataFrame:
+        """Scan all rows, each with its ``batch_id``."""
+        return self._table.read()

@@ -11,9 +11,10 @@ from gridtally.operators.continuity import LATE_AFTER_HOURS
 from gridtally.operators.grid_load import at_highest
 from gridtally.operators.messages import ARRIVAL_ORDER, last_per_key
 from gridtally.schema import FEED_SCHEMA, READING_KEY
-from gridtally.session import setting
+from gridtally.session import setting, side_by_side
 from gridtally.sources.lake import distinct_dates
-from gridtally.streaming.base import BatchLog, LiveJob
+from gridtally.sources.workspace import materialized
+from gridtally.streaming.base import BatchLog, LiveJob, StateLog
 
 STATE_PARTITIONS = 8
 
@@ -36,7 +37,8 @@ class HourlyGridLoad(LiveJob):
         self.hourly = self.table(
             "hourly_load",
             "hour_start timestamp_ntz, readings bigint, late_readings bigint,"
-            " total_grid_load_kwh double, load_units double",
+            " total_grid_load_kwh double, load_units double, month_start date",
+            "month_start",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -44,26 +46,41 @@ class HourlyGridLoad(LiveJob):
         return stream.where(is_clean() & present("timestamp")).withColumn("is_late", is_late)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.col("is_late")
-        arrived = batch.groupBy(clock.hour_start(clock.clock_hour()).alias("hour_start")).agg(
-            F.count_if(~is_late).alias("readings"),
-            F.count_if(is_late).alias("late_readings"),
-            F.sum(F.when(~is_late, units("consumption_kwh"))).alias("load_units"),
-        )
+        """One scan sums the punctual rows by hour and keeps the late ones whole, with a count."""
+        is_late, late, count = F.col("is_late"), F.col("late"), F.col("count")
+        hour = clock.hour_start(clock.clock_hour()).alias("hour_start")
+        whole = F.when(is_late, F.struct(*FEED_SCHEMA.fieldNames())).alias("late")
+        sums = F.count("*").alias("count"), F.sum(units("consumption_kwh")).alias("load_units")
+        with materialized(batch.groupBy(hour, whole).agg(*sums)) as summed:
+            arrived = summed.select(
+                "hour_start",
+                clock.month_start("hour_start").alias("month_start"),
+                F.when(late.isNull(), count).otherwise(0).alias("readings"),
+                F.when(late.isNotNull(), count).otherwise(0).alias("late_readings"),
+                F.when(late.isNull(), F.col("load_units")).alias("load_units"),
+            )
+            copies = F.explode(F.sequence(F.lit(1), count))
+            late_rows = summed.where(late.isNotNull()).select("late.*", copies)
+            side_by_side(
+                self.spark,
+                lambda: self.late.write(late_rows, batch_id),
+                lambda: self._add(arrived, batch_id),
+            )
 
-        def add_arrived(stored: DataFrame) -> DataFrame:
+    def result(self) -> DataFrame:
+        return self.hourly.read().drop("load_units", "month_start")
+
+    def _add(self, arrived: DataFrame, batch_id: int) -> None:
+        def with_arrived(stored: DataFrame) -> DataFrame:
             return (
-                stored.unionByName(arrived, allowMissingColumns=True)
-                .groupBy("hour_start")
+                arrived.unionByName(stored.select(arrived.columns))
+                .groupBy("month_start", "hour_start")
                 .agg(*_sums("readings", "late_readings", "load_units"))
                 .withColumn("total_grid_load_kwh", round_units("load_units", 2))
             )
 
-        self.late.write(batch.where(is_late), batch_id)
-        self.hourly.rewrite(add_arrived, change=f"batch-{batch_id}")
-
-    def result(self) -> DataFrame:
-        return self.hourly.read().drop("load_units")
+        months = distinct_dates(arrived, "month_start")
+        self.hourly.rewrite(with_arrived, months, f"batch-{batch_id}")
 
 
 class DailyPeak(LiveJob):
@@ -76,17 +93,20 @@ class DailyPeak(LiveJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.versions = BatchLog(
+        self.versions = StateLog(
             spark,
             self.location("versions"),
             "meter_id string, timestamp timestamp_ntz, received_at timestamp_ntz,"
             " message_id bigint, load_units double, date date",
+            "meter_id",
             "date",
         )
         self.peaks = self.table(
             "daily_peaks",
             "date date, hour int, total_grid_load_kwh double, readings bigint,"
-            " hours array<struct<hour: int, load_units: double, readings: bigint>>",
+            " hours array<struct<hour: int, load_units: double, readings: bigint>>,"
+            " month_start date",
+            "month_start",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -95,20 +115,19 @@ class DailyPeak(LiveJob):
         return stream.where(present(*READING_KEY)).select(*READING_KEY, *ARRIVAL_ORDER, load, date)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.versions.begin(batch_id)
         newest = last_per_key(batch, READING_KEY, ARRIVAL_ORDER, batch.columns)
-        self.versions.write(newest.hint("rebalance", "date"), batch_id)
-        versions = self.versions.read(self.versions.dates_of(batch_id))
-        arrived = versions.where(F.col("batch_id") == batch_id)
-        earlier = versions.where(F.col("batch_id") < batch_id)
-        contested = arrived.where(F.col("date").isin(distinct_dates(earlier, "date")))
-        withdrawn = self._withdrawn(contested, earlier)
-        changes = self._hourly(arrived, 1).unionByName(self._hourly(withdrawn, -1))
-        self.peaks.rewrite(
-            lambda stored: self._revised_peaks(stored, changes), change=f"batch-{batch_id}"
-        )
+        with materialized(newest) as arrived:
+            withdrawn = self._withdrawn(arrived, self.versions.near(arrived, batch_id))
+            changes = self._hourly(arrived, 1).unionByName(self._hourly(withdrawn, -1))
+            months = {date.replace(day=1) for date in distinct_dates(arrived, "date")}
+            self.peaks.rewrite(
+                lambda stored: self._revised_peaks(stored, changes), months, f"batch-{batch_id}"
+            )
+            self.versions.write(arrived, batch_id)
 
     def result(self) -> DataFrame:
-        return self.peaks.read().drop("hours")
+        return self.peaks.read().drop("hours", "month_start")
 
     @staticmethod
     def _withdrawn(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -145,17 +164,18 @@ class DailyPeak(LiveJob):
                 F.sum("readings").alias("readings"),
                 F.collect_list(F.struct("hour", "load_units", "readings")).alias("hours"),
             )
+            .withColumn("month_start", clock.month_start("date"))
         )
 
 
 class OverloadAlerts(LiveJob):
     """Keeps ``alerts`` at the sliding windows in which a region's mean draw exceeds its limit.
 
-    The state store holds one sum per region and hour. Windows are formed from those sums, so each
-    reading is aggregated once and not once per window, and a refuted alert simply disappears.
+    The state store holds one sum per service region and window, which the calendar bounds. A batch
+    judges only the windows that it changed, so a refuted alert simply disappears.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, regions: DataFrame, window_hours: int = 3):
         super().__init__(spark, output)
@@ -164,7 +184,8 @@ class OverloadAlerts(LiveJob):
         self.alerts = self.table(
             "alerts",
             "region string, window_start timestamp_ntz, readings bigint, mean_draw_kwh double,"
-            " limit_kwh double",
+            " limit_kwh double, month_start date",
+            "month_start",
         )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -173,24 +194,31 @@ class OverloadAlerts(LiveJob):
             return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        hour = clock.clock_hour()
+        starts = F.explode(F.sequence(hour - self.window_hours + 1, hour)).alias("start")
         return (
             stream.where(is_usable() & present("timestamp"))
-            .groupBy("region", clock.clock_hour().alias("clock_hour"))
-            .agg(F.count("*").alias("readings"), F.sum(net_load_units()).alias("draw"))
+            .join(self.limits, "region", "left_semi")
+            .select("region", starts, net_load_units().alias("draw"))
+            .groupBy("region", "start")
+            .agg(F.count("*").alias("readings"), *_sums("draw"))
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hour, readings, draw = F.col("clock_hour"), F.col("readings"), F.col("draw")
-        alerts = (
-            batch.withColumn("start", F.explode(F.sequence(hour - self.window_hours + 1, hour)))
-            .groupBy("region", clock.hour_start("start").alias("window_start"))
-            .agg(*_sums("readings", "draw"))
-            .join(self.limits, "region")
-            .where(draw > readings * units("limit_kwh"))
-            .withColumn("mean_draw_kwh", from_units(draw / readings))
-        )
-        # Unnamed, so that a repeated batch is read again: only that commits its state.
-        self.alerts.rewrite(lambda _: alerts)
+        readings, draw, start = F.col("readings"), F.col("draw"), clock.hour_start("start")
+        dated = batch.withColumns({"window_start": start, "month_start": clock.month_start(start)})
+        with materialized(dated) as changed:
+            alerts = (
+                changed.join(self.limits, "region")
+                .where(draw > readings * units("limit_kwh"))
+                .withColumn("mean_draw_kwh", from_units(draw / readings))
+            )
+
+            def judged_anew(stored: DataFrame) -> DataFrame:
+                others = stored.join(changed, ["region", "window_start"], "left_anti")
+                return others.unionByName(alerts.select(stored.columns))
+
+            self.alerts.rewrite(judged_anew, distinct_dates(changed, "month_start"))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("month_start")

@@ -9,8 +9,8 @@ from gridtally.functions.readings import is_clean, is_faulty
 from gridtally.operators.landing import parse_data_lines, rejected_lines
 from gridtally.operators.messages import id_bit, id_block
 from gridtally.schema import FEED_SCHEMA, READING_SCHEMA
-from gridtally.sources.workspace import cached
-from gridtally.streaming.base import BatchLog, LiveJob
+from gridtally.sources.workspace import cached, materialized
+from gridtally.streaming.base import BatchLog, LiveJob, StateLog
 
 
 class SeenMessages:
@@ -21,17 +21,19 @@ class SeenMessages:
 
     def __init__(self, spark: SparkSession, location: str):
         columns = "block bigint, ids bigint, received_month date"
-        self._log = BatchLog(spark, location, columns, "received_month")
+        self._log = StateLog(spark, location, columns, "block", "received_month")
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record the batch's ids, and return its messages that no earlier batch had, once each."""
         month = clock.month_start("received_at").alias("received_month")
         masks = batch.groupBy(month, id_block().alias("block")).agg(F.bit_or(id_bit()).alias("ids"))
-        self._log.write(masks.hint("rebalance", "received_month"), batch_id)
-        months = self._log.dates_of(batch_id)
+        self._log.begin(batch_id)
+        with materialized(masks) as masks:
+            self._log.write(masks, batch_id)
+            known = self._log.near(masks, batch_id + 1)
         ids, is_earlier = F.col("ids"), F.col("batch_id") < batch_id
         in_both = F.bit_or(F.when(is_earlier, ids)).bitwiseAND(F.bit_or(F.when(~is_earlier, ids)))
-        repeated = self._log.read(months).groupBy("block").agg(in_both.alias("ids")).where(ids != 0)
+        repeated = known.groupBy("block").agg(in_both.alias("ids")).where(ids != 0)
         is_repeat = (id_block() == F.col("block")) & (id_bit().bitwiseAND(ids) != 0)
         return batch.distinct().join(repeated, is_repeat, "left_anti")
 

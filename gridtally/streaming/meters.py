@@ -5,34 +5,50 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock
 from gridtally.functions.readings import is_clean, is_faulty, present
+from gridtally.operators.joins import join_spread
 from gridtally.operators.maintenance import merge_bursts, next_visits
-from gridtally.operators.messages import ARRIVAL_ORDER
+from gridtally.operators.messages import ARRIVAL_ORDER, last_per_key
 from gridtally.schema import READING_KEY
 from gridtally.sources.lake import distinct_dates
-from gridtally.sources.workspace import cached, materialized
-from gridtally.streaming.base import BatchLog, LiveJob
+from gridtally.sources.workspace import materialized
+from gridtally.streaming.base import LiveJob, StateLog
 from gridtally.streaming.ingest import SeenMessages
 
 _POSITION = "struct<timestamp: timestamp_ntz, received_at: timestamp_ntz, message_id: bigint>"
 
 
+def _latest(log: DataFrame, key: str) -> DataFrame:
+    """The row that the latest batch logged for each key."""
+    return last_per_key(log, [key], ["batch_id"], log.columns)
+
+
 class MeterStatus(LiveJob):
     """Keeps ``status`` at one row per meter: last contact, latest reading and open faults.
 
     A message's *position* orders it within its meter, whenever it arrives. The faults after a
     meter's last good message are rows of ``open_faults``, since a late good message may close any
-    number of them. ``seen`` holds the ids that have been counted.
+    number of them. ``seen`` holds the ids that have been counted. A batch logs new rows for its own
+    meters only; replaced rows and closed faults go when the logs are compacted.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.seen = SeenMessages(spark, self.location("seen"))
-        self.open_faults = self.table("open_faults", f"meter_id string, position {_POSITION}")
-        self.status = self.table(
-            "status",
+        self.open_faults = StateLog(
+            spark,
+            self.location("open_faults"),
+            f"meter_id string, position {_POSITION}",
+            "meter_id",
+            current=lambda faults: self._still_open(faults, self._standing()),
+        )
+        self.status = StateLog(
+            spark,
+            self.location("status"),
             "meter_id string, messages bigint, faults bigint, last_seen_at timestamp_ntz,"
             " last_timestamp timestamp_ntz, last_consumption_kwh double, last_fault_flag int,"
             f" open_faults bigint, last_position {_POSITION}, last_good {_POSITION}",
+            "meter_id",
+            current=lambda rows: _latest(rows, "meter_id"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -40,22 +56,28 @@ class MeterStatus(LiveJob):
         return stream.where(present(*READING_KEY)).select(columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        change = f"batch-{batch_id}"
-        self.status.recover()
-        position = F.struct("timestamp", *ARRIVAL_ORDER)
-        messages = self.seen.admit(batch, batch_id).withColumn("position", position)
-        with materialized(self._merged_status(self.status.read(), messages)) as status:
-            self.open_faults.rewrite(
-                lambda stored: self._still_open(stored, messages, status), change=change
-            )
-            counts = self.open_faults.read().groupBy("meter_id").count()
-            counted = status.join(counts, "meter_id", "left").withColumn(
-                "open_faults", F.coalesce("count", F.lit(0))
-            )
-            self.status.rewrite(lambda _: counted, change=change)
+        self.open_faults.begin(batch_id)
+        self.status.begin(batch_id)
+        with materialized(self.seen.admit(batch, batch_id)) as messages:
+            messages = messages.withColumn("position", F.struct("timestamp", *ARRIVAL_ORDER))
+            heard = messages.select("meter_id").distinct()
+            stored = _latest(self.status.near(messages, batch_id), "meter_id")
+            merged = self._merged_status(stored.join(heard, "meter_id"), messages)
+            with materialized(merged) as status:
+                faults = messages.where(is_faulty()).select("meter_id", "position")
+                self.open_faults.write(self._still_open(faults, status), batch_id)
+                logged = self.open_faults.near(status, batch_id + 1)
+                counts = self._still_open(logged, status).groupBy("meter_id").count()
+                counted = status.join(counts, "meter_id", "left").withColumn(
+                    "open_faults", F.coalesce("count", F.lit(0))
+                )
+                self.status.write(counted, batch_id)
 
     def result(self) -> DataFrame:
-        return self.status.read().drop("last_position", "last_good")
+        return self._standing().drop("last_position", "last_good", *StateLog.STAMP)
+
+    def _standing(self) -> DataFrame:
+        return _latest(self.status.read(), "meter_id")
 
     @staticmethod
     def _merged_status(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -85,10 +107,11 @@ class MeterStatus(LiveJob):
         )
 
     @staticmethod
-    def _still_open(stored: DataFrame, messages: DataFrame, status: DataFrame) -> DataFrame:
-        faults = stored.unionByName(messages.where(is_faulty()).select(stored.columns))
+    def _still_open(faults: DataFrame, status: DataFrame) -> DataFrame:
+        status = status.select("meter_id", "last_good", "faults")
         is_open = F.isnull("last_good") | (F.col("position") > F.col("last_good"))
-        return faults.join(status, "meter_id").where(is_open)
+        placed = join_spread(faults, status, ["meter_id"], ["position"], weight="faults")
+        return placed.where(is_open)
 
 
 class FaultBursts(LiveJob):
@@ -174,22 +197,26 @@ class FaultFollowUp(LiveJob):
     """Keeps ``follow_ups`` at every fault with the visit that answered it, if there is one yet.
 
     A stream-stream join could not take back "nobody came" when a visit is filed late. Here a batch
-    matches again the months that its faults fall in and that its visits reach back to.
+    matches again the meters that it names, in the months that its faults fall in and that its
+    visits reach back to, and logs the answers that changed.
     """
 
     def __init__(self, spark: SparkSession, output: str, within_days: int = 7):
         super().__init__(spark, output)
         self.within_days = within_days
-        self.visits = BatchLog(
+        self.visits = StateLog(
             spark,
             self.location("visits"),
             "visit_id bigint, meter_id string, visited_at timestamp_ntz, fault_month date",
+            "meter_id",
             "fault_month",
         )
-        self.follow_ups = self.table(
-            "follow_ups",
+        self.follow_ups = StateLog(
+            spark,
+            self.location("follow_ups"),
             "message_id bigint, meter_id string, fault_at timestamp_ntz, visit_id bigint,"
             " wait_hours double, fault_month date",
+            "meter_id",
             "fault_month",
         )
 
@@ -201,18 +228,23 @@ class FaultFollowUp(LiveJob):
         return stream.withColumn("fault_month", F.explode(months))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fault = ["message_id", "meter_id", "fault_at", "fault_month"]
-        with cached(batch) as events:
-            months = distinct_dates(events, "fault_month")
-            visits = events.where(present("visit_id"))
-            self.visits.write(visits.hint("rebalance", "fault_month"), batch_id)
-
-            def matched(stored: DataFrame) -> DataFrame:
-                arrived = events.where(present("message_id")).select(fault)
-                faults = stored.select(fault).unionByName(arrived).distinct()
-                return next_visits(faults, self.visits.read(months), self.within_days)
-
-            self.follow_ups.rewrite(matched, months, f"batch-{batch_id}")
+        self.visits.begin(batch_id)
+        self.follow_ups.begin(batch_id)
+        key = ["meter_id", "fault_month"]
+        fault, visit = [*key, "message_id", "fault_at"], [*key, "visit_id", "visited_at"]
+        with materialized(batch) as events:
+            named = events.select(key).distinct()
+            answered, known = (
+                join_spread(log.near(events, batch_id), named, key, [own_id], "left_semi")
+                for log, own_id in ((self.follow_ups, "message_id"), (self.visits, "visit_id"))
+            )
+            visits = events.where(present("visit_id")).select(visit)
+            faults = events.where(present("message_id")).select(fault).union(answered.select(fault))
+            all_visits = visits.union(known.select(visit))
+            answers = next_visits(faults.distinct(), all_visits, self.within_days)
+            # An answer only ever moves to an earlier visit, so one that was logged still stands.
+            self.follow_ups.write(answers.subtract(answered.select(answers.columns)), batch_id)
+            self.visits.write(visits, batch_id)
 
     def result(self) -> DataFrame:
-        return self.follow_ups.read().drop("fault_month")
+        return _latest(self.follow_ups.read(), "message_id").drop("fault_month", *StateLog.STAMP)

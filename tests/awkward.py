@@ -140,6 +140,12 @@ def _landed_lines(pick: random.Random) -> list[dict]:
         "# remark",
         "junk " * 4000,
         "," * 30_000,
+        _csv_line([*fields(), *["x"] * 70_000]),
+        _csv_line([*fields(), *["x"] * 70_000], csv.QUOTE_ALL),
+        "\t",
+        "\x00\x01 \x1f",
+        "2025-03-01 00:00:00,ALD-0001,Alder\rvane,1.5,0.0,0.0,230.0,-1.5,0",
+        "ends in a carriage return\r",
         HEADER_LINE,
     ]
     swapped = ",".join([*READING_COLUMNS[:4], *READING_COLUMNS[5:3:-1], *READING_COLUMNS[6:]])

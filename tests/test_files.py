@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,15 +11,16 @@ from types import SimpleNamespace
 import pytest
 
 from gridtally.functions.csv_fields import HEADER_LINE
-from gridtally.plans import batch, batch_sql, live_sql, loading, quality
+from gridtally.plans import batch, batch_sql, live_sql, loading, loading_sql, quality
 from gridtally.schema import READING_COLUMNS
-from gridtally.sources import archive, exports, workspace
+from gridtally.sources import exports, workspace
 from gridtally.sources.csv_files import read_readings, stream_data_lines, write_readings
 from gridtally.sources.tables import load_feed, load_table
 from gridtally.streaming.ingest import CsvIngest
 from tests.builders import feed, frame, stopped_at, values
 from tests.compare import assert_same_rows, run_sql
 
+SWAPPED_HEADER = HEADER_LINE.replace("meter_id,region", "region,meter_id")
 GOOD_LINE = "2025-03-30 02:00:00,NOR-0001,North,1.5,0.0,0.0,230.0,4.0,0"
 
 
@@ -68,8 +70,8 @@ def test_bad_values_become_null_and_fields_bind_by_position(spark, tmp_path):
     [
         ([HEADER_LINE, GOOD_LINE.replace("230.0", "n/a")], "Invalid voltage_v: n/a"),
         ([HEADER_LINE, GOOD_LINE.removesuffix("0")], "Invalid fault_flag"),
-        ([HEADER_LINE, GOOD_LINE + ",extra"], "FAILED_READ"),
-        ([HEADER_LINE.replace("meter_id,region", "region,meter_id"), GOOD_LINE], "FAILED_READ"),
+        ([HEADER_LINE, GOOD_LINE + ",extra"], "Invalid number of fields"),
+        ([SWAPPED_HEADER, GOOD_LINE], "Invalid header"),
     ],
 )
 def test_strict_reading_fails_even_if_the_bad_column_is_unused(spark, tmp_path, lines, complaint):
@@ -80,14 +82,22 @@ def test_strict_reading_fails_even_if_the_bad_column_is_unused(spark, tmp_path,
         read_readings(spark, str(tmp_path), strict=True).count()
 
 
-def test_a_long_archived_file_is_restored_in_pieces(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(archive, "LINES_PER_PIECE", 10)
-    landing = tmp_path / "landing"
-    archive.restore_landed_files(load_table(spark, awkward_dir, "landed_lines"), str(landing))
-    assert len(list(landing.glob("*dirty.csv*"))) > 5
-    lines = stream_data_lines(spark, str(landing))
-    stored = CsvIngest(spark, str(tmp_path / "out")).catch_up(lines)
-    assert_same_rows(stored, run_sql(awkward_dir, live_sql.STREAM_INGEST_CSV))
+def test_files_in_a_folder_are_read_like_archived_ones(spark, awkward_dir, tmp_path):
+    session, landing = spark.newSession(), tmp_path / "landing"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    landing.mkdir()
+    content = defaultdict(lambda: {1: "a lost first line"})
+    for line in load_table(spark, awkward_dir, "landed_lines").collect():
+        content[line.file_name][line.line_no] = line.raw_line
+    for number, lines in enumerate(content.values()):
+        text = "".join(f"{lines[line_no]}\r\n" for line_no in sorted(lines))
+        (landing / f"{number}.csv").write_bytes(text.encode())
+    loaded = loading.ingest_folder(session, str(landing))
+    assert_same_rows(loaded, run_sql(awkward_dir, loading_sql.INGEST_READINGS_CSV))
+    job = CsvIngest(session, str(tmp_path / "out"))
+    stored = job.catch_up(stream_data_lines(session, str(landing))).drop("file_name")
+    assert_same_rows(stored, run_sql(awkward_dir, live_sql.STREAM_INGEST_CSV).drop("file_name"))
+    assert stored.count() + job.rejects.read().count() == loaded.count()
 
 
 def test_archived_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -25,7 +25,7 @@ STATEMENTS = _statements()
 
 
 def test_no_statement_has_lost_its_job():
-    assert len(STATEMENTS) == 78
+    assert len(STATEMENTS) == 84
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

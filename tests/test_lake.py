@@ -1,15 +1,20 @@
 """Stored tables take every change exactly once, wherever a run is stopped."""
 
+import re
 import shutil
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridtally.functions.csv_fields import HEADER_LINE
 from gridtally.operators import corrections
 from gridtally.plans import (
+    batch,
+    batch_sql,
     households,
     households_sql,
     loading,
@@ -156,23 +161,89 @@ def test_summary_resumes_without_counting_a_delivery_twice(spark, awkward_dir, t
 
 
 def test_a_late_delivery_rewrites_only_its_own_dates(spark, tmp_path):
-    def deliver(*readings: dict, open_month: str | None = None) -> list[tuple]:
+    def deliver(*readings: dict, since: str | None = None) -> list[tuple]:
         write_table(tmp_path, "meter_readings", messages(*readings))
         folder = str(tmp_path)
-        summary = revisions.incremental_daily_summary(spark, folder, folder, open_month)
+        summary = revisions.incremental_daily_summary(spark, folder, folder, since)
         return values(summary, "date", "avg_consumption_kwh", "last_delivery")
 
     january = [
         {"timestamp": datetime(2025, 1, day), "received_at": datetime(2025, 1, 8)}
         for day in (6, 6, 7)
     ]
-    deliver(*january, {"received_at": datetime(2025, 2, 1)}, open_month="2025-02")
+    deliver(*january, {"received_at": datetime(2025, 2, 1)})
     untouched = data_files(tmp_path / "running_summary" / "rows" / f"date={TUESDAY}")
     assert deliver(*january, {"consumption_kwh": 4.0, "received_at": datetime(2025, 2, 9)}) == [
         (MONDAY, 2.0, date(2025, 2, 1)),
         (TUESDAY, 1.0, date(2025, 1, 1)),
     ]
     assert untouched and untouched <= data_files(tmp_path)
+    february = {"consumption_kwh": 7.0, "received_at": datetime(2025, 2, 9)}
+    assert deliver(february, since="2025-02") == [
+        (MONDAY, 3.0, date(2025, 2, 1)),
+        (TUESDAY, 1.0, date(2025, 1, 1)),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (households.monthly_bills, households_sql.MONTHLY_BILLS),
+        (loading.partitioned_lake_load, loading_sql.PARTITIONED_LAKE_LOAD),
+        (revisions.incremental_daily_summary, revisions_sql.INCREMENTAL_DAILY_SUMMARY),
+        (revisions.merge_corrections, revisions_sql.MERGE_CORRECTIONS),
+        (revisions.rebilled_months, revisions_sql.REBILLED_MONTHS),
+        (revisions.expire_hourly_readings, revisions_sql.EXPIRE_HOURLY_READINGS),
+        (batch.date_range_reports, batch_sql.DATE_RANGE_REPORTS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_rerun_after_revisions_and_late_rows_equals_a_fresh_run(spark, tmp_path, job, statement):
+    def reading(month: int, received: int, **changes) -> dict:
+        times = {"timestamp": datetime(2025, month, 6), "received_at": datetime(2025, received, 9)}
+        return times | changes
+
+    rate = {"rate_id": 1, "valid_from": MONDAY, "hour_from": 0, "hour_to": 24, "price_per_kwh": 0.3}
+    upsert = {"correction_id": 1, "issued_at": datetime(2025, 7, 1), "change_type": "upsert"}
+    upsert |= reading(2, 2, consumption_kwh=5.0)
+    write_table(tmp_path, "tariff_rates", [rate | {"tariff_code": "T"}])
+    write_table(tmp_path, "meter_register", [{"meter_id": "NOR-0001", "tariff_code": "T"}])
+    write_table(tmp_path, "reading_corrections", messages(upsert))
+    first = [reading(1, 1), reading(2, 2), reading(5, 5), reading(6, 6)]
+    revised = [reading(1, 1, fault_flag=1), reading(2, 5, consumption_kwh=5.0)]
+    late = [reading(5, 5, meter_id="NOR-0002"), reading(6, 6, meter_id="NOR-0002"), reading(3, 6)]
+    for rows in ([*first, reading(7, 7)], first + revised + late):
+        write_table(tmp_path, "meter_readings", messages(*rows))
+        result = job(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_same_rows(result, run_sql(str(tmp_path), statement))
+
+
+@pytest.mark.parametrize("call", [1, 3])
+def test_expiry_resumes_and_leaves_no_copy_of_expired_rows(spark, awkward_dir, tmp_path, call):
+    with stopped_at(LakeTable, "_overwrite", call, after=True):
+        revisions.expire_hourly_readings(spark, awkward_dir, str(tmp_path))
+    tiers = revisions.expire_hourly_readings(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(tiers, run_sql(awkward_dir, revisions_sql.EXPIRE_HOURLY_READINGS))
+    footers = [pq.read_metadata(path) for path in data_files(tmp_path)]
+    detailed = sum(footer.num_rows for footer in footers if "message_id" in footer.schema.names)
+    assert detailed == sum(row.readings for row in tiers.where("tier = 'hourly'").collect())
+
+
+def test_bills_and_reports_read_only_their_dates_of_the_lake(spark, awkward_dir, tmp_path, capsys):
+    loading.partitioned_lake_load(spark, awkward_dir, str(tmp_path))
+    lake = str(tmp_path / "readings_by_date")
+    # Deliberately corrupted, so that reading any other month would fail.
+    for path in data_files(tmp_path):
+        if "=2025-04-" not in path.parent.name:
+            path.write_bytes(b"unreadable")
+    with mock.patch.object(households, "meter_hours", wraps=households.meter_hours) as reduced:
+        bills = households.monthly_bills(spark, awkward_dir, month="2025-04", lake=lake)
+    april = f"FROM ({households_sql.MONTHLY_BILLS}) WHERE month_start = '2025-04-01'"
+    assert_same_rows(bills, run_sql(awkward_dir, april))
+    reduced.call_args.args[0].explain()
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2025-04-01", capsys.readouterr().out)
+    reports = batch.report_date_range(spark, lake, f"{tmp_path}/out", "2025-04-01", "2025-04-30")
+    assert {row.date.month for row in reports.collect() if row.date} == {4}
 
 
 def test_billing_a_month_again_replaces_that_month_alone(spark, awkward_dir, tmp_path):

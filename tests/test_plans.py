@@ -21,7 +21,6 @@ LAZY_JOBS = (
     "fill_missing_hours",
     "hourly_grid_load",
     "inject_faults",
-    "latest_readings",
     "load_duration_curve",
     "maintenance_effect",
     "meter_consumption_trend",
@@ -74,6 +73,33 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter(plan_of):
     assert plan.count("Exchange") == 1 and "Sort" not in plan
 
 
+def test_sums_and_first_temperatures_sort_no_readings(plan_of):
+    plan = plan_of("daily_features")
+    for scan in re.finditer("FileScan", plan):
+        aggregate = plan.rindex("Aggregate(", 0, scan.start())
+        assert plan[:aggregate].endswith(" Hash") and "Sort" not in plan[aggregate : scan.start()]
+
+
+def test_readings_that_came_once_pass_without_a_shuffle(plan_of):
+    plan = plan_of("latest_readings")
+    first_scan = plan.index("FileScan")
+    assert "meter_readings" in plan[first_scan:].partition("\n")[0]
+    assert "Exchange" not in plan[:first_scan]
+
+
+def test_ordinary_meters_are_searched_for_spikes_in_one_shuffle(plan_of):
+    plan = plan_of("detect_dropouts_and_spikes")
+    ordinary = plan[: plan.index("FileScan")]
+    assert "Window" in ordinary and ordinary.count("Exchange") == 1
+
+
+def test_tariffs_meet_sums_and_not_single_hours(plan_of):
+    plan = plan_of("cheapest_tariffs")
+    steps = plan[plan.index("Window") : plan.index("meter_readings")]
+    assert steps.count("Exchange") == 3
+    assert steps.index("partial_sum(draw") < steps.rindex("Exchange")
+
+
 def test_a_region_list_reaches_the_scan(plan_of):
     assert "In(region" in plan_of("region_profile_series")
 

@@ -5,6 +5,7 @@ import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gridtally.functions.csv_fields import HEADER_LINE
@@ -13,11 +14,10 @@ from gridtally.schema import TABLE_SCHEMAS
 from gridtally.sources import archive
 from gridtally.sources.csv_files import stream_data_lines
 from gridtally.sources.lake import LakeTable
-from gridtally.sources.tables import load_feed
-from gridtally.streaming import grid_load, ingest, meters
-from gridtally.streaming.base import BatchLog
+from gridtally.streaming import base, grid_load, ingest, meters
+from gridtally.streaming.base import BatchLog, StateLog
 from tests.awkward import write_table
-from tests.builders import messages, stopped_at, table, values
+from tests.builders import frame, messages, stopped_at, table, values
 from tests.compare import assert_same_rows, run_sql
 
 START = datetime(2025, 1, 31)
@@ -54,20 +54,21 @@ class Inbox:
     [
         ("stream_ingest_csv", BatchLog, "write", 3),
         ("stream_fault_routing", BatchLog, "write", 2),
-        ("stream_drop_redeliveries", BatchLog, "write", 4),
+        ("stream_drop_redeliveries", BatchLog, "write", 2),
         ("stream_hourly_grid_load", LakeTable, "_overwrite", 2),
         ("stream_daily_peak", LakeTable, "_overwrite", 2),
-        ("stream_daily_peak", BatchLog, "write", 2),
+        ("stream_daily_peak", StateLog, "write", 2),
         ("stream_overload_alerts", LakeTable, "_overwrite", 2),
-        ("stream_meter_status", LakeTable, "_overwrite", 3),
-        ("stream_meter_status", LakeTable, "_overwrite", 4),
+        ("stream_meter_status", StateLog, "write", 5),
+        ("stream_meter_status", StateLog, "write", 6),
         ("stream_fault_bursts", LakeTable, "_overwrite", 3),
-        ("stream_fault_followup", LakeTable, "_overwrite", 2),
+        ("stream_fault_followup", StateLog, "write", 3),
     ],
 )
 def test_a_stop_inside_the_second_batch_changes_nothing(
-    spark, awkward_dir, tmp_path, name, owner, step, call
+    spark, awkward_dir, tmp_path, name, owner, step, call, monkeypatch
 ):
+    monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 2)
     job = getattr(live, name)
     with stopped_at(owner, step, call, after=True):
         job(spark, awkward_dir, str(tmp_path))
@@ -77,18 +78,92 @@ def test_a_stop_inside_the_second_batch_changes_nothing(
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) >= 3
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
-    load_feed(spark, awkward_dir).repartition(6).write.parquet(f"{tmp_path}/meter_readings.parquet")
-    result = live.stream_drop_redeliveries(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_same_rows(result, run_sql(awkward_dir, live_sql.STREAM_DROP_REDELIVERIES))
-    assert not list(tmp_path.glob("out/*/spool"))
+@pytest.mark.parametrize("name", ["stream_fault_routing", "stream_hourly_grid_load"])
+def test_reruns_follow_a_feed_that_gains_files(spark, awkward_dir, tmp_path, name):
+    rows = pq.read_table(f"{awkward_dir}/meter_readings.parquet")
+    folder, quarter = tmp_path / "meter_readings.parquet", rows.num_rows // 4 + 1
+    folder.mkdir()
+    for numbers in ([0], [1], [2, 3]):
+        for number in numbers:
+            pq.write_table(rows.slice(number * quarter, quarter), folder / f"[{number}].parquet")
+        result = getattr(live, name)(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_same_rows(result, run_sql(str(tmp_path), getattr(live_sql, name.upper())))
+
+
+def test_reruns_follow_a_feed_whose_one_file_is_rewritten_even_after_a_stop(spark, tmp_path):
+    def routed() -> int:
+        return live.stream_fault_routing(spark, str(tmp_path), f"{tmp_path}/out").first().readings
+
+    write_table(tmp_path, "meter_readings", messages(*[{}] * 10))
+    assert routed() == 10
+    write_table(tmp_path, "meter_readings", messages(*[{}] * 15) + messages(*[{}] * 5))
+    with stopped_at(archive.Spool, "_write", after=True):
+        routed()
+    assert routed() == routed() == 20
+
+
+def test_reruns_follow_an_archive_that_grows_to_very_many_files(spark, tmp_path):
+    content = [*LANDED_FILE.split("\n"), "\t", "ends in\r"]
+    for count in (3, 6, 1001):
+        lines = [
+            {"file_name": f"a,{file} +%.csv", "line_no": number, "raw_line": line}
+            for file in range(count)
+            for number, line in enumerate(content, start=1)
+        ]
+        write_table(tmp_path, "landed_lines", lines)
+        result = live.stream_ingest_csv(spark, str(tmp_path), str(tmp_path))
+        assert_same_rows(result, run_sql(str(tmp_path), live_sql.STREAM_INGEST_CSV))
+        rejects = spark.read.parquet(f"{tmp_path}/csv_ingest/rejects").groupBy("raw_line").count()
+        assert dict(rejects.collect()) == dict.fromkeys(["noise", "\t", "ends in\r"], count)
+
 
+def test_a_state_log_is_looked_up_by_date_and_key_and_merges_its_files(spark, tmp_path):
+    log = StateLog(spark, str(tmp_path), "key bigint, date date", "key", "date")
+    days = [at(0).date(), at(24).date()]
+    for batch_id in range(base.BATCHES_PER_COMPACTION):
+        log.begin(batch_id)
+        log.write(frame(spark, key=list(range(50)) * 2, date=sorted(days * 50)), batch_id)
+    assert len(list(tmp_path.glob("rows/*/part-*"))) == 2 * len(days)
+    found = log.near(frame(spark, key=[7], date=days[:1]), before=10)
+    assert values(found, "key", "date", "batch_id") == [(7, days[0], n) for n in range(10)]
 
-def test_an_archive_of_very_many_files_is_not_restored(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(archive, "MOST_RESTORED_FILES", 3)
-    result = live.stream_ingest_csv(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(result, run_sql(awkward_dir, live_sql.STREAM_INGEST_CSV))
-    assert not list(tmp_path.rglob("*.txt"))
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        grid_load.HourlyGridLoad,
+        grid_load.DailyPeak,
+        grid_load.OverloadAlerts,
+        meters.MeterStatus,
+        meters.FaultFollowUp,
+    ],
+)
+def test_a_small_batch_after_a_long_history_reads_and_writes_little(spark, tmp_path, kind):
+    def stored() -> set[Path]:
+        return set(tmp_path.glob("out/**/part-*.parquet"))
+
+    def catch_up(*rows: dict) -> None:
+        stream = inbox.deliver(*rows)
+        if kind is meters.FaultFollowUp:
+            stream = meters.faults_and_visits(stream, visits.stream)
+        job.start(stream).awaitTermination()
+
+    inbox, visits = Inbox(spark, tmp_path), Inbox(spark, tmp_path, "maintenance_visits")
+    regions = table(spark, "service_regions", [{"region": "North", "limit_kwh": 0.5}])
+    job = kind(spark, f"{tmp_path}/out", *[regions] * (kind is grid_load.OverloadAlerts))
+    history = [
+        {"meter_id": f"M{n}", "timestamp": at(n), "received_at": at(n), "fault_flag": n % 2}
+        for n in range(-8760, -720, 7)
+    ]
+    catch_up(*history)
+    before = stored()
+    # Deliberately corrupted, so that reading any partition of the year before would fail.
+    for path in before:
+        if "=2024-" in path.parent.name:
+            path.write_bytes(b"unreadable")
+    catch_up({}, {"fault_flag": 1, "timestamp": at(0)})
+    assert before <= stored()
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in stored() - before) <= 5
 
 
 def test_each_run_ingests_only_the_new_files_however_old_they_look(spark, tmp_path):
