@@ -1,167 +1,177 @@
-"""Each meter's nearest neighbours by load shape, without comparing all meters with each other.
+"""Each meter's nearest neighbours by load shape, for about the same work per meter in any fleet.
 
-1. About the square root of the number of shapes become *pivots*; each meter joins the *cell* of its
-   nearest pivot. A crowded cell is split into *blocks* of bounded size.
-2. The neighbours inside its own block give each meter a *radius* that its true peers cannot exceed.
-   It then visits the cells whose border lies within reach, and every block of those.
-3. A block and a bounded *lane* of its visitors meet in one matrix product, which returns only each
-   visitor's few best candidates. The best of all candidates are its peers.
-
-Many meters with one and the same shape have radius 0 and stay in their own block.
+1. A few random-projection trees halve the fleet again and again, down to leaves of bounded size.
+   The meters of a leaf are compared with each other.
+2. A neighbour's neighbour is likely to be a neighbour (Dong et al., "Efficient K-Nearest Neighbor
+   Graph Construction for Generic Similarity Measures", 2011). In each round, every meter introduces
+   its neighbours to each other, until hardly any peer group changes.
 """
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark import Accumulator, cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import draws
+from gridtally.functions.clock import HOURS_PER_DAY
+from gridtally.operators.ranking import with_position
+from gridtally.session import shuffle_partitions
 from gridtally.sources.workspace import materialize
 
 # Tasks receive this module's functions whole, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The pivots are the only data that is collected and broadcast: 3 MB at most.
-MAX_PIVOTS = 16_384
-BLOCK_SIZE = 1024
+TREES = 4
+LEAF_SIZE = 1024
+BRANCH_SIZE = 50_000
+NEIGHBOURS_PER_PEER = 4
+SETTLED_SHARE = 0.03
+
+_PAIRS = "meter_id string, peer_id string, distance double"
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = points @ (-2 * others.T)
-    squares += np.square(others).sum(axis=1)
-    squares += np.square(points).sum(axis=1)[:, None]
+def _squared_distances(points: np.ndarray) -> np.ndarray:
+    """Between all points, but infinite from a point to itself."""
+    points = points - points[0]
+    norms = np.square(points).sum(axis=1)
+    squares = norms + norms[:, None] - 2 * points @ points.T
+    np.fill_diagonal(squares, np.inf)
     return squares
 
 
-def _closest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each point's ``count`` nearest others, and their precise distances."""
-    count = min(count, len(others))
-    positions = np.argpartition(_squared_distances(points, others), count - 1, axis=1)[:, :count]
-    return positions, np.linalg.norm(points[:, None] - others[positions], axis=2)
-
-
-def _plan_visits(block: pd.DataFrame, pivots: np.ndarray, peers: int, reach: float) -> pd.DataFrame:
-    """Add each member's ``radius`` and the ``cells`` that it has to visit."""
-    points, cell = np.stack(block["shape"]), block["cell"].iloc[0]
-    # Pivots are meters too, so they bound the radius where a block has too few members.
-    known, reach = (points, reach) if len(points) > peers else (pivots, 1.0)
-    radius = np.full(len(points), np.inf)
-    if len(known) > peers:
-        radius = _closest(points, known, peers + 1)[1].max(axis=1)
-    squares = _squared_distances(points, pivots)
-    spacing = np.linalg.norm(pivots - pivots[cell], axis=1)
-    spacing[cell] = 1.0
-    to_border = np.abs(squares - squares[:, [cell]]) / (2 * spacing)
-    visits = to_border < reach * radius[:, None]
-    visits[:, cell] = True
-    return block.assign(radius=radius, cells=[np.flatnonzero(row) for row in visits])
-
-
-def _candidates(visitors: pd.DataFrame, block: pd.DataFrame, peers: int) -> pd.DataFrame:
-    """The block's members that are nearest to each visitor and lie within its radius."""
-    if visitors.empty or block.empty:
-        return pd.DataFrame()
-    block = block.sort_values("meter_id")
-    points, others = np.stack(visitors["shape"]), np.stack(block["shape"])
-    # One more than wanted, since a visitor may meet itself.
-    positions, distances = _closest(points, others, peers + 1)
-    visitor, rank = np.nonzero(distances <= visitors["radius"].to_numpy()[:, None] + 1e-7)
-    return pd.DataFrame(
-        {
-            "meter_id": visitors["meter_id"].to_numpy()[visitor],
-            "peer_id": block["meter_id"].to_numpy()[positions[visitor, rank]],
-            "distance": distances[visitor, rank],
-        }
-    )
+def _pairs(ids: pa.Array, points: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    distance = np.linalg.norm(points[left] - points[right], axis=1)
+    return pa.table({"meter_id": ids.take(left), "peer_id": ids.take(right), "distance": distance})
+
 
+def _points(shapes: pa.Array) -> np.ndarray:
+    return shapes.flatten().to_numpy().reshape(-1, HOURS_PER_DAY)
 
-def _draw_pivots(shapes: DataFrame, seed: int) -> np.ndarray:
-    count = min(MAX_PIVOTS, math.isqrt(shapes.count()))
-    drawn = shapes.orderBy(draws.uniform(seed, "pivot", "meter_id")).limit(count).select("shape")
-    return np.unique([row.shape for row in drawn.collect()], axis=0)
 
+def _leaves(points: np.ndarray, leaf_size: int, random: np.random.Generator) -> list[np.ndarray]:
+    """Halve the points across the line through two of them, until each part is a leaf."""
+    parts = [np.arange(len(points))]
+    while len(parts[0]) > leaf_size:
+        halves = []
+        for part in parts:
+            one, other = points[random.choice(part, 2, replace=False)]
+            halves += np.array_split(part[np.argsort(points[part] @ (one - other))], 2)
+        parts = halves
+    return parts
 
-def _pieces(rows: DataFrame, keys: list[str], size: int, name: str) -> DataFrame:
-    """Per key, the number of pieces of about ``size`` that its rows make."""
-    return materialize(rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias(name)))
+
+def _branches(shapes: DataFrame, branch_size: int, seed: int) -> DataFrame:
+    """The tops of the trees: each meter once per ``tree``, in a ``branch`` that fits a task."""
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    placed = shapes.select("*", trees, F.lit(1).cast("long").alias("branch"))
+    levels = math.ceil(math.log2(max(shapes.count() / branch_size, 1)))
+    terms = F.transform(
+        "shape", lambda value, hour: value * draws.normal(seed, "direction", "tree", "branch", hour)
+    )
+    for _ in range(levels):
+        projected = placed.withColumn("along", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
+        ranked = with_position(projected, ["tree", "branch"], ["along", "meter_id"], "position")
+        half = (2 * F.col("position") > F.col("group_rows")).cast("long")
+        placed = ranked.withColumn("branch", 2 * F.col("branch") + half).select(placed.columns)
+    return placed
 
 
-def _one_of(pieces: str) -> Column:
-    return F.pmod(F.xxhash64("meter_id", F.lit(pieces)), pieces).cast("int")
+def _leaf_pairs(
+    branches: DataFrame, degree: int, leaf_size: int, seed: int, comparisons: Accumulator
+) -> DataFrame:
+    def compare(key: tuple, branch: pa.Table) -> pa.Table:
+        branch = branch.sort_by("meter_id")
+        ids, points = branch["meter_id"], _points(branch["shape"].combine_chunks())
+        random, found = np.random.default_rng([seed, *(part.as_py() for part in key)]), []
+        for leaf in _leaves(points, leaf_size, random):
+            count = min(degree, len(leaf) - 1)
+            nearest = np.argpartition(_squared_distances(points[leaf]), count, axis=1)[:, :count]
+            found.append(_pairs(ids, points, leaf.repeat(count), leaf[nearest.ravel()]))
+            comparisons.add(len(leaf) ** 2)
+        return pa.concat_tables(found)
 
+    spread = branches.repartition(shuffle_partitions(branches.sparkSession), "tree", "branch")
+    return spread.groupBy("tree", "branch").applyInArrow(compare, _PAIRS)
 
-def _all_of(pieces: str) -> Column:
-    return F.sequence(F.lit(0), F.col(pieces) - 1)
 
+def _nearest(pairs: DataFrame, of: str, to: str, degree: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(of).orderBy("distance", to))
+    return pairs.withColumn("place", place).where(F.col("place") <= degree)
 
-def _with_cell(shapes: DataFrame, pivots: Broadcast) -> DataFrame:
-    @F.pandas_udf("int")
-    def nearest_pivot(batch: pd.Series) -> pd.Series:
-        parts = np.array_split(np.stack(batch), math.ceil(len(batch) / BLOCK_SIZE))
-        cells = [_squared_distances(part, pivots.value).argmin(axis=1) for part in parts]
-        return pd.Series(np.concatenate(cells))
 
-    return shapes.withColumn("cell", nearest_pivot("shape"))
+def _graph(pairs: DataFrame, degree: int) -> DataFrame:
+    """Each meter's nearest known neighbours, and whether each ``is_new``."""
+    once = pairs.repartition("meter_id").groupBy("meter_id", "peer_id")
+    once = once.agg(F.min("distance").alias("distance"), F.bool_and("is_new").alias("is_new"))
+    return materialize(_nearest(once, "meter_id", "peer_id", degree))
 
 
-def _visitors(
-    members: DataFrame, cells: DataFrame, pivots: Broadcast, peers: int, reach: float
+def _introductions(
+    graph: DataFrame, shapes: DataFrame, degree: int, comparisons: Accumulator
 ) -> DataFrame:
-    """One row per meter and block that it visits."""
-    plans = members.groupBy("cell", "block").applyInPandas(
-        lambda block: _plan_visits(block, pivots.value, peers, reach),
-        f"{members.schema.toDDL()}, radius double, cells array<int>",
-    )
-    blocks = F.when(F.col("radius") == 0, F.array("block")).otherwise(_all_of("blocks"))
-    return (
-        materialize(plans)
-        .withColumn("cell", F.explode("cells"))
-        .join(cells, "cell")
-        .select("meter_id", "shape", "radius", "cell", F.explode(blocks).alias("block"))
-    )
+    """The pairs around any one meter that are nearer than the first one's farthest neighbour.
 
+    A meter's circle is its own neighbours and the nearest of those who have it as theirs.
+    """
 
-def _meet(visitors: DataFrame, members: DataFrame, peers: int, lane_size: int) -> DataFrame:
-    """Each visitor's candidates from every block that it visits."""
-    place = ["cell", "block"]
-    lanes = _pieces(visitors, place, lane_size, "lanes")
-    guests = visitors.join(lanes, place).withColumn("lane", _one_of("lanes")).drop("lanes")
-    hosts = members.join(lanes, place).withColumn("lane", F.explode(_all_of("lanes"))).drop("lanes")
-    meetings = guests.groupBy(*place, "lane").cogroup(hosts.groupBy(*place, "lane"))
-    return meetings.applyInPandas(
-        lambda lane, block: _candidates(lane, block, peers),
-        "meter_id string, peer_id string, distance double",
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                circles = batch["circle"].slice(start, 500)
+                ids, shape, radius, is_new = circles.flatten().flatten()
+                points, is_new = _points(shape), is_new.to_numpy(zero_copy_only=False)
+                limit, bounds, found = radius.to_numpy() ** 2, circles.offsets.to_numpy(), []
+                for first, end in zip(bounds - bounds[0], bounds[1:] - bounds[0]):
+                    nearer = _squared_distances(points[first:end]) < limit[first:end, None]
+                    untried = is_new[first:end] | is_new[first:end, None]
+                    found.append(first + np.argwhere(nearer & untried))
+                comparisons.add(int(np.square(np.diff(bounds)).sum()))
+                yield from _pairs(ids, points, *np.concatenate(found).T).to_batches()
+
+    links = graph.select("meter_id", "peer_id", "is_new").union(
+        _nearest(graph, "peer_id", "meter_id", degree).select("peer_id", "meter_id", "is_new")
+    )
+    links = links.toDF("centre", "meter_id", "is_new").distinct()
+    radii = graph.groupBy("meter_id").agg(F.max("distance").alias("radius"))
+    circle = F.collect_list(F.struct("meter_id", "shape", "radius", "is_new")).alias("circle")
+    return (
+        links.join(shapes.join(radii, "meter_id"), "meter_id")
+        .repartition(shuffle_partitions(graph.sparkSession), "centre")
+        .groupBy("centre")
+        .agg(circle)
+        .where(F.array_contains("circle.is_new", True))
+        .mapInArrow(compare, _PAIRS)
     )
 
 
 def nearest_peers(
     shapes: DataFrame,
     peers: int = 5,
-    reach: float = 0.5,
-    block_size: int = BLOCK_SIZE,
+    leaf_size: int = LEAF_SIZE,
+    branch_size: int = BRANCH_SIZE,
     seed: int = draws.DEFAULT_SEED,
+    comparisons: Accumulator | None = None,
 ) -> DataFrame:
     """Per meter, its ``peers`` most similar meters with their ``place`` and Euclidean ``distance``.
 
-    Args:
-        reach: the share of a meter's radius within which a cell's border must lie for the cell to
-            be visited. At 1 the search is exact. A peer rarely lies straight across a border, so
-            the default finds about 99 % of the true peers with far fewer visits.
+    The choice is approximate and the distances are exact. ``comparisons`` receives the number of
+    distances that were computed.
     """
+    degree, new = NEIGHBOURS_PER_PEER * peers, {"is_new": F.lit(True)}
+    if leaf_size < 2 * (degree + 1) or branch_size < leaf_size:
+        raise ValueError("Half a leaf must hold a meter's neighbours, and a branch a whole leaf.")
+    comparisons = comparisons or shapes.sparkSession.sparkContext.accumulator(0)
     shapes = materialize(shapes.select("meter_id", "shape"))
-    pivots = shapes.sparkSession.sparkContext.broadcast(_draw_pivots(shapes, seed))
-    placed = materialize(_with_cell(shapes, pivots))
-    cells = _pieces(placed, ["cell"], block_size, "blocks")
-    members = placed.join(cells, "cell").withColumn("block", _one_of("blocks")).drop("blocks")
-    candidates = _meet(_visitors(members, cells, pivots, peers, reach), members, peers, block_size)
-    nearest_first = Window.partitionBy("meter_id").orderBy("distance", "peer_id")
-    return (
-        candidates.where(F.col("meter_id") != F.col("peer_id"))
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= peers)
-        .select("meter_id", "place", "peer_id", "distance")
-    )
+    pairs = _leaf_pairs(_branches(shapes, branch_size, seed), degree, leaf_size, seed, comparisons)
+    graph, is_peer = _graph(pairs.withColumns(new), degree), F.col("place") <= peers
+    unsettled = F.avg(F.col("is_new").cast("int")) > SETTLED_SHARE
+    while graph.where(is_peer).agg(unsettled).first()[0]:
+        pairs = _introductions(graph, shapes, degree, comparisons).withColumns(new)
+        known = graph.withColumn("is_new", F.lit(False)).select(pairs.columns)
+        graph = _graph(pairs.union(known), degree)
+    return graph.where(is_peer).select("meter_id", "place", "peer_id", "distance")

@@ -53,12 +53,24 @@ def test_peers_of_the_fleet_are_nearly_all_the_true_ones(spark, request, tables)
     assert share_of_true_peers(found, true_shapes(data_dir)) >= 0.97
 
 
-def test_full_reach_is_exact_even_if_a_third_of_the_meters_are_alike(spark):
+def test_peers_are_true_even_if_a_third_of_the_meters_are_alike(spark):
     random = np.random.default_rng(2)
     scattered = random.normal(0, 1, (500, 24)) * np.linspace(1, 0.01, 24) ** 4
     points = named(np.vstack([scattered, np.tile(scattered[0], (250, 1)), scattered[:3] * 100]))
-    found = peers.nearest_peers(as_shapes(spark, points), reach=1.0, block_size=64).toPandas()
-    assert share_of_true_peers(found, points) == 1
+    found = peers.nearest_peers(as_shapes(spark, points), leaf_size=64, branch_size=200).toPandas()
+    assert share_of_true_peers(found, points) > 0.995
+
+
+def test_sixteen_times_the_meters_at_most_double_the_comparisons_per_meter(spark):
+    random, per_meter = np.random.default_rng(3), []
+    for count in (625, 10_000):
+        families = random.random((4, 24))[random.integers(4, size=count)]
+        points = named(families + random.normal(0, 0.05, (count, 24)))
+        counter = spark.sparkContext.accumulator(0)
+        found = peers.nearest_peers(as_shapes(spark, points), comparisons=counter).toPandas()
+        assert share_of_true_peers(found, points) >= 0.97
+        per_meter.append(counter.value / count)
+    assert per_meter[1] <= 2 * per_meter[0]
 
 
 def test_a_lone_meter_or_none_has_no_peers(spark):
