@@ -3,3 +3,7 @@
 
 class NoTrainingData(ValueError):
     """There is nothing to fit a model on."""
+
+
+class NotConverged(RuntimeError):
+    """A fit did not reach its minimum."""

@@ -50,13 +50,13 @@ def meter_failure_risk(
     visits: DataFrame,
     cutoff: str,
     horizon_days: int = 14,
-    training_weeks: int = 26,
 ) -> DataFrame:
     """Each active meter's risk of a repair or replacement within ``horizon_days`` of ``cutoff``.
 
-    The model learns from weekly snapshots whose whole horizon lies before the cut-off. A snapshot
-    sees only the messages received and the repairs made before it. A registered meter is active if
-    it was heard in the ``horizon_days`` before. ``failed`` says what then happened, for evaluation.
+    The model learns from all weekly snapshots whose whole horizon lies before the cut-off. A
+    snapshot sees only the messages received and the repairs made before it. A registered meter is
+    active if it was heard in the ``horizon_days`` before. ``failed`` says what then happened, for
+    evaluation.
     """
     heard = feed.groupBy("meter_id", F.to_date("received_at").alias("date")).agg(
         F.count("*").alias("messages"), F.count_if(is_faulty()).alias("faults")
@@ -64,8 +64,12 @@ def meter_failure_risk(
     repairs = visits.where(F.col("outcome").isin(*FAILURE_OUTCOMES)).select(
         "meter_id", F.to_date("visited_at").alias("date"), F.lit(1).alias("repairs")
     )
-    snapshots = F.lit([0, *(horizon_days + 7 * week for week in range(training_weeks))])
-    age = F.datediff(F.lit(cutoff), "date") - F.col("days_back")
+    oldest_age, days_ago = max(horizon_days, LOOKBACKS[-1][1]), F.datediff(F.lit(cutoff), "date")
+    # Each day goes to the present snapshot and to the few past ones that can see it.
+    last_week = F.floor((days_ago - 1) / 7)
+    weeks = F.sequence(last_week - (oldest_age + horizon_days) // 7, last_week)
+    past = F.transform(F.filter(weeks, lambda n: n >= 0), lambda week: horizon_days + 7 * week)
+    snapshots, age = F.array_append(past, 0), days_ago - F.col("days_back")
 
     def total(count: str, youngest: int, oldest: int) -> Column:
         in_span = F.col("age").between(youngest, oldest)
@@ -81,7 +85,7 @@ def meter_failure_risk(
         heard.unionByName(repairs, allowMissingColumns=True)
         .withColumn("days_back", F.explode(snapshots))
         .withColumn("age", age)
-        .where(F.col("age").between(1 - horizon_days, max(horizon_days, LOOKBACKS[-1][1])))
+        .where(F.col("age").between(1 - horizon_days, oldest_age))
         .groupBy("meter_id", "days_back")
         .agg(
             (total("messages", 1, horizon_days) > 0).alias("active"),

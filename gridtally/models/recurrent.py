@@ -75,12 +75,12 @@ def predict(weights: np.ndarray, examples: Examples) -> np.ndarray:
 def gradient(
     weights: np.ndarray, steps: np.ndarray, usual: np.ndarray, targets: np.ndarray
 ) -> np.ndarray:
-    """The slope of half the mean squared error, by backpropagation through the days."""
+    """The slope of half the mean squared error, by backpropagation. A NaN target adds nothing."""
     recurrent, readout = _layers(weights)
     outputs, states = _forward(weights, steps, usual)
     slope = np.zeros_like(weights)
     recurrent_slope, readout_slope = _layers(slope)
-    error = (outputs - targets) * usual / targets.size
+    error = np.nan_to_num(outputs - targets) * usual / targets.size
     readout_slope += states[-1].T @ error
     back = error @ readout.T
     for day in reversed(range(steps.shape[1])):
@@ -95,7 +95,7 @@ def train(
 ) -> np.ndarray:
     """One pass of RMSprop over ``rows``, whose column ``actual`` holds the loads to predict."""
     examples = encode(rows)
-    targets = np.nan_to_num(np.stack(rows["actual"]).astype(float)) / examples.scale
+    targets = np.stack(rows["actual"]).astype(float) / examples.scale
     order = np.random.default_rng(seed).permutation(len(rows))
     weights, energy = weights.copy(), np.zeros_like(weights)
     for count, start in enumerate(range(0, len(rows), batch_size), start=1):

@@ -5,7 +5,6 @@ also learns the scale. One aggregation per step gives the loss, slope and curvat
 at once; only those few sums per region leave the executors.
 """
 
-import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -17,13 +16,12 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock, profiles
 from gridtally.functions.readings import has_plausible_temperature, present
+from gridtally.models import NotConverged
 from gridtally.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 TERMS = ("intercept", "coef_shape", "coef_heating", "coef_weekend")
 REGIONS_PER_PASS = 256
-MAX_STEPS = 100
+MAX_STEPS = 1000
 
 _PAIRS = np.triu_indices(len(TERMS))
 _RESULT = pa.schema(
@@ -135,8 +133,7 @@ def _minimise(
             return searches
         for name, row in _evaluate(design, trials, sums).items():
             searches[name].consider(trials[name], row)
-    log.warning("The robust fit was still improving after %d steps for %s", MAX_STEPS, list(trials))
-    return searches
+    raise NotConverged(f"The robust fit still improves after {MAX_STEPS} steps for {list(trials)}.")
 
 
 def robust_regional_load_model(
@@ -145,7 +142,8 @@ def robust_regional_load_model(
     """Per service region: consumption as a line in load shape, heating degrees and weekend.
 
     A residual costs half its square up to ``threshold_kwh`` and only linearly more beyond it.
-    ``mean_loss`` is the mean cost under the returned coefficients.
+    ``mean_loss`` is the mean cost under the returned coefficients. They are those of the minimum;
+    a fit that does not reach it raises ``NotConverged``.
     """
     design = _design(clean, regions)
     names = [row.region for row in regions.select("region").collect()]

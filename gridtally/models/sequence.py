@@ -2,10 +2,12 @@
 
 Spark cuts the readings into examples and deals them into shards of bounded size. In each epoch
 every shard improves its own copy of the weights, and Spark averages the copies, so that only one
-vector of about a thousand numbers is ever collected. The grid's forecast is the sum of the meters'.
+vector of about a thousand numbers is ever collected. The grid's forecast is the sum of the meters',
+each weighted by how much of it is likely to be delivered, plus an allowance for new meters.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock, profiles
 from gridtally.functions.draws import DEFAULT_SEED
-from gridtally.functions.exact import from_units, round_units, units
+from gridtally.functions.exact import from_units, round_units, units, units_or_zero
 from gridtally.functions.readings import present
 from gridtally.models import NoTrainingData
 from gridtally.models.recurrent import encode, initial_weights, predict, train
@@ -25,6 +27,18 @@ HISTORY_DAYS = 7
 EXAMPLES_PER_SHARD = 10_000
 
 
+class SequenceModel(NamedTuple):
+    """The network's weights, and what turns the meters' forecasts into the grid's.
+
+    ``delivered`` is the share of hours that arrive from a meter last heard so many days ago, and
+    ``uplift`` the ratio of all load to that of the meters with a history.
+    """
+
+    weights: np.ndarray
+    delivered: list[float]
+    uplift: float
+
+
 def _daily_loads(clean: DataFrame) -> DataFrame:
     """Per meter and date, ``loads``: 24 hourly sums, null where nothing was delivered."""
     hour, load = F.col("hour"), F.col("load")
@@ -56,11 +70,12 @@ def _forecast_weeks(forecasts: DataFrame) -> DataFrame:
 
 
 def sequence_examples(clean: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One row per ``date`` and meter that delivered anything in the seven days before it.
+    """One row per ``date`` and meter that delivered anything on it or in the seven days before.
 
     ``history`` holds the hourly loads of those days, ``conditions`` the forecast weather and the
     calendar of the day after each, and ``actual`` the loads of the date itself. Readings without a
     meter id form one more series, so that all series together make up the grid load.
+    ``days_since`` the last delivery is 0 for a new or returning meter, which has no history.
     """
     date, target = F.col("date"), F.col("target")
     in_time = Window.partitionBy("meter_id").orderBy("date")
@@ -68,6 +83,8 @@ def sequence_examples(clean: DataFrame, forecasts: DataFrame) -> DataFrame:
     recent = F.collect_list(F.struct("date", "loads")).over(nearby)
     # A day with readings makes the examples of all dates up to the meter's next such day.
     last_target = F.least(F.date_add(date, HISTORY_DAYS), F.lead(date).over(in_time))
+    has_history = F.datediff(date, F.lag(date).over(in_time)) <= HISTORY_DAYS
+    first_target = F.when(has_history, F.date_add(date, 1)).otherwise(date)
     silence = F.array_repeat(F.lit(None).cast("double"), clock.HOURS_PER_DAY)
 
     def loads_on(day: Column) -> Column:
@@ -80,13 +97,14 @@ def sequence_examples(clean: DataFrame, forecasts: DataFrame) -> DataFrame:
     past_days = F.array([F.date_sub(target, back) for back in range(HISTORY_DAYS, 0, -1)])
     return (
         _daily_loads(clean)
-        .withColumns({"recent": F.map_from_entries(recent), "last_target": last_target})
-        .withColumn("target", F.explode(F.sequence(F.date_add(date, 1), "last_target")))
+        .withColumn("recent", F.map_from_entries(recent))
+        .withColumn("targets", F.sequence(first_target, last_target))
+        .withColumn("target", F.explode("targets"))
         .join(_forecast_weeks(forecasts), "target", "left")
         .select(
             "meter_id",
             target.alias("date"),
-            (F.datediff(target, date) == 1).alias("heard_yesterday"),
+            F.datediff(target, date).alias("days_since"),
             F.flatten(F.transform(past_days, loads_on)).alias("history"),
             F.flatten(F.transform(past_days, conditions_after)).alias("conditions"),
             loads_on(target).alias("actual"),
@@ -94,10 +112,20 @@ def sequence_examples(clean: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _coverage(examples: DataFrame) -> tuple[list[float], float]:
+    loads = examples.select("days_since", F.explode("actual").alias("load"))
+    share, total = F.count("load") / F.count("*"), F.sum(units_or_zero("load"))
+    found = {row[0]: row[1:] for row in loads.groupBy("days_since").agg(share, total).collect()}
+    shares, totals = zip(*(found.get(days, (0.0, 0.0)) for days in range(HISTORY_DAYS + 1)))
+    return [0.0, *shares[1:]], sum(totals) / sum(totals[1:]) if sum(totals[1:]) > 0 else 1.0
+
+
 def fit_sequence_model(
     examples: DataFrame, epochs: int = 4, rate: float = 0.004, seed: int = DEFAULT_SEED
-) -> np.ndarray:
-    """Train on all examples and return the weights. The learning rate falls with each epoch."""
+) -> SequenceModel:
+    """Train on all delivered hours that have a history. The learning rate falls with each epoch."""
+    coverage = _coverage(examples)
+    examples = examples.where((F.col("days_since") > 0) & F.exists("actual", F.isnotnull))
     shards = math.ceil(examples.count() / EXAMPLES_PER_SHARD)
     if not shards:
         raise NoTrainingData("No meter has readings before the cut-off.")
@@ -106,7 +134,7 @@ def fit_sequence_model(
     with cached(dealt.repartition(2 * shards, "shard")) as sharded:
         for epoch in range(epochs):
             weights = _train_epoch(sharded, weights, rate * (1 - epoch / epochs), seed + epoch)
-    return weights
+    return SequenceModel(weights, *coverage)
 
 
 def _train_epoch(sharded: DataFrame, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:
@@ -119,12 +147,13 @@ def _train_epoch(sharded: DataFrame, weights: np.ndarray, rate: float, seed: int
     return np.array([weight for _, weight in sorted(averaged)])
 
 
-def forecast_grid_load(weights: np.ndarray, examples: DataFrame) -> DataFrame:
-    """Per hour of each date that follows one with readings: predicted and actual load.
+def forecast_grid_load(model: SequenceModel, examples: DataFrame) -> DataFrame:
+    """Per hour, up to the day after the last readings: the grid's predicted and actual load.
 
-    Both are sums over the same ``meters``. The network learns what meters deliver, gaps included,
-    so the two are comparable. ``actual_kwh`` is null where nothing has been delivered yet.
+    ``actual_kwh`` sums all clean readings, and is null where none has been delivered. ``meters``
+    counts those with a history to forecast from.
     """
+    weights, days_since = model.weights, F.col("days_since")
 
     @F.pandas_udf("array<double>")
     def next_day(rows: pd.DataFrame) -> pd.Series:
@@ -132,16 +161,17 @@ def forecast_grid_load(weights: np.ndarray, examples: DataFrame) -> DataFrame:
 
     scored = examples.withColumn("predicted", next_day(F.struct("history", "conditions")))
     hours = F.posexplode(F.arrays_zip("actual", "predicted")).alias("hour", "load")
+    weight = model.uplift * F.get(F.lit(model.delivered), days_since)
+    last_due = examples.where(days_since <= 1).agg(F.max("date")).scalar()
     return (
-        scored.select("date", "heard_yesterday", hours)
+        scored.where(F.col("date") <= last_due)
+        .select("date", days_since, hours)
         .groupBy("date", "hour")
         .agg(
-            F.bool_or("heard_yesterday").alias("is_due"),
-            F.count("*").alias("meters"),
+            F.count_if(days_since > 0).alias("meters"),
             round_units(F.sum(units("load.actual")), 2).alias("actual_kwh"),
-            F.round(F.sum("load.predicted"), 2).alias("predicted_kwh"),
+            F.round(F.sum(weight * F.col("load.predicted")), 2).alias("predicted_kwh"),
         )
-        .where("is_due")
         .select(
             clock.add_hours("date", "hour").alias("hour_start"),
             "meters",

@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.models import NoTrainingData, hourly, recurrent, robust, sequence
+from gridtally.models import NotConverged, NoTrainingData, hourly, recurrent, robust, sequence
 from gridtally.operators.messages import meter_hours
 from gridtally.operators.quality import clean_readings
 from gridtally.plans import load_models
+from gridtally.plans.reports_sql import HOURLY_GRID_LOAD
 from gridtally.plans.shared_sql import LOAD_SHAPE, METERED, USABLE_HOURS
 from gridtally.sources.tables import load_feed, load_table
 from tests.builders import feed, table
@@ -135,10 +136,12 @@ def test_backpropagation_matches_finite_differences():
     history = np.where(random.random((6, 168)) < 0.1, np.nan, random.random((6, 168)))
     rows = pd.DataFrame({"history": list(history), "conditions": list(random.random((6, 21)))})
     examples, targets = recurrent.encode(rows), random.random((6, 24))
+    targets[random.random(targets.shape) < 0.2] = np.nan
     weights = random.normal(0, 0.3, recurrent.initial_weights(0).shape)
 
     def loss(at: np.ndarray) -> float:
-        return np.square(recurrent.predict(at, examples) / examples.scale - targets).mean() / 2
+        errors = recurrent.predict(at, examples) / examples.scale - targets
+        return np.nansum(np.square(errors)) / targets.size / 2
 
     slope = recurrent.gradient(weights, examples.steps, examples.usual, targets)
     for nudge in random.normal(0, 1e-6, (5, len(weights))):
@@ -155,7 +158,7 @@ def test_sequence_examples_hold_only_earlier_days_and_keep_gaps(spark):
     no_forecasts = table(spark, "weather_forecasts", [])
     examples = sequence.sequence_examples(feed(spark, *readings), no_forecasts)
     rows = examples.orderBy("date").collect()
-    assert [row.date.day for row in rows] == list(range(2, 13))
+    assert [row.date.day for row in rows] == list(range(1, 13))
     for row in rows:
         assert row.history[3::24] == [sent.get(row.date.day - back) for back in range(7, 0, -1)]
         assert row.actual[3] == sent.get(row.date.day)
@@ -178,13 +181,32 @@ def test_sequence_forecast_survives_odd_rows_and_ignores_its_own_date(spark, awk
     assert_same_rows(predicted(tripled_from(clean, "2025-04-10")), forecast)
 
 
+def test_newcomers_count_and_the_day_after_a_silent_one_is_forecast(spark):
+    days = [("old", day) for day in (1, 2, 3, 5)] + [("new", 5)]
+    readings = [{"meter_id": meter, "timestamp": datetime(2025, 1, day)} for meter, day in days]
+    no_forecasts = table(spark, "weather_forecasts", [])
+    examples = sequence.sequence_examples(feed(spark, *readings), no_forecasts)
+    forecast = sequence.forecast_grid_load(sequence.fit_sequence_model(examples), examples)
+    midnights = forecast.where("hour(hour_start) = 0").orderBy("hour_start").collect()
+    assert [row.actual_kwh for row in midnights] == [1.0, 1.0, 1.0, None, 2.0, None]
+    assert midnights[4].meters == 1 and midnights[4].predicted_kwh > 0
+
+
+def test_a_robust_fit_that_runs_out_of_steps_raises(spark, fleet_dir, monkeypatch):
+    monkeypatch.setattr(robust, "MAX_STEPS", 1)
+    with pytest.raises(NotConverged):
+        load_models.robust_regional_load_model(spark, fleet_dir)
+
+
 def test_sequence_model_beats_yesterday_and_last_week(spark, large_fleet_dir):
     forecast = load_models.sequence_model_load_forecast(spark, large_fleet_dir).toPandas()
     statement = f"SELECT hour_start, sum(consumption_kwh) AS load FROM ({METERED}) GROUP BY ALL"
     load = run_sql(large_fleet_dir, statement).to_pandas().set_index("hour_start").load
     assert len(forecast) == 31 * 24 and forecast.actual_kwh.count() == 30 * 24
     rows = forecast.dropna().copy()
-    np.testing.assert_allclose(rows.actual_kwh, load[rows.hour_start], rtol=0.05)
+    reported = f"FROM ({HOURLY_GRID_LOAD}) WHERE date >= '2025-06-01' ORDER BY date, hour"
+    reported = run_sql(large_fleet_dir, reported)["total_grid_load_kwh"].to_pylist()
+    assert rows.sort_values("hour_start").actual_kwh.tolist() == reported
     for days in (1, 7):
         rows["naive"] = load[rows.hour_start - timedelta(days=days)].to_numpy()
         assert mean_error(rows, "predicted_kwh") < 0.8 * mean_error(rows, "naive")
