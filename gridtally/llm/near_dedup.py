@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.components import LINKS, connected_components, contract
 from gridtally.llm.minmax import MinMaxHasher
-from gridtally.llm.tables import Store, map_tuples, row_key, steps, take_rows
+from gridtally.llm.tables import Store, map_tuples, row_key, sift, steps, take_rows
 from gridtally.operators.joins import join_spread
 from gridtally.session import shuffle_partitions
 from gridtally.sources.workspace import materialize
@@ -199,8 +199,9 @@ def near_duplicates(
         )
         nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
         members = _bucket_members(nodes, store)
-        candidates = nodes.join(members.select("node").distinct(), "node").select("row_key", "node")
-        candidates = texts.join(store(candidates), "row_key").select("node", "text")
+        wanted = nodes.join(members.select("node").distinct(), "node").select("row_key", "node")
+        wanted = store(wanted)
+        candidates = sift(texts, wanted, "row_key")[0].join(wanted, "row_key").drop("row_key")
         linker = _Linker(store(candidates.dropDuplicates(["node"])), hasher, block_size, store)
 
         nodes = nodes.join(linker.components(members), "node", "left").select(

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridtally.llm.components import LINKS, connected_components, contract
-from gridtally.llm.tables import steps, with_preceding
+from gridtally.llm.tables import sift, steps, with_preceding
 from tests.llm.corpus import rows_of
 
 
@@ -38,6 +38,12 @@ def test_running_aggregates_continue_across_the_slices_of_a_large_group(spark):
         assert [row.most for row in own] == [None, *accumulate(earlier, max)]
 
 
+def test_sifting_loses_no_row_and_passes_few_that_are_not_listed(spark):
+    passed, others = sift(spark.range(300_000), spark.range(0, 300_000, 3), "id")
+    assert others.where("id % 3 = 0").isEmpty()
+    assert 100_000 <= passed.count() == 300_000 - others.count() < 100_200
+
+
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), max_size=40))
 def test_contraction_links_each_node_to_the_smallest_that_it_reaches(links):
     nodes, smallest = contract(*np.array(links, np.int64).reshape(-1, 2).T)

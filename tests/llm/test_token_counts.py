@@ -1,6 +1,5 @@
 """Unigram token counts from the trie, against trying every segmentation."""
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import models
