@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridtally.llm.tables import row_key, steps, take_rows
+from gridtally.llm.tables import row_key, sift, steps, take_rows
 from gridtally.llm.text import SPACES, or_empty, without
 from gridtally.operators.joins import join_spread
 from gridtally.session import setting, shuffle_partitions
@@ -142,7 +142,8 @@ class CopyIndex:
         texts = self.spark.read.schema(self._columns).parquet(*paths).select(_place(), "text")
         from_first = Window.partitionBy("digest", "slice").orderBy("is_hit")
         return (
-            texts.join(wanted, "place")
+            sift(texts, wanted, "place")[0]
+            .join(wanted, "place")
             .withColumn("variant", without("text", SPACES))
             .withColumn("differs", F.col("variant") != F.first("variant").over(from_first))
             .where("differs")
