@@ -28,7 +28,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of texts linked by 80 % of their five-word shingles, and wordless ones."""
+    """Keep the smallest id of texts linked by 80 % of their five-word shingles; blank ones stay."""
     return drop_near_duplicates(docs, MinMaxHasher(shingle_words=5, percent=80))
 
 
@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids in pieces, each with its sequence and offset. Repeats are packed too."""
+    """Every row's token ids in pieces, each with its sequence and offset; repeats count."""
     return pack_pieces(jobs.checksummed_pieces(docs), jobs.SEQUENCE)
 
 

@@ -201,7 +201,8 @@ def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column
     """Read a formatted conversation back into an array of the original ``role`` and ``text``."""
 
     def parsed(turn: Column) -> Column:
-        parts = F.split(F.substring_index(turn, template.turn_end, 1), re.escape(template.role_end), 2)
+        inside = F.substring_index(turn, template.turn_end, 1)
+        parts = F.split(inside, re.escape(template.role_end), 2)
         role, content = (template.unescaped(F.get(parts, part)) for part in (0, 1))
         return F.struct(role.alias("role"), content.alias("text"))
 

@@ -50,7 +50,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
     smallest = _smallest_neighbours(links)
     others = join_spread(links, smallest, ["node"], ["component"]).where("component != smallest")
-    return smallest.union(others.select("component", "smallest")).toDF("node", "component").distinct()
+    return others.select("component", "smallest").union(smallest).toDF(*links.columns).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -69,7 +69,7 @@ class CopyIndex:
         self.folder = output_location(spark, folder)
         self._columns = spark.read.parquet(source).select(id_column, "text").schema
         parent, _, name = files.join(source).rpartition("/")
-        reader = spark.readStream.schema(self._columns).option("maxBytesPerTrigger", bytes_per_batch)
+        reader = spark.readStream.schema(self._columns).options(maxBytesPerTrigger=bytes_per_batch)
         # A stream takes a single file only if a pattern names it.
         stream = reader.parquet(f"{parent or '.'}/{{{name}}}")
         self._changes = self._track(stream, F.col(id_column), digest)
@@ -185,7 +185,8 @@ class CopyIndex:
             .agg(keeper, F.count("*").alias("group_size"))
         )
         groups = confirmed.unionByName(regrouped, allowMissingColumns=True)
-        placed = join_spread(members, groups, ["digest", "variant"], ["place"], "left", "group_size")
+        text = ["digest", "variant"]
+        placed = join_spread(members, groups, text, ["place"], "left", "group_size")
         stays = F.coalesce("keeper", "document")
         return placed.select(
             "document.id",

@@ -1,4 +1,4 @@
-"""The corpus operators applied to the stored tables under ``data_dir``, with production settings."""
+"""The corpus operators applied to the tables under ``data_dir``, with production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +82,9 @@ def pareto_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(_documents(spark, data_dir), **MIX).drop("row_key", "inclusion", "rank")
 
 
-def streaming_exact_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def streaming_exact_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every document's group of equal texts. A rerun on one ``output`` reads only new files."""
     index = CopyIndex(spark, table_location(data_dir, "documents"), output).catch_up()
     return index.verdicts().select(

@@ -1,4 +1,4 @@
-"""Shingle sets and their min-max signatures (Ji et al., "Min-Max Hash for Jaccard Similarity", 2013).
+"""Shingle sets and min-max signatures (Ji et al., "Min-Max Hash for Jaccard Similarity", 2013).
 
 Two sets have the same smallest element under a random permutation with a probability equal to their
 Jaccard similarity, and so they do the same largest. Keeping both gives a signature for half the
@@ -65,7 +65,8 @@ class MinMaxHasher:
         """All minima, then all maxima, so that no band holds both ends of one permutation."""
         lowest, highest = [], []
         for start in range(0, len(shingles), _SHINGLES_AT_A_TIME):
-            permuted = self._factors * shingles[start : start + _SHINGLES_AT_A_TIME].astype(np.uint32)
+            some = shingles[start : start + _SHINGLES_AT_A_TIME].astype(np.uint32)
+            permuted = self._factors * some
             permuted += self._shifts
             lowest.append(permuted.min(axis=1))
             highest.append(permuted.max(axis=1))

@@ -23,7 +23,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 
 def _fill_level(items: DataFrame, keys: Sequence[str], store: Store) -> DataFrame:
-    """Per group, the ``level`` at which ``min(cap, level * weight)`` sums to the group's ``budget``.
+    """Per group, the ``level`` at which ``min(cap, level * weight)`` sums to its ``budget``.
 
     Items reach their caps in the order of cap to weight. Supposing that all before an item are
     capped gives a level that is never too high, and the right one for the first that is not.
@@ -78,7 +78,8 @@ def _with_inclusion(sized: DataFrame, sources: DataFrame, store: Store) -> DataF
     sources = join_groups(sources, _fill_level(classes, ["source"], store), ["source"], "left")
     docs = join_spread(sized, store(sources), ["source"], ["row_key"], weight="n_rows")
     inclusion = F.least(F.coalesce("level", F.lit(0.0)) * F.col("preference"), F.lit(1.0))
-    return docs.withColumn("inclusion", inclusion).drop("budget", "level", "preferred_size", "n_rows")
+    spent = "budget", "level", "preferred_size", "n_rows"
+    return docs.withColumn("inclusion", inclusion).drop(*spent)
 
 
 def pareto_sample(

@@ -110,7 +110,8 @@ class _Linker:
         """The nodes with enough shingles that also occur outside their own component."""
         nodes = members.select("node", "component", "n_shingles").distinct()
         texts = self.texts.join(nodes, "node").select("node", "component", "text")
-        listed = map_tuples(texts, partial(_list_shingles, self.hasher), f"{LINKS}, set array<long>")
+        columns = f"{LINKS}, set array<long>"
+        listed = map_tuples(texts, partial(_list_shingles, self.hasher), columns)
         shingles = self.store(listed).select("node", "component", F.explode("set").alias("shingle"))
         crosses = (F.min("component") < F.max("component")).alias("crosses")
         crossing = shingles.groupBy("shingle").agg(crosses, F.count("*").alias("holders"))
@@ -158,7 +159,8 @@ class _Linker:
             join_spread(circles, layouts, ["circle"], ["node"], weight="n")
             .join(self.texts, "node")
             .withColumn("partner", F.explode(partners))
-            .select(tile.alias("tile"), (block - F.col("partner")).alias("side"), "component", "text")
+            .withColumns({"tile": tile, "side": block - F.col("partner")})
+            .select("tile", "side", "component", "text")
             .repartition(shuffle_partitions(circles.sparkSession), "tile")
             .sortWithinPartitions("tile")
         )
@@ -168,7 +170,8 @@ class _Linker:
 def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
     """A row per node and bucket that it shares, with the bucket's ``size`` and first node."""
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    pivot, size = F.min("node").alias("pivot"), F.count("*").alias("size")
+    buckets = entries.groupBy("bucket").agg(pivot, size)
     buckets = store(buckets.where("size > 1"))
     return store(join_spread(entries, buckets, ["bucket"], ["node"], weight="size"))
 

@@ -72,7 +72,7 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 def pack_pieces(
     pieces: DataFrame, capacity: Capacity = Capacity(), shard_size: int = PIECES_PER_SHARD
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``length``, replacing columns of those names.
+    """Add ``sequence_id`` and ``offset`` to rows with a ``length``, in place of any that they had.
 
     A piece that fills a sequence is one, and is not shuffled. The others are dealt at random into
     shards of about ``shard_size``, so that each has the same mix of lengths and leaves about one
@@ -107,14 +107,15 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed ``token_pieces``: ``ids``, ``doc_ids`` and piece ``lengths``."""
+    """One row per sequence of packed ``token_pieces``: ``ids``, ``doc_ids`` and ``lengths``."""
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         placed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

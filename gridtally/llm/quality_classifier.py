@@ -56,7 +56,7 @@ def classify_quality(
     threshold: float = 0.5,
     penalty: float = 1e-3,
 ) -> DataFrame:
-    """Score every row of ``doc_id`` and ``text``, learning from ``labels`` of ``doc_id``, ``quality``.
+    """Score every row of ``doc_id`` and ``text``, from ``labels`` of ``doc_id`` and ``quality``.
 
     ``host`` and ``path`` are expressions on ``docs`` that name a document's site and its section.
     Sites are rated on all their documents: by label where there is one, else by the classifier. A

@@ -133,7 +133,8 @@ def judge_quality(
     text_hash = F.xxhash64("text").alias("text_hash")
     counts = materialize(text_counts(docs, row_key(docs), *GROUP, text_hash))
     typical = counts.where(~base_failed()).drop("row_key").distinct()
-    limits = materialize(thresholds(materialize(sketch_signals(typical, rules)), rules, least_texts))
+    sketches = materialize(sketch_signals(typical, rules))
+    limits = materialize(thresholds(sketches, rules, least_texts))
 
     def name_if_broken(signal: str) -> Column:
         allowed = F.col("limits")[signal]

@@ -69,7 +69,7 @@ def resolve_revisits(
     are the restored response. Otherwise they are null, and it is ``no_earlier_response``,
     ``digest_mismatch``, ``etag_mismatch``, ``last_modified_mismatch`` or ``no_validator``.
 
-    Of responses with one date, the greatest record id wins. A record without a URL or a date matches
+    Of responses with one date, the greatest record id wins. A record without URL or date matches
     nothing. Null headers are none, and a null payload is empty. A repeated revisit is returned as
     often as it occurs, and an empty table gives an empty result. The as-of join moves no payloads
     and cuts a much-visited URL's history into slices; payloads of any length then move once.
@@ -100,7 +100,8 @@ def resolve_revisits(
         responses.select("canonical_url", *order, version.alias("latest")), allowMissingColumns=True
     )
     with steps(records.sparkSession) as store:
-        matched = with_preceding(timeline, ["canonical_url"], order, store, latest=(F.max, "latest"))
+        newest = F.max, "latest"
+        matched = with_preceding(timeline, ["canonical_url"], order, store, latest=newest)
         matched = matched.where("NOT is_full").withColumn("latest", F.col("latest.number"))
         matched = materialize(matched)
     originals = responses.select(

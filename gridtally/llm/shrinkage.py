@@ -73,7 +73,7 @@ def nested_posteriors(outcomes: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 
 def posterior_bound(z: float) -> Column:
-    """The rate ``z`` standard errors above the mean of ``alpha`` and ``beta``, or below if negative.
+    """The rate that lies ``z`` standard errors from the mean of ``alpha`` and ``beta``.
 
     This is Wilson's score bound, which follows the beta quantile closely and stays within 0 and 1.
     """

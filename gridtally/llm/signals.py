@@ -12,7 +12,8 @@ REPEAT_WINDOW = 5
 
 def _words_covered(starts: Column) -> Column:
     """How many words the windows at these ascending positions cover together."""
-    own = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(REPEAT_WINDOW)))
+    width = F.lit(REPEAT_WINDOW)
+    own = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, width))
     return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
 
@@ -73,7 +74,7 @@ def text_counts(docs: DataFrame, *carried: ColumnOrName) -> DataFrame:
 
 
 def signals() -> dict[str, Column]:
-    """The ratios of ``text_counts`` that tell prose from junk. A text without words has 0 in all."""
+    """The ratios of ``text_counts`` that tell prose from junk; all 0 for a text without words."""
 
     def ratio(part: str, whole: str) -> Column:
         return F.col(part) / F.greatest(F.col(whole), F.lit(1))

@@ -30,7 +30,8 @@ def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    buffers = pa.py_buffer(bounds), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

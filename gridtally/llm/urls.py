@@ -40,7 +40,8 @@ def suffix_and_domain(name: Column, suffixes: Collection[str] = COMPOUND_SUFFIXE
         depth = F.lit(1)
         for labels in sorted({suffix.count(".") + 1 for suffix in suffixes}):
             listed = [suffix for suffix in suffixes if suffix.count(".") + 1 == labels]
-            depth = F.when(F.substring_index(bare, ".", -labels).isin(listed), labels).otherwise(depth)
+            is_listed = F.substring_index(bare, ".", -labels).isin(listed)
+            depth = F.when(is_listed, labels).otherwise(depth)
 
         def last(labels: Column) -> Column:
             return F.call_function("substring_index", bare, F.lit("."), -labels)

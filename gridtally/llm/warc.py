@@ -1,4 +1,4 @@
-"""Reading and writing web archives (WARC, ISO 28500), plain or gzipped, on any storage Spark reaches.
+"""Reading and writing web archives (WARC, ISO 28500), plain or gzipped.
 
 A record is a row of ``record_id``, ``warc_type``, ``url``, ``date``, ``profile``, ``refers_to``,
 ``payload_digest``, ``truncated``, the HTTP ``status``, the HTTP ``headers`` as an array of ``name``

@@ -11,7 +11,7 @@ from gridtally.llm import chat
 from tests.llm.corpus import prose, rows_of, uses_python, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
-BRACKETS = chat.ChatTemplate(turn_start="[T]", role_end="=>", turn_end="[/T]", escape="\\", separator="")
+BRACKETS = chat.ChatTemplate("[T]", "=>", "[/T]", separator="", escape="\\")
 
 
 def test_machine_accepts_the_same_orders_as_a_regular_expression(spark):
@@ -19,8 +19,9 @@ def test_machine_accepts_the_same_orders_as_a_regular_expression(spark):
     orders = ["".join(order) for n in range(1, 6) for order in product(roles, repeat=n)]
     orders += ["ua" * 3000, "ua" * 3000 + "a"]
     rows = [(c, n - 1, roles[r]) for c, order in enumerate(orders) for n, r in enumerate(order)]
-    checked = chat.check_turn_order(rows_of(spark, TURNS, rows), stretch=3).orderBy("conv_id").collect()
-    assert [row.valid for row in checked] == [bool(re.fullmatch("s?ua((u|t+)a)*", o)) for o in orders]
+    checked = sorted(chat.check_turn_order(rows_of(spark, TURNS, rows), stretch=3).collect())
+    expected = [bool(re.fullmatch("s?ua((u|t+)a)*", order)) for order in orders]
+    assert [row.valid for row in checked] == expected
     assert tuple(checked[-1])[2:] == (chat.REJECTED, 5999)
     assert tuple(checked[orders.index("uau")])[2:] == ("asked", None)
 
@@ -37,12 +38,13 @@ def test_segments_and_loss_flags_of_one_exchange(spark):
 @pytest.mark.parametrize("template", [chat.ChatTemplate(), BRACKETS])
 def test_hostile_and_very_long_turns_are_read_back_exactly(spark, template):
     draw = random.Random(0)
-    parts = [*template.role_controls, template.escape, "0;", "1;", "4;", "<|", "im_end|>", "[", "T]", "😀"]
+    parts = [*template.role_controls, template.escape, *"0; 1; 4; <| im_end|> [ T] 😀".split()]
 
     def hostile():
         return "".join(draw.choices(parts, k=draw.randrange(8)))
 
-    said = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(200)]
+    turns = [(draw.choice(["assistant", hostile()]), hostile()) for _ in range(800)]
+    said = [turns[start : start + 4] for start in range(0, len(turns), 4)]
     said.append([("assistant", prose(0, 100_000))])
     rows = [(c, n, *turn) for c, turns in enumerate(said) for n, turn in enumerate(turns)]
     formatted = chat.format_conversations(rows_of(spark, TURNS, rows[::-1]), template)

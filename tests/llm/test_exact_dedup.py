@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import documents, prose
 
 LONG = prose(0, 100_000)
-FIRST = [(5, "a b"), (6, "ab"), (7, "A b"), (8, None), (9, ""), (10, LONG), (None, "lone"), (3, "x y")]
+FIRST = [(5, "a b"), (6, "ab"), (7, "A b"), (8, None), (9, ""), (10, LONG), (None, "z"), (3, "x y")]
 LATER = [
     (4, "a\tb"),
     (20, " a \v b\r\n"),
@@ -29,7 +29,7 @@ LATER = [
 
 def land(spark, folder, name, rows):
     (folder / "documents.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(documents(spark, rows).toArrow(), folder / "documents.parquet" / f"{name}.parquet")
+    pq.write_table(documents(spark, rows).toArrow(), folder / f"documents.parquet/{name}.parquet")
 
 
 def test_job_equals_its_sql_on_a_single_file(spark, corpus_dir):

@@ -33,7 +33,8 @@ def assert_meets_targets(plan: list, source_of: dict) -> None:
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in reshared(sizes).items():
         rows, whole = by_source[source], target // max(sizes[source], 1)
-        assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2 + 0.01
+        miss = abs(sum(row.taken for row in rows) - target)
+        assert miss <= max(row.size for row in rows) / 2 + 0.01
         for row in rows:
             assert (row.source_size, row.target) == (sizes[source], pytest.approx(float(target)))
             assert row.taken in (whole * row.size, min(whole + 1, 2) * row.size)

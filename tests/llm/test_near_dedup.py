@@ -32,7 +32,8 @@ def brute_groups(texts: dict, width: int, percent: int) -> list[tuple]:
         shared = len(a & b)
         return 100 * shared >= percent * (len(a) + len(b) - shared)
 
-    first = smallest_reachable([(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
+    links = [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])]
+    first = smallest_reachable(links)
     return sorted((n, len(sets[n]), first.get(n, n), n not in first) for n in sets)
 
 
@@ -75,7 +76,7 @@ def test_groups_equal_brute_force_on_crowds_chains_and_odd_texts(spark):
 def test_a_stock_passage_leads_to_no_comparison_of_all_with_all(spark):
     texts = [f"{prose(0, 75)} {prose(seed, 25)}" for seed in range(1, 300)]
     with mock.patch.object(near_dedup._Linker, "_neighbourhoods", side_effect=AssertionError):
-        assert near_duplicates(documents(spark, enumerate(texts))).where("kept").count() == len(texts)
+        assert near_duplicates(documents(spark, enumerate(texts))).where("kept").count() == 299
 
 
 def test_job_equals_brute_force(spark, corpus_dir):

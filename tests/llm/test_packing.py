@@ -19,7 +19,7 @@ from tests.llm.corpus import documents, prose, stored, with_clashes
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 FRAGMENTS = [
-    *" \n\t\r\x00\x1c\x85\u00a0\u1680\u2003\u3000", " ", "  ", "a", " the", "é", "😀", "語", "'s", "'",
+    *" \n\t\r\x00\x1c\x85   　", " ", "  ", "a", " the", *"é😀語'", "'s",
     "12", ".", "<|endoftext|>", "«",
 ]
 odd_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=8)
@@ -82,11 +82,12 @@ def test_weights_decide_between_sequences_that_both_have_room(choice):
 
 
 def test_sequences_hold_every_id_of_odd_and_very_long_texts(spark, tokenizer):
-    rows = [(1, None), (2, ""), (3, prose(0, 30_000)), (4, " a" * 63), (5, " a" * 64), (None, "no id")]
+    rows = [(1, None), (2, ""), (3, prose(0, 30_000)), (4, " a" * 63), (5, " a" * 64), (None, "x")]
     rows += [(6, "twice")] * 2 + [(10 + n, prose(n, n % 20)) for n in range(200)]
     pieces = token_pieces(documents(spark, rows), tokenizer_file(BYTE_LEVEL), 64, 2)
     packed = pack_pieces(with_clashes(pieces), Capacity(64, documents=4), shard_size=50)
-    placed, sequences = packed.collect(), {r.sequence_id: r for r in assemble_sequences(packed).collect()}
+    placed = packed.collect()
+    sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert_gapless(placed, 64)
     assert max(len(sequence.doc_ids) for sequence in sequences.values()) == 4
     expected = {doc_id: [*ids_of(tokenizer, text), 2] for doc_id, text in rows}

@@ -22,11 +22,13 @@ def run(spark, folder, rows):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rows = [(n, prose(n, 200), "en", "abc"[n % 3]) for n in range(60)]
-    odd = [(60, prose(60, 200), None, "a"), (None, prose(61, 200)), (62, prose(62, 30_000), "en", "b")]
-    junk = [(100, None), (101, ""), (102, prose(1, 200).replace(" ", "### ")), (103, "on and " * 99)]
+    odd = [(60, prose(60, 200), None, "a"), (None, prose(61, 200))]
+    odd += [(62, prose(62, 30_000), "en", "b")]
+    junk = [(100, None), (101, ""), (102, prose(1, 200).replace(" ", "## ")), (103, "and on " * 99)]
     copies = [(200, rows[0][1], "en", "b"), (201, rows[1][1] + "\n", "en", "b"), odd[0], odd[0]]
     near = [(300, edited(rows[2][1], 0, 1), "en", "a"), (3, edited(rows[3][1], 0, 1), "en", "a")]
-    (clean, unique, distinct, mixed), placed = run(spark, tmp_path, rows + odd + junk + copies + near)
+    stages, placed = run(spark, tmp_path, rows + odd + junk + copies + near)
+    clean, unique, distinct, mixed = stages
 
     assert clean == Counter(row[0] for row in rows + odd + copies + near)
     assert clean - unique == Counter([200, 1, 60, 60]) and not unique - clean

@@ -27,7 +27,7 @@ def test_the_same_text_goes_with_its_path_then_its_host_then_the_corpus(spark):
     sites = [site for site in quality for _ in range(12)]
     rows = [(n, prose(n, 40), *site) for n, site in enumerate(sites)]
     labels = [(n, quality[site]) for n, site in enumerate(sites)]
-    probes = [("p0", "good0"), ("new", "good1"), ("new", "new"), ("new", "bad0"), ("forum", "good0")]
+    probes = [("p0", "good0"), ("p9", "good1"), ("p9", "new"), ("p9", "bad0"), ("forum", "good0")]
     rows += [(-1 - n, prose(999, 40), *site) for n, site in enumerate([*probes, ("own", "own")])]
     labels = rows_of(spark, LABELS, [*labels, (-6, 0)])
     scored = classify_quality(documents(spark, rows), labels, "source", "lang")

@@ -29,11 +29,11 @@ def brute_counts(text: str | None) -> tuple:
 
 def test_counts_equal_brute_force_on_odd_and_very_long_texts(spark):
     draw = random.Random(0)
-    parts = ["a ", "a ", "b ", "b\n", "\n", " \r\n", "\t", "#", "\u00a0", "😀", "\u2028", "\x1c", "\v"]
+    parts = ["a ", "a ", "b ", "b\n", " \r\n", *"\n\t# 😀 \x1c\v"]
     texts = [None, "", " \n \n", "a a a a a", "a a a a a a", prose(1, 60_000) + " x y z v w" * 2]
     texts += ["".join(draw.choices(parts, k=draw.randrange(80))) for _ in range(300)]
     counts = text_counts(documents(spark, enumerate(texts)), "doc_id").orderBy("doc_id")
-    assert [tuple(row) for row in counts.select(*COUNTS).collect()] == list(map(brute_counts, texts))
+    assert list(map(tuple, counts.select(*COUNTS).collect())) == list(map(brute_counts, texts))
     assert not uses_python(counts)
 
 
@@ -41,7 +41,8 @@ def test_sketches_merge_exactly_and_give_quartiles_within_their_error(spark, cor
     docs = jobs.load(spark, corpus_dir, "documents")
     counts = spark.createDataFrame(text_counts(docs, "doc_id", *rules.GROUP).toArrow())
     first = F.col("doc_id") < 300
-    halves = rules.sketch_signals(counts.where(first)).union(rules.sketch_signals(counts.where(~first)))
+    one, other = (rules.sketch_signals(counts.where(half)) for half in (first, ~first))
+    halves = one.union(other)
     assert_same_rows(rules.merge_sketches(halves), rules.sketch_signals(counts))
     exact = counts.toPandas().assign(value=lambda rows: rows.word_chars / rows.n_words)
     for row in rules.quartiles(halves, ["lang"]).where("signal = 'word_length'").collect():

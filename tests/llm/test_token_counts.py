@@ -64,8 +64,8 @@ def test_job_agrees_with_an_independent_unigram_tokenizer(spark, corpus_dir):
     vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model"), by_rank=True)
     fallback = [("<unk>", -20.0), *((f"<0x{byte:02X}>", -20.0) for byte in range(256))]
     model = models.Unigram([*fallback, *vocabulary.items()], 0, True)
-    counts = {row.doc_id: row.n_tokens for row in jobs.trie_token_counts(spark, corpus_dir).collect()}
-    assert counts == {
-        doc["doc_id"]: sum(len(model.tokenize("▁" + w.decode())) for w in doc["text"].encode().split())
-        for doc in stored(corpus_dir, "documents")
-    }
+    counts = dict(jobs.trie_token_counts(spark, corpus_dir).select("doc_id", "n_tokens").collect())
+    for doc in stored(corpus_dir, "documents"):
+        pieces = (model.tokenize("▁" + word.decode()) for word in doc["text"].encode().split())
+        assert counts.pop(doc["doc_id"]) == sum(map(len, pieces))
+    assert not counts

@@ -77,7 +77,7 @@ def test_prior_strength_is_recovered_and_the_bounds_cover_the_true_rates(spark):
     pages = draw.random((len(rates), 8)) < rates[:, None]
     rows = [(site, float(good)) for site, own in enumerate(pages) for good in own]
     posteriors = nested_posteriors(rows_of(spark, "site long, outcome double", rows), ["site"])
-    bounds = {"low": posterior_bound(-1.645), "mid": posterior_bound(0), "high": posterior_bound(1.645)}
+    bounds = dict(zip(["low", "mid", "high"], map(posterior_bound, [-1.645, 0, 1.645])))
     found = posteriors.withColumns(bounds).orderBy("site").toPandas()
     assert (found.alpha + found.beta - 8).mean() == pytest.approx(10, rel=0.2)
     assert np.mean((found.mid - rates) ** 2) < 0.55 * np.mean((pages.mean(axis=1) - rates) ** 2)

@@ -22,7 +22,8 @@ RECORDS = {
 
 
 def record(record_id, url, day, headers=(), **changes) -> dict:
-    date = None if day is None else datetime(2025, 3, 29, 2, 30, tzinfo=timezone.utc) + timedelta(day)
+    start = datetime(2025, 3, 29, 2, 30, tzinfo=timezone.utc)
+    date = None if day is None else start + timedelta(day)
     named = {"record_id": record_id, "url": url and f"http://{url}", "date": date, "intact": True}
     return named | {"headers": list(dict(headers).items())} | changes
 
@@ -46,7 +47,8 @@ def records(spark, rows):
 def test_written_archives_are_read_back_byte_for_byte(spark, tmp_path, compression):
     nested = b"\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nContent-Length: 1\r\n\r\nx\r\n\r\nWARC/"
     payloads = [b"", nested, bytes(range(256)), b"\r\n\r\n", random.Random(0).randbytes(3_000_000)]
-    rows = [response(f"r{n}", "a.test/é", n, {"X": "ü: 1"}, payload=p) for n, p in enumerate(payloads)]
+    headers = {"X": "ü: 1"}
+    rows = [response(f"r{n}", "a.test/é", n, headers, payload=p) for n, p in enumerate(payloads)]
     rows += [revisit("s", None, None, {"ETag": '"1"'}), response("t", "b.test", 1.25, status=None)]
     written = records(spark, rows)
     write_warc(with_clashes(written).coalesce(1), str(tmp_path / "archives"), compression)
@@ -57,7 +59,8 @@ def test_written_archives_are_read_back_byte_for_byte(spark, tmp_path, compressi
 def test_reading_goes_on_after_damaged_records_in_separate_gzip_members(spark, tmp_path):
     # The lengths are deliberately wrong, missing or absurd.
     lengths = [b"4", b"2", b"4", b"90", b"4", b"?", b"9" * 15, b"4", b"500"]
-    template = b"WARC/1.0\r\nwarc-record-id: %d\r\nWARC-Date: never\r\nContent-Length: %s\r\n\r\nbody\r\n\r\n"
+    template = b"WARC/1.0\r\nwarc-record-id: %d\r\nWARC-Date: never\r\n"
+    template += b"Content-Length: %s\r\n\r\nbody\r\n\r\n"
     members = (gzip.compress(template % numbered) for numbered in enumerate(lengths))
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
     read = read_warc(spark, str(tmp_path)).orderBy("record_id").collect()
@@ -113,7 +116,8 @@ def test_revisits_take_the_latest_earlier_full_response_if_validators_agree(spar
     for day in range(600):
         tag = {"ETag": str(day // 200)}
         history += [response(f"hot {day}", "hot.test", day, tag)] * (day % 200 == 0)
-        cases.append((revisit(str(day), "hot.test", day + 0.5, tag), f"hot {day - day % 200}", "resolved"))
+        visit = revisit(str(day), "hot.test", day + 0.5, tag)
+        cases.append((visit, f"hot {day - day % 200}", "resolved"))
     table = with_clashes(records(spark, history + [case[0] for case in cases]))
     resolved = resolve_revisits(table).collect()
     found = {row.record_id: row for row in resolved}
