@@ -1,7 +1,7 @@
 """Back-office corrections to readings.
 
 A *corrected table* has one row per meter and timestamp. Beside the reading it keeps ``sent_as``
-(the meter's newest message, if any), ``corrected_by`` (the correction now in force) and ``deleted``.
+(the newest message, if any), ``corrected_by`` (the correction now in force) and ``deleted``.
 Because a row remembers its correction, and a deleted row stays as a marker, corrections can be
 merged in any order, in any number of deliveries and any number of times.
 """

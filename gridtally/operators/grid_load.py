@@ -144,7 +144,7 @@ def daily_grid_ramps(clean: DataFrame) -> DataFrame:
 
 
 def overnight_charging_plan(clean: DataFrame, dusk: int = 18, dawn: int = 6) -> DataFrame:
-    """Per region and hour: the load, and where EV charging would go if it filled the night's valley.
+    """Per region and hour: the load, and the EV charging that would fill the night's valley.
 
     A night runs from the hour ``dusk`` until before ``dawn``. Its charging is poured into its
     lowest hours until they reach one level. Filling only the k lowest never gives too low a level,

@@ -48,7 +48,7 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], columns: str) -> DataFrame:
-    """A few rows as one constant of the plan. Unlike ``createDataFrame`` it needs no Python task."""
+    """A few rows as one constant of the plan, which needs no Python task to be read."""
     return spark.range(0, 1, 1, 1).select(
         F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>"))
     )

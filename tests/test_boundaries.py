@@ -77,7 +77,9 @@ def test_a_spike_is_three_times_the_median_of_at_least_five(run, crowd):
         "C": [0.0, 0.1, 0.1, 9.0],
         "D": [0.0, 0.0, 0.0, 0.0, 9.0],
     }
-    readings = [used(24 * n, kwh, meter) for meter, own in series.items() for n, kwh in enumerate(own)]
+    readings = [
+        used(24 * day, kwh, meter) for meter, own in series.items() for day, kwh in enumerate(own)
+    ]
     readings += [readings[12] | {"message_id": 12}]
     readings += [used(1, 1.0, meter) for meter in series] * crowd
     found = run("detect_dropouts_and_spikes", readings)
@@ -111,7 +113,8 @@ def test_a_chain_into_a_circle_never_ends(run):
 
 
 def test_one_hour_without_a_fault_ends_an_episode(run):
-    readings = [used(h, kwh, fault_flag=1) for h, kwh in ((23, 0.0), (24, 9.0), (24.5, 0.0), (26, 9.0))]
+    faults = {23: 0.0, 24: 9.0, 24.5: 0.0, 26: 9.0}
+    readings = [used(hour, kwh, fault_flag=1) for hour, kwh in faults.items()]
     episodes = run("fault_episodes", [*readings, used(24), used(25)]).drop("meter_id")
     assert values(episodes, *episodes.columns) == [
         (at(23), at(24), 2, 3, 2, None),
@@ -133,7 +136,8 @@ def test_a_voltage_event_needs_over_half_of_the_readings_beyond_the_band(run):
         for n, volt in enumerate(own)
     ]
     events = run("regional_voltage_events", readings).drop("region")
-    assert values(events, *events.columns) == [(at(0), "sag", 2, 2, 200), (at(4), "swell", 1, 2, 260)]
+    sag, swell = values(events, *events.columns)
+    assert sag == (at(0), "sag", 2, 2, 200) and swell == (at(4), "swell", 1, 2, 260)
 
 
 def test_a_week_complies_from_ninety_five_percent_within_the_band(run):
@@ -298,4 +302,4 @@ def test_a_group_is_released_with_three_meters_and_none_above_half(run):
 
 def test_a_rollup_of_nothing_still_has_its_total(run):
     rollup = run("monthly_energy_rollup", [])
-    assert values(rollup, "level", "readings", "meters", "consumption_kwh") == [("total", 0, 0, None)]
+    assert values(rollup, "level", "readings", "meters", "ev_kwh") == [("total", 0, 0, None)]
