@@ -7,7 +7,6 @@ again, both texts are fetched from their places and compared in full, so the res
 the digest being free of collisions.
 """
 
-import re
 from collections.abc import Callable
 from contextlib import ExitStack
 from urllib.parse import unquote
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridtally.llm.tables import row_key, sift, steps, take_rows
+from gridtally.llm.tables import keep_rows, row_key, sift, steps
 from gridtally.llm.text import SPACES, or_empty, without
 from gridtally.operators.joins import join_spread
 from gridtally.session import setting, shuffle_partitions
@@ -138,7 +137,7 @@ class CopyIndex:
         names = [row.file for row in wanted.select("place.file").distinct().collect()]
         if not names:
             return empty_table(self.spark, T.StructType.fromDDL(_COLLISIONS))
-        paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(name)) for name in names]
+        paths = [files.literal(unquote(name)) for name in names]
         texts = self.spark.read.schema(self._columns).parquet(*paths).select(_place(), "text")
         from_first = Window.partitionBy("digest", "slice").orderBy("is_hit")
         return (
@@ -206,4 +205,4 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     with scratch_folder(spark) as landed:
         docs.select(row_key(docs), "text").write.parquet(landed)
         verdicts = CopyIndex(spark, landed, id_column="row_key").catch_up().verdicts()
-    return take_rows(docs, verdicts.where("kept").select(F.col("id").alias("row_key")))
+    return keep_rows(docs, verdicts.withColumnRenamed("id", "row_key"), once=True)

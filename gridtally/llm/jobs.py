@@ -99,7 +99,8 @@ def streaming_exact_dedup(
 def minmax_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that share 85 % of their three-word shingles."""
     hasher = MinMaxHasher(shingle_words=3, percent=85)
-    return near_duplicates(_documents(spark, data_dir), hasher).drop("row_key")
+    groups = near_duplicates(_documents(spark, data_dir), hasher).drop("row_key")
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def vector_best_fit_packing(

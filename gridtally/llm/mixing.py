@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.draws import DEFAULT_SEED, uniform
-from gridtally.llm.tables import Store, row_key, steps, take_rows, with_preceding
+from gridtally.llm.tables import Store, repeat_rows, row_key, steps, with_preceding
 from gridtally.llm.text import words
 from gridtally.operators.joins import join_groups, join_spread
 from gridtally.sources.tables import literal_table
@@ -159,4 +159,4 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as ``plan_mix`` decided, with all its columns and its own id."""
-    return take_rows(docs, plan, F.sum("copies"))
+    return repeat_rows(docs, plan)

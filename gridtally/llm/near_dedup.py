@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.components import LINKS, connected_components, contract
 from gridtally.llm.minmax import MinMaxHasher
-from gridtally.llm.tables import Store, map_tuples, row_key, sift, steps, take_rows
+from gridtally.llm.tables import Store, keep_rows, map_tuples, row_key, sift, steps
 from gridtally.operators.joins import join_spread
 from gridtally.session import shuffle_partitions
 from gridtally.sources.workspace import materialize
@@ -227,4 +227,4 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, hasher: MinMaxHasher | None = None) -> DataFrame:
     """The first row of each group of ``near_duplicates``, once, with all its columns."""
-    return take_rows(docs, near_duplicates(docs, hasher).where("kept"))
+    return keep_rows(docs, near_duplicates(docs, hasher), once=True)

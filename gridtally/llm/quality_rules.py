@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.signals import signals, text_counts
-from gridtally.llm.tables import drop_rows, row_key
+from gridtally.llm.tables import keep_rows, row_key
 from gridtally.operators.joins import join_spread
 from gridtally.operators.ranking import percentile, with_running_count
 from gridtally.sources.workspace import materialize
@@ -153,4 +153,4 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows that ``judge_quality`` keeps, repeats included, with all their columns."""
-    return drop_rows(docs, judge_quality(docs, rules).where("NOT kept"))
+    return keep_rows(docs, judge_quality(docs, rules))

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridtally.functions import ColumnOrName, as_column
+from gridtally.operators.joins import join_spread
 from gridtally.session import setting
 from gridtally.sources.workspace import materialize, materialized
 
@@ -65,18 +66,26 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs), F.struct("*").alias("row"))
 
 
-def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``row_key`` is not in ``rejected``."""
-    return _keyed(docs).join(rejected.select("row_key"), "row_key", "left_anti").select("row.*")
+def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
+    """The documents, with all their columns, whose ``row_key`` is ``kept`` in ``verdicts``.
 
-
-def take_rows(docs: DataFrame, chosen: DataFrame, copies: Column | None = None) -> DataFrame:
-    """The documents whose ``row_key`` is in ``chosen``, with all their columns.
-
-    Each key comes once, or as often as the aggregate ``copies`` over its chosen rows says.
+    With ``once``, a repeated row comes once. Only texts that may have to go are shuffled.
     """
-    copies = F.lit(1) if copies is None else copies
-    wanted = chosen.groupBy("row_key").agg(copies.alias("copies")).where("copies > 0")
+    kept, count = F.col("kept"), F.col("count")
+    keys = verdicts.groupBy("row_key").agg(F.bool_or(kept), F.count("*"))
+    keys = keys.toDF("row_key", "kept", "count")
+    affected = materialize(keys.where(~kept | (F.lit(once) & (count > 1))))
+    suspects, cleared = sift(_keyed(docs), affected, "row_key")
+    judged = join_spread(suspects, affected, ["row_key"], [], "left", "count")
+    spared = judged.where(kept.isNull())
+    if once:
+        spared = spared.union(judged.where(kept).dropDuplicates(["row_key"]))
+    return cleared.select("row.*").union(spared.select("row.*"))
+
+
+def repeat_rows(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each document, with all its columns, as often as the ``copies`` of its ``row_key`` add up."""
+    wanted = plan.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
     return (
         _keyed(docs)
         .dropDuplicates(["row_key"])

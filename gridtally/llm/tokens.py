@@ -41,6 +41,15 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts cut before each word, and the position at which each text begins."""
+    data, bounds = _bytes_and_bounds(texts)
+    cuts = _word_starts(data)
+    cuts[bounds] = True
+    cuts = np.flatnonzero(cuts)
+    return _cut(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
 class Encoder:
     """A ``tokenizers`` tokenizer applied to a whole column.
 
@@ -78,12 +87,9 @@ class Encoder:
                 yield np.array(encoding.ids, np.uint32)
 
     def _word_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        data, bounds = _bytes_and_bounds(texts)
-        starts = _word_starts(data)
-        starts[bounds] = True
-        cuts = np.flatnonzero(starts)
-        words, first_words = _cut(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
-        del starts, cuts
+        words, first_words = _coded_words(texts)
+        # Arrow would otherwise hold on to its hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         ids = self._of_words(words.dictionary)
         for first, end in zip(first_words, first_words[1:]):
             yield ids.take(words.indices[first:end]).values.to_numpy()

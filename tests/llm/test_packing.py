@@ -19,7 +19,7 @@ from tests.llm.corpus import documents, prose, stored, with_clashes
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 FRAGMENTS = [
-    *" \n\t\r\x00\x1c\x85   　", " ", "  ", "a", " the", *"é😀語'", "'s",
+    *" \n\t\r\x00\x1c\x85\u00a0\u1680\u2003\u3000", " ", "  ", "a", " the", *"é😀語'", "'s",
     "12", ".", "<|endoftext|>", "«",
 ]
 odd_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=8)

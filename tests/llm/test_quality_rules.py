@@ -29,7 +29,7 @@ def brute_counts(text: str | None) -> tuple:
 
 def test_counts_equal_brute_force_on_odd_and_very_long_texts(spark):
     draw = random.Random(0)
-    parts = ["a ", "a ", "b ", "b\n", " \r\n", *"\n\t# 😀 \x1c\v"]
+    parts = ["a ", "a ", "b ", "b\n", " \r\n", *"\n\t#\u00a0😀\u2028\x1c\v"]
     texts = [None, "", " \n \n", "a a a a a", "a a a a a a", prose(1, 60_000) + " x y z v w" * 2]
     texts += ["".join(draw.choices(parts, k=draw.randrange(80))) for _ in range(300)]
     counts = text_counts(documents(spark, enumerate(texts)), "doc_id").orderBy("doc_id")
