@@ -17,28 +17,40 @@ def _words_covered(starts: Column) -> Column:
     return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
 
-def _starts_of_repeats(ranked: Column) -> Column:
-    """The positions of the windows that equal a neighbour in sorted order."""
+def _starts_of_repeats(keys: Column, starts: Column) -> Column:
+    """The ascending ``starts`` of those windows whose key another window has too."""
 
-    def is_repeated(window: Column, i: Column) -> Column:
-        return window.words.isin(F.get(ranked, i - 1).words, F.get(ranked, i + 1).words)
+    def repeated(ranked: Column) -> Column:
+        def has_twin(window: Column, i: Column) -> Column:
+            before, after = F.get(ranked, i - 1), F.get(ranked, i + 1)
+            return (window.key == before.key) | (window.key == after.key)
 
-    return F.sort_array(F.filter(ranked, is_repeated).start)
+        return F.sort_array(F.filter(ranked, has_twin).start)
+
+    windows = F.zip_with(keys, starts, lambda k, at: F.struct(k.alias("key"), at.alias("start")))
+    return let(F.sort_array(windows), repeated)
 
 
 def repeated_words(tokens: Column) -> Column:
-    """How many words lie in a five-word window that the text has twice or more."""
+    """How many words lie in a five-word window that the text has twice or more.
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-        count = let(let(F.sort_array(placed), _starts_of_repeats), _words_covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
+    Windows are hashed first, and only those that share a hash are spelt out and compared.
+    """
+    width = REPEAT_WINDOW
+    starts = F.sequence(F.lit(0), F.size(tokens) - width)
 
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1),
-        lambda start: F.concat_ws(" ", F.slice(tokens, start, REPEAT_WINDOW)),
-    )
-    return F.when(F.size(tokens) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*(F.get(tokens, start + step) for step in range(width)))
+
+    def confirmed(suspects: Column) -> Column:
+        spelt = F.transform(suspects, lambda at: F.concat_ws(" ", F.slice(tokens, at + 1, width)))
+        return let(_starts_of_repeats(spelt, suspects), _words_covered)
+
+    def covered(hashes: Column) -> Column:
+        count = let(_starts_of_repeats(hashes, starts), confirmed)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), count).otherwise(0)
+
+    return F.when(F.size(tokens) > width, let(F.transform(starts, hashed), covered)).otherwise(0)
 
 
 def text_counts(docs: DataFrame, *carried: ColumnOrName) -> DataFrame:
