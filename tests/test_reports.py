@@ -82,4 +82,5 @@ def test_an_unknown_temperature_rule_is_refused(spark):
 def test_figures_are_bit_for_bit_the_same_at_any_grain_and_partitioning(spark, awkward_dir, report):
     clean = quality.clean_readings(load_feed(spark, awkward_dir))
     merged = hourly_tallies(tally(clean.repartition(5)), "region")
-    assert_same_rows(report(merged), report(tally(clean)), tolerance=0)
+    firsts = [daily.first_temperatures(clean.repartition(3))] * (report is daily.daily_features)
+    assert_same_rows(report(merged, *firsts), report(tally(clean)), tolerance=0)
