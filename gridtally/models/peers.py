@@ -105,9 +105,10 @@ def _nearest(pairs: DataFrame, of: str, to: str, degree: int) -> DataFrame:
 
 
 def _graph(pairs: DataFrame, degree: int) -> DataFrame:
-    """Each meter's nearest known neighbours, and whether each ``is_new``."""
-    once = pairs.repartition("meter_id").groupBy("meter_id", "peer_id")
-    once = once.agg(F.min("distance").alias("distance"), F.bool_and("is_new").alias("is_new"))
+    """Each meter's nearest known neighbours, whether each ``is_new``, and its ``finds``."""
+    found = F.min("distance"), F.bool_and("is_new"), F.count("*")
+    once = pairs.repartition("meter_id").groupBy("meter_id", "peer_id").agg(*found)
+    once = once.toDF("meter_id", "peer_id", "distance", "is_new", "finds")
     return materialize(_nearest(once, "meter_id", "peer_id", degree))
 
 
@@ -169,9 +170,10 @@ def nearest_peers(
     shapes = materialize(shapes.select("meter_id", "shape"))
     pairs = _leaf_pairs(_branches(shapes, branch_size, seed), degree, leaf_size, seed, comparisons)
     graph, is_peer = _graph(pairs.withColumns(new), degree), F.col("place") <= peers
-    unsettled = F.avg(F.col("is_new").cast("int")) > SETTLED_SHARE
-    while graph.where(is_peer).agg(unsettled).first()[0]:
+    # Peers that only one tree found tell how many no tree did; later, those that a round found.
+    is_fresh = F.col("finds") == 1
+    while graph.where(is_peer).agg(F.avg(is_fresh.cast("int")) > SETTLED_SHARE).first()[0]:
         pairs = _introductions(graph, shapes, degree, comparisons).withColumns(new)
         known = graph.withColumn("is_new", F.lit(False)).select(pairs.columns)
-        graph = _graph(pairs.union(known), degree)
+        graph, is_fresh = _graph(pairs.union(known), degree), F.col("is_new")
     return graph.where(is_peer).select("meter_id", "place", "peer_id", "distance")

@@ -26,13 +26,20 @@ def price_schedule(rates: DataFrame) -> DataFrame:
     return prices.withColumn("valid_to", F.lead("valid_from").over(in_time))
 
 
-def _hourly_draws(hours: DataFrame) -> DataFrame:
-    """What each meter took from the grid in each usable hour, in units. Exports earn nothing."""
-    return usable(hours).select(
-        "meter_id",
-        clock.date_of().alias("date"),
-        clock.hour_of_day().alias("hour"),
-        F.greatest(net_load_units(), F.lit(0.0)).alias("draw"),
+def _draws(hours: DataFrame, rates: DataFrame) -> DataFrame:
+    """What each meter took from the grid in its usable ``hours``, in units. Exports earn nothing.
+
+    Draws are summed by hour of day, from each ``date`` on which a month or a price begins until the
+    next. Tariffs and prices are then joined to about a thirtieth of the rows.
+    """
+    day = clock.date_of()
+    changes = [F.when(day >= change, change) for change in distinct_dates(rates, "valid_from")]
+    start = F.array_max(F.array(clock.month_start(day), *changes))
+    draw = F.greatest(net_load_units(), F.lit(0.0))
+    return (
+        usable(hours)
+        .groupBy("meter_id", start.alias("date"), clock.hour_of_day().alias("hour"))
+        .agg(F.sum(draw).alias("draw"), F.count("*").alias("hours"))
     )
 
 
@@ -55,7 +62,7 @@ def monthly_bills(hours: DataFrame, register: DataFrame, rates: DataFrame) -> Da
     as ``unpriced_kwh`` rather than dropped.
     """
     tariffs = register.select("meter_id", "tariff_code")
-    draws = _hourly_draws(hours).join(tariffs, "meter_id", "left")
+    draws = _draws(hours, rates).join(tariffs, "meter_id", "left")
     prices = price_schedule(rates)
     applies = (draws["tariff_code"] == prices["tariff_code"]) & _in_force(prices, draws)
     unpriced = F.when(F.isnull("price_per_kwh"), F.col("draw")).otherwise(0.0)
@@ -63,7 +70,7 @@ def monthly_bills(hours: DataFrame, register: DataFrame, rates: DataFrame) -> Da
         draws.join(prices, applies, "left")
         .groupBy("meter_id", clock.month_start("date").alias("month_start"))
         .agg(
-            F.count("*").alias("hours"),
+            F.sum("hours").alias("hours"),
             from_units(F.sum("draw")).alias("drawn_kwh"),
             from_units(F.sum(unpriced)).alias("unpriced_kwh"),
             _amount().alias("amount"),
@@ -85,15 +92,6 @@ def changed_bills(
     return both.withColumn("difference", difference).where(difference != 0)
 
 
-def _draws_by_period(hours: DataFrame, rates: DataFrame) -> DataFrame:
-    """Draws summed by hour of day over the spans in which no price changes, dated at the start."""
-    changes = sorted(distinct_dates(rates, "valid_from"), reverse=True)
-    starts = [F.when(F.col("date") >= day, day) for day in changes]
-    start = F.coalesce(*starts, F.lit(None).cast("date")).alias("date")
-    sums = F.sum("draw").alias("draw"), F.count("*").alias("hours")
-    return _hourly_draws(hours).groupBy("meter_id", "hour", start).agg(*sums)
-
-
 def cheapest_tariffs(hours: DataFrame, register: DataFrame, rates: DataFrame) -> DataFrame:
     """Per registered meter: what its usable hours cost, and which tariff would have cost least.
 
@@ -101,7 +99,7 @@ def cheapest_tariffs(hours: DataFrame, register: DataFrame, rates: DataFrame) ->
     tie. ``amount`` and ``saving`` are null if the meter's own tariff does not.
     """
     all_hours = F.sum("hours").over(Window.partitionBy("meter_id"))
-    draws = _draws_by_period(hours, rates).withColumn("all_hours", all_hours)
+    draws = _draws(hours, rates).withColumn("all_hours", all_hours)
     prices = price_schedule(rates)
     offers = (
         draws.join(prices, _in_force(prices, draws))

@@ -1,6 +1,6 @@
 """Finding failing meters, by their own flag and by their values. Each message counts once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import clock
@@ -13,9 +13,6 @@ from gridtally.operators.runs import hourly_runs
 from gridtally.schema import READING_KEY
 from gridtally.sources.workspace import materialize
 
-# More rows in a month than one device sends. Such an id is shared, and may be hot.
-CROWDED_MONTH = 5000
-
 
 def meter_fault_ranking(feed: DataFrame, register: DataFrame) -> DataFrame:
     """The meters that flagged a fault, ranked by fault rate within their register region."""
@@ -69,22 +66,16 @@ def stuck_meter_runs(hours: DataFrame, min_hours: int = 6) -> DataFrame:
     )
 
 
-def _baselines(counts: DataFrame, group: list[str]) -> DataFrame:
-    """Add the group's median as ``baseline``, and ``group_rows``, to each row of a histogram."""
-    median = ranking.median("value", over=Window.partitionBy(*group))
-    return ranking.with_running_count(counts, group, "value").withColumn("baseline", median)
-
-
 def detect_dropouts_and_spikes(
-    feed: DataFrame, spike_factor: int = 3, min_messages: int = 5, crowded: int = CROWDED_MONTH
+    feed: DataFrame, spike_factor: int = 3, min_messages: int = 5
 ) -> DataFrame:
     """Messages that show nothing, or a multiple of what is usual, whatever their flag says.
 
-    What is usual is the exact median of the meter in that month and hour of day. An ordinary
-    meter's rows are shuffled once, by that group, and judged where they land. Those of an id with
-    over ``crowded`` rows in a month never gather: their median comes from a histogram of values.
+    What is usual is the exact median of the meter in that month and hour of day. Most such groups
+    are cleared by their lowest and highest value alone. The medians of the others come from
+    histograms, and are joined back only to the rows that stand out from their group's lowest.
     """
-    month, group = ["meter_id", "month_start"], ["meter_id", "month_start", "hour"]
+    group, value, baseline = ["meter_id", "month_start", "hour"], F.col("value"), F.col("baseline")
     readings = feed.where(present(*READING_KEY, "consumption_kwh")).select(
         "message_id",
         *READING_KEY,
@@ -94,22 +85,29 @@ def detect_dropouts_and_spikes(
         F.hour("timestamp").alias("hour"),
         units("consumption_kwh").alias("value"),
     )
-    shared = materialize(readings.groupBy(*month).count().where(F.col("count") > crowded))
-    ordinary, many = (
-        join_spread(readings, shared, month, ["message_id"], how, "count")
-        for how in ("left_anti", "left_semi")
-    )
-    ordinary = ordinary.repartition(*group).distinct().withColumn("count", F.lit(1))
-    histogram = many.groupBy(*group, "value").agg(F.count_distinct("message_id").alias("count"))
-    usual = _baselines(histogram, group).select(*group, "baseline", "group_rows").distinct()
-    many = join_spread(many, materialize(usual), group, ["message_id"], weight="group_rows")
-
-    value, baseline = F.col("value"), F.col("baseline")
-    kind = F.when(value == 0, "dropout").when(value >= spike_factor * baseline, "spike")
-    is_found = (F.col("group_rows") >= min_messages) & (baseline > 0) & kind.isNotNull()
 
-    def found(rows: DataFrame) -> DataFrame:
-        verdict = from_units(baseline).alias("baseline_kwh"), kind.alias("kind"), "flagged"
-        return rows.where(is_found).select("message_id", *READING_KEY, "consumption_kwh", *verdict)
+    def stands_out(amount: Column) -> Column:
+        return (F.col("lowest") <= 0) | (amount >= spike_factor * F.col("lowest"))
 
-    return found(_baselines(ordinary, group)).unionByName(found(many).distinct())
+    ranges = readings.groupBy(*group).agg(
+        F.min(value).alias("lowest"), F.max(value).alias("highest"), F.count("*").alias("rows")
+    )
+    doubtful = materialize(ranges.where(stands_out(F.col("highest"))))
+    rows = join_spread(readings, doubtful, group, ["message_id"], weight="rows")
+    counts = rows.groupBy(*group, "value").agg(F.count_distinct("message_id").alias("count"))
+    usual = materialize(
+        ranking.with_running_count(counts, group, "value")
+        .groupBy(*group, "group_rows")
+        .agg(ranking.median(value).alias("baseline"))
+        .where((F.col("group_rows") >= min_messages) & (baseline > 0))
+    )
+    kind = F.when(value == 0, "dropout").when(value >= spike_factor * baseline, "spike")
+    suspects = rows.where(stands_out(value))
+    found = (
+        join_spread(suspects, usual, group, ["message_id"], weight="group_rows")
+        .withColumns({"baseline_kwh": from_units(baseline), "kind": kind})
+        .where(present("kind"))
+    )
+    return distinct_messages(
+        found, *READING_KEY, "consumption_kwh", "baseline_kwh", "kind", "flagged"
+    )

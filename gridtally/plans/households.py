@@ -41,7 +41,7 @@ def monthly_bills(
         load_table(spark, data_dir, "tariff_rates"),
     )
     table = LakeTable(spark, output_location(spark, output, "bills"), bills.schema, "month_start")
-    table.rewrite(lambda _: bills, months)
+    table.renew(bills, months)
     return table.read()
 
 

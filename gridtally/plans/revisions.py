@@ -64,7 +64,7 @@ def _corrected_table(spark: SparkSession, data_dir: str, location: str) -> LakeT
             return _dated(corrections.apply_corrections(sent, in_force))
 
         table.rewrite(renewed, dates)
-    taken.rewrite(lambda _: totals)
+    taken.renew(totals)
     merge_into(table, load_table(spark, data_dir, "reading_corrections"))
     return table
 
@@ -97,7 +97,7 @@ def rebilled_months(spark: SparkSession, data_dir: str, output: str | None = Non
         load_table(spark, data_dir, "tariff_rates"),
     )
     table = LakeTable(spark, files.join(output, "rebilled"), changed.schema, "month_start")
-    table.rewrite(lambda _: changed)
+    table.renew(changed)
     return table.read()
 
 

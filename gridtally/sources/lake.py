@@ -131,6 +131,13 @@ class LakeTable:
         self.recover()
         self._overwrite(self._clustered(rows))
 
+    def renew(self, rows: DataFrame, dates: Dates | None = None) -> None:
+        """Make ``rows`` all that the table holds, or all that the partitions of ``dates`` hold."""
+        if files.exists(self.spark, self.rows_location):
+            self.rewrite(lambda _: rows, dates)
+        else:
+            self.replace(rows)
+
     def append(self, rows: DataFrame) -> None:
         """Add files. A stop may leave only some of them, so the caller must be able to tell."""
         self.recover()

@@ -87,17 +87,17 @@ def test_readings_that_came_once_pass_without_a_shuffle(plan_of):
     assert "Exchange" not in plan[:first_scan]
 
 
-def test_ordinary_meters_are_searched_for_spikes_in_one_shuffle(plan_of):
+def test_only_the_dropouts_and_spikes_found_are_shuffled_whole(plan_of):
     plan = plan_of("detect_dropouts_and_spikes")
-    ordinary = plan[: plan.index("FileScan")]
-    assert "Window" in ordinary and ordinary.count("Exchange") == 1
+    assert plan.count("Exchange hashpartitioning") == plan.count("meter_readings") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("Join") and "lowest" in plan
 
 
 def test_tariffs_meet_sums_and_not_single_hours(plan_of):
     plan = plan_of("cheapest_tariffs")
     steps = plan[plan.index("Window") : plan.index("meter_readings")]
     assert steps.count("Exchange") == 3
-    assert steps.index("partial_sum(draw") < steps.rindex("Exchange")
+    assert steps.index("partial_sum(") < steps.rindex("Exchange")
 
 
 def test_a_region_list_reaches_the_scan(plan_of):

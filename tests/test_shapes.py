@@ -67,8 +67,8 @@ def test_sixteen_times_the_meters_at_most_double_the_comparisons_per_meter(spark
         families = random.random((4, 24))[random.integers(4, size=count)]
         points = named(families + random.normal(0, 0.05, (count, 24)))
         counter = spark.sparkContext.accumulator(0)
-        found = peers.nearest_peers(as_shapes(spark, points), comparisons=counter).toPandas()
-        assert share_of_true_peers(found, points) >= 0.97
+        found = peers.nearest_peers(as_shapes(spark, points), leaf_size=400, comparisons=counter)
+        assert share_of_true_peers(found.toPandas(), points) >= 0.97
         per_meter.append(counter.value / count)
     assert per_meter[1] <= 2 * per_meter[0]
 
