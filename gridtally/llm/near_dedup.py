@@ -140,7 +140,7 @@ class _Linker:
         """Links between components, from comparing each probing node with all of its circle.
 
         A circle is dealt into blocks, those of probing nodes first. A tile is a probing block with
-        itself or with a later block.
+        itself or with a later block. Tiles go to tasks by range, so that full ones do not pile up.
         """
         circles, probes = self.store(circles), F.col("probes")
 
@@ -161,7 +161,7 @@ class _Linker:
             .withColumn("partner", F.explode(partners))
             .withColumns({"tile": tile, "side": block - F.col("partner")})
             .select("tile", "side", "component", "text")
-            .repartition(shuffle_partitions(circles.sparkSession), "tile")
+            .repartitionByRange(shuffle_partitions(circles.sparkSession), "tile")
             .sortWithinPartitions("tile")
         )
         return map_tuples(seats, partial(_link_tiles, self.hasher), LINKS)
