@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,11 +41,11 @@ _PLANS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``gridtally.plans`` that takes the session first, by name."""
+def jobs(plans: Sequence[ModuleType] = _PLANS) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of these modules that takes the session first, by name."""
     return {
         name: function
-        for plan in _PLANS
+        for plan in plans
         for name, function in vars(plan).items()
         if inspect.isfunction(function)
         and function.__module__ == plan.__name__
@@ -67,11 +68,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(plans: Sequence[ModuleType] = _PLANS) -> argparse.ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="gridtally", description="Smart-meter jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="gridtally", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(plans).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -82,9 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, plans: Sequence[ModuleType] = _PLANS) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(plans).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gridtally").setLevel(logging.INFO)
