@@ -13,6 +13,7 @@ from gridtally.llm.mixing import apply_mix, plan_mix
 from gridtally.llm.near_dedup import drop_near_duplicates
 from gridtally.llm.packing import pack_pieces
 from gridtally.llm.quality_rules import drop_low_quality
+from gridtally.llm.tables import load
 from gridtally.sources.tables import save_table
 from gridtally.sources.workspace import output_location
 
@@ -53,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = jobs.load(spark, sf_dir, "documents")
+    docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), output_location(spark, output, name))
     return docs

@@ -11,11 +11,12 @@ from gridtally.llm.near_dedup import near_duplicates
 from gridtally.llm.packing import Capacity, pack_pieces
 from gridtally.llm.quality_classifier import classify_quality
 from gridtally.llm.quality_rules import judge_quality
+from gridtally.llm.tables import load
 from gridtally.llm.token_counts import count_tokens, read_vocabulary
 from gridtally.llm.tokens import token_pieces, tokenizer_file
 from gridtally.llm.url_filter import ALLOW, BLOCK, judge_urls
 from gridtally.operators.joins import join_spread
-from gridtally.sources.tables import spread, table_location
+from gridtally.sources.tables import table_location
 from gridtally.sources.workspace import materialize
 
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
@@ -23,6 +24,8 @@ MIX = {"weights": (5, 2, 1), "share": 1.5, "most_copies": 2}
 SEQUENCE = Capacity(tokens=1024)
 END_OF_DOCUMENT = 2
 
+_SMALLEST_SPLIT = 4 * 2**20
+
 # What ``streaming_exact_dedup`` returns, for DuckDB.
 EXACT_COPIES_SQL = r"""
 WITH normalised AS (
@@ -36,13 +39,12 @@ FROM normalised WINDOW ranked AS (PARTITION BY bare ORDER BY characters DESC, do
 """
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one of the corpus tables."""
-    return spark.read.parquet(table_location(data_dir, name))
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "documents"))
+    """The documents. A table too small to give each core a split is dealt over all of them."""
+    docs, cores = load(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    listing = spark.read.load(table_location(data_dir, "documents"), "binaryFile")
+    stored_bytes = listing.agg(F.sum("length")).first()[0]
+    return docs.repartition(cores) if stored_bytes < cores * _SMALLEST_SPLIT else docs
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

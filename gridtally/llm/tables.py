@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from gridtally.functions import ColumnOrName, as_column
 from gridtally.operators.joins import join_spread
 from gridtally.session import setting
+from gridtally.sources.tables import table_location
 from gridtally.sources.workspace import materialize, materialized
 
 Store = Callable[[DataFrame], DataFrame]
@@ -22,6 +23,11 @@ _CONTENT_COLUMNS = ("text", "lang", "source")
 _FILTER_WORDS = 2**20
 
 
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan one of the corpus tables."""
+    return spark.read.parquet(table_location(data_dir, name))
+
+
 @contextmanager
 def steps(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores an intermediate table in the shared folder for this block.

@@ -3,15 +3,15 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from gridtally.llm import jobs
 from gridtally.llm.quality_classifier import classify_quality
+from gridtally.llm.tables import load
 from tests.llm.corpus import documents, prose, rows_of, stored
 
 LABELS = "doc_id long, quality int"
 
 
 def test_held_out_documents_are_judged_as_labelled(spark, corpus_dir):
-    docs, labels = (jobs.load(spark, corpus_dir, name) for name in ("documents", "labels"))
+    docs, labels = (load(spark, corpus_dir, name) for name in ("documents", "labels"))
     scored = classify_quality(docs, labels.where(F.col("doc_id") % 2 == 0), "source", "lang")
     kept = {row.doc_id: row.kept for row in scored.collect()}
     held_out = [row for row in stored(corpus_dir, "labels") if row["doc_id"] % 2]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridtally.llm import jobs
 from gridtally.llm import quality_rules as rules
 from gridtally.llm.signals import text_counts
+from gridtally.llm.tables import load
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, stored, uses_python
 
@@ -38,7 +39,7 @@ def test_counts_equal_brute_force_on_odd_and_very_long_texts(spark):
 
 
 def test_sketches_merge_exactly_and_give_quartiles_within_their_error(spark, corpus_dir):
-    docs = jobs.load(spark, corpus_dir, "documents")
+    docs = load(spark, corpus_dir, "documents")
     counts = spark.createDataFrame(text_counts(docs, "doc_id", *rules.GROUP).toArrow())
     first = F.col("doc_id") < 300
     one, other = (rules.sketch_signals(counts.where(half)) for half in (first, ~first))

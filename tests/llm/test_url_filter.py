@@ -5,6 +5,7 @@ import pytest
 
 from gridtally.llm import jobs, urls
 from gridtally.llm.shrinkage import nested_posteriors, posterior_bound
+from gridtally.llm.tables import load
 from gridtally.llm.url_filter import judge_urls
 from tests.llm.corpus import rows_of, with_clashes
 
@@ -86,7 +87,7 @@ def test_prior_strength_is_recovered_and_the_bounds_cover_the_true_rates(spark):
 
 def test_job_judges_every_page_with_labelled_hosts(spark, corpus_dir):
     judged = jobs.host_reputation_filter(spark, corpus_dir).toPandas()
-    assert len(judged) == judged.page_id.nunique() == jobs.load(spark, corpus_dir, "pages").count()
+    assert len(judged) == judged.page_id.nunique() == load(spark, corpus_dir, "pages").count()
     ruled = judged.dropna(subset="rule")
     assert ruled.verdict.tolist() == ruled.rule.map(jobs.URL_RULES).tolist()
     assert judged.drop_duplicates("host").n_labelled.sum() > len(judged) / 4
