@@ -1,6 +1,7 @@
 """Joins on keys where null is a value like any other, and where one key may hold most rows."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,11 +33,11 @@ def _hot_keys(counts: DataFrame) -> list[dict]:
     total = counts.agg(F.lit(None).alias("key_hash"), F.sum("rows").alias("rows"))
     overall, *largest = counts.union(total).orderBy(F.desc("rows"), "key_hash").take(shares + 1)
     share = max((overall.rows or 0) / shares, SMALLEST_SLICE)
-    return [
-        {"_key_hash": key.key_hash, "_slices": math.ceil(key.rows / share)}
-        for key in largest
-        if key.rows > share
-    ]
+    slices = Counter()
+    for key in largest:
+        if key.rows > share:
+            slices[key.key_hash] += math.ceil(key.rows / share)
+    return [{"_key_hash": key_hash, "_slices": count} for key_hash, count in slices.items()]
 
 
 def join_spread(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.csv_fields import is_blank
+from gridtally.schema import TABLE_SCHEMAS
 from gridtally.sources import files
 from gridtally.sources.csv_files import ANY_AGE, whole_lines
-from gridtally.sources.tables import load_table, spread, table_location
+from gridtally.sources.tables import spread, table_location
 
 REPLAY_BATCHES = 3
 SPOOL_FILES_PER_BATCH = 4
@@ -18,7 +19,7 @@ MOST_FILES_PER_BATCH = 10_000
 
 # The reader takes one carriage return off each line, so a line that ends in its own keeps it.
 _LINE_END = "\r\n"
-_SOURCES = "_sources.json"
+_SOURCES, _READY = "_sources.json", "_ready"
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -55,16 +56,14 @@ class Spool:
         present = files.versions(self.spark, table_location(data_dir, name))
         count, known = self._last_delivery()
         if present != known:
-            table = load_table(self.spark, data_dir, name)
-            if not known:
-                rows = rows_of(table)
-            elif known.items() <= present.items():
-                added = map(files.literal, present.keys() - known.keys())
-                rows = rows_of(self.spark.read.schema(table.schema).parquet(*added))
-            else:
-                rows = self._undelivered(rows_of(table), count)
+            is_rewritten = bool(known) and not known.items() <= present.items()
+            paths = present if is_rewritten else present.keys() - (known or ())
+            reader = self.spark.read.schema(TABLE_SCHEMAS[name]).option("basePath", data_dir)
+            rows = rows_of(reader.parquet(*map(files.literal, sorted(paths))))
+            rows = self._undelivered(rows, count) if is_rewritten else rows
             self._write(rows, self._delivery(count), batches * SPOOL_FILES_PER_BATCH)
             files.write_text(self.spark, self._delivery(count, _SOURCES), json.dumps(present))
+            files.write_text(self.spark, self._delivery(count, _READY))
             count += 1
         names = files.children(self.spark, self._delivery(count - 1))
         parts = sum(name.startswith("part-") for name in names)
@@ -76,8 +75,9 @@ class Spool:
     def _last_delivery(self) -> tuple[int, dict[str, str] | None]:
         """The number of complete deliveries, and the table's files at the last of them."""
         for number in reversed(range(len(files.children(self.spark, self.folder)))):
-            if files.exists(self.spark, note := self._delivery(number, _SOURCES)):
-                return number + 1, json.loads(files.read_text(self.spark, note))
+            if files.exists(self.spark, self._delivery(number, _READY)):
+                sources = files.read_text(self.spark, self._delivery(number, _SOURCES))
+                return number + 1, json.loads(sources)
         return 0, None
 
     def _undelivered(self, rows: DataFrame, count: int) -> DataFrame:
@@ -94,7 +94,7 @@ def replay_table(
     spark: SparkSession, data_dir: str, name: str, spool: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """A stored table as a stream, whose new rows come in ``batches`` micro-batches or more."""
-    folder, schema = files.join(spool, name), load_table(spark, data_dir, name).schema
+    folder, schema = files.join(spool, name), TABLE_SCHEMAS[name]
     limit = Spool(spark, folder, "parquet").update(data_dir, name, lambda rows: rows, batches)
     reader = spark.readStream.schema(schema).options(**ANY_AGE, maxFilesPerTrigger=limit)
     return reader.parquet(folder, recursiveFileLookup=True)

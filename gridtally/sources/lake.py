@@ -44,6 +44,11 @@ def in_range(column: str, first: date | str | None, last: date | str | None) ->
     return F.col(column).between(str(first or date.min), str(last or date.max))
 
 
+def is_among(column: str, dates: Dates) -> Column:
+    """True for the given dates, of which null may be one."""
+    return F.col(column).isin(list(dates)) | (F.isnull(column) & F.lit(None in dates))
+
+
 def row_checksum(columns: Collection[str]) -> Column:
     """A number whose sum over a set of rows changes if any of them does."""
     return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")
@@ -161,9 +166,12 @@ class LakeTable:
         is_own = F.col("delivery") == delivery
         sides = (rows, self.read().where(is_own))
         changed = differing(*(control_totals(side, *self._partitioning) for side in sides))
-        dates = distinct_dates(changed, self.dated_by) if self.dated_by else None
-        if dates or (dates is None and not changed.isEmpty()):
-            self.rewrite(lambda stored: stored.where(~is_own).unionByName(rows), dates)
+        if not self.dated_by:
+            if not changed.isEmpty():
+                self.rewrite(lambda stored: stored.where(~is_own).unionByName(rows))
+        elif dates := distinct_dates(changed, self.dated_by):
+            renewed = rows.where(is_among(self.dated_by, dates))
+            self.rewrite(lambda stored: stored.where(~is_own).unionByName(renewed), dates)
 
     def insert_missing(self, rows: DataFrame, keys: Collection[str]) -> None:
         """Add the rows whose keys are not stored yet under their date. Repeating it is harmless."""

@@ -88,6 +88,16 @@ def test_an_append_does_not_commit_the_task_files_of_a_stopped_one(spark, counte
     assert values(counters.read([MONDAY]), "n") == [(1,), (5,)]
 
 
+def test_a_delivery_that_changes_leaves_its_other_dates_and_other_deliveries_alone(spark, tmp_path):
+    table = LakeTable(spark, str(tmp_path), "date date, n bigint, delivery string", "date")
+    table.append_delivery("a", frame(spark, date=[MONDAY, TUESDAY, None], n=[1, 2, 3]))
+    table.append_delivery("b", frame(spark, date=[MONDAY, TUESDAY], n=[10, 20]))
+    untouched = data_files(tmp_path / "rows" / f"date={MONDAY}")
+    table.append_delivery("b", frame(spark, date=[MONDAY, None], n=[10, 30]))
+    assert values(table.read(), "n") == [(1,), (2,), (3,), (10,), (30,)]
+    assert untouched == data_files(tmp_path / "rows" / f"date={MONDAY}")
+
+
 def test_a_change_name_cannot_leave_the_table(counters):
     with pytest.raises(ValueError, match="letters"):
         counters.rewrite(add_one, change="../elsewhere")

@@ -33,6 +33,14 @@ def test_no_task_gets_a_key_that_holds_half_of_the_rows(spark, hot):
         assert tasks.agg(F.max("rows")).first()[0] < 4 * 1000
 
 
+def test_two_hot_keys_with_one_hash_repeat_no_row(plain):
+    # Spark's hash skips nulls, so it cannot tell these two keys apart.
+    keys = {name: F.when(F.col("id") % 2 == side, "x") for side, name in enumerate("ab")}
+    rows = plain.range(1000).withColumns(keys)
+    joined = joins.join_spread(rows, rows.groupBy(*keys).count(), [*keys], ["id"], weight="count")
+    assert joined.count() == 1000
+
+
 @pytest.mark.parametrize(
     "name",
     [
