@@ -11,6 +11,7 @@ import pytest
 from gridtally.llm import jobs, near_dedup
 from gridtally.llm.minmax import MinMaxHasher
 from gridtally.llm.near_dedup import near_duplicates
+from tests.builders import values
 from tests.llm.corpus import documents, edited, prose, stored
 from tests.llm.test_tables import smallest_reachable
 
@@ -79,6 +80,20 @@ def test_a_stock_passage_leads_to_no_comparison_of_all_with_all(spark):
         assert near_duplicates(documents(spark, enumerate(texts))).where("kept").count() == 299
 
 
+def test_null_and_repeated_ids_each_keep_their_row(spark):
+    text, other = prose(1, 200), prose(2, 200)
+    rows = [(None, text), (5, edited(text, 0, 1)), (5, edited(text, 0, 1)), (9, text), (9, other)]
+    rows += [(None, "on its own"), (None, None)]
+    found = near_duplicates(documents(spark, rows))
+    assert values(found, "doc_id", "component_id", "kept") == [
+        *[(None, None, True)] * 2,
+        (None, 5, False),
+        *[(5, 5, True)] * 2,
+        (9, 5, False),
+        (9, 9, True),
+    ]
+
+
 def test_job_equals_brute_force(spark, corpus_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(corpus_dir, "documents")}
     found = jobs.minmax_near_dedup(spark, corpus_dir).collect()
