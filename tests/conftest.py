@@ -13,7 +13,10 @@ from tests.awkward import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # The tables are tiny, so the optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any dependence on it shows.
