@@ -92,8 +92,11 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataF
 def repeat_rows(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document, with all its columns, as often as the ``copies`` of its ``row_key`` add up."""
     wanted = plan.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    # With the stored key's very type the join needs no cast, and so no second shuffle of the texts.
+    key = F.col("row_key").cast(wanted.schema["row_key"].dataType)
     return (
         _keyed(docs)
+        .withColumn("row_key", key)
         .dropDuplicates(["row_key"])
         .join(wanted, "row_key")
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
