@@ -93,13 +93,16 @@ def pareto_sample(
     inclusion, draw = F.col("inclusion"), uniform(seed, "source mix", "row_key")
     rank = F.try_divide(draw / (1 - draw) * (1 - inclusion), inclusion)
     rows = rows.withColumns({"rank": rank, "amount": F.when(inclusion > 0, amount).otherwise(0)})
+    # Repeats of a row tie in rank; their stored numbers let a flood of them be cut into slices.
+    rows = store(rows.withColumn("number", F.monotonically_increasing_id()))
     quota = F.round(F.sum(inclusion * F.col("amount")), 2).alias("quota")
     quotas = rows.groupBy("source").agg(quota, F.count("*").alias("n_rows"))
-    rows = join_spread(rows, store(quotas), ["source"], ["row_key"], weight="n_rows")
-    ranked = with_preceding(rows, ["source"], ["rank", "row_key"], store, ahead=(F.sum, "amount"))
+    rows = join_spread(rows, store(quotas), ["source"], ["number"], weight="n_rows")
+    order = ["rank", "row_key", "number"]
+    ranked = with_preceding(rows, ["source"], order, store, ahead=(F.sum, "amount"))
     fits = F.coalesce("ahead", F.lit(0)) + F.col("amount") / 2 <= F.col("quota")
     sampled = ranked.withColumn("sampled", (inclusion > 0) & fits)
-    return sampled.drop("amount", "quota", "n_rows", "ahead")
+    return sampled.drop("amount", "number", "quota", "n_rows", "ahead")
 
 
 def plan_mix(
@@ -141,7 +144,7 @@ def plan_mix(
     with steps(docs.sparkSession) as store:
         sized = store(sized.withColumn("preference", liking))
         sources = _source_targets(sized, weights, share, most_copies, store)
-        sampled = pareto_sample(store(_with_inclusion(sized, sources, store)), amount, seed, store)
+        sampled = pareto_sample(_with_inclusion(sized, sources, store), amount, seed, store)
         return materialize(
             sampled.select(
                 "row_key",

@@ -90,18 +90,25 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataF
 
 
 def repeat_rows(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document, with all its columns, as often as the ``copies`` of its ``row_key`` add up."""
-    wanted = plan.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    # With the stored key's very type the join needs no cast, and so no second shuffle of the texts.
-    key = F.col("row_key").cast(wanted.schema["row_key"].dataType)
-    return (
-        _keyed(docs)
-        .withColumn("row_key", key)
-        .dropDuplicates(["row_key"])
-        .join(wanted, "row_key")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
-    )
+    """Each document, with all its columns, as often as the ``copies`` of its row in ``plan`` say.
+
+    Texts move once at most, and the repeats of a row are never gathered in one task. Where those
+    differ in their copies, one of them is joined to each of their rows in the plan.
+    """
+    copies, most, keyed = F.col("copies"), F.col("most"), _keyed(docs)
+    keys = plan.groupBy("row_key").agg(F.min(copies), F.max(copies), F.count("*"))
+    keys = materialize(keys.toDF("row_key", "copies", "most", "count").where(most > 0))
+    taken = join_spread(keyed, keys.where(copies == most), ["row_key"], [], weight="count")
+    taken, uneven = taken.select("row", copies), keys.where(copies < most).drop("copies")
+    if not uneven.isEmpty():
+        texts = sift(keyed, uneven, "row_key")[0].dropDuplicates(["row_key"])
+        texts = materialize(texts.join(uneven, "row_key"))
+        apart = sift(plan.select("row_key", copies), uneven, "row_key")[0]
+        apart = materialize(apart.withColumn("number", F.monotonically_increasing_id()))
+        apart = join_spread(apart, texts, ["row_key"], ["number"], weight="count")
+        taken = taken.union(apart.select("row", copies))
+    repeats = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
+    return taken.select("row", repeats).select("row.*")
 
 
 def with_preceding(
@@ -115,6 +122,7 @@ def with_preceding(
 
     It is null for a group's first row. The ordered rows are cut into even slices, and each slice
     starts from one row that sums up the slices before it, so no task sees a whole large group.
+    Rows that tie in ``order`` share a slice.
     """
     values = {name: as_column(value) for name, (_, value) in folds.items()}
     sliced = rows.withColumns(values).repartitionByRange(*keys, *order)

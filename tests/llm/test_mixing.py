@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.llm import jobs
-from gridtally.llm.mixing import plan_mix
+from gridtally.llm.mixing import apply_mix, plan_mix
+from gridtally.session import setting
 from tests.llm.corpus import documents, stored
 
 
@@ -78,3 +79,20 @@ def test_samples_have_a_fixed_size_and_follow_unequal_probabilities(spark):
     assert by_liking.inclusion.tolist() == pytest.approx(expected)
     assert by_liking.copies.tolist() == pytest.approx(expected, abs=0.05)
     assert by_liking.copies.tolist()[-2:] == [1, 0]
+
+
+@pytest.mark.parametrize("share", [0.5, 1.5, 2.0])
+def test_a_flood_of_one_row_is_repeated_as_planned_by_several_tasks(spark, share):
+    rows = [(n, f"text {n}", None, "calm") for n in range(600)]
+    docs = documents(spark, rows + [(None, "said often", None, "flood")] * 1200).repartition(16)
+    plan = plan_mix(docs, {"calm": 1, "flood": 2}, share)
+    planned = Counter(row.doc_id for row in plan.collect() for _ in range(row.copies))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        mixed = apply_mix(docs, plan)
+        placed = mixed.select("doc_id", F.spark_partition_id().alias("task")).collect()
+    assert mixed.columns == docs.columns
+    assert Counter(row.doc_id for row in placed) == planned and planned[None] == 1200 * share
+    assert max(Counter(r.task for r in placed if r.doc_id is None).values()) < 0.6 * planned[None]
