@@ -72,8 +72,9 @@ def detect_dropouts_and_spikes(
     """Messages that show nothing, or a multiple of what is usual, whatever their flag says.
 
     What is usual is the exact median of the meter in that month and hour of day. Most such groups
-    are cleared by their lowest and highest value alone. The medians of the others come from
-    histograms, and are joined back only to the rows that stand out from their group's lowest.
+    are cleared by their lowest and highest value alone. The rows of the others are picked from the
+    feed once. Their medians come from histograms, and are joined back only to the rows that stand
+    out from their group's lowest.
     """
     group, value, baseline = ["meter_id", "month_start", "hour"], F.col("value"), F.col("baseline")
     readings = feed.where(present(*READING_KEY, "consumption_kwh")).select(
@@ -94,6 +95,7 @@ def detect_dropouts_and_spikes(
     )
     doubtful = materialize(ranges.where(stands_out(F.col("highest"))))
     rows = join_spread(readings, doubtful, group, ["message_id"], weight="rows")
+    rows = materialize(rows.drop("highest", "rows"))
     counts = rows.groupBy(*group, "value").agg(F.count_distinct("message_id").alias("count"))
     usual = materialize(
         ranking.with_running_count(counts, group, "value")

@@ -89,7 +89,7 @@ def test_readings_that_came_once_pass_without_a_shuffle(plan_of):
 
 def test_only_the_dropouts_and_spikes_found_are_shuffled_whole(plan_of):
     plan = plan_of("detect_dropouts_and_spikes")
-    assert plan.count("Exchange hashpartitioning") == plan.count("meter_readings") == 1
+    assert plan.count("Exchange hashpartitioning") == 1 and "meter_readings" not in plan
     assert plan.index("Exchange hashpartitioning") < plan.index("Join") and "lowest" in plan
 
 
