@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridtally.functions import ColumnOrName, as_column
-from gridtally.operators.joins import join_spread
+from gridtally.operators.joins import join_spread, sift
 from gridtally.session import setting
 from gridtally.sources.tables import table_location
 from gridtally.sources.workspace import materialize, materialized
@@ -19,8 +19,6 @@ from gridtally.sources.workspace import materialize, materialized
 Store = Callable[[DataFrame], DataFrame]
 
 _CONTENT_COLUMNS = ("text", "lang", "source")
-# A Bloom filter of this many 64-bit words is all that ``sift`` ever broadcasts.
-_FILTER_WORDS = 2**20
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,20 +52,6 @@ def row_key(docs: DataFrame) -> Column:
     ).alias("row_key")
 
 
-def sift(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Part the rows, without moving them, into those whose key may be ``listed`` and the others.
-
-    Only the former then need an exact join, which spares most texts their shuffle. The filter has
-    a fixed size; beyond some ten million keys it lets more and more rows through to that join.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 12), _FILTER_WORDS)
-    bits = F.expr(" | ".join(f"(1L << int(xxhash64({key}) >> {shift} & 63))" for shift in (0, 6)))
-    bloom = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs), F.struct("*").alias("row"))
 

@@ -13,7 +13,7 @@ from gridtally.functions import clock
 from gridtally.functions.exact import round_units, units
 from gridtally.functions.readings import is_clean, present
 from gridtally.operators.joins import join_spread, split_repeated
-from gridtally.operators.messages import ARRIVAL_ORDER, last_per_key, latest_readings
+from gridtally.operators.messages import ARRIVAL_ORDER, last_in_place, last_per_key, latest_readings
 from gridtally.schema import ENERGY_COLUMNS, READING_COLUMNS, READING_KEY
 from gridtally.sources.workspace import materialize
 
@@ -25,7 +25,7 @@ def uncorrected(feed: DataFrame) -> DataFrame:
     """The corrected table before any correction: the newest message of each reading."""
     never = F.lit(None).cast("struct<issued_at: timestamp_ntz, correction_id: bigint>")
     sent = feed.where(present(*READING_KEY)).withColumn("sent_as", F.struct(*ARRIVAL_ORDER))
-    newest = last_per_key(sent, READING_KEY, ARRIVAL_ORDER, [*_VALUES, "sent_as"])
+    newest = last_in_place(sent, READING_KEY, ARRIVAL_ORDER, [*_VALUES, "sent_as"])
     return newest.withColumns({"corrected_by": never, "deleted": F.lit(False)})
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock
 from gridtally.functions.readings import is_usable, present
-from gridtally.operators.joins import split_repeated
+from gridtally.operators.joins import screen_repeats, split_repeated
 from gridtally.schema import READING_COLUMNS, READING_KEY
 
 ARRIVAL_ORDER = ("received_at", "message_id")
@@ -72,6 +72,15 @@ def last_per_key(
     return winners.select(*keys, "winner.*", *aggregates)
 
 
+def last_in_place(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """``last_per_key`` that shuffles only the rows with a rival, for the price of three scans."""
+    doubtful, alone = screen_repeats(rows, keys)
+    decided = last_per_key(doubtful, keys, order, columns)
+    return alone.select(decided.columns).unionByName(decided)
+
+
 def latest_readings(feed: DataFrame) -> DataFrame:
     """The newest message per meter and exact timestamp. It wins whole, even if it is faulty."""
     columns = ["message_id", *READING_COLUMNS]

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from gridtally.functions import clock
 from gridtally.functions.exact import from_units
 from gridtally.operators import billing, corrections, deliveries, messages
-from gridtally.operators.joins import join_spread
+from gridtally.operators.joins import join_spread, sift
 from gridtally.operators.quality import clean_readings
 from gridtally.operators.reports import summary_figures
 from gridtally.operators.tallies import merge_tallies, tally
-from gridtally.schema import ENERGY_COLUMNS
+from gridtally.schema import ENERGY_COLUMNS, READING_KEY
 from gridtally.sources import files
 from gridtally.sources.lake import LakeTable, control_totals, differing, distinct_dates
 from gridtally.sources.retention import TieredReadings
@@ -21,6 +21,8 @@ from gridtally.sources.tables import load_feed, load_table, save_table
 from gridtally.sources.workspace import materialize, output_location
 
 _SUMMARY_KEYS = ("date", "region")
+# Each merge may add a file to a date, which is gathered again at this many times its due.
+_EXCESS_FILES = 32
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,9 @@ def merge_into(table: LakeTable, issued: DataFrame) -> None:
     table.rewrite(
         lambda stored: _dated(corrections.apply_corrections(stored, latest)),
         distinct_dates(_dated(latest), "date"),
+        narrow=lambda stored: sift(stored, latest, *READING_KEY),
     )
+    table.compact(excess=_EXCESS_FILES)
 
 
 def _corrected_table(spark: SparkSession, data_dir: str, location: str) -> LakeTable:
