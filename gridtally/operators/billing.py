@@ -30,16 +30,26 @@ def _draws(hours: DataFrame, rates: DataFrame) -> DataFrame:
     """What each meter took from the grid in its usable ``hours``, in units. Exports earn nothing.
 
     Draws are summed by hour of day, from each ``date`` on which a month or a price begins until the
-    next. Tariffs and prices are then joined to about a thirtieth of the rows.
+    next. Tariffs and prices are then joined to about a thirtieth of the rows. The 24 sums are
+    shuffled as one row, so they stay few even where a task sees only a single day of each meter.
     """
     day = clock.date_of()
     changes = [F.when(day >= change, change) for change in distinct_dates(rates, "valid_from")]
     start = F.array_max(F.array(clock.month_start(day), *changes))
-    draw = F.greatest(net_load_units(), F.lit(0.0))
+    hourly = {"hour": clock.hour_of_day(), "draw": F.greatest(net_load_units(), F.lit(0.0))}
+
+    def sums_at(hour: int) -> Column:
+        draw = F.when(F.col("hour") == hour, F.col("draw"))
+        sums = F.sum(draw).alias("draw"), F.count(draw).alias("hours")
+        return F.struct(F.lit(hour).alias("hour"), *sums)
+
     return (
         usable(hours)
-        .groupBy("meter_id", start.alias("date"), clock.hour_of_day().alias("hour"))
-        .agg(F.sum(draw).alias("draw"), F.count("*").alias("hours"))
+        .withColumns(hourly)
+        .groupBy("meter_id", start.alias("date"))
+        .agg(F.array([sums_at(hour) for hour in range(clock.HOURS_PER_DAY)]).alias("sums"))
+        .select("meter_id", "date", F.inline("sums"))
+        .where(F.col("hours") > 0)
     )
 
 

@@ -74,7 +74,7 @@ def corrected_hours(table: DataFrame) -> DataFrame:
     """``meter_hours`` of a corrected table: an hour's latest upsert, or else its newest message."""
     standing = table.where(~F.col("deleted")).withColumn("clock_hour", clock.clock_hour())
     order, columns = ["corrected_by", "sent_as"], ["fault_flag", *ENERGY_COLUMNS]
-    return last_per_key(standing, ["meter_id", "clock_hour"], order, columns)
+    return last_in_place(standing, ["meter_id", "clock_hour"], order, columns)
 
 
 def _until_next(events: DataFrame) -> DataFrame:

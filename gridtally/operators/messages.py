@@ -98,16 +98,18 @@ def latest_readings_with_versions(feed: DataFrame) -> DataFrame:
     return alone.select(*columns, F.lit(1).cast("long").alias("versions")).unionByName(latest)
 
 
-def meter_hours(feed: DataFrame, measures: Sequence[str] = ("consumption_kwh",)) -> DataFrame:
+def meter_hours(
+    feed: DataFrame, measures: Sequence[str] = ("consumption_kwh",), in_place: bool = False
+) -> DataFrame:
     """``fault_flag`` and ``measures`` of the newest message per ``meter_id`` and ``clock_hour``.
 
     A meter is left with at most 8,784 rows a year, so a window may then be partitioned by meter.
     This is the costly step of every per-meter series; store its result to build several of them.
+    ``in_place`` uses ``last_in_place``, which pays where the hours are only summed afterwards.
     """
     addressed = feed.where(present(*READING_KEY)).withColumn("clock_hour", clock.clock_hour())
-    return last_per_key(
-        addressed, ["meter_id", "clock_hour"], ARRIVAL_ORDER, ["fault_flag", *measures]
-    )
+    newest = last_in_place if in_place else last_per_key
+    return newest(addressed, ["meter_id", "clock_hour"], ARRIVAL_ORDER, ["fault_flag", *measures])
 
 
 def usable(hours: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import clock
 from gridtally.functions.exact import from_units
 from gridtally.operators import billing, corrections, deliveries, messages
-from gridtally.operators.joins import join_spread, sift
+from gridtally.operators.joins import join_groups, sift
 from gridtally.operators.quality import clean_readings
 from gridtally.operators.reports import summary_figures
 from gridtally.operators.tallies import merge_tallies, tally
@@ -90,18 +90,19 @@ def rebilled_months(spark: SparkSession, data_dir: str, output: str | None = Non
     stored = _corrected_table(spark, data_dir, files.join(output, "corrected")).read()
     affected = corrections.corrections_in_force(stored).withColumns(month).select(bill).distinct()
     affected = materialize(affected)
+    # The few other months that pass the filter do so whole, and are taken out once they are bills.
     sent, corrected = (
-        join_spread(rows.withColumns(month), affected, bill, ["timestamp"], "left_semi")
+        sift(rows.withColumns(month), affected, *bill)[0]
         for rows in (load_feed(spark, data_dir), stored)
     )
     changed = billing.changed_bills(
-        messages.meter_hours(sent, ENERGY_COLUMNS),
+        messages.meter_hours(sent, ENERGY_COLUMNS, in_place=True),
         corrections.corrected_hours(corrected),
         load_table(spark, data_dir, "meter_register"),
         load_table(spark, data_dir, "tariff_rates"),
     )
     table = LakeTable(spark, files.join(output, "rebilled"), changed.schema, "month_start")
-    table.renew(changed)
+    table.renew(join_groups(changed, affected, bill, "left_semi"))
     return table.read()
 
 

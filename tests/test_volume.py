@@ -72,3 +72,10 @@ def test_a_merge_shuffles_uncorrected_readings_only_to_store_them_by_date(plans_
     created, staged, adopted = plans_written("merge_corrections", r"corrected/(pending/.*/)?rows$")
     shuffles = [main_path(plan).count("Exchange") for plan in (created, staged, adopted)]
     assert shuffles == [1, 0, 0]
+
+
+def test_rebilling_sums_the_hours_of_a_month_before_it_shuffles_them(plans_written):
+    (plan,) = plans_written("rebilled_months", "rebilled/rows$")
+    first_shuffle = main_path(plan).rpartition("Exchange")[2]
+    assert re.match(r" hashpartitioning\(meter_id#\d+, \w+#\d+, \d+\)", first_shuffle)
+    assert "partial_sum(" in first_shuffle and "Sort" not in first_shuffle
