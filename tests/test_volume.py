@@ -79,3 +79,8 @@ def test_rebilling_sums_the_hours_of_a_month_before_it_shuffles_them(plans_writt
     first_shuffle = main_path(plan).rpartition("Exchange")[2]
     assert re.match(r" hashpartitioning\(meter_id#\d+, \w+#\d+, \d+\)", first_shuffle)
     assert "partial_sum(" in first_shuffle and "Sort" not in first_shuffle
+
+
+def test_readings_with_one_version_enter_the_history_without_a_shuffle(plans_written):
+    (plan,) = plans_written("reading_version_history", "reading_history$")
+    assert "Exchange" not in main_path(plan)
