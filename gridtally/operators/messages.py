@@ -27,6 +27,12 @@ def distinct_messages(feed: DataFrame, *columns: str) -> DataFrame:
     return feed.select("message_id", *columns).distinct()
 
 
+def without_copies(feed: DataFrame) -> DataFrame:
+    """The feed's distinct rows. Only those whose ``message_id`` may be repeated are shuffled."""
+    doubtful, alone = screen_repeats(feed, ["message_id"])
+    return alone.unionByName(doubtful.distinct())
+
+
 def id_block() -> Column:
     """The block of 64 successive ids to which a message belongs."""
     return F.shiftright("message_id", 6)

@@ -14,6 +14,7 @@ from gridtally.functions.readings import (
     is_faulty,
     present,
 )
+from gridtally.operators.messages import without_copies
 from gridtally.schema import READING_COLUMNS
 
 # A log line for the row of ``fault_summary``.
@@ -90,5 +91,5 @@ def split_by_validity(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     rules = _rules()
     is_invalid = F.coalesce(reduce(or_, rules.values()), F.lit(False))
     broken = F.array_compact(F.array([F.when(rule, name) for name, rule in rules.items()]))
-    invalid = feed.where(is_invalid).distinct().withColumn("rules", broken)
-    return feed.where(~is_invalid).distinct(), invalid
+    invalid = without_copies(feed.where(is_invalid)).withColumn("rules", broken)
+    return without_copies(feed.where(~is_invalid)), invalid

@@ -84,3 +84,14 @@ def test_rebilling_sums_the_hours_of_a_month_before_it_shuffles_them(plans_writt
 def test_readings_with_one_version_enter_the_history_without_a_shuffle(plans_written):
     (plan,) = plans_written("reading_version_history", "reading_history$")
     assert "Exchange" not in main_path(plan)
+
+
+def test_messages_that_came_once_are_validated_without_a_shuffle(plans_written):
+    plans = plans_written("invalid_sensor_readings", "(validated|invalid)_readings$")
+    assert ["Exchange" in main_path(plan) for plan in plans] == [False, False]
+
+
+def test_only_rows_that_are_equal_in_every_column_count_as_copies(spark):
+    ids = [*range(-70, 200), -1, 5, 70, 70, 140, 140, 140, None, None, 2**63 - 1, 2**63 - 1]
+    rows = feed(spark, *[{"message_id": n} for n in ids], {"message_id": 6, "region": "South"})
+    assert_same_rows(messages.without_copies(rows), rows.distinct())
