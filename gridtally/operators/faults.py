@@ -11,6 +11,7 @@ from gridtally.operators.joins import join_spread
 from gridtally.operators.messages import count_messages, distinct_messages, messages_where, usable
 from gridtally.operators.runs import hourly_runs
 from gridtally.schema import READING_KEY
+from gridtally.session import shuffle_partitions
 from gridtally.sources.workspace import materialize
 
 
@@ -57,10 +58,14 @@ def fault_episodes(feed: DataFrame) -> DataFrame:
     return episodes.withColumn("hours_since_previous", pause.cast("long"))
 
 
-def stuck_meter_runs(hours: DataFrame, min_hours: int = 6) -> DataFrame:
-    """Runs of consecutive usable ``meter_hours`` of one meter with the very same consumption."""
+def stuck_meter_runs(hours: DataFrame, min_hours: int = 6, tasks: int | None = None) -> DataFrame:
+    """Runs of consecutive usable ``meter_hours`` of one meter with the very same consumption.
+
+    The meters are dealt over ``tasks``, or else over the session's shuffle partitions.
+    """
     # One shuffle by meter serves both the window and the grouping into runs.
-    runs = hourly_runs(usable(hours).repartition("meter_id"), ["meter_id", "consumption_kwh"])
+    dealt = usable(hours).repartition(tasks or shuffle_partitions(hours.sparkSession), "meter_id")
+    runs = hourly_runs(dealt, ["meter_id", "consumption_kwh"])
     return runs.where(F.col("hours") >= min_hours).select(
         "meter_id", "first_hour", "last_hour", "hours", "consumption_kwh"
     )

@@ -15,13 +15,13 @@ from gridtally.operators import billing, faults, households, quality, reports
 from gridtally.operators.messages import meter_hours
 from gridtally.operators.tallies import hourly_tallies, hourly_tallies_with_faults, tally
 from gridtally.schema import ENERGY_COLUMNS
-from gridtally.session import side_by_side
+from gridtally.session import setting, side_by_side
 from gridtally.sources import files
 from gridtally.sources.archive import bundle_landed_files
 from gridtally.sources.csv_files import read_readings, write_readings
 from gridtally.sources.exports import Dataset, publish
 from gridtally.sources.lake import LakeTable, distinct_dates, in_range, reading_lake
-from gridtally.sources.tables import load_feed, load_table, spread
+from gridtally.sources.tables import load_feed, load_table, spread, tasks_for
 from gridtally.sources.workspace import materialize, output_location, scratch_location
 
 log = logging.getLogger(__name__)
@@ -225,9 +225,14 @@ def publish_meter_series(
 
     Run one by one, each of these jobs would reduce the feed to its newest messages again.
     """
-    hours = meter_hours(load_feed(spark, data_dir), ENERGY_COLUMNS)
-    # Stored in order of meter, the hours collapse before the shuffle of every later aggregate.
-    hours = materialize(hours.repartition("meter_id").sortWithinPartitions("meter_id"))
+    feed = load_feed(spark, data_dir)
+    tasks = tasks_for(feed)
+    # Spark sizes a scan by compressed bytes, and a reading takes twenty times as much in a sort.
+    bounded_scans = spark, "spark.sql.files.minPartitionNum", tasks
+    hours = meter_hours(feed, ENERGY_COLUMNS)
+    with setting(*bounded_scans):
+        # Stored in order of meter, the hours collapse before the shuffle of every later aggregate.
+        hours = materialize(hours.repartition(tasks, "meter_id").sortWithinPartitions("meter_id"))
     register = load_table(spark, data_dir, "meter_register")
     rates = load_table(spark, data_dir, "tariff_rates")
     series = {
@@ -236,8 +241,9 @@ def publish_meter_series(
         "meter_consumption_trend": (households.meter_consumption_trend(hours), "total_kwh"),
         "ev_charging_sessions": (households.ev_charging_sessions(hours), "energy_kwh"),
         "solar_self_consumption": (households.solar_self_consumption(hours), "generated_kwh"),
-        "stuck_meter_runs": (faults.stuck_meter_runs(hours), "consumption_kwh"),
+        "stuck_meter_runs": (faults.stuck_meter_runs(hours, tasks=tasks), "consumption_kwh"),
     }
     datasets = {name: Dataset(rows) for name, (rows, _) in series.items()}
-    published = publish(spark, datasets, output_location(spark, output, "meter_series"))
+    with setting(*bounded_scans):
+        published = publish(spark, datasets, output_location(spark, output, "meter_series"))
     return _control_totals(published, {name: figure for name, (_, figure) in series.items()})

@@ -1,6 +1,7 @@
 """Rows that need no decision are not shuffled, and tasks do not grow with the feed."""
 
 import io
+import math
 import re
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from gridtally.cli import jobs
 from gridtally.operators import joins, messages
 from gridtally.schema import READING_KEY
+from gridtally.sources import tables
 from tests.builders import feed, values
 from tests.compare import assert_same_rows, run_sql
 from tests.test_jobs_match_sql import STATEMENTS
@@ -95,3 +97,17 @@ def test_only_rows_that_are_equal_in_every_column_count_as_copies(spark):
     ids = [*range(-70, 200), -1, 5, 70, 70, 140, 140, 140, None, None, 2**63 - 1, 2**63 - 1]
     rows = feed(spark, *[{"message_id": n} for n in ids], {"message_id": 6, "region": "South"})
     assert_same_rows(messages.without_copies(rows), rows.distinct())
+
+
+@pytest.fixture
+def dealt_by_meter(spark, awkward_dir, monkeypatch) -> str:
+    """Make the feed too large for one task per core; gives the shuffle that it then needs."""
+    rows = tables.load_feed(spark, awkward_dir).count()
+    share = max(1, rows // (spark.sparkContext.defaultParallelism + 9))
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", share)
+    return rf"hashpartitioning\(meter_id#\d+, {math.ceil(rows / share)}\), REPARTITION_BY_NUM"
+
+
+def test_a_larger_feed_is_published_by_more_tasks(plans_written, dealt_by_meter):
+    hours, runs = plans_written("publish_meter_series", r"(scratch\.\w+|stuck_meter_runs)$")
+    assert re.search(dealt_by_meter, hours) and re.search(dealt_by_meter, runs)
