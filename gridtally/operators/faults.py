@@ -65,10 +65,8 @@ def stuck_meter_runs(hours: DataFrame, min_hours: int = 6, tasks: int | None = N
     """
     # One shuffle by meter serves both the window and the grouping into runs.
     dealt = usable(hours).repartition(tasks or shuffle_partitions(hours.sparkSession), "meter_id")
-    runs = hourly_runs(dealt, ["meter_id", "consumption_kwh"])
-    return runs.where(F.col("hours") >= min_hours).select(
-        "meter_id", "first_hour", "last_hour", "hours", "consumption_kwh"
-    )
+    runs = hourly_runs(dealt, ["meter_id", "consumption_kwh"], min_hours=min_hours)
+    return runs.select("meter_id", "first_hour", "last_hour", "hours", "consumption_kwh")
 
 
 def detect_dropouts_and_spikes(

@@ -17,12 +17,24 @@ def with_run(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hours.withColumn("run", F.col("clock_hour") - F.row_number().over(in_time))
 
 
-def hourly_runs(hours: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per run: its keys, ``first_hour``, ``last_hour``, ``hours`` and ``aggregates``."""
-    runs = with_run(hours, keys).groupBy(*keys, "run")
-    return runs.agg(
+def hourly_runs(
+    hours: DataFrame, keys: Sequence[str], *aggregates: Column, min_hours: int = 1
+) -> DataFrame:
+    """One row per run: its keys, ``first_hour``, ``last_hour``, ``hours`` and ``aggregates``.
+
+    Runs of fewer than ``min_hours`` are left out.
+    """
+    hours = with_run(hours, keys)
+    if min_hours > 1:
+        # Each lone hour would otherwise be a group of its own in the memory of a task.
+        hour, in_time = F.col("clock_hour"), Window.partitionBy(*keys).orderBy("clock_hour")
+        before, after = F.lag(hour).over(in_time), F.lead(hour).over(in_time)
+        has_neighbour = (before == hour - 1) | (after == hour + 1)
+        hours = hours.withColumn("has_neighbour", has_neighbour).where("has_neighbour")
+    runs = hours.groupBy(*keys, "run").agg(
         clock.hour_start(F.min("clock_hour")).alias("first_hour"),
         clock.hour_start(F.max("clock_hour")).alias("last_hour"),
         F.count("*").alias("hours"),
         *aggregates,
-    ).drop("run")
+    )
+    return runs.where(F.col("hours") >= min_hours).drop("run")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.models import classifiers
 from gridtally.operators import faults, maintenance, voltage
 from gridtally.operators.messages import meter_hours
-from gridtally.sources.tables import load_feed, load_table
+from gridtally.sources.tables import load_feed, load_table, tasks_for
 
 
 def meter_fault_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def detect_dropouts_and_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meters that repeat the same consumption hour after hour without flagging a fault."""
-    return faults.stuck_meter_runs(meter_hours(load_feed(spark, data_dir)))
+    feed = load_feed(spark, data_dir)
+    return faults.stuck_meter_runs(meter_hours(feed), tasks=tasks_for(feed))
 
 
 def weekly_voltage_quality(spark: SparkSession, data_dir: str) -> DataFrame:

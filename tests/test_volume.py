@@ -111,3 +111,10 @@ def dealt_by_meter(spark, awkward_dir, monkeypatch) -> str:
 def test_a_larger_feed_is_published_by_more_tasks(plans_written, dealt_by_meter):
     hours, runs = plans_written("publish_meter_series", r"(scratch\.\w+|stuck_meter_runs)$")
     assert re.search(dealt_by_meter, hours) and re.search(dealt_by_meter, runs)
+
+
+def test_lone_hours_are_dropped_before_stuck_runs_are_grouped(spark, awkward_dir, dealt_by_meter):
+    plan = plan_of(jobs()["stuck_meter_runs"](spark, awkward_dir))
+    after_window = plan[: plan.index("Window")]
+    assert "Filter" in after_window[after_window.rindex("HashAggregate") :]
+    assert plan[: re.search(dealt_by_meter, plan).start()].count("Sort ") == 1
