@@ -9,7 +9,8 @@ from gridtally.functions.exact import from_units, round_units, units
 from gridtally.functions.readings import is_clean, is_usable, net_load_units, present
 from gridtally.operators.continuity import LATE_AFTER_HOURS
 from gridtally.operators.grid_load import at_highest
-from gridtally.operators.messages import ARRIVAL_ORDER, last_per_key
+from gridtally.operators.joins import screen_repeats
+from gridtally.operators.messages import ARRIVAL_ORDER, last_in_place
 from gridtally.schema import FEED_SCHEMA, READING_KEY
 from gridtally.session import setting, side_by_side
 from gridtally.sources.lake import distinct_dates
@@ -116,7 +117,7 @@ class DailyPeak(LiveJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.versions.begin(batch_id)
-        newest = last_per_key(batch, READING_KEY, ARRIVAL_ORDER, batch.columns)
+        newest = last_in_place(batch, READING_KEY, ARRIVAL_ORDER, batch.columns)
         with materialized(newest) as arrived:
             withdrawn = self._withdrawn(arrived, self.versions.near(arrived, batch_id))
             changes = self._hourly(arrived, 1).unionByName(self._hourly(withdrawn, -1))
@@ -133,11 +134,15 @@ class DailyPeak(LiveJob):
     def _withdrawn(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         """For each reading on both sides, the older of the standing and the arrived version."""
         key, version = list(READING_KEY), F.struct(*ARRIVAL_ORDER, "load_units")
+        both = earlier.select(*key, version.alias("stored")).unionByName(
+            arrived.select(*key, version.alias("arrived")), allowMissingColumns=True
+        )
+        doubtful, _ = screen_repeats(both, key)
         return (
-            earlier.select(*key, version.alias("stored"))
-            .join(arrived.select(*key, version.alias("arrived")), key)
-            .groupBy(*key)
-            .agg(F.least(F.max("stored"), F.max("arrived"))["load_units"].alias("load_units"))
+            doubtful.groupBy(*key)
+            .agg(F.max("stored").alias("stored"), F.max("arrived").alias("arrived"))
+            .where(present("stored", "arrived"))
+            .select(*key, F.least("stored", "arrived")["load_units"].alias("load_units"))
         )
 
     @staticmethod

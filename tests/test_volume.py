@@ -118,3 +118,9 @@ def test_lone_hours_are_dropped_before_stuck_runs_are_grouped(spark, awkward_dir
     after_window = plan[: plan.index("Window")]
     assert "Filter" in after_window[after_window.rindex("HashAggregate") :]
     assert plan[: re.search(dealt_by_meter, plan).start()].count("Sort ") == 1
+
+
+def test_the_live_peak_shuffles_only_revised_readings_to_compare_them(plans_written):
+    plans = plans_written("stream_daily_peak", r"(scratch\.\w+|daily_peaks/pending/.*/rows)$")
+    for arrived, peaks in zip(plans[::2], plans[1::2], strict=True):
+        assert "Exchange" not in main_path(arrived) and "SortMergeJoin" not in peaks
