@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.functions import clock
 from gridtally.functions.exact import exact_sum
 from gridtally.functions.readings import is_clean, is_faulty
+from gridtally.operators.joins import repeated_bits, sift, with_set_bits
 from gridtally.operators.landing import parse_data_lines, rejected_lines
 from gridtally.operators.messages import id_bit, id_block
 from gridtally.schema import FEED_SCHEMA, READING_SCHEMA
@@ -17,25 +18,40 @@ class SeenMessages:
     """The ids of all messages that a live job has taken in, stored as bit masks.
 
     Copies are equal in every column, so a batch can only repeat ids from its own months of arrival.
+    ``copied`` marks the ids that a batch may have had more than once.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        columns = "block bigint, ids bigint, received_month date"
+        columns = "block bigint, ids bigint, copied bigint, received_month date"
         self._log = StateLog(spark, location, columns, "block", "received_month")
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record the batch's ids, and return its messages that no earlier batch had, once each."""
+        """Record the batch's ids, and return its messages that no earlier batch had, once each.
+
+        Only the rows whose id may have come before, in this batch or another, are shuffled.
+        """
         month = clock.month_start("received_at").alias("received_month")
-        masks = batch.groupBy(month, id_block().alias("block")).agg(F.bit_or(id_bit()).alias("ids"))
+        # Rows without an id have no bit to tell them apart, so all of them may be copies.
+        copied = F.coalesce(repeated_bits(id_bit()), F.lit(-1))
+        masks = batch.groupBy(month, id_block().alias("block")).agg(
+            F.bit_or(id_bit()).alias("ids"), copied.alias("copied")
+        )
         self._log.begin(batch_id)
         with materialized(masks) as masks:
             self._log.write(masks, batch_id)
             known = self._log.near(masks, batch_id + 1)
         ids, is_earlier = F.col("ids"), F.col("batch_id") < batch_id
         in_both = F.bit_or(F.when(is_earlier, ids)).bitwiseAND(F.bit_or(F.when(~is_earlier, ids)))
-        repeated = known.groupBy("block").agg(in_both.alias("ids")).where(ids != 0)
+        blocks = known.groupBy("block").agg(
+            F.coalesce(in_both, F.lit(0)).alias("ids"),
+            F.bit_or(F.when(~is_earlier, F.col("copied"))).alias("copied"),
+        )
+        doubtful = with_set_bits(blocks, ids.bitwiseOR(F.col("copied")))
+        message_id = (F.shiftleft("block", 6) + F.col("place")).alias("message_id")
+        suspects, cleared = sift(batch, doubtful.select(message_id), "message_id")
         is_repeat = (id_block() == F.col("block")) & (id_bit().bitwiseAND(ids) != 0)
-        return batch.distinct().join(repeated, is_repeat, "left_anti")
+        unseen = suspects.distinct().join(blocks.where(ids != 0), is_repeat, "left_anti")
+        return cleared.unionByName(unseen)
 
 
 class CsvIngest(LiveJob):

@@ -13,6 +13,7 @@ from gridtally.cli import jobs
 from gridtally.operators import joins, messages
 from gridtally.schema import READING_KEY
 from gridtally.sources import tables
+from gridtally.streaming.ingest import SeenMessages
 from tests.builders import feed, values
 from tests.compare import assert_same_rows, run_sql
 from tests.test_jobs_match_sql import STATEMENTS
@@ -124,3 +125,19 @@ def test_the_live_peak_shuffles_only_revised_readings_to_compare_them(plans_writ
     plans = plans_written("stream_daily_peak", r"(scratch\.\w+|daily_peaks/pending/.*/rows)$")
     for arrived, peaks in zip(plans[::2], plans[1::2], strict=True):
         assert "Exchange" not in main_path(arrived) and "SortMergeJoin" not in peaks
+
+
+def test_live_messages_that_came_once_are_stored_without_a_shuffle(plans_written):
+    for plan in plans_written("stream_drop_redeliveries", "messages$"):
+        assert "Exchange" not in main_path(plan)
+
+
+def test_copies_are_recognised_within_a_batch_and_across_batches(spark, tmp_path):
+    seen = SeenMessages(spark, str(tmp_path))
+
+    def admitted(batch_id: int, *ids: int | None) -> list[int | None]:
+        batch = feed(spark, *[{"message_id": n} for n in ids])
+        return [n for (n,) in values(seen.admit(batch, batch_id), "message_id")]
+
+    assert admitted(0, None, None, -1, -1, 1, 2, 2, 2, 64) == [None, -1, 1, 2, 64]
+    assert admitted(1, -1, 1, 1, 3, 65, 65, 200) == [3, 65, 200]
