@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import clock
 from gridtally.functions.readings import is_clean, is_faulty, present
-from gridtally.operators.joins import join_spread
+from gridtally.operators.joins import join_spread, sift
 from gridtally.operators.maintenance import merge_bursts, next_visits
 from gridtally.operators.messages import ARRIVAL_ORDER, last_per_key
 from gridtally.schema import READING_KEY
@@ -58,11 +58,14 @@ class MeterStatus(LiveJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.open_faults.begin(batch_id)
         self.status.begin(batch_id)
-        with materialized(self.seen.admit(batch, batch_id)) as messages:
+        with (
+            materialized(self.seen.admit(batch, batch_id)) as messages,
+            materialized(self._totals(messages)) as heard,
+        ):
             messages = messages.withColumn("position", F.struct("timestamp", *ARRIVAL_ORDER))
-            heard = messages.select("meter_id").distinct()
-            stored = _latest(self.status.near(messages, batch_id), "meter_id")
-            merged = self._merged_status(stored.join(heard, "meter_id"), messages)
+            stored = _latest(self.status.near(heard, batch_id), "meter_id")
+            stored = stored.join(heard, "meter_id", "left_semi")
+            merged = self._merged_status(stored, heard, messages)
             with materialized(merged) as status:
                 faults = messages.where(is_faulty()).select("meter_id", "position")
                 self.open_faults.write(self._still_open(faults, status), batch_id)
@@ -80,20 +83,32 @@ class MeterStatus(LiveJob):
         return _latest(self.status.read(), "meter_id")
 
     @staticmethod
-    def _merged_status(stored: DataFrame, messages: DataFrame) -> DataFrame:
-        single = messages.select(
+    def _totals(messages: DataFrame) -> DataFrame:
+        """Per meter: its counts, and the ``last_times`` of any message and of a good one."""
+        last_good = F.max(F.when(is_clean(), F.col("timestamp")))
+        return messages.groupBy("meter_id").agg(
+            F.count("*").alias("messages"),
+            F.count_if(is_faulty()).alias("faults"),
+            F.max("received_at").alias("last_seen_at"),
+            F.array(F.max("timestamp"), last_good).alias("last_times"),
+        )
+
+    @staticmethod
+    def _merged_status(stored: DataFrame, heard: DataFrame, messages: DataFrame) -> DataFrame:
+        """Comparing positions takes a sort, so only the messages at the ``last_times`` enter it."""
+        last_times = heard.select("meter_id", F.explode("last_times").alias("timestamp"))
+        candidates, _ = sift(messages, last_times, *READING_KEY)
+        single = candidates.select(
             "meter_id",
-            F.lit(1).alias("messages"),
-            F.when(is_faulty(), 1).otherwise(0).alias("faults"),
-            F.col("position.received_at").alias("last_seen_at"),
             F.col("consumption_kwh").alias("last_consumption_kwh"),
             F.col("fault_flag").alias("last_fault_flag"),
             F.col("position").alias("last_position"),
             F.when(is_clean(), F.col("position")).alias("last_good"),
         )
+        news = single.unionByName(heard.drop("last_times"), allowMissingColumns=True)
         last = F.max(F.struct("last_position", "last_consumption_kwh", "last_fault_flag"))
         return (
-            single.unionByName(stored.select(single.columns))
+            news.unionByName(stored.select(news.columns))
             .groupBy("meter_id")
             .agg(
                 F.sum("messages").alias("messages"),

@@ -141,3 +141,9 @@ def test_copies_are_recognised_within_a_batch_and_across_batches(spark, tmp_path
 
     assert admitted(0, None, None, -1, -1, 1, 2, 2, 2, 64) == [None, -1, 1, 2, 64]
     assert admitted(1, -1, 1, 1, 3, 65, 65, 200) == [3, 65, 200]
+
+
+def test_the_live_status_sorts_only_the_last_messages_of_each_meter(plans_written):
+    plans = plans_written("stream_meter_status", r"scratch\.\w+$")
+    sorting = [main_path(plan) for plan in plans if "SortAggregate" in main_path(plan)]
+    assert sorting and all("BroadcastHashJoin" in path.rpartition("Sort ")[2] for path in sorting)
