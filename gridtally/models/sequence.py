@@ -21,6 +21,7 @@ from gridtally.functions.readings import present
 from gridtally.models import NoTrainingData
 from gridtally.models.recurrent import encode, initial_weights, predict, train
 from gridtally.operators.weather import forecast_temperatures
+from gridtally.sources.tables import tasks_for
 from gridtally.sources.workspace import cached
 
 HISTORY_DAYS = 7
@@ -95,12 +96,15 @@ def sequence_examples(clean: DataFrame, forecasts: DataFrame) -> DataFrame:
         return _conditions(following, F.try_element_at("temperatures", following))
 
     past_days = F.array([F.date_sub(target, back) for back in range(HISTORY_DAYS, 0, -1)])
+    # The calendar bounds the forecasts. A shuffle by date would put all meters' weeks in one task.
+    weather = F.broadcast(_forecast_weeks(forecasts))
     return (
         _daily_loads(clean)
+        .repartition(tasks_for(clean), "meter_id")
         .withColumn("recent", F.map_from_entries(recent))
         .withColumn("targets", F.sequence(first_target, last_target))
         .withColumn("target", F.explode("targets"))
-        .join(_forecast_weeks(forecasts), "target", "left")
+        .join(weather, "target", "left")
         .select(
             "meter_id",
             target.alias("date"),

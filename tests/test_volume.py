@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from gridtally.cli import jobs
+from gridtally.models import sequence
 from gridtally.operators import joins, messages
 from gridtally.schema import READING_KEY
 from gridtally.sources import tables
@@ -147,3 +148,13 @@ def test_the_live_status_sorts_only_the_last_messages_of_each_meter(plans_writte
     plans = plans_written("stream_meter_status", r"scratch\.\w+$")
     sorting = [main_path(plan) for plan in plans if "SortAggregate" in main_path(plan)]
     assert sorting and all("BroadcastHashJoin" in path.rpartition("Sort ")[2] for path in sorting)
+
+
+def test_weeks_of_history_are_spelled_out_after_the_last_sort(spark, awkward_dir, dealt_by_meter):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    forecasts = tables.load_table(session, awkward_dir, "weather_forecasts")
+    examples = sequence.sequence_examples(tables.load_feed(session, awkward_dir), forecasts)
+    steps = main_path(plan_of(examples))
+    assert not re.search("Exchange|Sort", steps[: steps.index("Generate")])
+    assert re.search(dealt_by_meter, steps)
